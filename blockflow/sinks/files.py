@@ -1,0 +1,61 @@
+"""Small files and folder checks, on whichever file system the session is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on HDFS, an object store or the local disk. Nothing here deletes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._file_system.exists(self._path)
+
+    def has_data(self) -> bool:
+        """Whether this folder holds anything but the hidden entries that Spark's readers skip."""
+        return bool(self._file_system.globStatus(self._new_path(self._path, "[^._]*")))
+
+    def make_folder(self) -> None:
+        """Create this folder if it is missing."""
+        self._file_system.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        """Return a small file's text, or empty text if there is no such file."""
+        if not self.exists():
+            return ""
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file."""
+        stream = self._file_system.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+def claim_folder(spark: SparkSession, path: str, declaration: str) -> str:
+    """Declare what a folder holds, and return the subfolder for its rows.
+
+    Writers replace files only inside that subfolder. A folder with foreign content, or declared
+    as something else, is refused, so a mistyped location cannot cost anyone their data.
+    """
+    marker = Location(spark, f"{path}/_declaration")
+    found = marker.read_text()
+    if not found:
+        if Location(spark, path).has_data():
+            raise ValueError(f"{path} holds files that were not written by this library")
+        marker.write_text(declaration)
+    elif found != declaration:
+        raise ValueError(f"{path} was created as {found!r}, not as {declaration!r}")
+    rows_path = f"{path}/rows"
+    Location(spark, rows_path).make_folder()
+    return rows_path
