@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from blockflow.functions.times import DAY, day_of, days_between, exact_seconds, instant
 
 
-def scheduled_days(series: DataFrame, as_of: date) -> DataFrame:
+def scheduled_days(series: DataFrame, as_of: date, *carried: str) -> DataFrame:
     """One row per series and `run_date`: each day from its `start_date` that ended by `as_of`."""
     last_day = F.date_sub(day_of(instant(as_of)), 1)
     run_dates = days_between("start_date", last_day)
-    return series.select("series_id", F.explode(run_dates).alias("run_date"))
+    return series.select("series_id", *carried, F.explode(run_dates).alias("run_date"))
 
 
 def split_period(periods: DataFrame, start: Column, end: Column, span_days: int = 30) -> DataFrame:

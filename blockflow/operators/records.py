@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from blockflow.functions.evaluation import once
 from blockflow.functions.json_values import is_absent
 from blockflow.schemas import HTTP_EXCHANGE
 from blockflow.sources.services import succeeded
@@ -65,13 +66,12 @@ def with_document(responses: DataFrame) -> DataFrame:
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    return (
-        responses.withColumn("sealed", F.try_parse_json(sealed))
-        .withColumn("document", F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant")))
-        .drop("sealed")
+    sealed = F.try_parse_json(
+        F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
     )
+    is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
+    document = F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant"))
+    return responses.withColumn("sealed", sealed).select("*", once(document=document)).drop("sealed")
 
 
 def classify(responses: DataFrame, path: str, record_type: str = "variant") -> DataFrame:
@@ -89,7 +89,7 @@ def classify(responses: DataFrame, path: str, record_type: str = "variant") -> D
     )
     return (
         with_document(responses)
-        .withColumn("records", F.when(succeeded(), records))
+        .select("*", once(records=F.when(succeeded(), records)))
         .withColumn("outcome", outcome)
         .drop("document")
     )
@@ -126,7 +126,7 @@ def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ]
     columns = [field.column for field in fields]
     return (
-        rows.withColumns(typed)
+        rows.select("*", once(**typed))
         .withColumn("fault", F.coalesce(*faults))
         .drop(*columns)
         .withColumnsRenamed(dict(zip(typed, columns)))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockflow.functions.evaluation import once
 from blockflow.functions.times import parse_minute_text, parse_offset_text, whole_seconds
 from blockflow.functions.urls import range_url
 from blockflow.operators.readings import LONGEST_BLOCK, SHORTEST_BLOCK
@@ -12,14 +13,13 @@ from blockflow.operators.readings import LONGEST_BLOCK, SHORTEST_BLOCK
 # The longest range that the statistics service answers.
 LONGEST_RANGE = timedelta(days=30)
 
-_URL_RANGE = r"/([^/]+)/([^/]+)/(\d{1,2})\z"
+_URL_END = r"/[^/]+/[^/]+/\d{1,2}\z"
 
 
 def with_utc_bounds(requests: DataFrame) -> DataFrame:
     """Add `start_utc` and `end_utc`, each null unless its text is a real time with an offset."""
-    return requests.withColumns(
-        {"start_utc": parse_offset_text("start_text"), "end_utc": parse_offset_text("end_text")}
-    )
+    bounds = once(start_utc=parse_offset_text("start_text"), end_utc=parse_offset_text("end_text"))
+    return requests.select("*", bounds)
 
 
 def with_range_url(bounded: DataFrame) -> DataFrame:
@@ -50,11 +50,11 @@ def accepted(requests: DataFrame) -> DataFrame:
 
 def with_asked_range(responses: DataFrame) -> DataFrame:
     """Add what a `url` asked for: `first_minute`, `last_minute` and `block_hours`, or nulls."""
-    first, last, hours = (F.regexp_extract("url", _URL_RANGE, group) for group in (1, 2, 3))
-    return responses.withColumns(
-        {
-            "first_minute": parse_minute_text(first),
-            "last_minute": parse_minute_text(last),
-            "block_hours": hours.try_cast("int"),
-        }
+    first, last, hours = (F.split_part("url", F.lit("/"), F.lit(part)) for part in (-3, -2, -1))
+    names_range = F.substring_index("url", "/", -4).rlike(_URL_END)
+    asked = once(
+        first_minute=F.when(F.col("names_range"), parse_minute_text(first)),
+        last_minute=F.when(F.col("names_range"), parse_minute_text(last)),
+        block_hours=F.when(F.col("names_range"), hours.try_cast("int")),
     )
+    return responses.withColumn("names_range", names_range).select(*responses.columns, asked)

@@ -7,14 +7,14 @@ from blockflow.functions.alerts import STANDARD_RULE, AlertRule
 from blockflow.operators.bands import with_band_label
 from blockflow.operators.readings import current_readings, daily_statistics
 from blockflow.schemas import BLOCK_KEY, MEASURES, SERIES_DAY
-from blockflow.sources.inputs import read_input, read_readings
+from blockflow.sources.inputs import read_input
 
 
 def daily_band_alerts(
     spark: SparkSession, data_dir: str, *, rule: AlertRule = STANDARD_RULE
 ) -> DataFrame:
     """From corrected readings, give each series' daily statistics, index level and alert."""
-    days = daily_statistics(current_readings(read_readings(spark, data_dir)))
+    days = daily_statistics(current_readings(read_input(spark, data_dir, "grid_readings")))
     bands = read_input(spark, data_dir, "band_limits")
     labelled = with_band_label(days, bands, "block_day", "intensity_index")
     return labelled.select(*SERIES_DAY, *MEASURES, rule.alerts().alias("is_alert"))

@@ -8,7 +8,7 @@ from blockflow.functions.times import day_of, epoch_hour
 from blockflow.operators.readings import current_readings
 from blockflow.runtime import cached, output_folder
 from blockflow.sinks.tables import publish
-from blockflow.sources.inputs import read_input, read_readings
+from blockflow.sources.inputs import read_input
 
 CONTEXT = ("series_id", "season", "hour_of_day")
 
@@ -38,7 +38,7 @@ def reading_anomaly_model(
     in the same hour: many point to the weather, one to a fault of the feed.
     """
     folder = output_folder(spark, output_dir)
-    current = current_readings(read_readings(spark, data_dir))
+    current = current_readings(read_input(spark, data_dir, "grid_readings"))
     zones = read_input(spark, data_dir, "grid_series").select("series_id", "zone_id")
     with cached(current.select("series_id", "ts", "intensity")) as readings:
         norms = publish(learn_norms(readings, min_readings), f"{folder}/reading_norms")

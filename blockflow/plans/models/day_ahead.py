@@ -23,8 +23,8 @@ from blockflow.schemas import SERIES_DAY
 from blockflow.sinks.files import claim_folder
 from blockflow.sources.inputs import read_input
 
-# Distributed sums differ in their last bits from run to run; predictions are cut well above that.
-_DECIMALS = 4
+# Sums of fractions differ in their last bits from run to run; risks are cut well above that.
+_RISK_DECIMALS = 6
 
 
 def two_day_forecast(
@@ -38,16 +38,17 @@ def two_day_forecast(
 
     A ridge regression predicts how far the day lies from the series' eight-week level, from its
     latest departures and the weekday. Implausible values are forecast but never learned from.
+    The features are whole numbers, whose sums are exact, so the model is the same on every run.
     """
     value = F.when(F.col("day_value").between(1, HIGHEST_PLAUSIBLE), F.col("day_value"))
     level = F.col("level")
-    departures = [F.avg("value").over(days_back(oldest, 2)) - level for oldest in (2, 3, 8, 22)]
+    departures = [_known_mean(oldest) - level for oldest in (2, 3, 8, 22)]
     features = [*departures, *(flag * level for flag in _weekday_flags())]
     days = checkpointed(
-        day_values(read_input(spark, data_dir, "stored_blocks", spread_by=["series_id"]))
+        day_values(read_input(spark, data_dir, "stored_blocks"))
         .withColumn("value", value)
         .withColumn("baseline", F.max("day_value").over(days_back(2, 2)))
-        .withColumn("level", F.avg("value").over(days_back(57, 2)))
+        .withColumn("level", _known_mean(57))
         .withColumns({"inputs": F.array(*features), "label": F.col("value") - level})
         .filter(F.col("baseline").isNotNull())
     )
@@ -60,7 +61,7 @@ def two_day_forecast(
         *SERIES_DAY,
         F.col("day_value").alias("actual"),
         "baseline",
-        F.round(predicted, _DECIMALS).alias("predicted"),
+        predicted.alias("predicted"),
     )
 
 
@@ -86,7 +87,7 @@ def alert_risk_model(
         *_weekday_flags()[1:],
     ]
     days = checkpointed(
-        day_alerts(read_input(spark, data_dir, "stored_blocks", spread_by=["series_id"]), rule)
+        day_alerts(read_input(spark, data_dir, "stored_blocks"), rule)
         .withColumns({"nearness": nearness, "label": alerted})
         .withColumn("inputs", F.array(*features))
         .withColumn("follows_known_day", F.count("label").over(pasts[0]) > 0)
@@ -94,13 +95,18 @@ def alert_risk_model(
     )
     is_test_day = F.col("block_day") >= first_test_day
     examples = _examples(days.filter(~is_test_day), len(features), neutral_labels=(0.0, 1.0))
-    learner = LogisticRegression(regParam=1e-4, tol=1e-4)
+    learner = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4)
     model = _reloaded(learner.fit(examples), f"{output_folder(spark, output_dir)}/risk_model")
-    risk = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
+    risk = F.round(vector_to_array(F.col("probability"))[1], _RISK_DECIMALS)
     scored = model.transform(_with_features(days.filter(is_test_day)))
     return scored.select(*SERIES_DAY, "is_alert", risk.alias("risk"))
 
 
+def _known_mean(oldest: int) -> Column:
+    """The rounded mean `value` from `oldest` days back up to the newest day known in time."""
+    return F.rint(F.avg("value").over(days_back(oldest, 2)))
+
+
 def _weekday_flags() -> list[Column]:
     return [(F.weekday("block_day") == day).cast("double") for day in range(7)]
 

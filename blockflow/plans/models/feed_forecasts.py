@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blockflow.functions.alerts import STANDARD_RULE
 from blockflow.functions.times import day_of, instant
 from blockflow.operators.readings import HIGHEST_PLAUSIBLE, current_readings
-from blockflow.sources.inputs import read_readings
+from blockflow.sources.inputs import read_input
 
 
 def forecast_accuracy(
@@ -72,5 +72,5 @@ def forecast_calibration(
 
 
 def _forecast_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_readings(read_readings(spark, data_dir), "forecast")
+    current = current_readings(read_input(spark, data_dir, "grid_readings"), "forecast")
     return current.filter(F.col("forecast").isNotNull())

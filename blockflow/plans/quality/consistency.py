@@ -8,7 +8,7 @@ from blockflow.operators.bands import with_band_label
 from blockflow.operators.days import day_values
 from blockflow.operators.readings import current_readings, daily_statistics
 from blockflow.schemas import BLOCK_KEY, SERIES_DAY
-from blockflow.sources.inputs import read_input, read_readings
+from blockflow.sources.inputs import read_input
 
 
 def index_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def stored_readings_reconcile(
     spark: SparkSession, data_dir: str, *, tolerance: int = 5
 ) -> DataFrame:
     """Compare stored daily averages with those of the raw readings, over the days they span."""
-    computed = daily_statistics(current_readings(read_readings(spark, data_dir))).select(
+    readings = current_readings(read_input(spark, data_dir, "grid_readings"))
+    computed = daily_statistics(readings).select(
         *SERIES_DAY, F.col("intensity_average").alias("computed_average")
     )
     stored = day_values(read_input(spark, data_dir, "stored_blocks")).withColumnRenamed(

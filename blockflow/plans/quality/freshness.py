@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.times import DAY, instant, whole_seconds
 from blockflow.operators.quantiles import exact_percentiles
-from blockflow.sources.inputs import read_input, read_readings
+from blockflow.sources.inputs import read_input
 
 
 def feed_freshness(
@@ -22,7 +22,7 @@ def feed_freshness(
     A reading is late, and a series stale, beyond `patience`. Redeliveries count once.
     """
     delays = (
-        read_readings(spark, data_dir)
+        read_input(spark, data_dir, "grid_readings")
         .filter(F.col("ts").isNotNull() & (F.col("received_at") < instant(as_of)))
         .select("reading_id", "series_id", "ts", "received_at")
         .distinct()

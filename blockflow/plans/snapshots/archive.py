@@ -23,9 +23,12 @@ def csv_snapshot_scan(
     """
     folder = output_folder(spark, output_dir)
     archive = read_input(spark, data_dir, "snapshot_lines")
-    files = restore_files(archive, f"{folder}/restored_snapshots", FILE)
+    # A line with a break inside would come back from a file as two, so it is parsed as it is.
+    has_break = F.col("line").rlike("[\r\n]")
+    files = restore_files(archive.filter(~has_break), f"{folder}/restored_snapshots", FILE)
+    texts = read_lines(spark, files, FILE).union(archive.filter(has_break).select("line", *FILE))
     is_valid = F.col("fault").isNull()
-    with cached(parse_lines(read_lines(spark, files, FILE))) as lines:
+    with cached(parse_lines(texts)) as lines:
         valid = lines.filter(is_valid).select("file_id", "row_index", *BLOCKS)
         invalid = lines.filter(~is_valid & ~is_header_or_blank()).select(*FILE, "line", "fault")
         blocks, _ = run_together(

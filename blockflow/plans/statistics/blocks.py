@@ -20,7 +20,7 @@ from blockflow.operators.requests import accepted
 from blockflow.runtime import cached, output_folder
 from blockflow.schemas import SERIES_DAY
 from blockflow.sinks.tables import Table, by_period, publish
-from blockflow.sources.inputs import read_input, read_readings
+from blockflow.sources.inputs import read_input
 
 DAILY_BLOCKS = {"series_id": "bigint", "block_day": "date", **STATISTICS}
 
@@ -29,7 +29,7 @@ def block_stats(
     spark: SparkSession, data_dir: str, *, block_hours: Sequence[int] = (4, 24)
 ) -> DataFrame:
     """Give each series' maximum, average and minimum in blocks of 4 and of 24 hours."""
-    return block_statistics(read_readings(spark, data_dir), block_hours)
+    return block_statistics(read_input(spark, data_dir, "grid_readings"), block_hours)
 
 
 def range_block_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def range_block_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         day_of("start_utc").alias("first_day"),
         day_of("end_utc").alias("last_day"),
     )
-    answers = range_statistics(ranges, read_readings(spark, data_dir))
+    answers = range_statistics(ranges, read_input(spark, data_dir, "grid_readings"))
     return answers.select("range_id", "from_date", "to_date", *STATISTICS)
 
 
@@ -59,7 +59,7 @@ def late_reading_recompute(
     table with a count of 0.
     """
     folder = output_folder(spark, output_dir)
-    readings = read_readings(spark, data_dir)
+    readings = read_input(spark, data_dir, "grid_readings")
     is_later = F.col("received_at") >= instant(since)
     table = Table(spark, f"{folder}/daily_blocks", DAILY_BLOCKS, by_period(spark, "block_day"))
     table.seed(daily_statistics(latest_versions(readings.filter(~is_later))))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blockflow.functions.times import hour_start
 from blockflow.operators.readings import current_readings, hourly_totals, round_half_up
 from blockflow.schemas import SERIES_DAY
-from blockflow.sources.inputs import read_readings
+from blockflow.sources.inputs import read_input
 
 
 def hourly_resample(spark: SparkSession, data_dir: str, *, longest_gap: int = 6) -> DataFrame:
@@ -56,6 +56,6 @@ def lowest_intensity_window(spark: SparkSession, data_dir: str, *, hours: int =
 
 
 def _hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = hourly_totals(current_readings(read_readings(spark, data_dir)))
+    totals = hourly_totals(current_readings(read_input(spark, data_dir, "grid_readings")))
     mean = F.col("total") / F.col("readings")
     return totals.select("series_id", "hour", "readings", mean.alias("mean"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.operators.readings import current_readings
-from blockflow.sources.inputs import read_readings
+from blockflow.sources.inputs import read_input
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -33,7 +33,7 @@ def approx_intensity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail intensity per series and overall, from sketches of bounded size."""
     estimates = F.percentile_approx("intensity", list(QUANTILES.values()), _ACCURACY)
     return (
-        read_readings(spark, data_dir)
+        read_input(spark, data_dir, "grid_readings")
         .filter(F.col("intensity").isNotNull())
         .rollup("series_id")
         .agg(F.count("*").alias("readings"), estimates.alias("estimates"))
@@ -63,7 +63,7 @@ def clipped_alert_limits(spark: SparkSession, data_dir: str, *, deviations: int
         return pd.DataFrame(results, columns=Clipped._fields)
 
     return (
-        current_readings(read_readings(spark, data_dir))
+        current_readings(read_input(spark, data_dir, "grid_readings"))
         .groupBy("series_id", "intensity")
         .count()
         .groupBy("series_id")

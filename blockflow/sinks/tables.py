@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockflow.schemas import Schema, ddl, quoted
-from blockflow.sinks.files import claim_folder
+from blockflow.sinks.files import Location, claim_folder
 
 PERIOD_SETTING = "spark.blockflow.partitionPeriod"
 
@@ -94,8 +94,8 @@ class Table:
         return self._declared_columns(rows)
 
     def is_empty(self) -> bool:
-        """Whether nothing has been written yet. Only the file listing is consulted."""
-        return not self.scan().inputFiles()
+        """Whether nothing has been written yet. Only the top folder is listed."""
+        return not Location(self.spark, self.rows_path).has_data()
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` fall into: a list as long as the calendar at most."""

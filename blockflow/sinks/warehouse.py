@@ -129,12 +129,12 @@ class Warehouse:
         writer.jdbc(address.url, self.stage, mode="append", properties=dict(address.properties))
 
     def _merge_statement(self) -> str:
-        same_key = " AND ".join(f't."{name}" = s."{name}"' for name in BLOCK_KEY)
+        same_key = " AND ".join(f'{self.target}."{name}" = s."{name}"' for name in BLOCK_KEY)
         updates = ", ".join(f'"{name}" = s."{name}"' for name in MEASURES)
         names = ", ".join(f'"{name}"' for name in BLOCKS)
         values = ", ".join(f's."{name}"' for name in BLOCKS)
         return (
-            f"MERGE INTO {self.target} t USING {self.stage} s ON {same_key} "
+            f"MERGE INTO {self.target} USING {self.stage} s ON {same_key} "
             f"WHEN MATCHED THEN UPDATE SET {updates} "
             f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
         )

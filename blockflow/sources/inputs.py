@@ -13,8 +13,8 @@ def read_input(
 ) -> DataFrame:
     """Read `{data_dir}/{name}.parquet`.
 
-    Give `spread_by` when costly work follows. A table with fewer splits than the session has
-    cores is then hashed on those columns so that no core idles; a larger one is never shuffled.
+    Give a unique key as `spread_by` when costly work follows. A table with fewer splits than the
+    session has cores is then hashed on it so that no core idles; a larger one is never shuffled.
     """
     rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
@@ -37,8 +37,3 @@ def read_responses(spark: SparkSession, data_dir: str, job: str | None = None) -
     """The landed statistics responses, of one job or of all, ready to be parsed."""
     responses = read_input(spark, data_dir, "stats_responses", spread_by=["request_id"])
     return responses.filter(F.col("job") == job) if job else responses
-
-
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw readings, ready to have their versions resolved."""
-    return read_input(spark, data_dir, "grid_readings", spread_by=["series_id"])

@@ -27,7 +27,7 @@ class Service(Protocol):
 
 def with_answers(requests: DataFrame, service: Service) -> DataFrame:
     """Give each request its answer. A URL that many requests share is fetched once."""
-    return requests.join(service.fetch(requests), "url")
+    return requests.join(service.fetch(requests), "url", "left")
 
 
 def distinct_urls(requests: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.functions.evaluation import once
 from blockflow.functions.times import parse_minute_text
 from blockflow.runtime import batched_listing
 from blockflow.schemas import Schema, ddl
@@ -39,7 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     texts = F.from_csv(line, ddl(dict.fromkeys(COLUMNS, "string")), CSV_DIALECT)
-    split = lines.withColumn("texts", F.when(line.rlike(_WELL_FORMED), texts))
+    split = lines.select("*", once(texts=F.when(line.rlike(_WELL_FORMED), texts)))
     text = {name: F.nullif(F.col("texts")[name], F.lit("")) for name in COLUMNS}
     label = text["intensity_index"]
     typed = {
@@ -53,7 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for name in COLUMNS:
         required = name in ("row_index", "from_date", "to_date")
         fault = fault.when(F.col(name).isNull() & (text[name].isNotNull() | required), name)
-    return split.withColumns(typed).withColumn("fault", fault).drop("texts")
+    return split.select("*", once(**typed)).withColumn("fault", fault).drop("texts")
 
 
 def is_header_or_blank() -> Column:

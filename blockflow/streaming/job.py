@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blockflow.functions.times import instant
 from blockflow.runtime import cached, output_folder
 from blockflow.sinks.files import Location, claim_folder
-from blockflow.sources.inputs import read_input, stream_input
+from blockflow.sources.inputs import read_input, read_responses, stream_input
 
 # The column that says when a table's rows became available.
 ARRIVAL_TIMES = {
@@ -86,7 +86,8 @@ class StreamJob(ABC):
 
 def _halves(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Split a table halfway through the time in which its rows arrived."""
-    rows = read_input(spark, data_dir, name)
+    is_parsed = name == "stats_responses"
+    rows = read_responses(spark, data_dir) if is_parsed else read_input(spark, data_dir, name)
     arrival = F.col(ARRIVAL_TIMES[name])
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     is_newer = arrival > instant(first + (last - first) / 2) if first else F.lit(False)
