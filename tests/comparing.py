@@ -32,6 +32,19 @@ def assert_rows(frame, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def read_table(spark, folder, name):
+    """A job's table, read with the columns that it was declared with."""
+    declaration = Path(folder, name, "_declaration").read_text()
+    columns = declaration.partition(" PARTITIONED BY")[0].removeprefix("PARQUET (")[:-1]
+    rows = spark.read.schema(columns).parquet(f"{folder}/{name}/rows")
+    return rows.drop("period", "bucket", "batch")
+
+
+def csv_files(folder, name):
+    """The text of each file of a snapshot folder."""
+    return [path.read_bytes().decode() for path in Path(folder, name).rglob("*.csv")]
+
+
 def run_sql(data_dir, statement):
     """The column types and the rows of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:

@@ -3,12 +3,15 @@ import os
 import pytest
 
 from blockflow.runtime import build_session, shared_folder
+from tests.building import write_inputs
+from tests.unruly import Unruly
 
 
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any expression that is not purely UTC.
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
@@ -34,6 +37,42 @@ def medium_data(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def unruly_data(tmp_path_factory):
+    return Unruly(1).write(tmp_path_factory.mktemp("unruly"))
+
+
+@pytest.fixture(params=["medium_data", "unruly_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def inputs(tmp_path_factory):
+    """Writes the given tables into a new folder, and returns that folder."""
+    return lambda **tables: write_inputs(tmp_path_factory.mktemp("inputs"), **tables)
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for the length of one test."""
+    changed = set()
+
+    def change(name, value):
+        changed.add(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_slices(settings):
+    """Keeps small shuffles in several partitions, as large ones are."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
