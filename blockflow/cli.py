@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from types import UnionType
@@ -21,6 +22,8 @@ from blockflow.sources.services import Service
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and carry it out."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("blockflow").setLevel(logging.INFO)
     options.command(options)
 
 

@@ -49,14 +49,14 @@ class AlertRule:
         )
 
     def message(self) -> list[Column]:
-        """The columns `is_alert`, `subject` and `body` for a block that has a maximum."""
-        start = minute_text("from_date")
-        subject = F.when(self.alerts(), F.format_string(ALERT_SUBJECT, start)).otherwise(
-            F.format_string(ALL_CLEAR_SUBJECT, start)
+        """The columns `is_alert`, `subject` and `body`; all null for a block without a maximum."""
+        alerts, start = self.alerts(), minute_text("from_date")
+        subject = F.when(alerts, F.format_string(ALERT_SUBJECT, start)).when(
+            ~alerts, F.format_string(ALL_CLEAR_SUBJECT, start)
         )
         index = F.coalesce("intensity_index", F.lit(MISSING_INDEX))
-        body = F.format_string(MESSAGE_BODY, "intensity_max", index)
-        return [self.alerts().alias("is_alert"), subject.alias("subject"), body.alias("body")]
+        body = F.when(alerts.isNotNull(), F.format_string(MESSAGE_BODY, "intensity_max", index))
+        return [alerts.alias("is_alert"), subject.alias("subject"), body.alias("body")]
 
 
 STANDARD_RULE = AlertRule()

@@ -101,9 +101,9 @@ def whole_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.floor(exact_seconds(start, end)).cast("bigint")
 
 
-def time_cell(time: ColumnOrName, width: timedelta) -> Column:
+def time_cell(time: ColumnOrName, width: Column | timedelta) -> Column:
     """Number the equal cells of `width` that tile time, and give the one holding `time`."""
-    return F.floor(whole_seconds(instant(date(1970, 1, 1)), time) / width.total_seconds())
+    return F.call_function("div", as_column(time) - instant(date.min), F.lit(width))
 
 
 def is_whole_day(start: ColumnOrName = "from_date", end: ColumnOrName = "to_date") -> Column:

@@ -13,7 +13,7 @@ from blockflow.schemas import SERIES_DAY
 
 
 def daily_blocks(blocks: DataFrame, *required: str) -> DataFrame:
-    """The blocks from one midnight to the next that have the `required` measures, with their day."""
+    """The midnight-to-midnight blocks that have the `required` measures, with their day."""
     days = blocks.filter(is_whole_day()).withColumn("block_day", day_of("from_date"))
     for measure in required:
         days = days.filter(F.col(measure).isNotNull())

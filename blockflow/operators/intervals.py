@@ -6,7 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockflow.functions.times import DAY, day_of, days_between, exact_seconds, instant
+from blockflow.functions.evaluation import once
+from blockflow.functions.times import DAY, day_of, days_between, instant, time_cell
 
 
 def scheduled_days(series: DataFrame, as_of: date, *carried: str) -> DataFrame:
@@ -64,18 +65,16 @@ def equal_length_overlaps(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     Time is tiled with cells as long as the blocks. The later block of a pair starts in the same
     cell as the earlier or in the next, so only those neighbours are ever compared.
     """
-    start = exact_seconds(instant(date(1970, 1, 1)), "from_date")
-    length = F.col("length")
     tiled = (
         blocks.filter(F.col("to_date") > F.col("from_date"))
         .select(*keys, "from_date", "to_date")
         .distinct()
-        .withColumn("length", exact_seconds("from_date", "to_date"))
-        .withColumn("cell", start - F.pmod(start, length))
+        .select("*", once(length=F.col("to_date") - F.col("from_date")))
+        .select("*", once(cell=time_cell("from_date", F.col("length"))))
     )
     earlier = tiled.withColumnsRenamed({"from_date": "first_from", "to_date": "first_to"})
     later = tiled.withColumnsRenamed({"from_date": "second_from", "to_date": "second_to"})
-    own_and_next = F.explode(F.array(F.col("cell"), F.col("cell") + length))
+    own_and_next = F.explode(F.array(F.col("cell"), F.col("cell") + 1))
     second_from = F.col("second_from")
     return (
         earlier.withColumn("cell", own_and_next)

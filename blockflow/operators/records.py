@@ -71,7 +71,8 @@ def with_document(responses: DataFrame) -> DataFrame:
     )
     is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
     document = F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant"))
-    return responses.withColumn("sealed", sealed).select("*", once(document=document)).drop("sealed")
+    parsed = responses.withColumn("sealed", sealed)
+    return parsed.select(*responses.columns, once(document=document))
 
 
 def classify(responses: DataFrame, path: str, record_type: str = "variant") -> DataFrame:

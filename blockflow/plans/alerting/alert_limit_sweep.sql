@@ -5,7 +5,8 @@ WITH rules AS (
     ) AS level_sets(levels, labels)
 ), replayed AS (
     SELECT max_limit, levels, series_id, block_day, bool_or(alerts) AS today,
-        bool_or(intensity_max > max_limit OR list_contains(labels, intensity_index) IS TRUE) AS fires
+        bool_or(intensity_max > max_limit OR list_contains(labels, intensity_index) IS TRUE)
+            AS fires
     FROM rules LEFT JOIN ${daily_blocks} ON intensity_max IS NOT NULL
     GROUP BY ALL
 )

@@ -6,11 +6,11 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.folders import claim_folder
 from blockflow.operators.leaves import field_types, record_leaves, widen
 from blockflow.operators.records import with_document
 from blockflow.runtime import output_folder, run_together
 from blockflow.schemas import CATALOG_RESPONSES
-from blockflow.sinks.files import claim_folder
 from blockflow.sinks.tables import publish
 from blockflow.sources.inputs import read_input
 from blockflow.sources.services import succeeded

@@ -92,7 +92,7 @@ def lookback_range(
 
 
 def minute_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read from each fetched URL the minutes it asked for, and write where the next should go on."""
+    """Read from each fetched URL the minutes it asked for, and write the minute that follows."""
     next_minute = F.col("last_minute") + F.lit(MINUTE)
     return with_asked_range(read_input(spark, data_dir, "stats_responses")).select(
         "request_id", "first_minute", "last_minute", minute_text(next_minute).alias("next_from")

@@ -12,7 +12,6 @@ from blockflow.operators.ordering import number_rows
 from blockflow.operators.records import screen, valid_records
 from blockflow.runtime import cached, output_folder, run_together
 from blockflow.schemas import BLOCKS, pick
-from blockflow.sinks.facts import FactStore
 from blockflow.sinks.rejections import (
     FAILED_RESPONSE,
     INVALID_RECORD,
@@ -20,12 +19,14 @@ from blockflow.sinks.rejections import (
     invalid_records,
 )
 from blockflow.sinks.snapshots import SnapshotFolder
+from blockflow.sinks.stores import open_store
 from blockflow.sinks.tables import Table, by_day
 from blockflow.sources.feeds import STATS_FEED
 from blockflow.sources.inputs import read_input
 from blockflow.sources.services import RecordedAnswers, Service, with_answers
 
 RANGE = {"series_id": "bigint", "first_day": "date"}
+HISTORY_ORDER = ("first_day", "pos")
 
 
 def history_backfill(
@@ -46,14 +47,14 @@ def history_backfill(
     service = service or RecordedAnswers(read_input(spark, data_dir, "stats_responses"))
     ranges = history_ranges(read_input(spark, data_dir, "grid_series"), as_of, lookback_days)
     records = _fetch_once(ranges, service, folder)
-    store = FactStore(spark, folder)
+    store = open_store(spark, folder)
     snapshots = SnapshotFolder(spark, f"{folder}/snapshots", pick(BLOCKS, "series_id"))
     run_together(
         spark,
-        lambda: snapshots.replace(number_rows(records, ["series_id"], ["first_day", "pos"])),
-        lambda: _append_remainder(store.facts, records.select(*BLOCKS)),
+        lambda: snapshots.replace(number_rows(records, ["series_id"], HISTORY_ORDER)),
+        lambda: store.backfill(records, HISTORY_ORDER),
     )
-    return store.facts.read()
+    return store.read()
 
 
 def history_ranges(series: DataFrame, as_of: date, lookback_days: int) -> DataFrame:
@@ -81,10 +82,3 @@ def _fetch_once(ranges: DataFrame, service: Service, folder: str) -> DataFrame:
         )
         landed.append(valid_records(screened))
     return landed.read().join(ranges, list(RANGE), "left_semi")
-
-
-def _append_remainder(facts: Table, blocks: DataFrame) -> None:
-    """Append what an earlier attempt hasn't. Copies are counted, so repeated records all stay."""
-    if not facts.is_empty():
-        blocks = blocks.exceptAll(facts.read(facts.partitions_of(blocks)))
-    facts.append(blocks)

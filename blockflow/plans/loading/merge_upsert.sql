@@ -9,5 +9,6 @@ WITH compared AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (same),
-    CASE WHEN stored_rows = 0 THEN 'inserted' WHEN same THEN 'unchanged' ELSE 'updated' END AS action
+    CASE WHEN stored_rows = 0 THEN 'inserted' WHEN same THEN 'unchanged' ELSE 'updated' END
+        AS action
 FROM compared

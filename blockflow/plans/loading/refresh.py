@@ -11,8 +11,8 @@ from blockflow.operators.merge import latest_rows
 from blockflow.operators.records import screen, valid_records
 from blockflow.runtime import cached, output_folder, run_together
 from blockflow.schemas import BLOCK_KEY, BLOCKS, pick
-from blockflow.sinks.facts import FactStore
 from blockflow.sinks.rejections import report_rejections
+from blockflow.sinks.stores import open_store
 from blockflow.sources.feeds import STATS_FEED
 from blockflow.sources.inputs import read_input
 from blockflow.sources.services import RecordedAnswers, Service, with_answers
@@ -34,12 +34,12 @@ def recent_refresh(
     service = service or RecordedAnswers(read_input(spark, data_dir, "stats_responses"))
     url = daily_stats_url(F.lit(as_of - timedelta(days=1)), F.lit(as_of))
     requests = read_input(spark, data_dir, "grid_series").select("series_id", url.alias("url"))
-    store = FactStore(spark, folder)
+    store = open_store(spark, folder)
     with cached(screen(with_answers(requests, service), STATS_FEED)) as screened:
         run_together(
             spark,
-            lambda: store.facts.seed(read_input(spark, data_dir, "stored_blocks")),
+            lambda: store.seed(read_input(spark, data_dir, "stored_blocks")),
             lambda: report_rejections(screened, f"{folder}/refresh", pick(BLOCKS, "series_id")),
         )
         store.load(latest_rows(valid_records(screened).select(*BLOCKS, "pos"), BLOCK_KEY, ["pos"]))
-    return store.facts.read()
+    return store.read()

@@ -15,5 +15,6 @@ WITH daily AS ${day_values}, usual AS (
     WHERE d.block_day >= DATE '2024-01-01'
     GROUP BY ALL
 )
-SELECT *, CASE least(mae_a, mae_b, mae_c) WHEN mae_a THEN 'A' WHEN mae_b THEN 'B' ELSE 'C' END AS best
+SELECT *,
+    CASE least(mae_a, mae_b, mae_c) WHEN mae_a THEN 'A' WHEN mae_b THEN 'B' ELSE 'C' END AS best
 FROM tested

@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.defaults import FIRST_TEST_DAY
+from blockflow.folders import claim_folder
 from blockflow.functions.alerts import STANDARD_RULE, AlertRule
 from blockflow.operators.days import day_alerts, day_values, days_back
 from blockflow.operators.readings import HIGHEST_PLAUSIBLE
 from blockflow.runtime import checkpointed, output_folder
 from blockflow.schemas import SERIES_DAY
-from blockflow.sinks.files import claim_folder
 from blockflow.sources.inputs import read_input
 
 # Sums of fractions differ in their last bits from run to run; risks are cut well above that.

@@ -3,10 +3,12 @@ WITH absent AS (
     EXCEPT
     SELECT series_id, block_day FROM ${day_values}
 ), gaps AS (
-    SELECT *, block_day - (row_number() OVER (PARTITION BY series_id ORDER BY block_day))::INT AS gap
+    SELECT *,
+        block_day - (row_number() OVER (PARTITION BY series_id ORDER BY block_day))::INT AS gap
     FROM absent
 ), pieces AS (
-    SELECT *, (row_number() OVER (PARTITION BY series_id, gap ORDER BY block_day) - 1) // 30 AS piece
+    SELECT *,
+        (row_number() OVER (PARTITION BY series_id, gap ORDER BY block_day) - 1) // 30 AS piece
     FROM gaps
 )
 SELECT series_id, min(block_day) AS first_day, max(block_day) AS last_day,

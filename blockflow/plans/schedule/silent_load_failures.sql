@@ -13,6 +13,7 @@ SELECT *,
     ) AS notified,
     (
         SELECT count(*) FROM stats_responses r
-        WHERE r.series_id = s.series_id AND job = 'daily' AND status = 200 AND run_start = s.run_date
+        WHERE r.series_id = s.series_id AND job = 'daily' AND status = 200
+            AND run_start = s.run_date
     ) AS ok_responses
 FROM silent s

@@ -2,7 +2,8 @@ WITH newest AS (
     SELECT series_id, written_at, file_id FROM snapshot_lines
     QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY written_at DESC, file_id DESC) = 1
 ), in_snapshot AS (
-    SELECT series_id, times[2] AS from_date, times[3] AS to_date, max(numbers[5]) AS snapshot_average
+    SELECT series_id, times[2] AS from_date, times[3] AS to_date,
+        max(numbers[5]) AS snapshot_average
     FROM ${snapshot_fields} JOIN newest USING (series_id, written_at, file_id)
     WHERE times[2] IS NOT NULL AND times[3] IS NOT NULL
     GROUP BY ALL

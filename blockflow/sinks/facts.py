@@ -1,5 +1,6 @@
 """The fact table of blocks and the stage through which batches reach it."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,11 +31,26 @@ class FactStore:
         self.facts = Table(spark, f"{folder}/facts", BLOCKS, by_start, ("to_date", "series_id"))
         self.stage = Table(spark, f"{folder}/stage", BLOCKS)
 
+    def seed(self, blocks: DataFrame) -> None:
+        """Start a new fact table as a copy of `blocks`. One that has rows is left alone."""
+        self.facts.seed(blocks)
+
     def load(self, batch: DataFrame) -> None:
         """Replace the stage with a batch of unique keys, then merge it into the fact table."""
         self.stage.replace(batch)
         self.merge(self.stage.read())
 
+    def backfill(self, records: DataFrame, order: Sequence[str]) -> None:
+        """Append what an earlier attempt hasn't. Copies are counted, so repeats all stay."""
+        blocks = records.select(*BLOCKS)
+        if not self.facts.is_empty():
+            blocks = blocks.exceptAll(self.facts.read(self.facts.partitions_of(blocks)))
+        self.facts.append(blocks)
+
+    def read(self) -> DataFrame:
+        """The whole fact table."""
+        return self.facts.read()
+
     def merge(self, batch: DataFrame) -> list:
         """Upsert a batch of unique keys into the fact table; return the touched partitions."""
         return self.facts.merge(batch, partial(upsert, keys=BLOCK_KEY))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.folders import claim_folder
 from blockflow.functions.times import minute_text
 from blockflow.runtime import batched_listing, shuffle_width
 from blockflow.schemas import BLOCKS, MEASURES, Schema, ddl, pick
-from blockflow.sinks.files import claim_folder
-from blockflow.sources.snapshots import CSV_DIALECT, HEADER_FIELDS
+from blockflow.sources.snapshots import CSV_DIALECT, HEADER_FIELDS, read_lines
 
 # About 30 MB. A longer export continues in further files, each with its own header.
 ROWS_PER_FILE = 500_000
@@ -59,10 +59,8 @@ class SnapshotFolder:
 
     def read_text(self) -> DataFrame:
         """The written records exactly as they stand in the files: `row_index` and `line`."""
-        reader = self.spark.read.schema(ddl({"content": "string", **self.export_key}))
-        with batched_listing(self.spark):
-            files = reader.text(self.rows_path, wholetext=True)
-        records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
+        files = read_lines(self.spark, self.rows_path, self.export_key, whole_files=True)
+        records = F.regexp_extract_all("line", F.lit(_RECORD), 1)
         row_index = F.substring_index("line", ",", 1).cast("bigint")
         return (
             files.select(*self.export_key, F.posexplode(records).alias("line_no", "line"))

@@ -5,6 +5,7 @@ partition overwrite. New files are swapped in when the whole write has succeeded
 leaves the table as it was. Each table takes one writer at a time.
 """
 
+import logging
 import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,8 +15,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blockflow.folders import Location, claim_folder
 from blockflow.schemas import Schema, ddl, quoted
-from blockflow.sinks.files import Location, claim_folder
+
+log = logging.getLogger(__name__)
 
 PERIOD_SETTING = "spark.blockflow.partitionPeriod"
 
@@ -116,19 +119,23 @@ class Table:
         attempt = secrets.randbelow(2**31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.rows_path)
+        log.info("appended to %s", self.rows_path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list:
-        """Append, once, the rows whose key isn't stored; return the partitions of all `rows`."""
+        """Append one row per key that isn't stored yet; return the partitions of all `rows`."""
         touched = self.partitions_of(rows)
         if touched:
-            unique = self._declared_columns(rows).distinct()
-            self.append(unique.join(self.read(touched), list(keys), "left_anti"))
+            # Narrowed to the batch's keys first, the stored rows need no shuffle if those are few.
+            keys = list(keys)
+            known = self.read(touched).join(rows.select(*keys).distinct(), keys, "left_semi")
+            self.append(rows.dropDuplicates(keys).join(known, keys, "left_anti"))
         return touched
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.rows_path)
+        log.info("replaced %s", self.rows_path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions they fall into."""
@@ -137,20 +144,12 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.rows_path)
 
-    def rebuild(self, partitions: Sequence, rows: DataFrame) -> None:
-        """Like `replace_partitions`, but those of `partitions` that get no rows are emptied."""
-        emptied = set(partitions) - set(self.partitions_of(rows))
-        self.replace_partitions(rows)
-        no_rows = self.spark.createDataFrame([], ddl(self.schema))
-        for partition in self.partitions_of(self.read(emptied)) if emptied else ():
-            folder = f"{self.rows_path}/{self.partitioning.name}={partition}"
-            no_rows.write.mode("overwrite").parquet(folder)
-
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
         """Rewrite the partitions that `batch` touches as `combine(stored, batch)`; return them."""
         touched = self.partitions_of(batch)
         if touched:
             self.replace_partitions(combine(self.read(touched), batch))
+            log.info("merged into %d partitions of %s", len(touched), self.rows_path)
         return touched
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Executors fill the stage table in parallel, and the database merges it in one transaction.
 """
 
+import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -16,10 +17,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.operators.merge import latest_rows
 from blockflow.runtime import cached
 from blockflow.schemas import BLOCK_KEY, BLOCKS, MEASURES
 from blockflow.sources.feeds import INDEX_LENGTH
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.blockflow.warehouse."
 
 # Some databases measure text in bytes, of which a character takes up to four.
@@ -69,28 +73,21 @@ class WarehouseAddress:
 
 
 class Warehouse:
-    """The target and stage tables at one address."""
+    """The target and stage tables at one address, created if they are missing."""
 
     def __init__(self, spark: SparkSession, address: WarehouseAddress):
         self.spark = spark
         self.address = address
         self.target = f"{_identifier(address.schema)}.{_identifier(address.table)}"
         self.stage = f"{_identifier(address.schema)}.{_identifier(address.stage)}"
+        self._create_tables()
 
-    def create_tables(self) -> None:
-        """Create the schema, the target and the stage, where they are missing."""
-        columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in _COLUMN_TYPES.items())
-        key = ", ".join(map(_identifier, BLOCK_KEY))
-        schema = self.address.schema
-        with self._transaction() as statement:
-            catalog = statement.getConnection().getMetaData()
-            if schema not in _texts(catalog.getSchemas(), "TABLE_SCHEM"):
-                statement.execute(f"CREATE SCHEMA {_identifier(schema)}")
-            tables = _texts(catalog.getTables(None, schema, None, None), "TABLE_NAME")
-            if self.address.table not in tables:
-                statement.execute(f"CREATE TABLE {self.target} ({columns}, PRIMARY KEY ({key}))")
-            if self.address.stage not in tables:
-                statement.execute(f"CREATE TABLE {self.stage} ({columns})")
+    def seed(self, blocks: DataFrame) -> None:
+        """Do nothing: a warehouse holds its own history and is never started from a copy."""
+
+    def backfill(self, records: DataFrame, order: Sequence[str]) -> None:
+        """The target enforces its key, so of repeated records the last in `order` is merged."""
+        self.load(latest_rows(records.select(*BLOCKS, *order), BLOCK_KEY, order))
 
     def load(self, batch: DataFrame) -> None:
         """Stage a batch of unique keys and merge it. On any failure the target is unchanged."""
@@ -98,6 +95,7 @@ class Warehouse:
             self._fill_stage(blocks)
         with self._transaction() as statement:
             statement.execute(self._merge_statement())
+        log.info("merged %s into %s", self.stage, self.target)
 
     def read(self) -> DataFrame:
         """Read the target, each connection taking one stretch of time."""
@@ -107,6 +105,20 @@ class Warehouse:
         )
         return rows.select(*(F.col(name).cast(sql_type) for name, sql_type in BLOCKS.items()))
 
+    def _create_tables(self) -> None:
+        columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in _COLUMN_TYPES.items())
+        key = ", ".join(map(_identifier, BLOCK_KEY))
+        schema = self.address.schema
+        with self._transaction() as statement:
+            catalog = statement.getConnection().getMetaData()
+            if schema not in _texts(catalog.getSchemas(), "TABLE_SCHEM"):
+                statement.execute(f"CREATE SCHEMA {_identifier(schema)}")
+            tables = _texts(catalog.getTables(None, schema, None, None), "TABLE_NAME")
+            if self.address.table not in tables:
+                statement.execute(f"CREATE TABLE {self.target} ({columns}, PRIMARY KEY ({key}))")
+            if self.address.stage not in tables:
+                statement.execute(f"CREATE TABLE {self.stage} ({columns})")
+
     def _fill_stage(self, blocks: DataFrame) -> None:
         """A task lost just after its commit inserts its rows twice, so the stage is counted."""
         expected = blocks.count()

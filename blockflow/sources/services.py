@@ -22,12 +22,13 @@ class Service(Protocol):
     """Anything that can answer URLs."""
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Return one row of `ANSWERS` per distinct `url`. A failure is a row, never an error."""
+        """Return at most one row of `ANSWERS` per `url`. A failure is a row, never an error."""
 
 
 def with_answers(requests: DataFrame, service: Service) -> DataFrame:
     """Give each request its answer. A URL that many requests share is fetched once."""
-    return requests.join(service.fetch(requests), "url", "left")
+    error = F.when(F.col("tries").isNull(), "no answer").otherwise(F.col("error"))
+    return requests.join(service.fetch(requests), "url", "left").withColumn("error", error)
 
 
 def distinct_urls(requests: DataFrame) -> DataFrame:
@@ -42,10 +43,15 @@ class RecordedAnswers:
     responses: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Look the URLs up among the recorded responses."""
-        answer = F.struct(F.lit(1).alias("tries"), "status", "body", "error")
-        preferred = F.max_by(answer, F.struct(succeeded(), *FETCH_ORDER))
-        return _answer_all(requests, self.responses.groupBy("url").agg(preferred.alias("answer")))
+        """Choose the responses by their narrow columns, and only then pick up their bodies."""
+        preferred = F.max_by("request_id", F.struct(succeeded(), *FETCH_ORDER))
+        chosen = (
+            self.responses.groupBy("url")
+            .agg(preferred.alias("request_id"))
+            .join(distinct_urls(requests), "url", "left_semi")
+        )
+        answers = self.responses.join(chosen, "request_id", "left_semi")
+        return answers.withColumn("tries", F.lit(1)).select(*ANSWERS)
 
 
 @dataclass(frozen=True)
@@ -60,25 +66,11 @@ class RecordedTries:
         try_number = F.row_number().over(Window.partitionBy("url").orderBy(*FETCH_ORDER))
         answer = F.struct("tries", "status", "body", "error")
         first_success_or_last = F.coalesce(F.min(F.when(succeeded(), answer)), F.max(answer))
-        answers = (
+        return (
             self.responses.withColumn("tries", try_number)
             .filter(F.col("tries") <= 1 + self.retries)
             .groupBy("url")
             .agg(first_success_or_last.alias("answer"))
+            .join(distinct_urls(requests), "url", "left_semi")
+            .select("url", "answer.*")
         )
-        return _answer_all(requests, answers)
-
-
-def _answer_all(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    never_recorded = F.struct(
-        F.lit(0).alias("tries"),
-        F.lit(None).cast("int").alias("status"),
-        F.lit(None).cast("string").alias("body"),
-        F.lit("never recorded").alias("error"),
-    )
-    return (
-        distinct_urls(requests)
-        .join(answers, "url", "left")
-        .withColumn("answer", F.coalesce("answer", never_recorded))
-        .select("url", "answer.*")
-    )

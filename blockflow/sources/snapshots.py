@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.folders import Location
 from blockflow.functions.evaluation import once
 from blockflow.functions.times import parse_minute_text
 from blockflow.runtime import batched_listing
@@ -26,10 +27,15 @@ _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(COLUMNS) - 1}}}\z"
 
 
-def read_lines(spark: SparkSession, path: str, folders: Schema) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, folders: Schema, whole_files: bool = False
+) -> DataFrame:
     """Read every `line` of the files below `path`, with the columns that name their folders."""
+    schema = ddl({"line": "string", **folders})
+    if not Location(spark, path).has_data():
+        return spark.createDataFrame([], schema)
     with batched_listing(spark):
-        return spark.read.schema(ddl({"line": "string", **folders})).text(path)
+        return spark.read.schema(schema).text(path, wholetext=whole_files)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and replaying a table through a job."""
 
+import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -7,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blockflow.folders import Location, claim_folder
 from blockflow.functions.times import instant
 from blockflow.runtime import cached, output_folder
-from blockflow.sinks.files import Location, claim_folder
 from blockflow.sources.inputs import read_input, read_responses, stream_input
 
+log = logging.getLogger(__name__)
+
 # The column that says when a table's rows became available.
 ARRIVAL_TIMES = {
     "grid_readings": "received_at",
@@ -82,6 +85,7 @@ class StreamJob(ABC):
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.apply_batch(batch, batch_id)
+        log.info("%s applied batch %d", type(self).__name__, batch_id)
 
 
 def _halves(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:

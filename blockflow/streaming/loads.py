@@ -25,6 +25,7 @@ from blockflow.sources.feeds import STATS_FEED
 from blockflow.sources.inputs import read_input
 from blockflow.streaming.job import StreamJob
 
+STAGED_ROW = ("load_id", "pos")
 RECORDS = {"request_id": "bigint", "pos": "int", "fetched_at": "timestamp_ntz", **BLOCKS}
 OUTBOX = {**pick(STAGED_BLOCKS, *SERIES_RUN), **MESSAGE}
 
@@ -89,8 +90,8 @@ class FactUpsert(StreamJob):
 class RunAlerts(StreamJob):
     """Keeps one message per daily run, based on the first daily block of its newest load.
 
-    A run whose block has no maximum is listed in `undecided` and has no message, even if an
-    earlier load gave it one.
+    If that block has no maximum, it is reported in `undecided`, and the run's row in the outbox is
+    blank: a message from an earlier load no longer stands.
     """
 
     inputs = ("staged_blocks",)
@@ -109,19 +110,19 @@ class RunAlerts(StreamJob):
         return staged.filter(is_whole_day())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.blocks.append_new(batch, ["load_id", "pos"])
+        touched = self.blocks.append_new(batch, STAGED_ROW)
         blocks = self.blocks.read(touched).withColumn("earliness", -F.col("pos").cast("bigint"))
-        is_decidable = F.col("intensity_max").isNotNull()
+        is_undecided = F.col("intensity_max").isNull()
         with cached(latest_rows(blocks, SERIES_RUN, ["loaded_at", "load_id", "earliness"])) as runs:
-            messages = runs.filter(is_decidable).select(*SERIES_RUN, *self.rule.message())
+            messages = runs.select(*SERIES_RUN, *self.rule.message())
             run_together(
                 self.spark,
-                lambda: self.outbox.rebuild(touched, messages),
-                lambda: self.undecided.rebuild(touched, runs.filter(~is_decidable)),
+                lambda: self.outbox.replace_partitions(messages),
+                lambda: self.undecided.append_new(runs.filter(is_undecided), STAGED_ROW),
             )
 
     def result(self) -> DataFrame:
-        return self.outbox.read()
+        return self.outbox.read().filter(F.col("is_alert").isNotNull())
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

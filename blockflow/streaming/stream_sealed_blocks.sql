@@ -5,7 +5,8 @@ WITH placed AS (
     WHERE ts IS NOT NULL AND intensity IS NOT NULL
 )
 SELECT series_id, from_date, to_date, count(*) FILTER (on_time) AS readings,
-    count(*) FILTER (NOT on_time) AS late_readings, max(intensity) FILTER (on_time) AS intensity_max,
+    count(*) FILTER (NOT on_time) AS late_readings,
+    max(intensity) FILTER (on_time) AS intensity_max,
     floor(avg(intensity) FILTER (on_time) + 0.5)::SMALLINT AS intensity_average,
     min(intensity) FILTER (on_time) AS intensity_min
 FROM placed

@@ -12,7 +12,8 @@ from tests.comparing import assert_rows, read_table
 
 
 def test_a_refresh_overwrites_three_attributes_and_can_be_repeated(spark, inputs, output):
-    stored = [dict(id=n, name="Old", hop="Old", created_at=jan(1), updated_at=jan(1)) for n in (1, 2)]
+    old = dict(name="Old", hop="Old", created_at=jan(1), updated_at=jan(1))
+    stored = [dict(old, id=1), dict(old, id=2)]
     first = [{"id": 1, "hop": "Ignored"}, {"id": 3, "name": "First", "hop": "First"}]
     second = [{"id": 3, "name": "Second", "hop": "Second"}, {"id": "4"}]
     fetched = [response(json.dumps(first), jan(5)), response(json.dumps(second), jan(6))]

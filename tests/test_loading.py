@@ -101,7 +101,8 @@ def test_a_restarted_backfill_adds_only_the_ranges_that_had_failed(spark, inputs
 
     january, february = stats_url(jan(1), jan(31)), stats_url(jan(32), jan(62))
     twice, later = block(jan(5)), block(jan(33))
-    table = run(response(body_of(twice, twice), url=january), response("no", url=february, status=404))
+    refusal = response("no", url=february, status=404)
+    table = run(response(body_of(twice, twice), url=january), refusal)
     assert_rows(table, values_of(twice, twice))
     skipped = read_table(spark, output, "skipped_ranges")
     assert_rows(skipped.select("url", "status", "body"), [(february, 404, "no")])
@@ -116,10 +117,11 @@ def test_a_restarted_backfill_adds_only_the_ranges_that_had_failed(spark, inputs
 
 def test_refresh_reports_series_without_an_answer(spark, inputs, output):
     stored, fresh = block(jan(9), 1, series_id=2), block(jan(9), 2)
+    body = body_of(block(jan(9), 3), fresh, block(jan(9), 1.5))
     data_dir = inputs(
         grid_series=[series(1), series(2)],
         stored_blocks=[stored],
-        stats_responses=[response(body_of(block(jan(9), 3), fresh, block(jan(9), 1.5)), run=jan(9))],
+        stats_responses=[response(body, run=jan(9))],
     )
     table = recent_refresh(spark, data_dir, output, as_of=date(2024, 1, 10))
     assert_rows(table, values_of(stored, fresh))

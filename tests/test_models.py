@@ -27,7 +27,8 @@ def split_by_trying_every_cut(values, min_size):
         return sum(value**2 for value in part) - Fraction(sum(part) ** 2, len(part))
 
     cuts = range(min_size, len(values) - min_size + 1)
-    total, cut = min(((cost(values[:n]) + cost(values[n:]), n) for n in cuts), default=(math.inf, 0))
+    totals = [(cost(values[:cut]) + cost(values[cut:]), cut) for cut in cuts]
+    total, cut = min(totals, default=(math.inf, 0))
     if total >= Fraction(4, 5) * cost(values):
         return [values]
     sides = (values[:cut], values[cut:])
@@ -132,7 +133,8 @@ def test_the_forecast_beats_repeating_the_last_known_day(spark, medium_data):
 def test_the_risk_model_beats_the_overall_alert_share(spark, medium_data):
     statement = f"""SELECT avg(fires::INT) FROM (
         SELECT bool_or(alerts) AS fires FROM ({equivalent_sql('daily_blocks')})
-        WHERE intensity_max IS NOT NULL AND block_day < '2024-01-01' GROUP BY series_id, block_day)"""
+        WHERE intensity_max IS NOT NULL AND block_day < '2024-01-01'
+        GROUP BY series_id, block_day)"""
     ((share,),) = run_sql(medium_data, statement)[1]
     risks = alert_risk_model(spark, medium_data).toPandas()
     assert risks["risk"].between(0, 1).all()

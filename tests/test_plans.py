@@ -7,7 +7,9 @@ import pytest
 from blockflow.registry import jobs
 
 REPORTS = {
-    name: job for name, job in jobs().items() if "output_dir" not in inspect.signature(job).parameters
+    name: job
+    for name, job in jobs().items()
+    if "output_dir" not in inspect.signature(job).parameters
 }
 
 # The reports whose inner loops Spark's built-ins cannot express.

@@ -108,7 +108,7 @@ def test_live_fetch_lands_a_row_for_every_request(spark, inputs):
 
 def test_the_range_source_reads_from_any_service(spark, inputs, output):
     pages = {stats_url(jan(1), jan(2)): (200, body_of(block(jan(1))))}
-    service = HttpService(tasks=2, retries=0, transport=lambda url, _: pages.get(url, (404, "none")))
+    service = HttpService(retries=0, transport=lambda url, _: pages.get(url, (404, "none")))
     data_dir = inputs(range_requests=[request(7, 1), request(8, 2)])
     blocks = rest_range_source(spark, data_dir, output, service=service)
     assert_rows(blocks, [(7, 0, *block(jan(1)).values())])

@@ -77,7 +77,8 @@ def test_quantile_estimates_keep_their_rank_error(spark, any_data):
         assert (row.grain == "all", row.readings) == (row.series_id is None, len(values))
         for name, share in QUANTILES.items():
             assert row[name] in values
-            assert np.mean(values < row[name]) - 0.002 <= share <= np.mean(values <= row[name]) + 0.002
+            assert np.mean(values < row[name]) <= share + 0.002
+            assert np.mean(values <= row[name]) >= share - 0.002
 
 
 def test_distinct_block_estimates_are_close(spark, any_data):

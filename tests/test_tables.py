@@ -99,9 +99,9 @@ def test_a_null_key_is_not_merged(table, frame):
         table.merge(frame((None, 1)), upsert_days)
 
 
-def test_rebuild_empties_partitions_that_get_no_rows(table, frame):
-    table.rebuild([TUESDAY, FRIDAY], frame((FRIDAY, 5)))
-    assert_rows(table.read(), [(MONDAY, 1), (FRIDAY, 5)])
+def test_replacing_partitions_leaves_the_others(table, frame):
+    table.replace_partitions(frame((TUESDAY, 4), (FRIDAY, 5)))
+    assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 4), (FRIDAY, 5)])
 
 
 def test_the_partition_period_is_a_setting(spark, frame, settings):

@@ -3,6 +3,8 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from blockflow.plans.loading.backfill import history_backfill
+from blockflow.plans.loading.daily import daily_load_and_alert
 from blockflow.plans.loading.warehouse import warehouse_upsert
 from blockflow.schemas import BLOCKS, ddl
 from blockflow.sinks.warehouse import (
@@ -11,7 +13,7 @@ from blockflow.sinks.warehouse import (
     WarehouseAddress,
     embedded_database,
 )
-from tests.building import block, jan, staged, values_of
+from tests.building import block, body_of, jan, response, series, staged, stats_url, values_of
 from tests.comparing import assert_rows, read_table
 
 STORED = block(jan(1))
@@ -31,17 +33,15 @@ def batch(spark):
 @pytest.fixture
 def warehouse(spark, url, batch):
     warehouse = Warehouse(spark, WarehouseAddress(url, "my schema", 'odd"name', "Stage"))
-    warehouse.create_tables()
     warehouse.load(batch(STORED))
     return warehouse
 
 
-def test_text_and_nulls_survive_a_repeated_load(warehouse, batch):
+def test_text_and_nulls_survive_a_repeated_load(spark, warehouse, batch):
     labels = [None, "", "high ", "😀" * 50]
     blocks = [block(jan(day), None, index=label) for day, label in enumerate(labels, 1)]
     for _ in range(2):
-        warehouse.create_tables()
-        warehouse.load(batch(*blocks))
+        Warehouse(spark, warehouse.address).load(batch(*blocks))
     assert_rows(warehouse.read(), values_of(*blocks))
 
 
@@ -77,3 +77,17 @@ def test_the_job_finds_its_warehouse_in_the_session(spark, url, settings, inputs
     assert_rows(target.read(), values_of(STORED))
     rejected = read_table(spark, output, "rejected_blocks")
     assert_rows(rejected.select("reason"), [("index_too_long",)])
+
+
+def test_backfill_and_daily_load_can_target_the_warehouse(spark, url, settings, inputs):
+    settings(f"{SETTINGS_PREFIX}url", url)
+    history = body_of(block(jan(1), 1), block(jan(2), 1), block(jan(2), 2))
+    responses = [
+        response(history, url=stats_url(jan(1), jan(31)), job="backfill"),
+        response(body_of(block(jan(1), 300))),
+    ]
+    data_dir = inputs(grid_series=[series(1)], stats_responses=responses)
+    history_backfill(spark, data_dir, as_of=jan(3).date(), lookback_days=2)
+    assert daily_load_and_alert(spark, data_dir).first().is_alert
+    stored = Warehouse(spark, WarehouseAddress(url)).read()
+    assert_rows(stored, values_of(block(jan(1), 300), block(jan(2), 2)))
