@@ -22,9 +22,9 @@ def range_url(
     return F.concat(base_url, slash, endpoint, slash, days, slash, block_hours.cast("string"))
 
 
-def daily_stats_url(first_day: ColumnOrName, last_day: ColumnOrName) -> Column:
-    """The URL that asks the row's `base_url` for one block per day."""
-    return range_url("base_url", F.lit("stats"), first_day, last_day, F.lit(24))
+def stats_url(first_day: ColumnOrName, last_day: ColumnOrName, block_hours: int = 24) -> Column:
+    """The URL that asks the row's `base_url` for the blocks of these days."""
+    return range_url("base_url", F.lit("stats"), first_day, last_day, F.lit(block_hours))
 
 
 def form_encode(text: Column) -> Column:

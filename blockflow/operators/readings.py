@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.times import day_of, epoch_hour, hour_start
 from blockflow.operators.merge import latest_rows
+from blockflow.runtime import never_broadcast
 from blockflow.schemas import RECEIPT_ORDER
 
 # The block lengths, in hours, that the statistics service offers.
@@ -123,9 +124,7 @@ def range_statistics(ranges: DataFrame, readings: DataFrame) -> DataFrame:
     first_hour = F.col("hour") - (F.col("hour") - range_start) % F.col("block_hours")
     end_hour = F.least(F.col("first_hour") + F.col("block_hours"), range_end)
     blocks = (
-        ranges.select(*shape)
-        .distinct()
-        .withColumn("day", F.explode(days))
+        never_broadcast(ranges.select(*shape).distinct().withColumn("day", F.explode(days)))
         .join(hours, ["series_id", "day"])
         .groupBy(*shape, first_hour.alias("first_hour"))
         .agg(*rolled_up_statistics())

@@ -1,13 +1,17 @@
 """Call a service for many URLs and land what comes back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.defaults import AS_OF
+from blockflow.functions.times import instant
 from blockflow.functions.urls import query_string
 from blockflow.operators.records import screen, valid_records
 from blockflow.operators.requests import with_range_url, with_utc_bounds, with_verdict
 from blockflow.runtime import cached, output_folder, run_together
-from blockflow.schemas import BLOCKS, RANGE_REQUESTS, pick
+from blockflow.schemas import BLOCKS, RANGE_REQUESTS, STATS_RESPONSES, pick
 from blockflow.sinks.rejections import report_rejections
 from blockflow.sinks.tables import publish
 from blockflow.sources.feeds import STATS_FEED
@@ -71,16 +75,22 @@ def live_feed_fetch(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    as_of: datetime = AS_OF,
     service: Service | None = None,
 ) -> DataFrame:
     """Fetch all requested ranges from the live service over HTTP, and land the responses.
 
-    Every request has a row. One that the service would refuse is not sent: it has no `tries`, and
-    its `error` says why.
+    They land with the columns of `stats_responses`, stamped `as_of`, so the other jobs can read
+    them. A request that the service would refuse is not sent: it has no `tries`, and its `error`
+    says why.
     """
     requests = read_input(spark, data_dir, "range_requests")
     checked = with_range_url(with_verdict(with_utc_bounds(requests))).select(
-        *REQUEST,
+        F.col("range_id").alias("request_id"),
+        "series_id",
+        F.lit("live").alias("job"),
+        instant(as_of).alias("run_start"),
+        instant(as_of).alias("fetched_at"),
         F.concat("url", query_string("params")).alias("url"),
         F.when(F.col("verdict") != "ok", F.col("verdict"))
         .when(F.col("url").isNull(), "no_endpoint")
@@ -92,6 +102,6 @@ def live_feed_fetch(
         {"tries": F.lit(0), "error": F.concat(F.lit("not sent: "), "refusal")}
     )
     landed = sent.unionByName(unsent, allowMissingColumns=True).select(
-        *REQUEST, "url", "tries", "status", "body", "error", succeeded().alias("ok")
+        *STATS_RESPONSES, "tries", succeeded().alias("ok")
     )
     return publish(landed, f"{output_folder(spark, output_dir)}/live_responses")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockflow.defaults import AS_OF_DAY, LOOKBACK_DAYS
 from blockflow.functions.times import instant
-from blockflow.functions.urls import daily_stats_url
+from blockflow.functions.urls import stats_url
 from blockflow.operators.intervals import split_period
 from blockflow.operators.ordering import number_rows
 from blockflow.operators.records import screen, valid_records
@@ -36,6 +36,7 @@ def history_backfill(
     *,
     as_of: date = AS_OF_DAY,
     lookback_days: int = LOOKBACK_DAYS,
+    block_hours: int = 24,
     service: Service | None = None,
 ) -> DataFrame:
     """Fetch each series' daily blocks of the look-back, append them and export them as CSV.
@@ -45,8 +46,11 @@ def history_backfill(
     """
     folder = output_folder(spark, output_dir)
     service = service or RecordedAnswers(read_input(spark, data_dir, "stats_responses"))
-    ranges = history_ranges(read_input(spark, data_dir, "grid_series"), as_of, lookback_days)
-    records = _fetch_once(ranges, service, folder)
+    series = read_input(spark, data_dir, "grid_series")
+    ranges = split_period(series, instant(as_of - timedelta(days=lookback_days)), instant(as_of))
+    requests = ranges.select(*RANGE, stats_url("first_day", "last_day", block_hours).alias("url"))
+    backfill_name = f"{as_of:%Y-%m-%d}_{lookback_days}d_{block_hours}h"
+    records = _fetch_once(requests, service, f"{folder}/backfills/{backfill_name}")
     store = open_store(spark, folder)
     snapshots = SnapshotFolder(spark, f"{folder}/snapshots", pick(BLOCKS, "series_id"))
     run_together(
@@ -57,14 +61,8 @@ def history_backfill(
     return store.read()
 
 
-def history_ranges(series: DataFrame, as_of: date, lookback_days: int) -> DataFrame:
-    """The requests that cover each series' look-back: `series_id`, `first_day` and `url`."""
-    ranges = split_period(series, instant(as_of - timedelta(days=lookback_days)), instant(as_of))
-    return ranges.select(*RANGE, daily_stats_url("first_day", "last_day").alias("url"))
-
-
 def _fetch_once(ranges: DataFrame, service: Service, folder: str) -> DataFrame:
-    """Land the records of the ranges that have none yet, and return those of all `ranges`."""
+    """Land the records of the ranges that have none yet, and return all that have landed."""
     spark = ranges.sparkSession
     landed = Table(spark, f"{folder}/landed_ranges", {**RANGE, "pos": "int", **BLOCKS})
     skipped = Table(spark, f"{folder}/skipped_ranges", {**RANGE, **FAILED_RESPONSE})
@@ -81,4 +79,4 @@ def _fetch_once(ranges: DataFrame, service: Service, folder: str) -> DataFrame:
             lambda: quarantine.append_new(invalid_records(screened), [*RANGE, "pos"]),
         )
         landed.append(valid_records(screened))
-    return landed.read().join(ranges, list(RANGE), "left_semi")
+    return landed.read()

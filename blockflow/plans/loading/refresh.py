@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.defaults import AS_OF_DAY
-from blockflow.functions.urls import daily_stats_url
+from blockflow.functions.urls import stats_url
 from blockflow.operators.merge import latest_rows
 from blockflow.operators.records import screen, valid_records
 from blockflow.runtime import cached, output_folder, run_together
@@ -32,7 +32,7 @@ def recent_refresh(
     """
     folder = output_folder(spark, output_dir)
     service = service or RecordedAnswers(read_input(spark, data_dir, "stats_responses"))
-    url = daily_stats_url(F.lit(as_of - timedelta(days=1)), F.lit(as_of))
+    url = stats_url(F.lit(as_of - timedelta(days=1)), F.lit(as_of))
     requests = read_input(spark, data_dir, "grid_series").select("series_id", url.alias("url"))
     store = open_store(spark, folder)
     with cached(screen(with_answers(requests, service), STATS_FEED)) as screened:

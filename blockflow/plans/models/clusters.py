@@ -65,6 +65,9 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Iterate until the centres stand still, so that every series is nearest to its own."""
-    learner = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=1000, predictionCol="cluster")
-    return learner.fit(points)
+    """Iterate until the centres stand still, so that every series is nearest to its own.
+
+    Unlike the default solver, the row solver copes with fewer different points than clusters.
+    """
+    learner = KMeans(k=clusters, seed=seed, initSteps=4, tol=1e-9, maxIter=1000, solver="row")
+    return learner.setPredictionCol("cluster").fit(points)

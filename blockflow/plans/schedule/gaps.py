@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from blockflow.defaults import AS_OF, AS_OF_DAY, LOOKBACK_DAYS
 from blockflow.functions.times import day_end_text, day_start_text, midnight
-from blockflow.functions.urls import daily_stats_url
+from blockflow.functions.urls import stats_url
 from blockflow.operators.days import stored_days
 from blockflow.operators.intervals import scheduled_days, with_streaks
 from blockflow.operators.requests import LONGEST_RANGE
+from blockflow.runtime import never_broadcast
 from blockflow.schemas import SERIES_RUN
 from blockflow.sources.inputs import read_input
 
@@ -60,7 +61,7 @@ def gap_refetch_plan(
     )
     piece_starts = F.sequence("gap_start", "gap_end", F.lit(LONGEST_RANGE))
     return (
-        gaps.withColumn("first_day", F.explode(piece_starts))
+        never_broadcast(gaps.withColumn("first_day", F.explode(piece_starts)))
         .withColumn("last_day", F.least(F.date_add("first_day", LONGEST_RANGE.days - 1), "gap_end"))
         .join(series.select("series_id", "base_url"), "series_id")
         .select(
@@ -68,7 +69,7 @@ def gap_refetch_plan(
             "first_day",
             "last_day",
             (F.date_diff("last_day", "first_day") + 1).alias("missing_days"),
-            daily_stats_url("first_day", "last_day").alias("url"),
+            stats_url("first_day", "last_day").alias("url"),
         )
     )
 

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockflow.runtime import never_broadcast
 from blockflow.schemas import FETCH_ORDER
 
 HTTP_OK = 200
@@ -48,7 +49,7 @@ class RecordedAnswers:
         chosen = (
             self.responses.groupBy("url")
             .agg(preferred.alias("request_id"))
-            .join(distinct_urls(requests), "url", "left_semi")
+            .join(never_broadcast(distinct_urls(requests)), "url", "left_semi")
         )
         answers = self.responses.join(chosen, "request_id", "left_semi")
         return answers.withColumn("tries", F.lit(1)).select(*ANSWERS)
@@ -71,6 +72,6 @@ class RecordedTries:
             .filter(F.col("tries") <= 1 + self.retries)
             .groupBy("url")
             .agg(first_success_or_last.alias("answer"))
-            .join(distinct_urls(requests), "url", "left_semi")
+            .join(never_broadcast(distinct_urls(requests)), "url", "left_semi")
             .select("url", "answer.*")
         )

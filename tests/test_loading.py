@@ -100,17 +100,18 @@ def test_a_restarted_backfill_adds_only_the_ranges_that_had_failed(spark, inputs
         return history_backfill(spark, data_dir, output, as_of=date(2024, 2, 10), lookback_days=40)
 
     january, february = stats_url(jan(1), jan(31)), stats_url(jan(32), jan(62))
+    report = "backfills/2024-02-10_40d_24h/skipped_ranges"
     twice, later = block(jan(5)), block(jan(33))
     refusal = response("no", url=february, status=404)
     table = run(response(body_of(twice, twice), url=january), refusal)
     assert_rows(table, values_of(twice, twice))
-    skipped = read_table(spark, output, "skipped_ranges")
+    skipped = read_table(spark, output, report)
     assert_rows(skipped.select("url", "status", "body"), [(february, 404, "no")])
 
     revised = body_of(block(jan(5), 999))
     table = run(response(revised, url=january), response(body_of(later), url=february))
     assert_rows(table, values_of(twice, twice, later))
-    assert read_table(spark, output, "skipped_ranges").count() == 0
+    assert read_table(spark, output, report).count() == 0
     (snapshot,) = csv_files(output, "snapshots")
     assert snapshot.endswith("\n2,2024-02-02T00:00Z,2024-02-03T00:00Z,150,100,50,low\n")
 

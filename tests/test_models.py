@@ -119,6 +119,19 @@ def test_shape_clusters_are_stable_and_near_the_best(spark, any_data, output):
     assert_rows(read_table(spark, output, "shape_centres"), centres.itertuples())
 
 
+@pytest.mark.parametrize("shapes", [0, 1, 3, 4])
+def test_few_different_shapes_each_get_a_cluster(spark, inputs, shapes):
+    readings = [
+        reading(jan(1, hour), level * (10 + shape * (hour == 0)), series_id=10 * shape + level)
+        for shape in range(shapes)
+        for level in (1, 2)
+        for hour in SLOTS.values()
+    ]
+    found = daily_shape_clusters(spark, inputs(grid_readings=readings), restarts=2)
+    sizes = found.groupBy("cluster").agg({"*": "count", "distance": "max"})
+    assert_rows(sizes.select("count(1)", "max(distance)"), [(2, 0.0)] * shapes)
+
+
 def test_the_forecast_beats_repeating_the_last_known_day(spark, medium_data):
     forecast = two_day_forecast(spark, medium_data)
     statement = f"""SELECT series_id, a.block_day, a.day_value, b.day_value

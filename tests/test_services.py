@@ -96,7 +96,7 @@ def test_live_fetch_lands_a_row_for_every_request(spark, inputs):
     service = HttpService(tasks=2, retries=1, backoff_seconds=0, transport=transport)
     landed = live_feed_fetch(spark, inputs(range_requests=requests), service=service)
     assert_rows(
-        landed.drop("series_id", "url"),
+        landed.select("request_id", "tries", "status", "body", "error", "ok"),
         [
             (1, 1, 200, "4?q=a+b", None, True),
             (2, 2, None, None, "ConnectionError: no route", False),

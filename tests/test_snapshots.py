@@ -33,6 +33,11 @@ def test_a_second_export_replaces_the_first(spark, inputs, output):
     assert csv_files(output, "snapshots") == [f"{HEADER}\n0,{TIMES},,100,50,\n"]
 
 
+def test_empty_tables_give_empty_snapshots(spark, inputs):
+    assert csv_snapshot_sink(spark, inputs()).count() == 0
+    assert csv_snapshot_scan(spark, inputs()).count() == 0
+
+
 def test_a_long_export_continues_in_further_files_and_reads_back_whole(spark, inputs, output):
     stored = [block(jan(day)) for day in range(25)]
     blocks = read_input(spark, inputs(stored_blocks=stored), "stored_blocks")
