@@ -1,5 +1,8 @@
 """Small files and folder checks, on whichever file system the session is configured for."""
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +20,11 @@ class Location:
 
     def has_data(self) -> bool:
         """Whether this folder holds anything but the hidden entries that Spark's readers skip."""
-        return bool(self._file_system.globStatus(self._new_path(self._path, "[^._]*")))
+        return bool(self._visible_entries())
+
+    def data_names(self) -> list[str]:
+        """The names of this folder's entries, without the hidden ones."""
+        return [entry.getPath().getName() for entry in self._visible_entries()]
 
     def make_folder(self) -> None:
         """Create this folder if it is missing."""
@@ -41,6 +48,9 @@ class Location:
         finally:
             stream.close()
 
+    def _visible_entries(self) -> Sequence[JavaObject]:
+        return self._file_system.globStatus(self._new_path(self._path, "[^._]*")) or []
+
 
 def claim_folder(spark: SparkSession, path: str, declaration: str) -> str:
     """Declare what a folder holds, and return the subfolder for its rows.

@@ -76,16 +76,6 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def rolled_up_statistics() -> list[Column]:
-    """The aggregates named in `STATISTICS`, over rows of `hourly_totals`."""
-    return [
-        F.sum("readings").alias("readings"),
-        F.max("intensity_max").alias("intensity_max"),
-        round_half_up(F.sum("total") / F.sum("readings")).alias("intensity_average"),
-        F.min("intensity_min").alias("intensity_min"),
-    ]
-
-
 def block_statistics(readings: DataFrame, block_hours: Sequence[int]) -> DataFrame:
     """`STATISTICS` per series and block, for several lengths in one pass over the readings.
 
@@ -95,10 +85,11 @@ def block_statistics(readings: DataFrame, block_hours: Sequence[int]) -> DataFra
         raise ValueError(f"blocks last {SHORTEST_BLOCK} to {LONGEST_BLOCK} hours: {block_hours}")
     first_hour = F.col("hour") - F.pmod("hour", "block_hours")
     return (
-        hourly_totals(measured(readings))
+        measured(readings)
+        .withColumn("hour", epoch_hour("ts"))
         .withColumn("block_hours", F.explode(F.lit(sorted(set(block_hours)))))
         .groupBy("series_id", "block_hours", first_hour.alias("first_hour"))
-        .agg(*rolled_up_statistics())
+        .agg(*statistics())
         .select(
             "series_id",
             "block_hours",
@@ -127,7 +118,17 @@ def range_statistics(ranges: DataFrame, readings: DataFrame) -> DataFrame:
         never_broadcast(ranges.select(*shape).distinct().withColumn("day", F.explode(days)))
         .join(hours, ["series_id", "day"])
         .groupBy(*shape, first_hour.alias("first_hour"))
-        .agg(*rolled_up_statistics())
+        .agg(*_rolled_up_statistics())
         .withColumns({"from_date": hour_start("first_hour"), "to_date": hour_start(end_hour)})
     )
     return ranges.join(blocks, shape).drop("first_hour")
+
+
+def _rolled_up_statistics() -> list[Column]:
+    """The aggregates named in `STATISTICS`, over rows of `hourly_totals`."""
+    return [
+        F.sum("readings").alias("readings"),
+        F.max("intensity_max").alias("intensity_max"),
+        round_half_up(F.sum("total") / F.sum("readings")).alias("intensity_average"),
+        F.min("intensity_min").alias("intensity_min"),
+    ]

@@ -37,7 +37,7 @@ def sorted_layout(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .repartitionByRange("to_date", "series_id", "origin")
         .sortWithinPartitions("to_date", "series_id")
     )
-    return table.scan().select(
+    return table.read().select(
         *BLOCKS,
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.row_index").alias("row_no"),

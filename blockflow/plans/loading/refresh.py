@@ -1,11 +1,11 @@
 """Bring the newest days of every series up to date."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blockflow.defaults import AS_OF_DAY
+from blockflow.functions.times import DAY, instant
 from blockflow.functions.urls import stats_url
 from blockflow.operators.merge import latest_rows
 from blockflow.operators.records import screen, valid_records
@@ -14,7 +14,7 @@ from blockflow.schemas import BLOCK_KEY, BLOCKS, pick
 from blockflow.sinks.rejections import report_rejections
 from blockflow.sinks.stores import open_store
 from blockflow.sources.feeds import STATS_FEED
-from blockflow.sources.inputs import read_input
+from blockflow.sources.inputs import read_input, read_starting_blocks
 from blockflow.sources.services import RecordedAnswers, Service, with_answers
 
 
@@ -32,13 +32,13 @@ def recent_refresh(
     """
     folder = output_folder(spark, output_dir)
     service = service or RecordedAnswers(read_input(spark, data_dir, "stats_responses"))
-    url = stats_url(F.lit(as_of - timedelta(days=1)), F.lit(as_of))
+    url = stats_url(instant(as_of - DAY), instant(as_of))
     requests = read_input(spark, data_dir, "grid_series").select("series_id", url.alias("url"))
     store = open_store(spark, folder)
     with cached(screen(with_answers(requests, service), STATS_FEED)) as screened:
         run_together(
             spark,
-            lambda: store.seed(read_input(spark, data_dir, "stored_blocks")),
+            lambda: store.seed(read_starting_blocks(spark, data_dir)),
             lambda: report_rejections(screened, f"{folder}/refresh", pick(BLOCKS, "series_id")),
         )
         store.load(latest_rows(valid_records(screened).select(*BLOCKS, "pos"), BLOCK_KEY, ["pos"]))

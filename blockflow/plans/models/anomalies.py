@@ -18,8 +18,8 @@ SEASONS = ["winter", "spring", "summer", "autumn"]
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
-# A spread is at least this share of the usual value, so a flat feed's small steps stay normal.
-_LEAST_RELATIVE_SPREAD = 0.05
+# A spread is at least about 5% of the usual value, so a flat feed's small steps stay normal.
+_LEAST_SPREAD = 0.05
 
 
 def reading_anomaly_model(
@@ -33,9 +33,10 @@ def reading_anomaly_model(
 ) -> DataFrame:
     """Learn what is normal per series, season and hour, and list the readings far from it.
 
-    `score` is the distance from the usual value in spreads. `missed_by_limit` marks the readings
-    that the fixed limit lets pass. `unusual_in_zone` counts the zone's series that were unusual
-    in the same hour: many point to the weather, one to a fault of the feed.
+    Intensity varies in proportion to its level, so `spread` is that of the logarithms, and `score`
+    says how many spreads a reading lies from the usual value. `missed_by_limit` marks the readings
+    that the fixed limit lets pass. `unusual_in_zone` counts the zone's series that were unusual in
+    the same hour: many point to the weather, one to a fault of the feed.
     """
     folder = output_folder(spark, output_dir)
     current = current_readings(read_input(spark, data_dir, "grid_readings"))
@@ -68,7 +69,7 @@ def learn_norms(readings: DataFrame, min_readings: int) -> DataFrame:
     from counts per intensity, so a context's memory is bounded however many readings it has.
     """
     low, usual, high = (F.col("quartiles")[place] for place in range(3))
-    spread = F.greatest((high - low) / _QUARTILE_SPAN, usual * _LEAST_RELATIVE_SPREAD, F.lit(1.0))
+    spread = F.greatest((_log(high) - _log(low)) / _QUARTILE_SPAN, F.lit(_LEAST_SPREAD))
     return (
         readings.withColumns(_context())
         .groupBy(*CONTEXT)
@@ -83,11 +84,15 @@ def learn_norms(readings: DataFrame, min_readings: int) -> DataFrame:
 
 def score_readings(readings: DataFrame, norms: DataFrame) -> DataFrame:
     """Add `usual`, `spread` and `score` to the readings whose context has a norm."""
-    score = (F.col("intensity") - F.col("usual")) / F.col("spread")
+    score = (_log(F.col("intensity")) - _log(F.col("usual"))) / F.col("spread")
     known = readings.withColumns(_context()).join(norms, list(CONTEXT))
     return known.select(*readings.columns, "usual", "spread", score.alias("score"))
 
 
+def _log(intensity: Column) -> Column:
+    return F.log(F.greatest(intensity, F.lit(1.0)))
+
+
 def _context() -> dict[str, Column]:
     quarter = F.floor(F.month(day_of("ts")) % 12 / 3).cast("int")
     return {"season": F.get(F.lit(SEASONS), quarter), "hour_of_day": F.hour("ts")}

@@ -55,7 +55,8 @@ def two_day_forecast(
     is_test_day = F.col("block_day") >= first_test_day
     examples = _examples(days.filter(~is_test_day), len(features), neutral_labels=(-1.0, 1.0))
     learner = LinearRegression(solver="normal", regParam=0.01, fitIntercept=False)
-    model = _reloaded(learner.fit(examples), f"{output_folder(spark, output_dir)}/forecast_model")
+    path = f"{output_folder(spark, output_dir)}/forecast_model"
+    model = _reloaded(spark, learner.fit(examples), path)
     predicted = F.coalesce(level + F.col("prediction"), F.col("baseline").cast("double"))
     return model.transform(_with_features(days.filter(is_test_day))).select(
         *SERIES_DAY,
@@ -96,7 +97,8 @@ def alert_risk_model(
     is_test_day = F.col("block_day") >= first_test_day
     examples = _examples(days.filter(~is_test_day), len(features), neutral_labels=(0.0, 1.0))
     learner = LogisticRegression(regParam=1e-3, maxIter=20, tol=1e-4)
-    model = _reloaded(learner.fit(examples), f"{output_folder(spark, output_dir)}/risk_model")
+    path = f"{output_folder(spark, output_dir)}/risk_model"
+    model = _reloaded(spark, learner.fit(examples), path)
     risk = F.round(vector_to_array(F.col("probability"))[1], _RISK_DECIMALS)
     scored = model.transform(_with_features(days.filter(is_test_day)))
     return scored.select(*SERIES_DAY, "is_alert", risk.alias("risk"))
@@ -125,8 +127,8 @@ def _examples(days: DataFrame, width: int, neutral_labels: Sequence[float]) -> D
     return _with_features(labelled.unionByName(prior))
 
 
-def _reloaded(model: Model, path: str) -> Model:
+def _reloaded(spark: SparkSession, model: Model, path: str) -> Model:
     """Save a model and load it back, so that what is scored here is what others will load."""
-    saved_at = claim_folder(SparkSession.active(), path, type(model).__name__)
+    saved_at = claim_folder(spark, path, type(model).__name__)
     model.write().overwrite().save(saved_at)
     return type(model).load(saved_at)

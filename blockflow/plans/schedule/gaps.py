@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.defaults import AS_OF, AS_OF_DAY, LOOKBACK_DAYS
-from blockflow.functions.times import day_end_text, day_start_text, midnight
+from blockflow.functions.times import day_end_text, day_of, day_start_text, instant, midnight
 from blockflow.functions.urls import stats_url
 from blockflow.operators.days import stored_days
 from blockflow.operators.intervals import scheduled_days, with_streaks
@@ -48,7 +48,7 @@ def gap_refetch_plan(
 ) -> DataFrame:
     """Plan requests for exactly the days of the look-back that have no stored average."""
     series = read_input(spark, data_dir, "grid_series")
-    first_expected = F.lit(as_of - timedelta(days=lookback_days))
+    first_expected = day_of(instant(as_of - timedelta(days=lookback_days)))
     expected = scheduled_days(series.withColumn("start_date", first_expected), as_of)
     stored = read_input(spark, data_dir, "stored_blocks")
     is_recent = F.col("from_date") >= midnight(first_expected)

@@ -5,6 +5,8 @@ A schema maps column names to SQL types, in column order. Every time is UTC cloc
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
 Schema = Mapping[str, str]
 
 # A block is a half-open interval of one series, with four measures.
@@ -140,6 +142,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in schema.items())
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty DataFrame, which the optimizer can see is empty."""
+    return spark.createDataFrame([], ddl(schema)).limit(0)
+
+
 def pick(schema: Schema, *names: str) -> dict[str, str]:
     """Keep the named columns of a schema, in the order given."""
     return {name: schema[name] for name in names}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockflow.folders import Location, claim_folder
-from blockflow.schemas import Schema, ddl, quoted
+from blockflow.schemas import Schema, ddl, no_rows, quoted
 
 log = logging.getLogger(__name__)
 
@@ -77,24 +77,16 @@ class Table:
         layout = f" PARTITIONED BY {partitioning.expression}" if partitioning else ""
         self.rows_path = claim_folder(spark, path, f"PARQUET ({ddl(schema)}){layout}")
 
-    def scan(self) -> DataFrame:
-        """All rows, with the partition column and Spark's `_metadata` available to filter on."""
-        schema = dict(self.schema)
-        if self.partitioning:
-            schema[self.partitioning.name] = self.partitioning.sql_type
-        return self.spark.read.schema(ddl(schema)).parquet(self.rows_path)
-
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The rows of the whole table, or of some of its partitions."""
-        rows = self.scan()
-        if partitions is not None:
-            rows = rows.filter(F.col(self.partitioning.name).isin(list(partitions)))
-        return self._declared_columns(rows)
+        """The rows of the whole table, or of some partitions; the others are not even listed."""
+        if partitions is None:
+            return self._scan(self.rows_path)
+        wanted = set(map(str, partitions))
+        return self._scan_partitions(lambda value: value in wanted)
 
     def read_from(self, first_period: date) -> DataFrame:
         """The rows of one time partition and of all later ones."""
-        rows = self.scan().filter(F.col(self.partitioning.name) >= first_period)
-        return self._declared_columns(rows)
+        return self._scan_partitions(lambda value: date.fromisoformat(value) >= first_period)
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet. Only the top folder is listed."""
@@ -152,6 +144,16 @@ class Table:
             log.info("merged into %d partitions of %s", len(touched), self.rows_path)
         return touched
 
+    def _scan(self, *folders: str) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self._declared_columns(self.spark.read.schema(ddl(self.schema)).parquet(*folders))
+
+    def _scan_partitions(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        names = Location(self.spark, self.rows_path).data_names()
+        chosen = [name for name in names if is_wanted(name.partition("=")[2])]
+        return self._scan(*(f"{self.rows_path}/{name}" for name in chosen))
+
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.schema))
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockflow.schemas import INPUT_TABLES, ddl
+from blockflow.folders import Location
+from blockflow.schemas import BLOCKS, INPUT_TABLES, ddl, no_rows
 
 
 def read_input(
@@ -37,3 +38,10 @@ def read_responses(spark: SparkSession, data_dir: str, job: str | None = None) -
     """The landed statistics responses, of one job or of all, ready to be parsed."""
     responses = read_input(spark, data_dir, "stats_responses", spread_by=["request_id"])
     return responses.filter(F.col("job") == job) if job else responses
+
+
+def read_starting_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored blocks with which a new fact table starts; none if there is no such input."""
+    if not Location(spark, f"{data_dir}/stored_blocks.parquet").exists():
+        return no_rows(spark, BLOCKS)
+    return read_input(spark, data_dir, "stored_blocks")

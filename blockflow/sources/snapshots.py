@@ -7,7 +7,7 @@ from blockflow.folders import Location
 from blockflow.functions.evaluation import once
 from blockflow.functions.times import parse_minute_text
 from blockflow.runtime import batched_listing
-from blockflow.schemas import Schema, ddl
+from blockflow.schemas import Schema, ddl, no_rows
 from blockflow.sources.feeds import INDEX_LENGTH, STATS_FEED
 
 # The row number's column has no name in the file.
@@ -31,11 +31,11 @@ def read_lines(
     spark: SparkSession, path: str, folders: Schema, whole_files: bool = False
 ) -> DataFrame:
     """Read every `line` of the files below `path`, with the columns that name their folders."""
-    schema = ddl({"line": "string", **folders})
+    schema = {"line": "string", **folders}
     if not Location(spark, path).has_data():
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     with batched_listing(spark):
-        return spark.read.schema(schema).text(path, wholetext=whole_files)
+        return spark.read.schema(ddl(schema)).text(path, wholetext=whole_files)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -18,8 +18,20 @@ from blockflow.plans.loading.staging import merge_upsert
 from blockflow.plans.schedule.runs import run_reports
 from blockflow.sinks.facts import FactStore
 from blockflow.sinks.tables import Table
+from blockflow.sources.http import HttpService
 from blockflow.sources.inputs import read_input
-from tests.building import HOUR, block, body_of, jan, response, series, staged, stats_url, values_of
+from tests.building import (
+    HOUR,
+    block,
+    body_of,
+    jan,
+    response,
+    series,
+    staged,
+    stats_url,
+    values_of,
+    write_rows,
+)
 from tests.comparing import assert_rows, csv_files, read_table
 
 ALERT = "ALERT! Carbon intensity above normal values! (2024-01-01T00:00Z)"
@@ -116,6 +128,19 @@ def test_a_restarted_backfill_adds_only_the_ranges_that_had_failed(spark, inputs
     assert snapshot.endswith("\n2,2024-02-02T00:00Z,2024-02-03T00:00Z,150,100,50,low\n")
 
 
+def test_a_list_of_series_and_a_service_are_enough_to_start(spark, tmp_path, output):
+    write_rows(tmp_path / "grid_series.parquet", "grid_series", [series(1, start=jan(3))])
+    pages = {
+        stats_url(jan(1), jan(31)): body_of(block(jan(1)), block(jan(3), 0)),
+        stats_url(jan(3), jan(4)): body_of(block(jan(3), 300)),
+    }
+    service = HttpService(tasks=1, transport=lambda url, timeout: (200, pages[url]))
+    arguments = (spark, str(tmp_path), output)
+    history_backfill(*arguments, as_of=date(2024, 1, 3), lookback_days=2, service=service)
+    assert daily_fetch_and_load(*arguments, as_of=jan(4), service=service).first().is_alert
+    assert_rows(read_table(spark, output, "facts"), values_of(block(jan(1)), block(jan(3), 300)))
+
+
 def test_refresh_reports_series_without_an_answer(spark, inputs, output):
     stored, fresh = block(jan(9), 1, series_id=2), block(jan(9), 2)
     body = body_of(block(jan(9), 3), fresh, block(jan(9), 1.5))

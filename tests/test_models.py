@@ -9,13 +9,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies
 
 from blockflow.plans.models.anomalies import reading_anomaly_model
-from blockflow.plans.models.clusters import SLOTS, daily_shape_clusters
+from blockflow.plans.models.clusters import SLOTS, daily_profiles, daily_shape_clusters
 from blockflow.plans.models.day_ahead import alert_risk_model, two_day_forecast
 from blockflow.plans.models.imputation import missing_day_estimates
 from blockflow.plans.models.segments import level_shift_segments, segment
 from blockflow.registry import equivalent_sql
+from blockflow.sources.inputs import read_input
 from tests.building import block, jan, reading, series
 from tests.comparing import assert_rows, read_table, run_sql
 
@@ -46,12 +48,11 @@ def test_segments_agree_with_trying_every_cut(spark, any_data):
     assert_rows(level_shift_segments(spark, any_data), expected)
 
 
-def test_ties_between_cuts_are_settled_exactly():
-    draw = random.Random(3)
-    for _ in range(500):
-        values = draw.choices([0, 1, 3], k=draw.randint(1, 12))
-        sizes = [part["size"] for part in segment(np.array(values), 2)]
-        assert sizes == [len(part) for part in split_by_trying_every_cut(values, 2)]
+@settings(max_examples=500, database=None, deadline=None, derandomize=True)
+@given(strategies.lists(strategies.sampled_from([0, 1, 3, 32767]), min_size=1, max_size=12))
+def test_ties_between_cuts_are_settled_exactly(values):
+    sizes = [part["size"] for part in segment(np.array(values), 2)]
+    assert sizes == [len(part) for part in split_by_trying_every_cut(values, 2)]
 
 
 def estimate_by_full_regression(data_dir):
@@ -119,6 +120,15 @@ def test_shape_clusters_are_stable_and_near_the_best(spark, any_data, output):
     assert_rows(read_table(spark, output, "shape_centres"), centres.itertuples())
 
 
+def test_profiles_are_slot_means_relative_to_their_own_mean(spark, any_data):
+    statement = """SELECT series_id, list(mean ORDER BY slot) FROM (
+            SELECT series_id, hour(ts) // 4 AS slot, avg(intensity) AS mean FROM grid_readings
+            WHERE ts IS NOT NULL AND intensity BETWEEN 1 AND 1000 GROUP BY ALL
+        ) GROUP BY series_id HAVING count(*) = 6"""
+    expected = [(key, *(means / np.mean(means))) for key, means in run_sql(any_data, statement)[1]]
+    assert_rows(daily_profiles(read_input(spark, any_data, "grid_readings")), expected)
+
+
 @pytest.mark.parametrize("shapes", [0, 1, 3, 4])
 def test_few_different_shapes_each_get_a_cluster(spark, inputs, shapes):
     readings = [
@@ -144,12 +154,15 @@ def test_the_forecast_beats_repeating_the_last_known_day(spark, medium_data):
 
 
 def test_the_risk_model_beats_the_overall_alert_share(spark, medium_data):
-    statement = f"""SELECT avg(fires::INT) FROM (
-        SELECT bool_or(alerts) AS fires FROM ({equivalent_sql('daily_blocks')})
-        WHERE intensity_max IS NOT NULL AND block_day < '2024-01-01'
-        GROUP BY series_id, block_day)"""
-    ((share,),) = run_sql(medium_data, statement)[1]
-    risks = alert_risk_model(spark, medium_data).toPandas()
+    days = f"""(SELECT series_id, block_day, bool_or(alerts) AS fires
+        FROM ({equivalent_sql("daily_blocks")}) WHERE intensity_max IS NOT NULL GROUP BY ALL)"""
+    before = f"SELECT avg(fires::INT) FROM {days} WHERE block_day < '2024-01-01'"
+    scored = f"""SELECT a.* FROM {days} a JOIN {days} b USING (series_id)
+        WHERE a.block_day >= '2024-01-01' AND b.block_day = a.block_day - 1"""
+    ((share,),) = run_sql(medium_data, before)[1]
+    result = alert_risk_model(spark, medium_data)
+    assert_rows(result.drop("risk"), run_sql(medium_data, scored)[1])
+    risks = result.toPandas()
     assert risks["risk"].between(0, 1).all()
     outcome = risks["is_alert"]
     assert ((risks["risk"] - outcome) ** 2).mean() < 0.5 * ((share - outcome) ** 2).mean()
@@ -181,7 +194,7 @@ def test_models_answer_without_any_day_to_learn_from(spark, inputs):
 
 def test_planted_anomalies_are_found_and_the_daily_cycle_is_not(spark, inputs):
     draw = random.Random(5)
-    planted = {(1, jan(9, 3)): 180, (2, jan(9, 3)): 400, (1, jan(20, 15)): 60}
+    planted = {(1, jan(9, 3)): 180, (2, jan(9, 3)): 400, (1, jan(20, 15)): -1}
     readings = []
     for series_id in (1, 2):
         for ts in (jan(1, hour) for hour in range(28 * 24)):
