@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.functions.times import day_of
+from blockflow.operators.joins import as_lookup
 
 
 def with_band_label(blocks: DataFrame, bands: DataFrame, time: str, name: str) -> DataFrame:
@@ -16,6 +17,6 @@ def with_band_label(blocks: DataFrame, bands: DataFrame, time: str, name: str) -
     years = bands.groupBy(F.col("yr").alias("band_year")).agg(highest_first.alias("bands"))
     average = F.col("intensity_average")
     holding = F.filter("bands", lambda band: (band["lo"] <= average) & (average < band["hi"]))
-    return blocks.join(years, F.year(day_of(time)) == F.col("band_year"), "left").select(
+    return blocks.join(as_lookup(years), F.year(day_of(time)) == F.col("band_year"), "left").select(
         *blocks.columns, F.get(holding, 0)["label"].alias(name)
     )

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.functions.times import day_of, epoch_hour, hour_start
+from blockflow.operators.joins import never_broadcast
 from blockflow.operators.merge import latest_rows
-from blockflow.runtime import never_broadcast
 from blockflow.schemas import RECEIPT_ORDER
 
 # The block lengths, in hours, that the statistics service offers.

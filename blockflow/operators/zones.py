@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.operators.days import day_histories
+from blockflow.operators.joins import as_lookup
 
 SERIES_PER_SHARD = 256
 
@@ -18,7 +19,7 @@ def zone_histories(values: DataFrame, series: DataFrame, series_per_shard: int)
     zoned = series.select("series_id", "zone_id").filter(F.col("zone_id").isNotNull())
     sizes = zoned.groupBy("zone_id").agg(F.ceil(F.count("*") / series_per_shard).alias("shards"))
     shard = F.pmod(F.xxhash64("series_id"), F.col("shards"))
-    members = zoned.join(sizes, "zone_id").withColumn("shard", shard)
+    members = zoned.join(as_lookup(sizes), "zone_id").withColumn("shard", shard)
     return day_histories(values).join(members, "series_id")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blockflow.functions.alerts import STANDARD_RULE, AlertRule
 from blockflow.operators.days import daily_blocks, day_alerts
 from blockflow.operators.intervals import with_streaks
+from blockflow.operators.joins import as_lookup
 from blockflow.operators.ordering import fill_forward
 from blockflow.operators.tasks import NOTIFY, daily_tries, is_success
 from blockflow.schemas import SERIES_DAY, SERIES_RUN
@@ -110,7 +111,7 @@ def values_at_notification(
     return (
         fill_forward(timeline, SERIES_RUN, ["moment", "attempt_id", "load_id", "pos"], "known")
         .filter(F.col("attempt_id").isNotNull())
-        .join(finals, list(SERIES_RUN), "left")
+        .join(as_lookup(finals), list(SERIES_RUN), "left")
         .select(
             "attempt_id",
             *SERIES_RUN,

@@ -69,10 +69,11 @@ def merge_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir)
     store = _stage_latest(spark, data_dir, folder)
     batch = store.stage.read()
-    before = store.facts.read(store.facts.partitions_of(batch))
-    actions = publish(upsert_actions(before, batch, BLOCK_KEY), f"{folder}/merge_actions")
-    after = store.facts.read(store.merge(batch))
-    return after.join(actions, list(BLOCK_KEY)).distinct()
+    touched = store.facts.partitions_of(batch)
+    planned = upsert_actions(store.facts.read(touched), batch, BLOCK_KEY)
+    actions = publish(planned, f"{folder}/merge_actions")
+    store.merge(batch, touched)
+    return store.facts.read(touched).distinct().join(actions, list(BLOCK_KEY))
 
 
 def union_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

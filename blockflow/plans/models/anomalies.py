@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.alerts import STANDARD_RULE
 from blockflow.functions.times import day_of, epoch_hour
+from blockflow.operators.joins import as_lookup
 from blockflow.operators.readings import current_readings
 from blockflow.runtime import cached, output_folder
 from blockflow.sinks.tables import publish
@@ -49,7 +50,7 @@ def reading_anomaly_model(
     zone_hours = unusual.groupBy("zone_id", "hour").agg(
         F.count_distinct("series_id").alias("unusual_in_zone")
     )
-    return unusual.join(zone_hours, ["zone_id", "hour"], "left").select(
+    return unusual.join(as_lookup(zone_hours), ["zone_id", "hour"], "left").select(
         "series_id",
         "zone_id",
         "ts",

@@ -10,8 +10,8 @@ from blockflow.functions.times import day_end_text, day_of, day_start_text, inst
 from blockflow.functions.urls import stats_url
 from blockflow.operators.days import stored_days
 from blockflow.operators.intervals import scheduled_days, with_streaks
+from blockflow.operators.joins import never_broadcast
 from blockflow.operators.requests import LONGEST_RANGE
-from blockflow.runtime import never_broadcast
 from blockflow.schemas import SERIES_RUN
 from blockflow.sources.inputs import read_input
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.operators.joins import as_lookup
 from blockflow.operators.merge import latest_rows
 from blockflow.runtime import cached, output_folder, run_together
 from blockflow.schemas import BLOCK_KEY, BLOCKS, SNAPSHOT_LINES, pick
@@ -45,7 +46,8 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     version = ["series_id", "written_at", "file_id"]
     newest = latest_rows(archive.select(*version), ["series_id"], ["written_at", "file_id"])
     snapshot = parse_lines(archive.join(newest, version, "left_semi"))
-    stored = read_input(spark, data_dir, "stored_blocks").join(newest, "series_id", "left_semi")
+    exported = as_lookup(archive.select("series_id").distinct())
+    stored = read_input(spark, data_dir, "stored_blocks").join(exported, "series_id", "left_semi")
     average = F.col("intensity_average")
     both = snapshot.select(*BLOCK_KEY, average.alias("snapshot_average")).unionByName(
         stored.select(*BLOCK_KEY, average.alias("stored_average")), allowMissingColumns=True

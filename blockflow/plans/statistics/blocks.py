@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.functions.times import day_of, instant
+from blockflow.operators.joins import as_lookup
 from blockflow.operators.merge import upsert
 from blockflow.operators.readings import (
     STATISTICS,
@@ -65,9 +66,9 @@ def late_reading_recompute(
     table.seed(daily_statistics(latest_versions(readings.filter(~is_later))))
     affected = _on_same_days(readings, readings.filter(is_later))
     with cached(daily_statistics(latest_versions(affected))) as recomputed:
-        old = table.read(table.partitions_of(recomputed))
-        changes = publish(_differences(old, recomputed), f"{folder}/changed_blocks")
-        table.merge(recomputed, partial(upsert, keys=SERIES_DAY))
+        touched = table.partitions_of(recomputed)
+        changes = publish(_differences(table.read(touched), recomputed), f"{folder}/changed_blocks")
+        table.merge(recomputed, partial(upsert, keys=SERIES_DAY), touched)
     return changes
 
 
@@ -75,7 +76,7 @@ def _on_same_days(readings: DataFrame, later: DataFrame) -> DataFrame:
     """The readings of the series and days in `later`. A literal bound lets the scan skip files."""
     (first_day,) = later.agg(day_of(F.min("ts"))).first()
     recent = readings.filter(F.col("ts") >= instant(first_day) if first_day else F.lit(False))
-    touched = later.select("series_id", day_of("ts").alias("block_day")).distinct()
+    touched = as_lookup(later.select("series_id", day_of("ts").alias("block_day")).distinct())
     return recent.withColumn("block_day", day_of("ts")).join(touched, list(SERIES_DAY), "left_semi")
 
 

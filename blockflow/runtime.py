@@ -77,14 +77,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Have the next join shuffle `rows`.
-
-    Spark takes exploded rows to be as small as those they came from, and might broadcast them.
-    """
-    return rows.hint("merge")
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -51,6 +51,6 @@ class FactStore:
         """The whole fact table."""
         return self.facts.read()
 
-    def merge(self, batch: DataFrame) -> list:
-        """Upsert a batch of unique keys into the fact table; return the touched partitions."""
-        return self.facts.merge(batch, partial(upsert, keys=BLOCK_KEY))
+    def merge(self, batch: DataFrame, touched: Sequence | None = None) -> None:
+        """Upsert a batch of unique keys, which lies in the partitions `touched` if given."""
+        self.facts.merge(batch, partial(upsert, keys=BLOCK_KEY), touched)

@@ -136,9 +136,18 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.rows_path)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
-        """Rewrite the partitions that `batch` touches as `combine(stored, batch)`; return them."""
-        touched = self.partitions_of(batch)
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        touched: Sequence | None = None,
+    ) -> Sequence:
+        """Rewrite the partitions that `batch` touches as `combine(stored, batch)`; return them.
+
+        A caller that already knows those partitions saves a pass over the batch by naming them.
+        """
+        if touched is None:
+            touched = self.partitions_of(batch)
         if touched:
             self.replace_partitions(combine(self.read(touched), batch))
             log.info("merged into %d partitions of %s", len(touched), self.rows_path)

@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockflow.runtime import never_broadcast
+from blockflow.operators.joins import never_broadcast
 from blockflow.schemas import FETCH_ORDER
 
 HTTP_OK = 200

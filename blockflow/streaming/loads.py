@@ -81,7 +81,8 @@ class FactUpsert(StreamJob):
             lambda: self.quarantine.put(batch_id, without_bounds(batch)),
         )
         keys = blocks.select(*BLOCK_KEY).distinct()
-        self.store.merge(self.winners.read(touched).join(keys, list(BLOCK_KEY), "left_semi"))
+        winners = self.winners.read(touched).join(keys, list(BLOCK_KEY), "left_semi")
+        self.store.merge(winners, touched)
 
     def result(self) -> DataFrame:
         return self.store.facts.read()

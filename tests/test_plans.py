@@ -3,7 +3,10 @@
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from blockflow.operators.joins import as_lookup
+from blockflow.operators.merge import upsert
 from blockflow.registry import jobs
 
 REPORTS = {
@@ -54,3 +57,19 @@ def test_scans_read_only_what_they_need(plan_of):
     plan = plan_of("block_stats")
     assert "ReadSchema: struct<series_id:bigint,ts:timestamp_ntz,intensity:smallint>" in plan
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(intensity)]" in plan
+
+
+@pytest.mark.parametrize("join", ["lookup", "upsert"])
+def test_a_hot_key_is_split_over_several_tasks(spark, settings, capsys, join):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(100_000).withColumn("key", F.least("id", F.lit(1000)))
+    if join == "lookup":
+        joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
+    else:
+        joined = upsert(rows, rows.filter("id <= 1000"), ["key"])
+    total = joined.agg(F.count("*"), F.sum("id"))
+    assert total.collect()[0][0] == 100_000
+    total.explain()
+    assert "skew=true" in capsys.readouterr().out
