@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.evaluation import once
 from blockflow.functions.times import DAY, day_of, days_between, instant, time_cell
+from blockflow.runtime import shuffle_width
 
 
 def scheduled_days(series: DataFrame, as_of: date, *carried: str) -> DataFrame:
-    """One row per series and `run_date`: each day from its `start_date` that ended by `as_of`."""
+    """One row per series and `run_date`: each day from its `start_date` that ended by `as_of`.
+
+    The series are spread out first, since a few files of them expand into very many days.
+    """
     last_day = F.date_sub(day_of(instant(as_of)), 1)
     run_dates = days_between("start_date", last_day)
-    return series.select("series_id", *carried, F.explode(run_dates).alias("run_date"))
+    spread = series.repartition(shuffle_width(series.sparkSession), "series_id")
+    return spread.select("series_id", *carried, F.explode(run_dates).alias("run_date"))
 
 
 def split_period(periods: DataFrame, start: Column, end: Column, span_days: int = 30) -> DataFrame:

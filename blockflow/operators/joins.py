@@ -9,7 +9,8 @@ from blockflow.functions.evaluation import once
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join shuffle `rows`.
 
-    Spark takes exploded rows to be as small as those they came from, and might broadcast them.
+    Spark takes exploded or fetched rows to be as small as those they came from, and might
+    broadcast them.
     """
     return rows.hint("merge")
 

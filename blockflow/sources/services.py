@@ -29,7 +29,8 @@ class Service(Protocol):
 def with_answers(requests: DataFrame, service: Service) -> DataFrame:
     """Give each request its answer. A URL that many requests share is fetched once."""
     error = F.when(F.col("tries").isNull(), "no answer").otherwise(F.col("error"))
-    return requests.join(service.fetch(requests), "url", "left").withColumn("error", error)
+    answers = never_broadcast(service.fetch(requests))
+    return requests.join(answers, "url", "left").withColumn("error", error)
 
 
 def distinct_urls(requests: DataFrame) -> DataFrame:
