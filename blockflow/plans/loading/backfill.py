@@ -39,7 +39,7 @@ def history_backfill(
     block_hours: int = 24,
     service: Service | None = None,
 ) -> DataFrame:
-    """Fetch each series' daily blocks of the look-back, append them and export them as CSV.
+    """Fetch each series' blocks of the last 180 days, append them and export them as CSV.
 
     A range that fails is reported and skipped. A restart fetches only the ranges that have brought
     no blocks yet, and appends only what the table still lacks. Returns the fact table.

@@ -10,4 +10,4 @@ JOIN ${scheduled_days} schedule USING (series_id)
 JOIN ${recorded_answers} answers
     ON url = base_url || '/stats/' || run_date || 'T00:00Z/' || (run_date + 1) || 'T23:59Z/24'
 JOIN ${typed_records} records USING (request_id)
-WHERE pos = 0 AND fault IS NULL AND intensity_max IS NOT NULL
+WHERE run_date >= DATE '2023-08-28' AND pos = 0 AND fault IS NULL AND intensity_max IS NOT NULL

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blockflow.folders import Location, claim_folder
 from blockflow.functions.times import instant
-from blockflow.runtime import cached, output_folder
+from blockflow.runtime import cached, default_settings, output_folder
 from blockflow.sources.inputs import read_input, read_responses, stream_input
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,14 @@ ARRIVAL_TIMES = {
     "task_runs": "started_at",
 }
 
+# State is kept off the heap, and a batch saves only its changes to it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Keeps tables in an output folder current from the streams named in `inputs`.
@@ -54,14 +62,15 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress, and run `every` interval or else until the input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._apply_cached)
             .option("checkpointLocation", f"{self.folder}/checkpoints/{type(self).__name__}")
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def replay(self, data_dir: str) -> DataFrame:
         """Stream whole tables through the job, and return its result.

@@ -8,7 +8,7 @@ import pytest
 from blockflow.cli import main, parse_settings
 from blockflow.functions.alerts import AlertRule
 from blockflow.registry import jobs, stream_jobs
-from blockflow.runtime import output_folder, run_together, shared_folder
+from blockflow.runtime import default_settings, output_folder, run_together, shared_folder
 from blockflow.sources.http import HttpService
 from tests.building import jan, reading, series, write_rows
 from tests.comparing import assert_rows, read_table
@@ -42,6 +42,14 @@ def test_concurrent_steps_all_finish_before_a_failure_is_raised(spark):
     assert finished == [3]
 
 
+def test_default_settings_give_way_to_the_user_and_do_not_last(spark, settings):
+    chosen, other = "spark.sql.files.maxRecordsPerFile", "spark.sql.pivotMaxValues"
+    settings(chosen, "5")
+    with default_settings(spark, {chosen: "7", other: "7"}):
+        assert (spark.conf.get(chosen), spark.conf.get(other)) == ("5", "7")
+    assert (spark.conf.get(chosen), spark.conf.get(other, None)) == ("5", None)
+
+
 def test_settings_take_the_types_that_a_job_declares():
     backfill = parse_settings(jobs()["history_backfill"], ["as_of=2024-03-01", "service=http"])
     assert backfill == {"as_of": date(2024, 3, 1), "service": HttpService()}
