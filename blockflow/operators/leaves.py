@@ -11,22 +11,29 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LEAVES = "array<struct<pos: int, field: string, kind: string, text: string, length: int>>"
+_LEAF = "struct<field: string, kind: string, text: string, length: int>"
+_RECORDS = f"array<struct<pos: int, leaves: array<{_LEAF}>>>"
 
 
-def record_leaves(responses: DataFrame, *carried: str) -> DataFrame:
-    """One row per leaf of each record: `pos`, dotted `field`, `kind`, `text` and a list's `length`.
+def flat_records(responses: DataFrame, *carried: str) -> DataFrame:
+    """One row per object in a body's top-level array or `data` array: its `pos` and `leaves`.
 
-    Records are the objects of the body's top-level array, or of its `data` array. `kind` is
-    `string`, `number`, `boolean`, `list` or `null`. `text` is a string's value, and JSON otherwise.
+    A leaf has a dotted `field` name and a `kind`: `string`, `number`, `boolean`, `list` or `null`.
+    Its `text` is a string's value and JSON otherwise, and a list also has a `length`.
     """
 
-    @F.pandas_udf(_LEAVES)
-    def leaves_of(bodies: pd.Series) -> pd.Series:
-        return bodies.map(body_leaves)
+    @F.pandas_udf(_RECORDS)
+    def records_of(bodies: pd.Series) -> pd.Series:
+        return bodies.map(body_records)
 
-    leaves = responses.select(*carried, F.inline_outer(leaves_of("body")))
-    return leaves.filter(F.col("pos").isNotNull())
+    # Spark would check a plain `inline` for empty arrays beforehand, walking each body twice.
+    records = responses.select(*carried, F.inline_outer(records_of("body")))
+    return records.filter(F.col("pos").isNotNull())
+
+
+def leaf_rows(records: DataFrame) -> DataFrame:
+    """One row per leaf of each record."""
+    return records.select("*", F.inline("leaves")).drop("leaves")
 
 
 def field_types(leaves: DataFrame, *keys: str) -> DataFrame:
@@ -46,26 +53,22 @@ def field_types(leaves: DataFrame, *keys: str) -> DataFrame:
     return leaves.groupBy(*keys, "field").agg(sql_type.alias("sql_type"))
 
 
-def widen(leaves: DataFrame, record_key: Sequence[str], types: Mapping[str, str]) -> DataFrame:
-    """One row per record and one column per field in `types`. Lists stay whole, as JSON text."""
-    entries = F.collect_list(F.when(F.col("field").isNotNull(), F.struct("field", "text")))
-    records = leaves.groupBy(*record_key).agg(F.map_from_entries(entries).alias("texts"))
+def widen(records: DataFrame, record_key: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """Give each field in `types` a column of its own. Lists stay whole, as JSON text."""
+    texts = records.withColumn("texts", F.map_from_arrays("leaves.field", "leaves.text"))
     values = [F.col("texts")[field].cast(sql_type) for field, sql_type in types.items()]
-    return records.select(*record_key, *values).toDF(*_distinct_names([*record_key, *types]))
+    return texts.select(*record_key, *values).toDF(*_distinct_names([*record_key, *types]))
 
 
-def body_leaves(body: str | None) -> list[dict]:
-    """The leaves of one body's records. A record without any keeps one entry with no `field`."""
+def body_records(body: str | None) -> list[dict]:
+    """The flattened records of one body; none if it isn't JSON."""
     try:
         document = json.loads(body or "", parse_constant=_refuse, object_pairs_hook=_last_wins)
         records = document.get("data") if isinstance(document, dict) else document
-        if not isinstance(records, list):
-            return []
         return [
-            {"pos": pos, **leaf}
-            for pos, record in enumerate(records)
+            {"pos": pos, "leaves": [_describe(*leaf) for leaf in dict(_walk(record, "")).items()]}
+            for pos, record in enumerate(records if isinstance(records, list) else [])
             if isinstance(record, dict)
-            for leaf in [_describe(*entry) for entry in dict(_walk(record, "")).items()] or [{}]
         ]
     except (ValueError, RecursionError):
         return []
@@ -89,11 +92,11 @@ def _walk(members: dict, prefix: str) -> Iterator[tuple[str, object]]:
         if isinstance(value, dict):
             yield from _walk(value, f"{prefix}{name}.")
         else:
-            yield prefix + name, value
+            yield _encodable(prefix + name), value
 
 
 def _describe(field: str, value: object) -> dict:
-    leaf = {"field": _encodable(field)}
+    leaf = {"field": field}
     if value is None:
         return {**leaf, "kind": "null"}
     if isinstance(value, str):

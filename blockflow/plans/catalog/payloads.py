@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.folders import claim_folder
-from blockflow.operators.leaves import field_types, record_leaves, widen
+from blockflow.operators.leaves import field_types, flat_records, leaf_rows, widen
 from blockflow.operators.records import with_document
 from blockflow.runtime import output_folder, run_together
-from blockflow.schemas import CATALOG_RESPONSES
+from blockflow.schemas import CATALOG_RESPONSES, Schema
 from blockflow.sinks.tables import publish
 from blockflow.sources.inputs import read_input
 from blockflow.sources.services import succeeded
@@ -25,16 +25,18 @@ def generic_json_ingest(
     """
     folder = f"{output_folder(spark, output_dir)}/endpoints"
     responses = read_input(spark, data_dir, "catalog_responses", spread_by=["request_id"])
-    found = record_leaves(responses.filter(succeeded()), "request_id", "endpoint")
-    leaves, _ = run_together(
+    # In endpoint order, each wide table's scan can skip most records of the others.
+    successes = responses.filter(succeeded()).sortWithinPartitions("endpoint")
+    records, _ = run_together(
         spark,
-        lambda: publish(found, f"{folder}/leaves"),
+        lambda: publish(flat_records(successes, "request_id", "endpoint"), f"{folder}/records"),
         lambda: publish(_without_records(responses), f"{folder}/failed_responses"),
     )
-    _write_wide_tables(leaves, folder)
+    _write_wide_tables(records, folder)
     kind, text = F.col("kind"), F.col("text")
     number = F.when(kind == "number", text.cast("double")).otherwise(F.col("length"))
-    return leaves.filter(kind != "null").select(
+    leaves = leaf_rows(records).filter(kind != "null")
+    return leaves.select(
         "request_id",
         "pos",
         "field",
@@ -66,8 +68,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each endpoint's fields by JSON type, with when that pair was first and last seen."""
     responses = read_input(spark, data_dir, "catalog_responses", spread_by=["request_id"])
     return (
-        record_leaves(responses.filter(succeeded()), "endpoint", "fetched_at")
-        .filter(F.col("field").isNotNull())
+        leaf_rows(flat_records(responses.filter(succeeded()), "endpoint", "fetched_at"))
         .groupBy("endpoint", "field", "kind")
         .agg(F.count("*").alias("records"), *_first_and_last_seen())
     )
@@ -88,19 +89,19 @@ def _without_records(responses: DataFrame) -> DataFrame:
     return failures.filter(F.col("reason").isNotNull())
 
 
-def _write_wide_tables(leaves: DataFrame, folder: str) -> None:
+def _write_wide_tables(records: DataFrame, folder: str) -> None:
     """Only the discovered schemas are collected: one entry per endpoint and field."""
-    column = F.when(F.col("field").isNotNull(), F.struct("field", "sql_type"))
-    schemas = field_types(leaves, "endpoint").groupBy("endpoint").agg(F.collect_list(column))
+    fields = field_types(leaf_rows(records), "endpoint")
+    schemas = fields.groupBy("endpoint").agg(F.collect_list(F.struct("field", "sql_type")))
     writes = [
-        partial(_write_wide_table, leaves, folder, endpoint, dict(sorted(columns)))
+        partial(_write_wide_table, records, folder, endpoint, dict(sorted(columns)))
         for endpoint, columns in schemas.collect()
     ]
-    run_together(leaves.sparkSession, *writes)
+    run_together(records.sparkSession, *writes)
 
 
-def _write_wide_table(leaves: DataFrame, folder: str, endpoint: str, types: dict[str, str]) -> None:
+def _write_wide_table(records: DataFrame, folder: str, endpoint: str, types: Schema) -> None:
     path = f"{folder}/endpoint={quote(endpoint, safe='')}"
-    wide = widen(leaves.filter(F.col("endpoint") == endpoint), ["request_id", "pos"], types)
-    rows_path = claim_folder(leaves.sparkSession, path, "PARQUET with discovered columns")
+    wide = widen(records.filter(F.col("endpoint") == endpoint), ["request_id", "pos"], types)
+    rows_path = claim_folder(records.sparkSession, path, "PARQUET with discovered columns")
     wide.write.mode("overwrite").parquet(rows_path)

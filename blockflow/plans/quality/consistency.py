@@ -37,31 +37,34 @@ def index_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intraday_rollup_check(spark: SparkSession, data_dir: str, *, hours: int = 4) -> DataFrame:
-    """Roll the stored 4-hour blocks up to days, and compare their extremes with the daily ones."""
+    """Roll the stored 4-hour blocks up to days, and compare their extremes with the daily ones.
+
+    A day has few slots, so each gets an aggregate of its own and repeats need no second shuffle.
+    """
     if hours not in (1, 2, 3, 4, 6, 8, 12):
         raise ValueError(f"blocks of {hours} hours don't divide a day")
-    start = F.col("from_date")
-    is_aligned = (start - midnight(start)).isin([hour * HOUR for hour in range(0, 24, hours)])
-    is_part = is_aligned & (F.col("to_date") == start + F.lit(hours * HOUR))
-    blocks = (
+    start, slot_hours = F.col("from_date"), range(0, 24, hours)
+    is_aligned = (start - midnight(start)).isin([hour * HOUR for hour in slot_hours])
+    slot = F.when(is_aligned & (F.col("to_date") == start + F.lit(hours * HOUR)), F.hour(start))
+    is_part = F.col("slot").isNotNull()
+    high, mean, low = F.col("intensity_max"), F.col("intensity_average"), F.col("intensity_min")
+    slot_means = [F.max(F.when(F.col("slot") == hour, mean)) for hour in slot_hours]
+    known_means = F.array_compact(F.array(*slot_means))
+    total = F.aggregate(known_means, F.lit(0), lambda so_far, value: so_far + value)
+    days = (
         read_input(spark, data_dir, "stored_blocks")
+        .withColumn("slot", slot)
         .filter(is_whole_day() | is_part)
-        .groupBy("series_id", "from_date", is_whole_day().alias("is_daily"))
+        .groupBy("series_id", day_of(start).alias("block_day"))
         .agg(
-            F.max("intensity_max").alias("high"),
-            F.max("intensity_average").alias("mean"),
-            F.min("intensity_min").alias("low"),
+            F.bit_count(F.bit_or(F.expr("shiftleft(1, slot)"))).alias("blocks"),
+            F.max(F.when(is_part, high)).alias("rolled_max"),
+            F.try_divide(total, F.size(known_means)).alias("rolled_average"),
+            F.min(F.when(is_part, low)).alias("rolled_min"),
+            F.max(F.when(~is_part, high)).alias("daily_max"),
+            F.min(F.when(~is_part, low)).alias("daily_min"),
         )
     )
-    is_daily = F.col("is_daily")
-    days = blocks.groupBy("series_id", day_of(start).alias("block_day")).agg(
-        F.count_if(~is_daily).cast("int").alias("blocks"),
-        F.max(F.when(~is_daily, F.col("high"))).alias("rolled_max"),
-        F.avg(F.when(~is_daily, F.col("mean"))).alias("rolled_average"),
-        F.min(F.when(~is_daily, F.col("low"))).alias("rolled_min"),
-        F.max(F.when(is_daily, F.col("high"))).alias("daily_max"),
-        F.min(F.when(is_daily, F.col("low"))).alias("daily_min"),
-    )
     same_max = F.col("rolled_max") == F.col("daily_max")
     same_min = F.col("rolled_min") == F.col("daily_min")
     comparable = (F.col("blocks") == 24 // hours) & same_max.isNotNull() & same_min.isNotNull()

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from blockflow.operators.leaves import body_leaves
+from blockflow.operators.leaves import body_records
 from blockflow.plans.catalog.dimension import dimension_refresh
 from blockflow.plans.catalog.payloads import generic_json_ingest
 from tests.building import jan, response
@@ -80,4 +80,5 @@ def test_each_endpoint_gets_a_wide_table_with_fitting_types(spark, inputs, outpu
     ids=["nested last", "repeated key", "null last", "half a pair", "not JSON", "too deep"],
 )
 def test_leaves_of_awkward_bodies(body, expected):
-    assert {leaf["field"]: leaf.get("text") for leaf in body_leaves(body)} == expected
+    leaves = [leaf for record in body_records(body) for leaf in record["leaves"]]
+    assert {leaf["field"]: leaf.get("text") for leaf in leaves} == expected

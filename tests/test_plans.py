@@ -48,6 +48,13 @@ def test_a_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["clipped_alert_limits", "level_shift_segments", "payload_schema_drift"]
+)
+def test_a_python_helper_is_called_once(plan_of, name):
+    assert plan_of(name).count(") ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("name", ["head_rows", "worst_days"])
 def test_top_rows_are_chosen_before_the_shuffle(plan_of, name):
     assert ", Partial" in plan_of(name)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from blockflow.operators.readings import daily_statistics, latest_versions
+from blockflow.plans.quality.consistency import intraday_rollup_check
 from blockflow.plans.revisions.reloads import approx_distinct_blocks
 from blockflow.plans.statistics.blocks import block_stats, late_reading_recompute
 from blockflow.plans.statistics.correlation import zone_series_correlation
@@ -19,7 +20,7 @@ from blockflow.plans.statistics.limits import (
 )
 from blockflow.registry import equivalent_sql
 from blockflow.sources.inputs import read_input
-from tests.building import DAY, block, jan, reading, series
+from tests.building import DAY, HOUR, block, jan, reading, series
 from tests.comparing import assert_matches_sql, assert_rows, read_table, run_sql
 
 
@@ -66,6 +67,20 @@ def test_recomputed_blocks_equal_a_full_rebuild(spark, inputs, output):
     assert_rows(read_table(spark, output, "daily_blocks"), rebuilt.collect())
 
 
+def test_only_complete_days_have_their_extremes_compared(spark, inputs):
+    def slots(day, count):
+        return [block(jan(day, 4 * n), 100 + n, 10 * n, n, length=4 * HOUR) for n in range(count)]
+
+    repeats = [block(jan(1), None, mean, None, length=4 * HOUR) for mean in (None, 6)]
+    dailies = [block(jan(1), 105, low=0), block(jan(2), 105, low=1), block(jan(3), 104, low=0)]
+    stored = [*slots(1, 6), *repeats, *slots(2, 6), *slots(3, 5), *slots(4, 6), *dailies]
+    result = intraday_rollup_check(spark, inputs(stored_blocks=stored))
+    assert_rows(
+        result.select("blocks", "rolled_average", "extremes_match"),
+        [(6, 26.0, True), (6, 25.0, False), (5, 20.0, None), (6, 25.0, None)],
+    )
+
+
 def test_quantile_estimates_keep_their_rank_error(spark, any_data):
     statement = "SELECT series_id, intensity FROM grid_readings WHERE intensity IS NOT NULL"
     groups = grouped(any_data, statement)
