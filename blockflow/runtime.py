@@ -69,9 +69,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several writes read them. Lost blocks are recomputed."""
+    """Keep `rows` cached while several writes read them. Lost blocks are recomputed.
+
+    The cache is filled first. Writes that start together would each fill it on their own executors.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -27,13 +27,17 @@ NUMBERS = [None, -32768, -1, 0, 39, 40, 100, 101, 105, 106, 190, 219, 220, 221,
 LABELS = [
     *[None, "", "low", "high", "high", "very high", "High", " high", "high ", "hígh"],
     *['say "high"', "a,b", "two\nlines", "back\\slash", "😀" * 50, "x" * 51],
+    *["a\r\nb", '"', "#x", "\t", "NULL", "%s"],
 ]
 ODD_JSON = [None, "7", 7.5, 32768, True, [], {}, "2024-02-30T00:00Z", "2024-01-01T00:00Z\n"]
 ODD_BODIES = [
     *[None, "", "<html>", '{"data":[', '{"data":[]} x', "{}{}", "{'data':[]}", "null", "[]", "7"],
     *['{"data":null}', '{"Data":[]}', '{"data":{}}', '{"data":"[]"}', ' {"data": [] ,"é":1}\n'],
 ]
-ODD_FIELDS = ["", '""', '"7"', "7.0", "7.5", "-0", "+7", " 7", "40000", 'a"b', '"a"b', '"a,""b"""']
+ODD_FIELDS = [
+    *["", '""', '"7"', "7.0", "7.5", "007", "-0", "+7", " 7", "#7", "40000"],
+    *['a"b', '"a"b', '"a,""b"""', '"""', '"a\\"'],
+]
 ODD_TIMES = [None, "soon", "2024-01-05T00:00:00", "2024-02-30T00:00:00Z", " 2024-01-05T00:00:00Z"]
 
 
