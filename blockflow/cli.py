@@ -9,6 +9,7 @@ from types import UnionType
 from typing import get_args
 
 import pandas as pd
+from pyspark.sql import SparkSession
 
 from blockflow.functions.alerts import AlertRule
 from blockflow.registry import jobs, stream_jobs
@@ -58,6 +59,10 @@ def _parse_rule(text: str) -> AlertRule:
     return AlertRule(int(limit), levels)
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, dict(text.partition("=")[::2] for text in options.conf))
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in {**jobs(), **stream_jobs()}.items():
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
@@ -67,7 +72,7 @@ def _run_job(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     output = [f"output_dir={options.output_dir}"] if options.output_dir else []
     arguments = parse_settings(job, [*options.set, *output])
-    result = job(build_session(options.master), options.data_dir, **arguments)
+    result = job(_session(options), options.data_dir, **arguments)
     if options.save:
         publish(result, options.save)
     else:
@@ -77,7 +82,7 @@ def _run_job(options: argparse.Namespace) -> None:
 def _follow(options: argparse.Namespace) -> None:
     job_class = stream_jobs()[options.job]
     arguments = parse_settings(job_class, options.set)
-    spark = build_session(options.master)
+    spark = _session(options)
     streams = [
         stream_input(spark, f"{options.landing_dir}/{name}", name, options.files_per_batch)
         for name in job_class.inputs
@@ -108,7 +113,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, follow):
         command.add_argument("--master", help="Spark master, unless the launcher sets it")
-        command.add_argument(
-            "--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter"
-        )
+        for flag, meaning in {"--set": "a job parameter", "--conf": "a Spark setting"}.items():
+            command.add_argument(
+                flag, action="append", default=[], metavar="NAME=VALUE", help=meaning
+            )
     return parser

@@ -48,13 +48,13 @@ def round_half_up(mean: Column) -> Column:
     return F.floor(mean + 0.5).cast("smallint")
 
 
-def statistics(intensity: Column | str = "intensity") -> list[Column]:
+def statistics() -> list[Column]:
     """The aggregates named in `STATISTICS`, over readings."""
     return [
-        F.count(intensity).alias("readings"),
-        F.max(intensity).alias("intensity_max"),
-        round_half_up(F.avg(intensity)).alias("intensity_average"),
-        F.min(intensity).alias("intensity_min"),
+        F.count("intensity").alias("readings"),
+        F.max("intensity").alias("intensity_max"),
+        round_half_up(F.avg("intensity")).alias("intensity_average"),
+        F.min("intensity").alias("intensity_min"),
     ]
 
 

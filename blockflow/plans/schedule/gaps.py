@@ -48,9 +48,15 @@ def gap_refetch_plan(
 ) -> DataFrame:
     """Plan requests for exactly the days of the look-back that have no stored average."""
     series = read_input(spark, data_dir, "grid_series")
+    return plan_refetch(series, read_input(spark, data_dir, "stored_blocks"), as_of, lookback_days)
+
+
+def plan_refetch(
+    series: DataFrame, stored: DataFrame, as_of: date, lookback_days: int
+) -> DataFrame:
+    """Cut each run of missing days into requests that the service accepts."""
     first_expected = day_of(instant(as_of - timedelta(days=lookback_days)))
     expected = scheduled_days(series.withColumn("start_date", first_expected), as_of)
-    stored = read_input(spark, data_dir, "stored_blocks")
     is_recent = F.col("from_date") >= midnight(first_expected)
     present = stored_days(stored.filter(is_recent & F.col("intensity_average").isNotNull()))
     missing = expected.join(present, list(SERIES_RUN), "left_anti")

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from blockflow.folders import Location
 from blockflow.schemas import BLOCKS, INPUT_TABLES, ddl, no_rows
 
+INPUT_SETTING_PREFIX = "spark.blockflow.input."
+
 
 def read_input(
     spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Read `{data_dir}/{name}.parquet`.
+    """Read `{data_dir}/{name}.parquet`, unless the session's settings place the table elsewhere.
 
     Give a unique key as `spread_by` when costly work follows. A table with fewer splits than the
     session has cores is then hashed on it so that no core idles; a larger one is never shuffled.
     """
-    rows = spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    schema = INPUT_TABLES[name]
+    rows = spark.read.schema(ddl(schema)).parquet(_path(spark, data_dir, name)).select(*schema)
     cores = spark.sparkContext.defaultParallelism
     if spread_by and rows.rdd.getNumPartitions() < cores:
         return rows.repartition(cores, *spread_by)
@@ -42,6 +45,10 @@ def read_responses(spark: SparkSession, data_dir: str, job: str | None = None) -
 
 def read_starting_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored blocks with which a new fact table starts; none if there is no such input."""
-    if not Location(spark, f"{data_dir}/stored_blocks.parquet").exists():
+    if not Location(spark, _path(spark, data_dir, "stored_blocks")).exists():
         return no_rows(spark, BLOCKS)
     return read_input(spark, data_dir, "stored_blocks")
+
+
+def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return spark.conf.get(INPUT_SETTING_PREFIX + name, f"{data_dir}/{name}.parquet")

@@ -14,6 +14,7 @@ from blockflow.plans.loading.daily import (
 )
 from blockflow.plans.loading.maintenance import fact_table_dedup, sorted_layout
 from blockflow.plans.loading.refresh import recent_refresh
+from blockflow.plans.loading.repair import gap_repair
 from blockflow.plans.loading.staging import merge_upsert
 from blockflow.plans.schedule.runs import run_reports
 from blockflow.sinks.facts import FactStore
@@ -156,6 +157,20 @@ def test_refresh_reports_series_without_an_answer(spark, inputs, output):
     assert_rows(invalid.select("pos", "reason"), [(2, "invalid_max")])
 
 
+def test_repair_fills_only_the_missing_days_and_does_not_ask_for_them_again(spark, inputs, output):
+    stored, found = [block(jan(1)), block(jan(4))], block(jan(2), 300)
+    answer = response(body_of(found, block(jan(3), mean=None), block(jan(4), 999)), run=jan(2))
+    data_dir = inputs(grid_series=[series(1)], stored_blocks=stored, stats_responses=[answer])
+
+    def repair():
+        report = gap_repair(spark, data_dir, output, as_of=date(2024, 1, 5), lookback_days=4)
+        return report.select("first_day", "missing_days", "outcome", "recovered_days")
+
+    assert_rows(repair(), [(date(2024, 1, 2), 2, "ok", 1)])
+    assert_rows(repair(), [(date(2024, 1, 3), 1, "request_error", 0)])
+    assert_rows(read_table(spark, output, "facts"), values_of(*stored, found))
+
+
 def test_replaying_a_merge_changes_nothing(spark, inputs, output):
     emptied, new = block(jan(1), None, None, None, None), block(jan(20))
     data_dir = inputs(

@@ -10,7 +10,7 @@ from blockflow.functions.alerts import AlertRule
 from blockflow.registry import jobs, stream_jobs
 from blockflow.runtime import default_settings, output_folder, run_together, shared_folder
 from blockflow.sources.http import HttpService
-from tests.building import jan, reading, series, write_rows
+from tests.building import block, jan, reading, series, staged, write_rows
 from tests.comparing import assert_rows, read_table
 
 
@@ -68,8 +68,13 @@ def test_the_list_describes_every_job(capsys):
 
 
 @pytest.fixture
-def command(spark, monkeypatch):
-    monkeypatch.setattr("blockflow.cli.build_session", lambda master: spark)
+def command(spark, monkeypatch, settings):
+    def join_session(master, chosen):
+        for name, value in chosen.items():
+            settings(name, value)
+        return spark
+
+    monkeypatch.setattr("blockflow.cli.build_session", join_session)
     return lambda line: main(line.split())
 
 
@@ -80,6 +85,14 @@ def test_a_job_runs_from_the_command_line(spark, command, inputs, output):
     assert_rows(read_table(spark, output, "runs"), expected)
 
 
+def test_a_report_can_read_the_table_that_a_job_maintains(spark, command, inputs, output):
+    data_dir = inputs(staged_blocks=[staged(block(jan(1), 300), jan(2))])
+    command(f"run upsert_sink --data-dir {data_dir} --output-dir {output}")
+    facts = f"spark.blockflow.input.stored_blocks={output}/facts/rows"
+    command(f"run head_rows --data-dir {data_dir} --conf {facts} --save {output}/preview")
+    assert_rows(read_table(spark, output, "preview"), [(0, *block(jan(1), 300).values())])
+
+
 def test_a_landing_folder_is_followed_from_the_command_line(spark, command, tmp_path, output):
     write_rows(tmp_path / "grid_readings" / "a.parquet", "grid_readings", [reading(jan(1), 7)])
     command(f"follow DailyBlockStats --landing-dir {tmp_path} --output-dir {output}")
