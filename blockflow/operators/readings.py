@@ -1,11 +1,12 @@
 """From raw readings to block statistics."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.functions.times import day_of, epoch_hour, hour_start
+from blockflow.functions.times import DAY, day_of, epoch_hour, hour_start, instant
 from blockflow.operators.joins import never_broadcast
 from blockflow.operators.merge import latest_rows
 from blockflow.schemas import RECEIPT_ORDER
@@ -31,6 +32,14 @@ def measured(readings: DataFrame) -> DataFrame:
     return readings.filter(F.col("ts").isNotNull() & F.col("intensity").isNotNull())
 
 
+def within_days(readings: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The readings of these days, none without days. Literal bounds let the scan skip files."""
+    if not (first_day and last_day):
+        return readings.limit(0)
+    ts = F.col("ts")
+    return readings.filter((ts >= instant(first_day)) & (ts < instant(last_day) + F.lit(DAY)))
+
+
 def latest_versions(readings: DataFrame, *carried: str) -> DataFrame:
     """The last version received of each series and time. A null intensity marks a withdrawal."""
     timed = readings.filter(F.col("ts").isNotNull())
@@ -111,7 +120,8 @@ def range_statistics(ranges: DataFrame, readings: DataFrame) -> DataFrame:
     range_start = F.unix_date("first_day").cast("bigint") * 24
     range_end = (F.unix_date("last_day").cast("bigint") + 1) * 24
     days = F.sequence(F.unix_date("first_day"), F.unix_date("last_day"))
-    hours = hourly_totals(measured(readings)).withColumn("day", F.floor(F.col("hour") / 24))
+    asked = within_days(readings, *ranges.agg(F.min("first_day"), F.max("last_day")).first())
+    hours = hourly_totals(measured(asked)).withColumn("day", F.floor(F.col("hour") / 24))
     first_hour = F.col("hour") - (F.col("hour") - range_start) % F.col("block_hours")
     end_hour = F.least(F.col("first_hour") + F.col("block_hours"), range_end)
     blocks = (

@@ -16,6 +16,7 @@ from blockflow.operators.readings import (
     daily_statistics,
     latest_versions,
     range_statistics,
+    within_days,
 )
 from blockflow.operators.requests import accepted
 from blockflow.runtime import cached, output_folder
@@ -73,9 +74,8 @@ def late_reading_recompute(
 
 
 def _on_same_days(readings: DataFrame, later: DataFrame) -> DataFrame:
-    """The readings of the series and days in `later`. A literal bound lets the scan skip files."""
-    (first_day,) = later.agg(day_of(F.min("ts"))).first()
-    recent = readings.filter(F.col("ts") >= instant(first_day) if first_day else F.lit(False))
+    """The readings of the series and days that occur in `later`."""
+    recent = within_days(readings, *later.agg(day_of(F.min("ts")), day_of(F.max("ts"))).first())
     touched = as_lookup(later.select("series_id", day_of("ts").alias("block_day")).distinct())
     return recent.withColumn("block_day", day_of("ts")).join(touched, list(SERIES_DAY), "left_semi")
 

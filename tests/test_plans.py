@@ -64,6 +64,7 @@ def test_scans_read_only_what_they_need(plan_of):
     plan = plan_of("block_stats")
     assert "ReadSchema: struct<series_id:bigint,ts:timestamp_ntz,intensity:smallint>" in plan
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(intensity)]" in plan
+    assert "GreaterThanOrEqual(ts," in plan_of("range_block_stats")
 
 
 @pytest.mark.parametrize("join", ["lookup", "upsert"])
