@@ -40,6 +40,7 @@ class StreamJob(ABC):
     """
 
     inputs: ClassVar[tuple[str, ...]]
+    unused_columns: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
@@ -75,8 +76,8 @@ class StreamJob(ABC):
     def replay(self, data_dir: str) -> DataFrame:
         """Stream whole tables through the job, and return its result.
 
-        The rows land in two deliveries, older and newer. The job stops after the first and is
-        resumed for the second, as it would be between two scheduled starts.
+        The rows land in two deliveries, older and newer, without the `unused_columns`. The job
+        stops after the first and is resumed for the second, as between two scheduled starts.
         """
         halves = [_halves(self.spark, data_dir, name) for name in self.inputs]
         landings = [
@@ -86,7 +87,7 @@ class StreamJob(ABC):
         for number, delivery in enumerate(zip(*halves)):
             streams = []
             for name, landing, rows in zip(self.inputs, landings, delivery):
-                _deliver(rows, f"{landing}/delivery-{number}")
+                _deliver(rows.drop(*self.unused_columns), f"{landing}/delivery-{number}")
                 streams.append(stream_input(self.spark, landing, name))
             self.start(*streams).awaitTermination()
         return self.result()

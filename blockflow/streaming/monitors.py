@@ -143,6 +143,7 @@ class TaskResponseJoin(StreamJob):
     """
 
     inputs = ("task_runs", "stats_responses")
+    unused_columns = ("url", "body", "error")
 
     def __init__(
         self,
