@@ -1,7 +1,5 @@
 """Encode documents to SentencePiece ids through a relational lattice, and decode them again."""
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,9 +23,12 @@ from blockflow.llm.lattice import segment_words
 from blockflow.llm.vocabulary import SPACE_MARK, Vocabulary
 from blockflow.runtime import shuffle_width
 
-_BLOCKS_PER_REGION = 1_024
+_BLOCKS_PER_REGION = 256
 _CHUNK_BYTES = 1 << 20
 
+# A word's lattice is some 500 times its size, so a shard takes the new words of little text.
+_SHARDS_PER_BLOCK = 16
+
 
 def encode_pieces(
     documents: DataFrame,
@@ -41,7 +42,7 @@ def encode_pieces(
     """Return per document its id and `ids`, the same that the `sentencepiece` package gives.
 
     A normalised text is cut into words wherever no piece holds both neighbouring characters. Each
-    block of documents asks for its distinct words once, and each region of 1,024 blocks solves a
+    block of documents asks for its distinct words once, and each region of 256 blocks solves a
     word once (see `segment_words`), so a frequent word makes no hot key. A lattice grows with the
     square of a word's length, so the rare words above `max_lattice_length` go to the package
     itself. User-defined symbols are treated as ordinary pieces.
@@ -61,14 +62,16 @@ def encode_pieces(
         block_bytes,
         prepare=lambda text: text and normaliser.normalize(text).replace(mark, b" "),
     )
-    width = shuffle_width(documents.sparkSession)
-    shards_per_region = min(max(blocks.n_blocks, width), _BLOCKS_PER_REGION)
+    n_regions = (blocks.n_blocks - 1) // _BLOCKS_PER_REGION + 1
+    n_shards = max(blocks.n_bytes * _SHARDS_PER_BLOCK // block_bytes, shuffle_width(rows.sparkSession))
+    shards_per_region = (n_shards - 1) // n_regions + 1
 
     def ask_for_words(block: pa.Table) -> pa.Table:
         chunks = block_texts(block, _CHUNK_BYTES)
         words = pa.chunked_array(pc.unique(_cut(texts, inner_pairs)[0]) for _, texts in chunks)
         words = pc.unique(words.filter(pc.less_equal(pc.utf8_length(words), max_lattice_length)))
-        return _requests(block["block"][0].as_py(), words, shards_per_region)
+        number = block["block"][0].as_py()
+        return _requests(number, words, number % n_regions * shards_per_region, shards_per_region)
 
     def spell_out(block: pa.Table, answers: pa.Table) -> pa.Table:
         solved = pc.list_flatten(pc.split_pattern(answers["words"], SPACE_MARK)).combine_chunks()
@@ -88,8 +91,8 @@ def encode_pieces(
             batches.append(pa.record_batch({"id": ids, "ids": encodings}))
         return pa.Table.from_batches(batches)
 
-    requests = blocks.send(ask_for_words, "shard long, block long, words string")
-    answers = _answers(requests.repartition(width, "shard"), vocabulary)
+    requests = blocks.send(ask_for_words, "shard int, block long, words string")
+    answers = _answers(requests.repartitionById(n_regions * shards_per_region, "shard"), vocabulary)
     return blocks.receive(answers, spell_out, "id long, ids array<int>").toDF(id_col, "ids")
 
 
@@ -115,7 +118,8 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
             texts.append(binary_array(data, part_offsets[offsets[start : end + 1] - offsets[start]]))
         texts = pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
         if adds_space:
-            return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+            shortened = pc.binary_replace_slice(texts, 0, 1, "")
+            return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
         return texts
 
     return F.make_valid_utf8(join_surfaces(ids).cast("string"))
@@ -133,19 +137,18 @@ def _cut(texts: pa.Array, inner_pairs: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
-def _requests(block: int, words: pa.Array, shards_per_region: int) -> pa.Table:
+def _requests(block: int, words: pa.Array, first_shard: int, n_shards: int) -> pa.Table:
     """One row for each shard of the block's region, with the words that hash to it."""
+    words = words.sort()
     data, offsets = byte_view(words)
-    hashes = word_hashes(Words(data, offsets[:-1], offsets[1:], np.arange(len(offsets))))
-    homes = (hashes % shards_per_region).view(np.int64)
-    table = pa.table({"home": homes, "word": words}).sort_by([("home", "ascending"), ("word", "ascending")])
-    homes = table["home"].to_numpy()
-    runs = run_offsets(homes)
+    homes = word_hashes(Words(data, offsets[:-1], offsets[1:], np.arange(len(offsets)))) % n_shards
+    order = np.argsort(homes, kind="stable")
+    runs = run_offsets(homes[order])
     return pa.table(
         {
-            "shard": block // _BLOCKS_PER_REGION * shards_per_region + homes[runs[:-1]],
+            "shard": first_shard + homes[order][runs[:-1]].astype(np.int32),
             "block": np.full(len(runs) - 1, block),
-            "words": pc.binary_join(list_array(table["word"].combine_chunks(), runs), SPACE_MARK),
+            "words": pc.binary_join(list_array(words.take(order), runs), SPACE_MARK),
         }
     )
 

@@ -51,7 +51,7 @@ def test_byte_pair_ids_equal_the_package_s_and_decode_to_the_text(spark, vocabul
     texts = [*ODD_TEXTS, inspect.getsource(random), "<s> and <0x41> are plain text"]
     texts += [symbol * count + "x" for symbol in " a=-.*é" for count in range(1, 40)]
     texts += ["".join(rng.choices(pieces[:limit], k=40)) for limit in (200, 3_000, None) * 60]
-    decoded = assert_encodes_like_the_package(spark, vocabulary, texts, block_bytes=10_000)
+    decoded = assert_encodes_like_the_package(spark, vocabulary, texts, block_bytes=100_000)
     assert decoded == [text or "" for text in texts]
 
 
@@ -90,4 +90,5 @@ def test_sample_documents_survive_the_round_trip(spark, small_data, vocabulary):
     for number, row in found.items():
         assert row.ids == processor.encode(texts[number].text)
         assert row.decoded_sha256 == hashlib.sha256(texts[number].text.encode()).hexdigest()
-    assert "ReusedExchange" in plan_of(result)
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert (final_plan.count("ReusedExchange"), final_plan.count("- Exchange")) == (1, 3)
