@@ -30,7 +30,7 @@ class TextBlocks:
     def of(
         cls, documents: DataFrame, block_bytes: int, prepare: Callable[[bytes], bytes] = bytes
     ) -> "TextBlocks":
-        """Deal `id, text` rows into blocks of about `block_bytes`, passing texts through `prepare`."""
+        """Deal `id, text` rows into blocks of about `block_bytes`; `prepare` maps each text."""
         spark = documents.sparkSession
         n_bytes = documents.select(F.sum(F.octet_length("text"))).first()[0] or 0
         n_blocks = max(n_bytes // block_bytes + 1, spark.sparkContext.defaultParallelism)
@@ -61,7 +61,8 @@ class TextBlocks:
     ) -> DataFrame:
         """Apply `use` to every block and the `replies` that name it in their `block` column."""
         addressed = replies.repartition(shuffle_width(replies.sparkSession), "block")
-        return self.rows.groupBy("block").cogroup(addressed.groupBy("block")).applyInArrow(use, schema)
+        together = self.rows.groupBy("block").cogroup(addressed.groupBy("block"))
+        return together.applyInArrow(use, schema)
 
 
 def block_texts(block: pa.Table, budget: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:

@@ -64,7 +64,8 @@ class FactorizationMachine:
         """All pairs in linear time: half of the square of the sum less the sum of the squares."""
         terms = self.factors.take(rows.features, axis=0) * rows.values[:, None]
         sums = segment_sums(terms, rows.offsets)
-        singles = self.weights[rows.features] * rows.values - np.einsum("ij,ij->i", terms, terms) / 2
+        squares = np.einsum("ij,ij->i", terms, terms)
+        singles = self.weights[rows.features] * rows.values - squares / 2
         logits = self.bias + segment_sums(singles, rows.offsets) + (sums * sums).sum(axis=1) / 2
         return (1 + np.tanh(logits.astype(np.float64) / 2)) / 2, terms, sums
 

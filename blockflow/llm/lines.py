@@ -174,10 +174,8 @@ def _probe_in_place(ids: Column, texts: Column, index: LineIndex, min_documents:
     def probe_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shards = {row["shard"]: _Shard(row) for row in stored.value}
         for ids, texts in batches:
-            bounds = chunk_bounds(byte_lengths(texts), _CHUNK_BYTES)
-            yield pa.concat_arrays(
-                [clean(ids[start:end].to_numpy(), texts[start:end], shards) for start, end in bounds]
-            )
+            for start, end in chunk_bounds(byte_lengths(texts), _CHUNK_BYTES):
+                yield clean(ids[start:end].to_numpy(), texts[start:end], shards)
 
     return probe_lines(ids, texts)
 

@@ -129,7 +129,9 @@ def _signed(rows: DataFrame, shingle_words: int, bands: int, rows_per_band: int)
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """The members of the buckets that have several, with the bucket's smallest id as `pivot`."""
     members = originals.select("id", "size", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.min("id").alias("pivot"))
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("n_rows"), F.min("id").alias("pivot")
+    )
     shared = checkpointed(buckets.filter(F.col("n_rows") > 1))
     return checkpointed(join_salted(members, shared, "bucket", spread_by="id").drop("n_rows"))
 
@@ -195,7 +197,9 @@ class _Verifier:
         share takes one aggregation to find, while tiles grow with the square of a group.
         """
         groups = members.groupBy("group").agg(
-            F.count("*").alias("n_rows"), F.sum(F.when(F.col("active"), F.col("size"))).alias("load")
+            F.count("*").alias("n_rows"), F.sum(
+                F.when(F.col("active"), F.col("size"))
+            ).alias("load")
         )
         crowded = checkpointed(groups.filter(F.col("load") > self.slice_bytes))
         if not crowded.count():

@@ -63,8 +63,8 @@ def encode_pieces(
         prepare=lambda text: text and normaliser.normalize(text).replace(mark, b" "),
     )
     n_regions = (blocks.n_blocks - 1) // _BLOCKS_PER_REGION + 1
-    n_shards = max(blocks.n_bytes * _SHARDS_PER_BLOCK // block_bytes, shuffle_width(rows.sparkSession))
-    shards_per_region = (n_shards - 1) // n_regions + 1
+    n_shards = blocks.n_bytes * _SHARDS_PER_BLOCK // block_bytes
+    shards_per_region = (max(n_shards, shuffle_width(rows.sparkSession)) - 1) // n_regions + 1
 
     def ask_for_words(block: pa.Table) -> pa.Table:
         chunks = block_texts(block, _CHUNK_BYTES)
@@ -115,7 +115,8 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
             known = (numbers >= 0) & (numbers < len(surfaces))
             parts = table.take(np.where(known, numbers, len(surfaces)).astype(np.int32))
             data, part_offsets = byte_view(parts)
-            texts.append(binary_array(data, part_offsets[offsets[start : end + 1] - offsets[start]]))
+            first_parts = offsets[start : end + 1] - offsets[start]
+            texts.append(binary_array(data, part_offsets[first_parts]))
         texts = pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
         if adds_space:
             shortened = pc.binary_replace_slice(texts, 0, 1, "")

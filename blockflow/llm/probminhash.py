@@ -59,7 +59,8 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
         shingles.append(keys[runs[:-1]] & ((1 << _SHINGLE_BITS) - 1))
         weights.append(np.diff(runs))
         sizes.append(np.diff(np.searchsorted(runs, offsets_of(n_windows))))
-    return Bags(np.concatenate(shingles), np.concatenate(weights), offsets_of(np.concatenate(sizes)))
+    offsets = offsets_of(np.concatenate(sizes))
+    return Bags(np.concatenate(shingles), np.concatenate(weights), offsets)
 
 
 def signatures(bags: Bags, size: int) -> np.ndarray:

@@ -17,7 +17,6 @@ from blockflow.llm.arrays import (
     chunk_bounds,
     list_array,
     list_view,
-    offsets_of,
     owners_of,
     ranges,
     run_offsets,

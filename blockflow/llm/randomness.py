@@ -64,7 +64,9 @@ def combined_p_value(token: Column, alphabet: Column) -> Column:
 def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
     """Pearson's statistic, matched to a chi-squared law in three moments since counts are low."""
     n, k = F.length(token).cast("double"), F.length(alphabet).cast("double")
-    counts = F.transform(F.split(alphabet, ""), lambda symbol: n - F.length(F.replace(token, symbol)))
+    counts = F.transform(
+        F.split(alphabet, ""), lambda symbol: n - F.length(F.replace(token, symbol))
+    )
     statistic = _power_sum(counts, 2) * k / n - n
     variance = 2 * (k - 1) * (n - 1) / n
     scale = (2 * n + k - 6) / (2 * n)
@@ -93,7 +95,9 @@ def _runs(token: Column, shares: Column) -> Column:
 
 def _serial_correlation(token: Column, alphabet: Column) -> Column:
     k, pairs = F.length(alphabet), F.length(token) - 1
-    centred = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - (k + 1) / 2)
+    centred = F.transform(
+        F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - (k + 1) / 2
+    )
     products = let(
         centred,
         lambda values: F.zip_with(

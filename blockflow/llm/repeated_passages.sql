@@ -1,5 +1,6 @@
 WITH split AS (
-  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+  FROM documents),
 words AS (
   SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
@@ -11,8 +12,10 @@ repeats AS (
             AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
   FROM windows),
 covered AS (
-  SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
+  SELECT *,
+         bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
   FROM repeats)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+         AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id

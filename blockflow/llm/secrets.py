@@ -76,8 +76,8 @@ def clearing_thresholds(texts: DataFrame, false_discovery_rate: float) -> dict[s
     )
     stratum = Window.partitionBy("stratum")
     share_so_far = F.sum("count").over(stratum.orderBy("p_value")) / F.sum("count").over(stratum)
-    passing = histogram.withColumn("bar", share_so_far * false_discovery_rate).filter("p_value <= bar")
-    return dict(passing.groupBy("stratum").agg(F.max("p_value")).collect())
+    bins = histogram.withColumn("passes", F.col("p_value") <= share_so_far * false_discovery_rate)
+    return dict(bins.filter("passes").groupBy("stratum").agg(F.max("p_value")).collect())
 
 
 def redact(text: Column, spans: Column, placeholder: str = "[REDACTED]") -> Column:
@@ -112,7 +112,8 @@ def _could_be_key(token: Column) -> Column:
 def _tested(token: Column) -> Column:
     def test(alphabet: Column) -> Column:
         stratum = F.concat_ws(":", F.length(alphabet), F.floor(F.log2(F.length(token))))
-        return F.struct(stratum.alias("stratum"), combined_p_value(token, alphabet).alias("p_value"))
+        p_value = combined_p_value(token, alphabet)
+        return F.struct(stratum.alias("stratum"), p_value.alias("p_value"))
 
     return let(inferred_alphabet(token), test)
 
@@ -130,7 +131,8 @@ def _is_random(token: Column, thresholds: Mapping[str, float]) -> Column:
 
 def _ranked(spans: Column, kind: str, rank: int) -> Column:
     def entry(span: Column) -> Column:
-        plain = F.struct(F.lit(kind).alias("kind"), span.start.alias("start"), span.end.alias("end"))
-        return F.struct(span.start.alias("start"), F.lit(rank).alias("rank"), plain.alias("span"))
+        start = span.start.alias("start")
+        plain = F.struct(F.lit(kind).alias("kind"), start, span.end.alias("end"))
+        return F.struct(start, F.lit(rank).alias("rank"), plain.alias("span"))
 
     return F.transform(spans, entry)

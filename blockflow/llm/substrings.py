@@ -69,7 +69,8 @@ def remove_repeated_passages(
         return sketch.merge(partials)
 
     def send_suspects(block: pa.Table, replies: pa.Table) -> pa.Table:
-        ids, starts, keys = map(np.hstack, zip(*_windows(block, window_words, lanes=2), strict=True))
+        chunks = _windows(block, window_words, lanes=2)
+        ids, starts, keys = map(np.hstack, zip(*chunks, strict=True))
         places = sketch.estimated_repeats(keys[0], replies)
         number = block["block"][0].as_py()
         return _suspects(number, ids[places], starts[places], keys[:, places], n_shards)

@@ -68,7 +68,8 @@ def tokenize_into_pieces(
             encoder = encoder or _Encoder(definition.value)
             sizes = byte_lengths(batch["prompt"]) + byte_lengths(batch["text"])
             for start, end in chunk_bounds(sizes, _CHUNK_BYTES):
-                prompts, texts = (encoder.encode(batch[name][start:end]) for name in ("prompt", "text"))
+                prompts = encoder.encode(batch["prompt"][start:end])
+                texts = encoder.encode(batch["text"][start:end])
                 examples = pc.binary_join_element_wise(prompts, texts, ending, b"")
                 n_prompt = byte_lengths(prompts) // ID_TYPE.itemsize
                 yield _pieces(batch["id"][start:end], examples, n_prompt, max_tokens, loss_limit)
@@ -125,7 +126,9 @@ class _Encoder:
     def _run(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         for chunk in text_chunks(texts):
-            encodings = self._tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)
+            encodings = self._tokenizer.encode_batch_fast(
+                chunk.to_pylist(), add_special_tokens=False
+            )
             lists = [encoding.ids for encoding in encodings]
             ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
             parts.append(binary_array(ids, offsets_of(list(map(len, lists))) * ID_TYPE.itemsize))

@@ -67,7 +67,12 @@ class Vocabulary:
         so its result is the path whose merges, pooled and sorted, come first in dictionary order.
         """
         processor = self.processor()
-        special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
+        special = (
+            processor.is_control,
+            processor.is_unknown,
+            processor.is_byte,
+            processor.is_unused,
+        )
         ids = {
             processor.id_to_piece(number).replace(SPACE_MARK, " "): number
             for number in range(len(processor))

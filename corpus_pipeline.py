@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without letters go, and so does everything if no document has a language.
     """
     identified = identify_languages(_set_aside(docs), train_language_model(docs))
-    return _restored(identified.filter(~F.col("rejected")), docs)
+    return _restored(identified.filter(~F.col("rejected")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))
     # Exploding rather than filtering keeps Spark from probing every line a second time.
     survivors = F.when(F.col("n_dropped") < F.col("n_lines"), F.array(text))
-    return _rewritten(cleaned.withColumn("kept_text", F.explode(survivors)), docs, F.col("kept_text"))
+    return _rewritten(cleaned, docs, F.explode(survivors))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,15 +87,14 @@ def _set_aside(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", rest)
 
 
-def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select(
-        *(F.col("text") if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns)
-    )
+def _restored(rows: DataFrame) -> DataFrame:
+    whole = F.col("rest").withField("text", F.col("text"))
+    return rows.select(whole.alias("row")).select("row.*")
 
 
 def _rewritten(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
     """Restore the columns of `docs` around a new text, and keep `n_chars` true."""
-    restored = _restored(rows.withColumn("text", text), docs)
+    restored = _restored(rows.withColumn("text", text))
     if "n_chars" not in docs.columns:
         return restored
     return restored.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -11,7 +11,9 @@ BANNER = prose(8, -1)
 
 
 def run_on(spark, folder, rows):
-    frame = spark.createDataFrame([(*row, len(row[1] or ""), "s", None, "k") for row in rows], SCHEMA)
+    frame = spark.createDataFrame(
+        [(*row, len(row[1] or ""), "s", None, "k") for row in rows], SCHEMA
+    )
     frame.write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
     stages = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]

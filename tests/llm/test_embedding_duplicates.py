@@ -34,7 +34,9 @@ def test_list_decoding_finds_exactly_the_directions_above_the_height():
 @pytest.mark.parametrize("sparse", [False, True])
 def test_pairs_at_the_bound_share_a_filter_and_random_pairs_rarely_do(sparse):
     rng = np.random.default_rng(1)
-    first = np.eye(64)[rng.integers(64, size=4_000)] if sparse else unit(rng.normal(size=(4_000, 64)))
+    first = np.eye(64)[rng.integers(64, size=4_000)] if sparse else unit(
+        rng.normal(size=(4_000, 64))
+    )
     filters = CapFilters.design(64, 50_000, 0.98, 1e-7, seed=0)
     own, near, far = (
         set(zip(*filters.passed_by(vectors), strict=True))
@@ -48,7 +50,9 @@ def test_links_and_components_match_brute_force(spark):
     rng = np.random.default_rng(2)
     loose = unit(rng.normal(size=(150, 48)))
     crowd = turned(np.tile(loose[0], (130, 1)), 0.99, rng)
-    chain = list(itertools.accumulate(range(9), lambda v, _: turned(v, 0.985, rng), initial=loose[1]))
+    chain = list(
+        itertools.accumulate(range(9), lambda v, _: turned(v, 0.985, rng), initial=loose[1])
+    )
     borderline = [turned(loose[2:40], cosine, rng) for cosine in (0.9801, 0.9799)]
     vectors = np.vstack([loose, crowd, chain, *borderline, [loose[0]] * 60, 3 * loose[40:45]])
     vectors = rng.permutation(vectors).astype(np.float32).astype(float)

@@ -52,12 +52,16 @@ def test_local_components_match_label_propagation():
     assert local_components(left, right, 300).tolist() == list(expected.values())
 
 
-def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, monkeypatch, settings, many_slices):
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(
+    spark, monkeypatch, settings, many_slices
+):
     monkeypatch.setattr(frames, "ROWS_PER_SALT", 50)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(3_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
     groups = rows.groupBy("key").agg(F.count("*").alias("n_rows"))
-    joined = frames.join_salted(rows, groups, "key", "id").withColumn("task", F.spark_partition_id())
+    joined = frames.join_salted(rows, groups, "key", "id").withColumn(
+        "task", F.spark_partition_id()
+    )
     found = joined.collect()
     assert sorted(row.id for row in found) == list(range(3_000))
     assert len({row.task for row in found if row.n_rows == 1_000}) > 4
@@ -72,7 +76,9 @@ def test_every_wanted_pair_meets_in_exactly_one_small_tile(spark):
         for start, end in zip(offsets, offsets[1:]):
             tile = table[start:end].to_pylist()
             assert len(tile) < 30
-            sides = [[seat["id"] for seat in tile if seat[side]] for side in ("is_left", "is_right")]
+            sides = [
+                [seat["id"] for seat in tile if seat[side]] for side in ("is_left", "is_right")
+            ]
             met += {(min(a, b), max(a, b)) for a in sides[0] for b in sides[1] if a != b}
     assert sorted(met) == [(a, b) for a in range(25) for b in range(a + 1, 60)]
 

@@ -30,14 +30,18 @@ def brute_force(texts):
     links = [
         (a, b)
         for a, b in itertools.combinations(bags, 2)
-        if not bags[a].keys().isdisjoint(bags[b].keys()) and similarity(bags[a], bags[b]) > 0.8 - 1e-9
+        if bags[a].keys() & bags[b].keys() and similarity(bags[a], bags[b]) > 0.8 - 1e-9
+    ]
+    return [
+        (n, root, n == root) for n, root in smallest_reachable(range(len(texts)), links).items()
     ]
-    return [(n, root, n == root) for n, root in smallest_reachable(range(len(texts)), links).items()]
 
 
 def edited(tokens, count, rng):
     changed = set(rng.sample(range(len(tokens)), count))
-    return [f"edit{rng.random()}" if place in changed else word for place, word in enumerate(tokens)]
+    return [
+        f"edit{rng.random()}" if place in changed else word for place, word in enumerate(tokens)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -68,7 +72,7 @@ def test_classes_match_brute_force(spark, options):
     chain = itertools.accumulate(range(8), lambda x, _: edited(x, 2, rng), initial=words(150, 3))
     sharing = [passage + words(25, 10 + n // 2) + [str(n)] for n in range(5, 45)]
     sharing += [passage + words(25, 100 + n) for n in range(20)]
-    at_the_bound = [words(length, 4) for length in (104, 84)] + [words(length, 5) for length in (104, 83)]
+    at_the_bound = [words(104, 4), words(84, 4), words(104, 5), words(83, 5)]
     texts = [" ".join(tokens) for tokens in (*crowd, *chain, *sharing, *at_the_bound)]
     texts += [*ODD_TEXTS * 2, *[prose(50, 6)] * 70, prose(50, 6).upper().replace(" ", "\n")]
     rng.shuffle(texts)
@@ -79,7 +83,9 @@ def test_classes_match_brute_force(spark, options):
 def test_odd_ids_clashing_columns_and_empty_tables(spark):
     schema = f"{DOCUMENTS}, class_id string, size string"
     texts = [(None, "same"), (-1, "same"), (-1, "same"), (7, "other"), (7, "same"), (8, None)]
-    found = group_near_duplicates(spark.createDataFrame([(*row, "x", None) for row in texts], schema))
+    found = group_near_duplicates(
+        spark.createDataFrame([(*row, "x", None) for row in texts], schema)
+    )
     assert sorted(found.collect()) == [(-1, -1, True), (7, -1, False), (8, 8, True)]
     assert group_near_duplicates(spark.createDataFrame([], schema)).collect() == []
 

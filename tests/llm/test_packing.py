@@ -52,7 +52,9 @@ def test_the_dot_product_pairs_items_that_complement_each_other():
 def test_instruction_examples_keep_all_three_limits_and_their_loss_masks(spark):
     # Prompts and answers are made up for the test.
     rng, encode = random.Random(1), encoder()
-    rows = [(n, prose(rng.choice([0, 1, 4, 30]), n), prose(rng.randint(0, 12), -n)) for n in range(300)]
+    rows = [
+        (n, prose(rng.choice([0, 1, 4, 30]), n), prose(rng.randint(0, 12), -n)) for n in range(300)
+    ]
     frame = spark.createDataFrame(rows, f"{DOCUMENTS}, prompt string")
     limits = {"max_tokens": 128, "max_loss_tokens": 48}
     path = tokenizer_file(BYTE_PAIR_TOKENIZER)
@@ -84,7 +86,9 @@ def test_odd_ids_clashing_columns_and_empty_tables(spark):
         (3, 1, 0, 0),
         (4, 1, 0, 1),
     ]
-    assert pack_pieces(tokenize_into_pieces(spark.createDataFrame([], schema), path)).collect() == []
+    assert pack_pieces(
+        tokenize_into_pieces(spark.createDataFrame([], schema), path)
+    ).collect() == []
 
 
 def test_sample_documents_are_packed_whole_with_little_padding(spark, medium_data):

@@ -25,7 +25,9 @@ def unigram_vocabulary():
         return bytes([tag << 3 | 2, len(payload)]) + payload
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(
+            1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        )
 
     rng = random.Random(0)
     texts = ["▁", "a", "b", "c", "ab", "bc", "ca", "abc", "bca", "▁a", "▁ab", "▁c", "cab"]
@@ -62,7 +64,12 @@ def test_unigram_ids_equal_the_package_s(spark):
 
 def test_odd_ids_clashing_columns_and_empty_tables(spark, vocabulary):
     schema = f"{DOCUMENTS}, ids string, block string"
-    rows = [(None, "gone", "x", "x"), (4, "a", "x", None), (4, "the", None, "x"), (5, None, "x", "x")]
+    rows = [
+        (None, "gone", "x", "x"),
+        (4, "a", "x", None),
+        (4, "the", None, "x"),
+        (5, None, "x", "x"),
+    ]
     found = encode_pieces(spark.createDataFrame(rows, schema), vocabulary)
     assert sorted(found.collect()) == [(4, vocabulary.processor().encode("the")), (5, [])]
     assert encode_pieces(spark.createDataFrame([], schema), vocabulary).collect() == []

@@ -24,7 +24,10 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
 
 def test_an_interaction_of_word_and_metadata_is_learned(spark):
     cases = list(itertools.product(["alpha", "omega"], ["forum", None])) * 30
-    rows = [(n, word, site, int((word == "alpha") == bool(site))) for n, (word, site) in enumerate(cases)]
+    rows = [
+        (n, word, site, int((word == "alpha") == bool(site)))
+        for n, (word, site) in enumerate(cases)
+    ]
     frame = spark.createDataFrame(rows, f"{DOCUMENTS}, site string, quality int")
     scored = score_quality(frame, train_quality_model(frame, frame, metadata_cols=["site"]))
     assert scored.filter("predicted != quality").count() == 0
@@ -33,7 +36,13 @@ def test_an_interaction_of_word_and_metadata_is_learned(spark):
 
 def test_odd_rows_are_scored_alike_wherever_they_stand(spark):
     texts = [prose(40, n) if n % 2 else "BUY!! " * (n + 5) for n in range(60)] + ODD_TEXTS
-    labels = [(n, n % 2) for n in range(len(texts))] + [(1, 1), (2, 1), (3, None), (None, 0), (5, 7)]
+    labels = [(n, n % 2) for n in range(len(texts))] + [
+        (1, 1),
+        (2, 1),
+        (3, None),
+        (None, 0),
+        (5, 7),
+    ]
     model = train_quality_model(
         documents(spark, texts), spark.createDataFrame(labels, LABELS), max_values=1_500
     )

@@ -50,7 +50,9 @@ def test_shards_and_blocks_merge_to_the_exact_result(spark):
     dense = np.random.default_rng(0).integers(-2, 3, size=(300, 6)).tolist()
     rows = {n - 50: dict(enumerate(weights)) for n, weights in enumerate(dense)}
     frame = spark.createDataFrame([(n, list(r), list(r.values())) for n, r in rows.items()], SPARSE)
-    found = top_k_search(frame.filter("id % 20 = 0"), frame, 7, rows_per_shard=40, queries_per_block=4)
+    found = top_k_search(
+        frame.filter("id % 20 = 0"), frame, 7, rows_per_shard=40, queries_per_block=4
+    )
     expected = [
         (query, rank, *hit)
         for query in range(-40, 250, 20)

@@ -33,7 +33,9 @@ def test_the_merged_sketch_misses_no_repeat_and_passes_few_others():
         for shard in pc.unique(partials["shard"])
     )
     for number, repeats in enumerate([100, 300, 0, 100]):
-        found = sketch.estimated_repeats(blocks[number], replies.filter(pc.field("block") == number))
+        found = sketch.estimated_repeats(
+            blocks[number], replies.filter(pc.field("block") == number)
+        )
         assert found[:repeats].tolist() == list(range(repeats))
         assert len(found) < repeats + 150
 
