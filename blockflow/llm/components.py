@@ -9,27 +9,35 @@ from pyspark.sql import functions as F
 from blockflow.llm.frames import join_salted
 from blockflow.runtime import checkpointed
 
+_LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked `id` its `component`: the smallest id that it can reach.
 
     `links` has two id columns. Rounds of the small-star and large-star steps (Kiveris et al.,
     2014) hang a node's smaller, then its larger neighbours on its smallest one, until only stars
-    are left. No round adds links, and each is checkpointed in the shared folder.
+    are left. No round adds links, so their first count sets the number of tasks, which is far
+    below that of the corpus. Each round is checkpointed in the shared folder.
     """
     node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
     steps = cycle([other < node, other > node])
+    edges = checkpointed(_distinct_edges(links))
+    tasks = max(
+        links.sparkSession.sparkContext.defaultParallelism, edges.count() // _LINKS_PER_TASK
+    )
+    reverse = F.struct(other.alias("node"), node.alias("other"))
     while True:
-        neighbours = _both_directions(links)
-        nodes = checkpointed(
-            neighbours.groupBy("node").agg(
-                F.count("*").alias("n_rows"), F.least(F.min("other"), node).alias("lowest")
-            )
+        neighbours = edges.coalesce(tasks).select(F.inline(F.array(F.struct(node, other), reverse)))
+        nodes = neighbours.groupBy("node").agg(
+            F.count("*").alias("n_rows"), F.least(F.min("other"), node).alias("lowest")
         )
+        nodes = checkpointed(nodes.coalesce(tasks))
         if not nodes.filter((lowest < node) & (F.col("n_rows") > 1)).count():
             return nodes.select(node.alias("id"), lowest.alias("component"))
         moved = join_salted(neighbours.filter(next(steps)), nodes, "node", spread_by="other")
-        links = moved.select(F.when(other == lowest, node).otherwise(other), lowest)
+        rehung = moved.select(F.when(other == lowest, node).otherwise(other), lowest)
+        edges = checkpointed(_distinct_edges(rehung.coalesce(tasks)).coalesce(tasks))
 
 
 def relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
@@ -51,10 +59,6 @@ def local_components(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarr
     return roots
 
 
-def _both_directions(links: DataFrame) -> DataFrame:
+def _distinct_edges(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").filter(F.col("a") != F.col("b"))
-    edges = checkpointed(
-        ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
-    )
-    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return edges.select(F.inline(F.array(F.struct("node", "other"), reverse)))
+    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "other").distinct()

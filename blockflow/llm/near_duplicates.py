@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.llm.arrays import (
-    ROW_OVERHEAD_BYTES,
     byte_lengths,
     chunk_bounds,
     list_array,
@@ -35,6 +34,9 @@ from blockflow.runtime import checkpointed
 # Keeps a pair that lies exactly at the threshold from being lost to rounding.
 _ROUNDING = 1e-9
 
+# What a document costs beyond its text, so that a slice or chunk of tiny texts stays bounded too.
+_BASE_SIZE = 1_024
+
 
 def group_near_duplicates(
     documents: DataFrame,
@@ -101,8 +103,8 @@ def _signed(rows: DataFrame, shingle_words: int, bands: int, rows_per_band: int)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = byte_lengths(batch["text"]).astype(np.int64) + ROW_OVERHEAD_BYTES
-            for start, end in chunk_bounds(sizes + 4 * bands * rows_per_band):
+            sizes = byte_lengths(batch["text"]).astype(np.int64) + _BASE_SIZE
+            for start, end in chunk_bounds(sizes):
                 bags = shingle_bags(batch["text"][start:end], shingle_words)
                 buckets = band_hashes(signatures(bags, bands * rows_per_band), bands)
                 contents = (b"".join(bags.of(row)) for row in range(end - start))
@@ -242,10 +244,11 @@ def _tile_links(
 ) -> Iterator[tuple[int, int]]:
     """Merge the tile's components that hold a similar pair, and name the two of each merge.
 
-    The overlap of two bags' shares bounds their similarity, and is found for a whole side at once.
+    If two bags have the shares `a` and `b` of their weight on common shingles, their similarity is
+    at most `1 / (1 / a + 1 / b - 1)`. That is exact without repeats, and found for a side at once.
     """
     components, shares, sizes = components.copy(), _shares(bags), np.diff(bags.offsets)
-    columns = pa.array(bags.shingles).dictionary_encode().indices.to_numpy()
+    columns = pa.array(bags.shingles).dictionary_encode().indices.to_numpy().astype(np.intp)
     holders = np.bincount(columns)
     hopeful = segment_sums(shares * (holders[columns] > 1), bags.offsets) >= threshold
     right = np.flatnonzero(is_right & hopeful)
@@ -258,9 +261,10 @@ def _tile_links(
             continue
         own = slice(bags.offsets[row], bags.offsets[row + 1])
         dense[columns[own]] = shares[own]
-        overlaps = segment_sums(np.minimum(dense[right_columns], right_shares), offsets)
+        common = dense[right_columns]
         dense[columns[own]] = 0
-        for partner in right[apart & (overlaps >= threshold)]:
+        a, b = segment_sums(common, offsets), segment_sums(right_shares * (common > 0), offsets)
+        for partner in right[apart & (a * b > threshold * (a + b - a * b))]:
             ours, theirs = components[row], components[partner]
             if ours != theirs and probability_jaccard(bags.of(row), bags.of(partner)) >= threshold:
                 components[components == theirs] = ours
