@@ -30,6 +30,11 @@ def keep_latest(
     return latest_rows(target.unionByName(batch.select(*target.columns)), keys, order)
 
 
+def matching(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's rows with a key of the batch. For a small batch, this needs no shuffle."""
+    return target.join(batch.select(*keys), list(keys), "left_semi")
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge a batch of unique keys: matching rows take its values, nulls too; new keys are added.
 
@@ -43,14 +48,15 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
         .select(*keys, F.coalesce("incoming", values).alias("merged"))
         .select(*keys, "merged.*")
     )
-    inserted = batch.join(target.select(*keys).distinct(), keys, "left_anti")
+    inserted = batch.join(matching(target, batch, keys).select(*keys).distinct(), keys, "left_anti")
     return updated.select(*target.columns).unionByName(inserted.select(*target.columns))
 
 
 def upsert_actions(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Say per batch key what `upsert` does: `stored_rows` it matches, and the `action`."""
     values = F.struct(*(name for name in target.columns if name not in keys))
-    stored = target.groupBy(*keys).agg(
+    matched = matching(target, batch, keys)
+    stored = matched.groupBy(*keys).agg(
         F.count("*").alias("stored_rows"),
         F.min(values).alias("least"),
         F.max(values).alias("greatest"),

@@ -1,12 +1,14 @@
 """Typed Parquet tables that can be appended to, replaced and merged into.
 
-A merge reads and rewrites only the partitions that its batch touches, through Spark's dynamic
-partition overwrite. New files are swapped in when the whole write has succeeded, so a failed job
-leaves the table as it was. Each table takes one writer at a time.
+A merge reads and rewrites only the partitions that its batch touches. It writes them to a staging
+folder first and keeps them there, so if it is stopped while they are swapped in, opening the table
+again finishes the swap. Each table takes one writer at a time.
 """
 
+import json
 import logging
 import secrets
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockflow.folders import Location, claim_folder
+from blockflow.runtime import cached
 from blockflow.schemas import Schema, ddl, no_rows, quoted
 
 log = logging.getLogger(__name__)
@@ -25,11 +28,15 @@ PERIOD_SETTING = "spark.blockflow.partitionPeriod"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column, derived by a SQL expression from columns that never change in a row."""
+    """A partition column, derived by a SQL expression from columns that never change in a row.
+
+    Rows are `gathered` by partition before a write, which a few large partitions can do without.
+    """
 
     name: str
     sql_type: str
     expression: str
+    gathered: bool = True
 
     def value(self) -> Column:
         """The partition that a row belongs to."""
@@ -51,11 +58,6 @@ def by_period(spark: SparkSession, column: str) -> Partitioning:
     return Partitioning("period", "date", f"trunc(cast({column} AS date), '{period}')")
 
 
-def by_hash(column: str, buckets: int = 16) -> Partitioning:
-    """A fixed number of partitions, for tables whose key holds no time."""
-    return Partitioning("bucket", "int", f"pmod(xxhash64({column}), {buckets})")
-
-
 class Table:
     """A Parquet table with a declared schema. Opening it creates it if missing, else keeps it.
 
@@ -76,11 +78,15 @@ class Table:
         self.sort_by = sort_by
         layout = f" PARTITIONED BY {partitioning.expression}" if partitioning else ""
         self.rows_path = claim_folder(spark, path, f"PARQUET ({ddl(schema)}){layout}")
+        self._staged_path = f"{path}/staged"
+        self._seeding = Location(spark, f"{path}/_seeding")
+        self._swapping = Location(spark, f"{path}/_swapping")
+        self._finish_swap()
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The rows of the whole table, or of some partitions; the others are not even listed."""
         if partitions is None:
-            return self._scan(self.rows_path)
+            return self._scan() if self.is_empty() else self._scan(self.rows_path)
         wanted = set(map(str, partitions))
         return self._scan_partitions(lambda value: value in wanted)
 
@@ -88,6 +94,12 @@ class Table:
         """The rows of one time partition and of all later ones."""
         return self._scan_partitions(lambda value: date.fromisoformat(value) >= first_period)
 
+    def read_with_next(self, periods: Sequence[date]) -> DataFrame:
+        """The rows of some time partitions, and of the stored partition that follows each."""
+        stored = sorted(map(date.fromisoformat, self._partitions_in(self.rows_path)))
+        places = {bisect_right(stored, period) for period in periods} - {len(stored)}
+        return self.read([*periods, *(stored[place] for place in places)])
+
     def is_empty(self) -> bool:
         """Whether nothing has been written yet. Only the top folder is listed."""
         return not Location(self.spark, self.rows_path).has_data()
@@ -100,12 +112,17 @@ class Table:
         return sorted(value for (value,) in values)
 
     def seed(self, rows: DataFrame) -> None:
-        """Start a new table as a copy of `rows`. One that has been written to is left alone."""
-        if self.is_empty():
-            self.append(rows)
+        """Start a new table as a copy of `rows`, or redo a copy that was cut short.
+
+        Any other table that has been written to is left alone.
+        """
+        if self.is_empty() or self._seeding.read_text():
+            self._seeding.write_text("unfinished")
+            self.replace(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving the stored ones as they are."""
+        self._refuse_half_copy()
         # A killed job leaves finished tasks' files pending. Under an attempt number of its own,
         # this write cannot commit them along with its rows.
         attempt = secrets.randbelow(2**31)
@@ -127,10 +144,12 @@ class Table:
         """Make `rows`, which must not be read from this table, its whole content."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.rows_path)
+        if self._seeding.exists():
+            self._seeding.write_text("")
         log.info("replaced %s", self.rows_path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the partitions they fall into."""
+        """Make `rows`, which must not be read from this table, the content of their partitions."""
         if not self.partitioning:
             raise ValueError(f"{self.rows_path} has no partitions")
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -149,10 +168,57 @@ class Table:
         if touched is None:
             touched = self.partitions_of(batch)
         if touched:
-            self.replace_partitions(combine(self.read(touched), batch))
+            self._refuse_half_copy()
+            self._rewrite(combine(self.read(touched), batch), list(map(str, touched)))
             log.info("merged into %d partitions of %s", len(touched), self.rows_path)
         return touched
 
+    def revise(self, old: DataFrame, new: DataFrame) -> None:
+        """Put `new` in place of the stored rows `old`, rewriting only partitions where they differ.
+
+        Both hold distinct rows without nulls.
+        """
+        columns = list(self.schema)
+        both = old.select(*columns, F.lit(-1).alias("change")).union(new.select(*columns, F.lit(1)))
+
+        def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            added = changes.filter("change > 0").drop("change")
+            return stored.join(changes, columns, "left_anti").unionByName(added)
+
+        net = both.groupBy(*columns).agg(F.sum("change").alias("change"))
+        with cached(net.filter("change != 0")) as changes:
+            self.merge(changes, apply)
+
+    def _rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        at_risk = self._partitions_in(self.rows_path).intersection(partitions)
+        if not at_risk:
+            self.replace_partitions(rows)
+            return
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._staged_path)
+        self._swapping.write_text(json.dumps(sorted(at_risk)))
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if not (pending := self._swapping.read_text()):
+            return
+        name = self.partitioning.name
+        reader = self.spark.read.schema(ddl({**self.schema, name: self.partitioning.sql_type}))
+        staged = reader.parquet(self._staged_path).sortWithinPartitions(name, *self.sort_by)
+        writer = staged.write.partitionBy(name).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.rows_path)
+        for emptied in set(json.loads(pending)) - self._partitions_in(self._staged_path):
+            nothing = no_rows(self.spark, self.schema)
+            nothing.write.mode("overwrite").parquet(f"{self.rows_path}/{name}={emptied}")
+        self._swapping.write_text("")
+
+    def _refuse_half_copy(self) -> None:
+        if self._seeding.read_text():
+            raise ValueError(f"{self.rows_path} is half seeded; rerun the job that created it")
+
+    def _partitions_in(self, folder: str) -> set[str]:
+        return {name.partition("=")[2] for name in Location(self.spark, folder).data_names()}
+
     def _scan(self, *folders: str) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -170,14 +236,44 @@ class Table:
         typed = self._declared_columns(rows).to(StructType.fromDDL(ddl(self.schema)))
         if not self.partitioning:
             return typed.write
-        # Rebalancing splits a large partition over many tasks and gathers small ones in one.
         name = self.partitioning.name
-        return (
-            typed.withColumn(name, self.partitioning.value())
-            .hint("rebalance", name)
-            .sortWithinPartitions(name, *self.sort_by)
-            .write.partitionBy(name)
-        )
+        placed = typed.withColumn(name, self.partitioning.value())
+        if self.partitioning.gathered:
+            # Rebalancing splits a large partition over many tasks and gathers small ones in one.
+            placed = placed.hint("rebalance", name)
+        return placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
+
+
+class SwitchedTable:
+    """A table that is replaced whole, all or nothing.
+
+    It has two copies, `even` and `odd`. A replacement is written over the older one, and counts
+    from the moment that its number is written to that copy's `_version`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        folders = [f"{path}/even", f"{path}/odd"]
+        self._copies = [Table(spark, folder, schema) for folder in folders]
+        self._markers = [Location(spark, f"{folder}/_version") for folder in folders]
+
+    def version(self) -> int:
+        """How many replacements have been completed."""
+        return max(int(marker.read_text() or 0) for marker in self._markers)
+
+    def read(self) -> DataFrame:
+        """The current rows, which stay readable during the next replacement."""
+        return self._copies[self.version() % 2].read()
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start a new table as a copy of `rows`. One that has been written to is left alone."""
+        if not self.version():
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, which may be computed from the current ones, the whole content."""
+        version = self.version() + 1
+        self._copies[version % 2].replace(rows)
+        self._markers[version % 2].write_text(str(version))
 
 
 class BatchLog:

@@ -8,7 +8,12 @@ import duckdb
 from blockflow.registry import equivalent_sql
 from blockflow.schemas import INPUT_TABLES
 
-SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
+SPARK_TYPES = {
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "TIMESTAMP": "timestamp_ntz",
+    "MAP(VARCHAR, VARCHAR)": "map<string,string>",
+}
 
 
 def in_order(rows):
@@ -37,7 +42,12 @@ def read_table(spark, folder, name):
     declaration = Path(folder, name, "_declaration").read_text()
     columns = declaration.partition(" PARTITIONED BY")[0].removeprefix("PARQUET (")[:-1]
     rows = spark.read.schema(columns).parquet(f"{folder}/{name}/rows")
-    return rows.drop("period", "bucket", "batch")
+    return rows.drop("period", "batch")
+
+
+def files_in(folder, pattern="*"):
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern) if path.is_file()}
 
 
 def csv_files(folder, name):

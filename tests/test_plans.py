@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import inspect
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +82,15 @@ def test_a_hot_key_is_split_over_several_tasks(spark, settings, capsys, join):
     assert total.collect()[0][0] == 100_000
     total.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_small_batch_shuffles_only_the_target_keys_that_it_matches(spark):
+    target = spark.range(5_000_000).withColumn("amount", F.lit(0)).withColumn("id", -F.col("id"))
+    merged = upsert(target, spark.range(-2, 3).withColumn("amount", F.lit(1)), ["id"])
+    changed = merged.filter("amount = 1")
+    assert len(changed.collect()) == 5
+    plan = changed._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)
+    assert shuffled and max(map(float, shuffled)) <= 5

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockflow.operators.merge import upsert
-from blockflow.sinks.tables import PERIOD_SETTING, BatchLog, Table, by_day, by_period
+from blockflow.sinks.tables import PERIOD_SETTING, BatchLog, SwitchedTable, Table, by_day, by_period
 from tests.comparing import assert_rows
 
 SCHEMA = {"day": "date", "amount": "smallint"}
@@ -94,6 +94,59 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table, frame):
     assert_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2)])
 
 
+def test_a_swap_that_was_cut_short_is_finished_on_reopening(
+    spark, output, table, frame, monkeypatch
+):
+    def crash_halfway():
+        # Stands in for a partition whose old file is gone before its new one has arrived.
+        files_of(table, MONDAY)[0].write_bytes(b"")
+        raise OSError("made-up crash")
+
+    monkeypatch.setattr(table, "_finish_swap", crash_halfway)
+    with pytest.raises(OSError):
+        table.merge(frame((MONDAY, 7), (FRIDAY, 5)), upsert_days)
+    reopened = Table(spark, output, SCHEMA, by_day("day"))
+    assert_rows(reopened.read(), [(MONDAY, 7), (TUESDAY, 2), (FRIDAY, 5)])
+    reopened.append(frame((MONDAY, 8)))
+    assert Table(spark, output, SCHEMA, by_day("day")).read().count() == 4
+
+
+def test_a_copy_that_was_cut_short_is_redone_and_takes_no_other_write(
+    spark, output, frame, monkeypatch
+):
+    def copy_one_row(table, rows):
+        table.replace_partitions(rows.limit(1))
+        raise OSError("made-up crash")
+
+    table, rows = Table(spark, output, SCHEMA, by_day("day")), [(MONDAY, 1), (TUESDAY, 2)]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "replace", copy_one_row)
+        table.seed(frame(*rows))
+    with pytest.raises(ValueError, match="half seeded"):
+        table.append(frame((FRIDAY, 5)))
+    table.seed(frame(*rows))
+    assert_rows(table.read(), rows)
+
+
+def test_a_revision_can_empty_a_partition_and_skips_unchanged_ones(table, frame):
+    before = files_of(table, MONDAY)
+    table.revise(table.read(), frame((MONDAY, 1), (FRIDAY, 5)))
+    assert_rows(table.read(), [(MONDAY, 1), (FRIDAY, 5)])
+    assert files_of(table, MONDAY) == before
+
+
+def test_a_switched_table_changes_only_with_its_marker(spark, output, frame, monkeypatch):
+    table = SwitchedTable(spark, output, SCHEMA)
+    table.seed(frame((MONDAY, 1)))
+    table.replace(table.read().union(frame((TUESDAY, 2))))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("blockflow.folders.Location.write_text", lambda *_: 1 / 0)
+        table.replace(frame((FRIDAY, 5)))
+    reopened = SwitchedTable(spark, output, SCHEMA)
+    reopened.seed(frame((FRIDAY, 5)))
+    assert_rows(reopened.read(), [(MONDAY, 1), (TUESDAY, 2)])
+
+
 def test_a_null_key_is_not_merged(table, frame):
     with pytest.raises(ValueError, match="null key"):
         table.merge(frame((None, 1)), upsert_days)
