@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.times import parse_minute_text
 
+_DEEPEST_CUT = 12
+
 
 def is_absent(value: Column) -> Column:
     """Whether a field is missing or holds JSON null."""
@@ -31,3 +33,54 @@ def json_text(value: Column, max_length: int | None = None) -> Column:
 def json_minute(value: Column) -> Column:
     """A string holding a real time written like `2024-01-05T13:30Z`."""
     return parse_minute_text(value.try_cast("string"))
+
+
+def json_leaves(value: Column) -> Column:
+    """An object's leaves at any depth, as a map from dotted name to text. Lists stay whole.
+
+    Anything but an object has none. Of leaves whose dotted names clash, the shallowest counts.
+    """
+
+    def members(prefix: Column, parent: Column) -> Column:
+        return F.transform(
+            F.map_entries(parent.try_cast("map<string, variant>")),
+            lambda member: F.struct(
+                F.concat(prefix, member.key).alias("key"), member.value.alias("value")
+            ),
+        )
+
+    def open_one_level(leaves: Column, _: Column) -> Column:
+        def opened(leaf: Column) -> Column:
+            return F.coalesce(members(F.concat(leaf.key, F.lit(".")), leaf.value), F.array(leaf))
+
+        return F.flatten(F.transform(leaves, opened))
+
+    def as_map(leaves: Column) -> Column:
+        def is_last_of_its_name(leaf: Column, place: Column) -> Column:
+            return ~F.array_contains(F.slice(leaves.key, place + 2, F.size(leaves)), leaf.key)
+
+        unique = F.map_from_entries(F.filter(leaves, is_last_of_its_name))
+        return F.transform_values(unique, lambda _, leaf: leaf.cast("string"))
+
+    most_levels = F.regexp_count(F.to_json(value), F.lit(r":\{"))
+    top = F.coalesce(members(F.lit(""), value), F.array())
+    return F.aggregate(F.array_repeat(F.lit(0), most_levels), top, open_one_level, as_map)
+
+
+def element_as_sent(body: Column, path: str, place: Column) -> Column:
+    """Cut an array's element out of well-formed JSON, character for character.
+
+    `path` is `$` or `$.name`. Parsing would lose what matters in a quarantine, such as the point
+    in `151.0`. Gives null where `_DEEPEST_CUT` is exceeded or the name is written with escapes.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    container = "(?!)"
+    for _ in range(_DEEPEST_CUT):
+        container = rf'[\[{{](?:{string}|[^"\[\]{{}}]++|{container})*+[\]}}]'
+    value = rf'(?:{string}|{container}|[^"\[\]{{}},\s]++)'
+    if path != "$":
+        members = F.regexp_extract_all(body, F.lit(rf"\G\s*[{{,]\s*({string}\s*:\s*{value})"), 1)
+        # JSON holds no raw control character, so one can mark where each member begins.
+        marked = F.concat(F.lit("\x01"), F.array_join(members, "\x01"))
+        body = F.regexp_extract(marked, rf'(?s)\A.*\x01"\Q{path[2:]}\E"\s*:([^\x01]*)', 1)
+    return F.get(F.regexp_extract_all(body, F.lit(rf"\G\s*[\[,]\s*({value})"), 1), place)

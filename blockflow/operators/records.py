@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from blockflow.functions.evaluation import once
-from blockflow.functions.json_values import is_absent
+from blockflow.functions.json_values import element_as_sent, is_absent
 from blockflow.schemas import HTTP_EXCHANGE
 from blockflow.sources.services import succeeded
 
@@ -138,13 +138,17 @@ def screen(responses: DataFrame, record_format: RecordFormat) -> DataFrame:
     """Run all steps. The result feeds both `valid_records` and `rejections`.
 
     Raw text is kept only where it is evidence: `body` for unusable responses, and `record` for
-    records with a fault.
+    records with a fault. That is the record exactly as it was sent, or the whole body if it is
+    nested too deeply to be cut out.
     """
-    classified = classify(responses, record_format.path, record_format.record_type)
-    records = unwrap(classified.withColumn("body", F.when(~is_usable(), F.col("body"))))
+    records = unwrap(classify(responses, record_format.path, record_format.record_type))
     renamed = flatten(records).withColumnsRenamed(record_format.renames)
-    evidence = F.when(F.col("fault").isNotNull(), F.to_json("record"))
-    return conform(renamed, record_format.fields).withColumn("record", evidence)
+    body = F.col("body")
+    as_sent = F.coalesce(element_as_sent(body, record_format.path, F.col("pos")), body)
+    is_invalid = F.col("pos").isNotNull() & F.col("fault").isNotNull()
+    return conform(renamed, record_format.fields).withColumns(
+        {"record": F.when(is_invalid, as_sent), "body": F.when(~is_usable(), body)}
+    )
 
 
 def is_valid_record() -> Column:

@@ -1,6 +1,4 @@
-SELECT request_id, pos, record ->> '$.from' AS "from", record ->> '$.to' AS "to",
-    record ->> '$.intensity.max' AS "intensity.max",
-    record ->> '$.intensity.average' AS "intensity.average",
-    record ->> '$.intensity.min' AS "intensity.min",
-    record ->> '$.intensity.index' AS "intensity.index"
-FROM ${raw_records}
+SELECT request_id, pos, from_date AS "from", to_date AS "to", intensity_max AS "intensity.max",
+    intensity_average AS "intensity.average", intensity_min AS "intensity.min",
+    intensity_index AS "intensity.index", other_fields
+FROM ${rename_columns}

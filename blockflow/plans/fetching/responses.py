@@ -1,14 +1,13 @@
 """Turn landed responses into typed records. Each step can also be looked at on its own."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockflow.operators.records import classify, flatten, is_usable, screen, unwrap, valid_records
+from blockflow.functions.json_values import json_leaves
+from blockflow.operators.records import classify, is_usable, screen, unwrap, valid_records
 from blockflow.runtime import cached, output_folder, run_together
-from blockflow.schemas import BLOCKS, HTTP_EXCHANGE, quoted
-from blockflow.sinks.tables import publish
+from blockflow.schemas import BLOCKS, HTTP_EXCHANGE
+from blockflow.sinks.tables import Partitioning, publish
 from blockflow.sources.feeds import STATS_FEED
 from blockflow.sources.inputs import read_input, read_responses
 from blockflow.sources.services import succeeded
@@ -51,39 +50,35 @@ def classify_failures(
 def conform_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type every landed record, and name the first field that keeps it out of the fact table.
 
-    Writes `fitting_records` and `rejected_records`, and returns both together.
+    One pass writes both tables below `conformed_records`: `verdict=fitting`, and `verdict=rejected`
+    with each record as it was sent. Returns both together.
     """
-    folder = output_folder(spark, output_dir)
-    columns = [*RECORD_ID, *BLOCKS, "fault"]
-    screened = screen(read_responses(spark, data_dir), STATS_FEED)
-    fits = F.col("fault").isNull()
-    with cached(screened.filter(F.col("pos").isNotNull()).select(*columns, "record")) as records:
-        fitting, rejected = run_together(
-            spark,
-            lambda: publish(records.filter(fits).drop("record"), f"{folder}/fitting_records"),
-            lambda: publish(records.filter(~fits), f"{folder}/rejected_records"),
-        )
-    return fitting.unionByName(rejected.drop("record"))
+    path = f"{output_folder(spark, output_dir)}/conformed_records"
+    records = screen(read_responses(spark, data_dir), STATS_FEED).filter(F.col("pos").isNotNull())
+    verdict = "if(fault IS NULL, 'fitting', 'rejected')"
+    by_verdict = Partitioning("verdict", "string", verdict, gathered=False)
+    written = publish(records.select(*RECORD_ID, *BLOCKS, "fault", "record"), path, by_verdict)
+    return written.drop("record")
 
 
 def unwrap_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every element of every usable response as JSON text, its keys in sorted order."""
-    return _records(spark, data_dir, "variant").select(
+    return _records(spark, data_dir).select(
         *RECORD_ID, "series_id", F.to_json("record").alias("record")
     )
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every record's fields as untyped text under their dotted wire names."""
-    flat = flatten(_records(spark, data_dir, STATS_FEED.record_type))
-    return flat.select(*RECORD_ID, *_as_text(STATS_FEED.renames))
+    """Show every record's fields as untyped text under their dotted wire names.
+
+    The feed's own fields have a column each, and all others are in the map `other_fields`.
+    """
+    return _flat_records(spark, data_dir).drop("series_id")
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every record's fields as untyped text under the fact table's names."""
-    flat = flatten(_records(spark, data_dir, STATS_FEED.record_type))
-    renamed = flat.withColumnsRenamed(STATS_FEED.renames)
-    return renamed.select(*RECORD_ID, "series_id", *_as_text(STATS_FEED.columns))
+    """Show every record's fields under the fact table's names; `other_fields` pass through."""
+    return _flat_records(spark, data_dir).withColumnsRenamed(STATS_FEED.renames)
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +87,17 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_records(screened).select(*RECORD_ID, *BLOCKS)
 
 
-def _records(spark: SparkSession, data_dir: str, record_type: str) -> DataFrame:
-    classified = classify(read_responses(spark, data_dir), STATS_FEED.path, record_type)
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    classified = classify(read_responses(spark, data_dir), STATS_FEED.path)
     return unwrap(classified).filter(F.col("pos").isNotNull())
 
 
-def _as_text(names: Iterable[str]) -> list[Column]:
-    return [F.col(quoted(name)).cast("string").alias(name) for name in names]
+def _flat_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    known = list(STATS_FEED.renames)
+    records = _records(spark, data_dir).withColumn("leaves", json_leaves(F.col("record")))
+    return records.select(
+        *RECORD_ID,
+        "series_id",
+        *(F.col("leaves")[name].alias(name) for name in known),
+        F.map_filter("leaves", lambda name, _: ~name.isin(known)).alias("other_fields"),
+    )

@@ -3,7 +3,13 @@
 import json
 
 from blockflow.operators.records import flatten
-from blockflow.plans.fetching.responses import classify_failures, conform_records, unwrap_records
+from blockflow.plans.fetching.responses import (
+    classify_failures,
+    conform_records,
+    flatten_records,
+    rename_columns,
+    unwrap_records,
+)
 from blockflow.registry import equivalent_sql
 from tests.building import jan, response
 from tests.comparing import assert_rows, read_table, run_sql
@@ -55,8 +61,38 @@ def test_a_field_fits_only_with_the_right_json_type(spark, inputs, output):
         [(pos, jan(1), *case[1:]) for pos, case in enumerate(cases)]
         + [(len(cases), None, None, None, None, "from")],
     )
-    assert read_table(spark, output, "fitting_records").count() == 4
-    assert read_table(spark, output, "rejected_records").count() == 6
+    for verdict, count in {"fitting": 4, "rejected": 6}.items():
+        assert spark.read.parquet(
+            f"{output}/conformed_records/rows/verdict={verdict}"
+        ).count() == count
+
+
+def test_rejected_records_are_kept_exactly_as_sent(spark, inputs, output):
+    sent = [
+        f'{{{BOUNDS},\n "intensity": {{"max":151.0, "min": 1e2}}, "note": ["],", {{}}]}}',
+        '{"From": "2024-01-01T00:00Z", "é": "\\u00e9\\"\\\\"}',
+        '"junk"',
+        "null",
+        "-0.50",
+    ]
+    body = f'{{"data": [0], "meta": {{"data": [1]}}, "data" : [ {" , ".join(sent)} ], "z": "data"}}'
+    too_deep = '{"data": [' + "[" * 40 + "]" * 40 + "]}"
+    conform_records(spark, inputs(stats_responses=[response(body), response(too_deep)]), output)
+    rejected = read_table(spark, output, "conformed_records").select("pos", "record")
+    assert_rows(rejected, [*enumerate(sent), (0, too_deep)])
+
+
+def test_fields_outside_the_feed_come_through_flattening_and_renaming(spark, inputs):
+    intensity = {"max": 5, "fuel": {"mix": {"gas": [1]}}, "n": None}
+    record = json.dumps({"from": "x", "To": 1, "intensity": intensity})
+    data_dir = inputs(stats_responses=[response(f'{{"data": [{record}, 7]}}')])
+    others = {"To": "1", "intensity.fuel.mix.gas": "[1]", "intensity.n": None}
+    expected = [(0, "x", None, "5", others), (1, None, None, None, {})]
+    flat, renamed = flatten_records(spark, data_dir), rename_columns(spark, data_dir)
+    assert_rows(flat.select("pos", "from", "to", "`intensity.max`", "other_fields"), expected)
+    assert_rows(
+        renamed.select("pos", "from_date", "to_date", "intensity_max", "other_fields"), expected
+    )
 
 
 def test_unwrapped_records_hold_the_same_json_values(spark, unruly_data):
