@@ -39,7 +39,7 @@ def parse_settings(target: Callable, settings: Sequence[str]) -> dict[str, objec
         timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
         Sequence[int]: lambda text: [int(part) for part in text.split(",")],
         AlertRule: _parse_rule,
-        Service: lambda text: {"http": HttpService(), "recorded": None}[text],
+        Service: _parse_service,
     }
     parameters = inspect.signature(target).parameters
     arguments = {}
@@ -54,6 +54,12 @@ def parse_settings(target: Callable, settings: Sequence[str]) -> dict[str, objec
     return arguments
 
 
+def _parse_service(text: str) -> Service | None:
+    """Read `recorded`, or `http` with any of its settings, as in `http,tasks=32,retries=1`."""
+    kind, *settings = text.split(",")
+    return {"http": HttpService(**parse_settings(HttpService, settings)), "recorded": None}[kind]
+
+
 def _parse_rule(text: str) -> AlertRule:
     limit, *levels = text.split(",")
     return AlertRule(int(limit), levels)

@@ -1,23 +1,22 @@
 """Call a service for many URLs and land what comes back."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockflow.defaults import AS_OF
 from blockflow.functions.times import instant
 from blockflow.functions.urls import query_string
+from blockflow.operators.ordering import number_rows
 from blockflow.operators.records import screen, valid_records
 from blockflow.operators.requests import with_range_url, with_utc_bounds, with_verdict
 from blockflow.runtime import cached, output_folder, run_together
 from blockflow.schemas import BLOCKS, RANGE_REQUESTS, STATS_RESPONSES, pick
 from blockflow.sinks.rejections import report_rejections
-from blockflow.sinks.tables import publish
+from blockflow.sinks.tables import Table, by_day, publish
 from blockflow.sources.feeds import STATS_FEED
-from blockflow.sources.http import HttpService
+from blockflow.sources.http import HttpService, utc_now
 from blockflow.sources.inputs import read_input
 from blockflow.sources.services import (
+    LAST_TRY,
     RecordedAnswers,
     RecordedTries,
     Service,
@@ -26,6 +25,7 @@ from blockflow.sources.services import (
 )
 
 REQUEST = pick(RANGE_REQUESTS, "range_id", "series_id")
+LIVE_RESPONSES = {**STATS_RESPONSES, "range_id": "bigint", "tries": "int", "ok": "boolean"}
 
 
 def rest_range_source(
@@ -66,8 +66,9 @@ def rest_json_source(
     The recorded tries are played back unless another `service` is given.
     """
     recorded = read_input(spark, data_dir, "catalog_responses")
-    answers = (service or RecordedTries(recorded)).fetch(recorded).withColumn("ok", succeeded())
-    return publish(answers, f"{output_folder(spark, output_dir)}/catalog_answers")
+    answers = (service or RecordedTries(recorded)).fetch(recorded)
+    landed = answers.select(*LAST_TRY, succeeded().alias("ok"))
+    return publish(landed, f"{output_folder(spark, output_dir)}/catalog_answers")
 
 
 def live_feed_fetch(
@@ -75,22 +76,22 @@ def live_feed_fetch(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    as_of: datetime = AS_OF,
     service: Service | None = None,
 ) -> DataFrame:
     """Fetch all requested ranges from the live service over HTTP, and land the responses.
 
-    They land with the columns of `stats_responses`, stamped `as_of`, so the other jobs can read
-    them. A request that the service would refuse is not sent: it has no `tries`, and its `error`
-    says why.
+    They are appended to `live_responses` with the columns of `stats_responses`, so the other jobs
+    can read them. Each has the time of its last try and a `request_id` above all earlier ones. A
+    request that the service would refuse is not sent: it has no `tries`, and its `error` says
+    why. Returns the responses of this fetch.
     """
+    path = f"{output_folder(spark, output_dir)}/live_responses"
+    landing = Table(spark, path, LIVE_RESPONSES, by_day("fetched_at"))
     requests = read_input(spark, data_dir, "range_requests")
     checked = with_range_url(with_verdict(with_utc_bounds(requests))).select(
-        F.col("range_id").alias("request_id"),
-        "series_id",
+        *REQUEST,
         F.lit("live").alias("job"),
-        instant(as_of).alias("run_start"),
-        instant(as_of).alias("fetched_at"),
+        instant(utc_now()).alias("run_start"),
         F.concat("url", query_string("params")).alias("url"),
         F.when(F.col("verdict") != "ok", F.col("verdict"))
         .when(F.col("url").isNull(), "no_endpoint")
@@ -101,7 +102,10 @@ def live_feed_fetch(
     unsent = checked.filter(is_refused).withColumns(
         {"tries": F.lit(0), "error": F.concat(F.lit("not sent: "), "refusal")}
     )
-    landed = sent.unionByName(unsent, allowMissingColumns=True).select(
-        *STATS_RESPONSES, "tries", succeeded().alias("ok")
+    responses = sent.unionByName(unsent, allowMissingColumns=True).withColumns(
+        {"fetched_at": F.coalesce("answered_at", "run_start"), "ok": succeeded()}
     )
-    return publish(landed, f"{output_folder(spark, output_dir)}/live_responses")
+    first_id = (landing.read().agg(F.max("request_id")).first()[0] or 0) + 1
+    numbered = number_rows(responses, ["job"], ["range_id"])
+    landing.append(numbered.withColumn("request_id", first_id + F.col("row_index")))
+    return landing.read().filter(F.col("request_id") >= first_id)

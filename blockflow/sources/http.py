@@ -6,31 +6,44 @@ import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blockflow.runtime import checkpointed
-from blockflow.schemas import ddl
+from blockflow.schemas import ddl, pick
 from blockflow.sources.services import ANSWERS, HTTP_OK, distinct_urls
 
-# Takes a URL and a timeout in seconds, and returns the status and the body.
-Transport = Callable[[str, float], tuple[int, str]]
+# Takes a URL and a timeout in seconds. Returns the status, the body and, if the service asked for
+# a pause before the next try, its seconds.
+Transport = Callable[[str, float], tuple[int, str] | tuple[int, str, float]]
+
+# The client errors that a later try may get past: timeout, too early, too many requests.
+_PASSING_REFUSALS = (408, 425, 429)
 
 
 class Answer(NamedTuple):
-    """What the last try at a URL brought back."""
+    """What the last try at a URL brought back, and when."""
 
     url: str
     tries: int
     status: int | None
     body: str | None
     error: str | None
+    answered_at: datetime
+
+    def is_final(self) -> bool:
+        """Whether it is a success, or a refusal that asking again would not change."""
+        refused = self.status in range(400, 500) and self.status not in _PASSING_REFUSALS
+        return self.status == HTTP_OK or refused
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str]:
+def http_get(url: str, timeout: float) -> tuple[int, str, float]:
     """Ask for JSON. URLs come from tables, so schemes that could read local files are refused."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError("only http and https URLs are fetched")
@@ -40,7 +53,16 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
     except urllib.error.HTTPError as refusal:
         response = refusal
     with response:
-        return response.status, response.read().decode("utf-8", errors="replace")
+        body = response.read().decode("utf-8", errors="replace")
+        return response.status, body, _seconds_to_wait(response.headers.get("Retry-After", ""))
+
+
+def _seconds_to_wait(retry_after: str) -> float:
+    """The header holds either seconds or a date."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    moment = parsedate_tz(retry_after)
+    return max(mktime_tz(moment) - time.time(), 0.0) if moment else 0.0
 
 
 @dataclass(frozen=True)
@@ -50,6 +72,7 @@ class HttpService:
     timeout_seconds: float = 30.0
     retries: int = 3
     backoff_seconds: float = 0.5
+    longest_pause_seconds: float = 120.0
     tasks: int = 8
     threads_per_task: int = 4
     transport: Transport = http_get
@@ -61,29 +84,42 @@ class HttpService:
         nor a lost executor may cause another fetch.
         """
         urls = distinct_urls(requests).repartition(self.tasks, "url")
-        return checkpointed(urls.mapInPandas(self._fetch_batches, ddl(ANSWERS)))
+        answers = urls.mapInPandas(self._fetch_batches, ddl(pick(ANSWERS, *Answer._fields)))
+        return checkpointed(answers.withColumn("answer_id", F.xxhash64("url", "answered_at")))
 
     def answer(self, urls: Sequence[str]) -> list[Answer]:
-        """Fetch one task's URLs. The failures are retried together after one growing pause."""
+        """Fetch one task's URLs.
+
+        Failures that may pass are retried together, after a growing pause or as long as the
+        service asked for, up to `longest_pause_seconds`.
+        """
         answers: dict[str, Answer] = {}
         pending = list(urls)
         with ThreadPoolExecutor(self.threads_per_task) as pool:
             for tries in range(1, self.retries + 2):
-                for answer in pool.map(self._try_once, pending, [tries] * len(pending)):
+                pause = self.backoff_seconds * 2 ** (tries - 1)
+                for answer, asked in pool.map(self._try_once, pending, [tries] * len(pending)):
                     answers[answer.url] = answer
-                pending = [url for url in pending if answers[url].status != HTTP_OK]
+                    pause = max(pause, asked)
+                pending = [url for url in pending if not answers[url].is_final()]
                 if not pending or tries > self.retries:
                     break
-                time.sleep(self.backoff_seconds * 2 ** (tries - 1))
+                time.sleep(min(pause, self.longest_pause_seconds))
         return list(answers.values())
 
     def _fetch_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame(self.answer(batch["url"]), columns=Answer._fields, dtype=object)
 
-    def _try_once(self, url: str, tries: int) -> Answer:
+    def _try_once(self, url: str, tries: int) -> tuple[Answer, float]:
+        status, body, pause, error = None, None, [], None
         try:
-            status, body = self.transport(url, self.timeout_seconds)
+            status, body, *pause = self.transport(url, self.timeout_seconds)
         except (OSError, HTTPException, ValueError) as failure:
-            return Answer(url, tries, None, None, f"{type(failure).__name__}: {failure}")
-        return Answer(url, tries, status, body, None)
+            error = f"{type(failure).__name__}: {failure}"
+        return Answer(url, tries, status, body, error, utc_now()), sum(pause)
+
+
+def utc_now() -> datetime:
+    """The wall clock, with which real fetches are stamped."""
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -37,6 +37,20 @@ def stream_input(
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
+    """Read an input table's own files as a stream, about `batch_bytes` of them at a time."""
+    parent, _, last = _path(spark, data_dir, name).rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    # A stream takes a folder or a pattern. The braces make a pattern, so a lone file will do too.
+    return reader.parquet(f"{parent or '.'}/{{{last}}}")
+
+
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an optional input table exists."""
+    return Location(spark, _path(spark, data_dir, name)).exists()
+
+
 def read_responses(spark: SparkSession, data_dir: str, job: str | None = None) -> DataFrame:
     """The landed statistics responses, of one job or of all, ready to be parsed."""
     responses = read_input(spark, data_dir, "stats_responses", spread_by=["request_id"])
@@ -45,7 +59,7 @@ def read_responses(spark: SparkSession, data_dir: str, job: str | None = None) -
 
 def read_starting_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored blocks with which a new fact table starts; none if there is no such input."""
-    if not Location(spark, _path(spark, data_dir, "stored_blocks")).exists():
+    if not has_input(spark, data_dir, "stored_blocks"):
         return no_rows(spark, BLOCKS)
     return read_input(spark, data_dir, "stored_blocks")
 

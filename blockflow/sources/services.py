@@ -1,17 +1,22 @@
 """Services answer a table of URLs. Jobs take one as a parameter: HTTP in use, or a recording."""
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockflow.functions.times import instant
 from blockflow.operators.joins import never_broadcast
 from blockflow.schemas import FETCH_ORDER
 
 HTTP_OK = 200
 
-ANSWERS = {"url": "string", "tries": "int", "status": "int", "body": "string", "error": "string"}
+LAST_TRY = {"url": "string", "tries": "int", "status": "int", "body": "string", "error": "string"}
+ANSWERS = {**LAST_TRY, "answered_at": "timestamp_ntz", "answer_id": "bigint"}
+
+_RECORDED_AS = {"fetched_at": "answered_at", "request_id": "answer_id"}
 
 
 def succeeded() -> Column:
@@ -33,6 +38,19 @@ def with_answers(requests: DataFrame, service: Service) -> DataFrame:
     return requests.join(answers, "url", "left").withColumn("error", error)
 
 
+def as_responses(requests: DataFrame, service: Service) -> DataFrame:
+    """Answer requests for distinct URLs, each under the `request_id` and `fetched_at` of its try.
+
+    A URL that a recording doesn't know has no try; it is named by its hash and dated 1970.
+    """
+    return with_answers(requests.dropna(subset="url"), service).withColumns(
+        {
+            "request_id": F.coalesce("answer_id", F.xxhash64("url")),
+            "fetched_at": F.coalesce("answered_at", instant(date(1970, 1, 1))),
+        }
+    )
+
+
 def distinct_urls(requests: DataFrame) -> DataFrame:
     """The URLs that a service has to answer."""
     return requests.select("url").dropna().distinct()
@@ -53,6 +71,7 @@ class RecordedAnswers:
             .join(never_broadcast(distinct_urls(requests)), "url", "left_semi")
         )
         answers = self.responses.join(chosen, "request_id", "left_semi")
+        answers = answers.withColumnsRenamed(_RECORDED_AS)
         return answers.withColumn("tries", F.lit(1)).select(*ANSWERS)
 
 
@@ -66,7 +85,7 @@ class RecordedTries:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Play the retries through and keep the response at which they stop."""
         try_number = F.row_number().over(Window.partitionBy("url").orderBy(*FETCH_ORDER))
-        answer = F.struct("tries", "status", "body", "error")
+        answer = F.struct("tries", "status", "body", "error", *_RECORDED_AS)
         first_success_or_last = F.coalesce(F.min(F.when(succeeded(), answer)), F.max(answer))
         return (
             self.responses.withColumn("tries", try_number)
@@ -75,4 +94,5 @@ class RecordedTries:
             .agg(first_success_or_last.alias("answer"))
             .join(never_broadcast(distinct_urls(requests)), "url", "left_semi")
             .select("url", "answer.*")
+            .withColumnsRenamed(_RECORDED_AS)
         )

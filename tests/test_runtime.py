@@ -53,6 +53,8 @@ def test_default_settings_give_way_to_the_user_and_do_not_last(spark, settings):
 def test_settings_take_the_types_that_a_job_declares():
     backfill = parse_settings(jobs()["history_backfill"], ["as_of=2024-03-01", "service=http"])
     assert backfill == {"as_of": date(2024, 3, 1), "service": HttpService()}
+    live = parse_settings(jobs()["live_feed_fetch"], ["service=http,tasks=32,timeout_seconds=2.5"])
+    assert live == {"service": HttpService(tasks=32, timeout_seconds=2.5)}
     rule = parse_settings(jobs()["threshold_alert"], ["rule=200,very high"])
     assert rule == {"rule": AlertRule(200, ["very high"])}
     patience = parse_settings(stream_jobs()["FeedSilences"], ["patience=90min"])

@@ -7,11 +7,12 @@ import urllib.error
 import urllib.request
 import uuid
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 
 from blockflow.plans.fetching.calls import live_feed_fetch, rest_json_source, rest_range_source
-from blockflow.sources.http import HttpService, http_get
+from blockflow.sources.http import HttpService, http_get, utc_now
 from tests.building import base_url, block, body_of, jan, response, stats_url
 from tests.comparing import assert_rows, read_table
 
@@ -39,7 +40,7 @@ def test_failures_are_retried_until_success_or_the_last_try():
         return (200, "fine") if calls[url] >= int(url) else (503, "busy")
 
     service = HttpService(timeout_seconds=2, backoff_seconds=0, transport=transport)
-    assert service.answer(["1", "3", "9", "silent"]) == [
+    assert [answer[:5] for answer in service.answer(["1", "3", "9", "silent"])] == [
         ("1", 1, 200, "fine", None),
         ("3", 3, 200, "fine", None),
         ("9", 4, 503, "busy", None),
@@ -47,6 +48,14 @@ def test_failures_are_retried_until_success_or_the_last_try():
     ]
 
 
+def test_a_lasting_refusal_is_not_retried_and_a_requested_pause_is_kept(monkeypatch):
+    pauses, replies = [], {"gone": (404, ""), "busy": (429, "", 9)}
+    monkeypatch.setattr("blockflow.sources.http.time", SimpleNamespace(sleep=pauses.append))
+    service = HttpService(retries=2, backoff_seconds=6, transport=lambda url, _: replies[url])
+    assert [answer.tries for answer in service.answer(list(replies))] == [1, 3]
+    assert pauses == [9, 12]
+
+
 def test_a_task_keeps_to_its_number_of_open_requests():
     slots = threading.Semaphore(3)
 
@@ -63,10 +72,11 @@ def test_a_task_keeps_to_its_number_of_open_requests():
 def test_http_get_returns_the_body_of_a_refusal(monkeypatch):
     def refuse(sent, timeout):
         assert (sent.get_header("Accept"), timeout) == ("application/json", 5)
-        raise urllib.error.HTTPError(sent.full_url, 429, "", {}, io.BytesIO("más lento".encode()))
+        body = io.BytesIO("más lento".encode())
+        raise urllib.error.HTTPError(sent.full_url, 429, "", {"Retry-After": "7"}, body)
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert http_get("https://feeds.example/1", 5) == (429, "más lento")
+    assert http_get("https://feeds.example/1", 5) == (429, "más lento", 7)
 
 
 def test_http_get_does_not_read_local_files():
@@ -96,7 +106,7 @@ def test_live_fetch_lands_a_row_for_every_request(spark, inputs):
     service = HttpService(tasks=2, retries=1, backoff_seconds=0, transport=transport)
     landed = live_feed_fetch(spark, inputs(range_requests=requests), service=service)
     assert_rows(
-        landed.select("request_id", "tries", "status", "body", "error", "ok"),
+        landed.select("range_id", "tries", "status", "body", "error", "ok"),
         [
             (1, 1, 200, "4?q=a+b", None, True),
             (2, 2, None, None, "ConnectionError: no route", False),
@@ -106,6 +116,17 @@ def test_live_fetch_lands_a_row_for_every_request(spark, inputs):
     )
 
 
+def test_each_live_fetch_is_added_with_its_own_ids_and_times(spark, inputs, output):
+    data_dir, began = inputs(range_requests=[request(7, 1), request(9, 1)]), utc_now()
+    service = HttpService(tasks=1, transport=lambda url, timeout: (200, ""))
+    assert [
+        live_feed_fetch(spark, data_dir, output, service=service).count() for _ in "ab"
+    ] == [2, 2]
+    rows = read_table(spark, output, "live_responses").orderBy("request_id").collect()
+    assert [(row.request_id, row.range_id) for row in rows] == [(1, 7), (2, 9), (3, 7), (4, 9)]
+    assert began < rows[0].run_start < rows[1].fetched_at < rows[2].fetched_at < utc_now()
+
+
 def test_the_range_source_reads_from_any_service(spark, inputs, output):
     pages = {stats_url(jan(1), jan(2)): (200, body_of(block(jan(1))))}
     service = HttpService(retries=0, transport=lambda url, _: pages.get(url, (404, "none")))
