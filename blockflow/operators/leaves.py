@@ -4,22 +4,28 @@ Nesting may be of any depth and the last of two equally named leaves counts. Spa
 keep neither recursion nor key order, so a small Python helper walks each body inside the tasks.
 """
 
-import json
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockflow.functions.json_text import dump, parse
+from blockflow.sources.services import succeeded
+
+LOADED = "loaded"
+
 _LEAF = "struct<field: string, kind: string, text: string, length: int>"
-_RECORDS = f"array<struct<pos: int, leaves: array<{_LEAF}>>>"
+_RECORDS = f"array<struct<outcome: string, pos: int, leaves: array<{_LEAF}>>>"
 
 
 def flat_records(responses: DataFrame, *carried: str) -> DataFrame:
     """One row per object in a body's top-level array or `data` array: its `pos` and `leaves`.
 
     A leaf has a dotted `field` name and a `kind`: `string`, `number`, `boolean`, `list` or `null`.
-    Its `text` is a string's value and JSON otherwise, and a list also has a `length`.
+    Its `text` is a string's value and JSON otherwise, and a list also has a `length`. Every row
+    has its response's `outcome`: `request_error`, `malformed_json`, `no_data` or `loaded`. A
+    response without records keeps one row for that.
     """
 
     @F.pandas_udf(_RECORDS)
@@ -27,8 +33,9 @@ def flat_records(responses: DataFrame, *carried: str) -> DataFrame:
         return bodies.map(body_records)
 
     # Spark would check a plain `inline` for empty arrays beforehand, walking each body twice.
-    records = responses.select(*carried, F.inline_outer(records_of("body")))
-    return records.filter(F.col("pos").isNotNull())
+    records = responses.select("*", F.inline_outer(records_of(F.when(succeeded(), F.col("body")))))
+    outcome = F.when(succeeded(), F.col("outcome")).otherwise("request_error")
+    return records.select(*carried, outcome.alias("outcome"), "pos", "leaves")
 
 
 def leaf_rows(records: DataFrame) -> DataFrame:
@@ -61,38 +68,34 @@ def widen(records: DataFrame, record_key: Sequence[str], types: Mapping[str, str
 
 
 def body_records(body: str | None) -> list[dict]:
-    """The flattened records of one body; none if it isn't JSON."""
+    """The flattened records of one body, or else one entry that holds only the outcome."""
     try:
-        document = json.loads(body or "", parse_constant=_refuse, object_pairs_hook=_last_wins)
-        records = document.get("data") if isinstance(document, dict) else document
-        return [
-            {"pos": pos, "leaves": [_describe(*leaf) for leaf in dict(_walk(record, "")).items()]}
-            for pos, record in enumerate(records if isinstance(records, list) else [])
-            if isinstance(record, dict)
-        ]
-    except (ValueError, RecursionError):
-        return []
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _last_wins(members: list[tuple[str, object]]) -> dict:
-    """Build an object in which a repeated key takes both its last value and its last place."""
-    result = {}
-    for name, value in members:
-        result.pop(name, None)
-        result[name] = value
-    return result
-
-
-def _walk(members: dict, prefix: str) -> Iterator[tuple[str, object]]:
-    for name, value in members.items():
-        if isinstance(value, dict):
-            yield from _walk(value, f"{prefix}{name}.")
+        document = parse(body or "")
+    except ValueError:
+        return [{"outcome": "malformed_json"}]
+    elements = document.get("data") if isinstance(document, dict) else document
+    if not isinstance(elements, list):
+        return [{"outcome": "no_data"}]
+    records = [
+        {"pos": pos, "leaves": [_describe(*leaf) for leaf in dict(_walk(record)).items()]}
+        for pos, record in enumerate(elements)
+        if isinstance(record, dict)
+    ]
+    return [{"outcome": LOADED, **record} for record in records or [{}]]
+
+
+def _walk(record: dict) -> Iterator[tuple[str, object]]:
+    path, unfinished = [], [iter(record.items())]
+    while unfinished:
+        for name, value in unfinished[-1]:
+            if isinstance(value, dict):
+                path.append(name)
+                unfinished.append(iter(value.items()))
+                break
+            yield _encodable(".".join([*path, name])), value
         else:
-            yield _encodable(prefix + name), value
+            unfinished.pop()
+            del path[-1:]
 
 
 def _describe(field: str, value: object) -> dict:
@@ -101,7 +104,7 @@ def _describe(field: str, value: object) -> dict:
         return {**leaf, "kind": "null"}
     if isinstance(value, str):
         return {**leaf, "kind": "string", "text": _encodable(value)}
-    text = _encodable(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
+    text = _encodable(dump(value))
     if isinstance(value, list):
         return {**leaf, "kind": "list", "text": text, "length": len(value)}
     return {**leaf, "kind": "boolean" if isinstance(value, bool) else "number", "text": text}

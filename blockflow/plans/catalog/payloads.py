@@ -7,13 +7,68 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.folders import claim_folder
-from blockflow.operators.leaves import field_types, flat_records, leaf_rows, widen
+from blockflow.operators.leaves import LOADED, field_types, flat_records, leaf_rows, widen
+from blockflow.operators.merge import latest_rows
 from blockflow.operators.records import with_document
-from blockflow.runtime import output_folder, run_together
-from blockflow.schemas import CATALOG_RESPONSES, Schema
-from blockflow.sinks.tables import publish
+from blockflow.runtime import cached, output_folder, run_together
+from blockflow.schemas import CATALOG_RESPONSES, FETCH_ORDER
+from blockflow.sinks.tables import Partitioning, Table, by_period, publish
 from blockflow.sources.inputs import read_input
-from blockflow.sources.services import succeeded
+from blockflow.sources.services import RecordedTries, Service, as_responses, succeeded
+
+_BY_ENDPOINT = Partitioning("endpoint_hash", "bigint", "xxhash64(endpoint)", gathered=False)
+
+
+def endpoint_fetch_and_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    urls_path: str | None = None,
+    service: Service | None = None,
+) -> DataFrame:
+    """Fetch JSON endpoints, land the answers, and load them into one wide table per endpoint.
+
+    `urls_path` is a Parquet table of `endpoint, url`; by default the recorded URLs are asked for,
+    and the recorded tries answer. The landing keeps every fetch, and the wide tables hold each
+    URL's newest answer. Returns per URL its outcome and its numbers of records, values and fields.
+    """
+    folder = f"{output_folder(spark, output_dir)}/fetched_endpoints"
+    urls = spark.read.parquet(urls_path) if urls_path else _recorded(spark, data_dir)
+    requests = urls.groupBy("url").agg(F.min("endpoint").alias("endpoint"))
+    landing = Table(spark, f"{folder}/landing", CATALOG_RESPONSES, by_period(spark, "fetched_at"))
+    fetched = as_responses(requests, service or RecordedTries(_recorded(spark, data_dir)))
+    if not (urls_path or service):
+        # A recorded URL may have been asked for under several endpoints; its landed try tells.
+        endpoints = urls.select("request_id", "endpoint")
+        fetched = fetched.drop("endpoint").join(endpoints, "request_id")
+    with cached(fetched):
+        landing.append_new(fetched, ["request_id"])
+    newest = latest_rows(landing.read().select("url", *FETCH_ORDER), ["url"], FETCH_ORDER)
+    responses = landing.read().join(newest.select("request_id"), "request_id", "left_semi")
+    deliveries = _deliveries(load_endpoints(responses, folder))
+    landed = responses.select("url", "request_id", "endpoint", "fetched_at")
+    return landed.join(deliveries, "request_id").select(*landed.columns, *deliveries.columns[1:])
+
+
+def load_endpoints(responses: DataFrame, folder: str) -> DataFrame:
+    """Replace the wide tables and `failed_responses` in `folder`; return the flattened records.
+
+    Each body is parsed once, and each wide table reads only its own endpoint's records.
+    """
+    spark = responses.sparkSession
+    flattened = flat_records(responses, "request_id", "endpoint")
+    records = Table(spark, f"{folder}/records", dict(flattened.dtypes), _BY_ENDPOINT)
+    records.replace(flattened)
+    reasons = records.read().select("request_id", F.col("outcome").alias("reason"))
+    failures = responses.join(reasons.filter(F.col("reason") != LOADED), "request_id")
+    endpoints = records.read().select("endpoint", _BY_ENDPOINT.value()).distinct().collect()
+    run_together(
+        spark,
+        partial(publish, failures, f"{folder}/failed_responses"),
+        *(partial(_write_wide_table, records, folder, *endpoint) for endpoint in endpoints),
+    )
+    return records.read()
 
 
 def generic_json_ingest(
@@ -23,16 +78,8 @@ def generic_json_ingest(
 
     Failed responses are reported in `failed_responses`. Returns the non-null leaves in long form.
     """
-    folder = f"{output_folder(spark, output_dir)}/endpoints"
     responses = read_input(spark, data_dir, "catalog_responses", spread_by=["request_id"])
-    # In endpoint order, each wide table's scan can skip most records of the others.
-    successes = responses.filter(succeeded()).sortWithinPartitions("endpoint")
-    records, _ = run_together(
-        spark,
-        lambda: publish(flat_records(successes, "request_id", "endpoint"), f"{folder}/records"),
-        lambda: publish(_without_records(responses), f"{folder}/failed_responses"),
-    )
-    _write_wide_tables(records, folder)
+    records = load_endpoints(responses, f"{output_folder(spark, output_dir)}/endpoints")
     kind, text = F.col("kind"), F.col("text")
     number = F.when(kind == "number", text.cast("double")).otherwise(F.col("length"))
     leaves = leaf_rows(records).filter(kind != "null")
@@ -78,30 +125,26 @@ def _first_and_last_seen() -> list[Column]:
     return [F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")]
 
 
-def _without_records(responses: DataFrame) -> DataFrame:
-    arrays = (F.try_variant_get("document", path, "array<variant>") for path in ("$", "$.data"))
-    reason = (
-        F.when(~succeeded(), "request_error")
-        .when(F.col("document").isNull(), "malformed_json")
-        .when(F.coalesce(*arrays).isNull(), "no_data")
-    )
-    failures = with_document(responses).select(*CATALOG_RESPONSES, reason.alias("reason"))
-    return failures.filter(F.col("reason").isNotNull())
+def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "catalog_responses")
 
 
-def _write_wide_tables(records: DataFrame, folder: str) -> None:
-    """Only the discovered schemas are collected: one entry per endpoint and field."""
-    fields = field_types(leaf_rows(records), "endpoint")
-    schemas = fields.groupBy("endpoint").agg(F.collect_list(F.struct("field", "sql_type")))
-    writes = [
-        partial(_write_wide_table, records, folder, endpoint, dict(sorted(columns)))
-        for endpoint, columns in schemas.collect()
-    ]
-    run_together(records.sparkSession, *writes)
+def _deliveries(records: DataFrame) -> DataFrame:
+    """Per response its outcome and counts. A response came in one row, so its names fit in one."""
+    valued = F.filter("leaves", lambda leaf: leaf.kind != "null").field
+    return (
+        records.groupBy("request_id", "outcome")
+        .agg(F.count("pos").alias("record_count"), F.flatten(F.collect_list(valued)).alias("names"))
+        .withColumn("value_count", F.size("names").cast("bigint"))
+        .withColumn("field_count", F.size(F.array_distinct("names")).cast("bigint"))
+        .drop("names")
+    )
 
 
-def _write_wide_table(records: DataFrame, folder: str, endpoint: str, types: Schema) -> None:
+def _write_wide_table(records: Table, folder: str, endpoint: str, partition: int) -> None:
+    """All that is collected is this one table's schema."""
+    own = records.read([partition]).filter(F.col("endpoint") == endpoint).dropna(subset="pos")
+    types = dict(sorted(field_types(leaf_rows(own)).collect()))
     path = f"{folder}/endpoint={quote(endpoint, safe='')}"
-    wide = widen(records.filter(F.col("endpoint") == endpoint), ["request_id", "pos"], types)
-    rows_path = claim_folder(records.sparkSession, path, "PARQUET with discovered columns")
-    wide.write.mode("overwrite").parquet(rows_path)
+    rows_path = claim_folder(records.spark, path, "PARQUET with discovered columns")
+    widen(own, ["request_id", "pos"], types).write.mode("overwrite").parquet(rows_path)

@@ -6,8 +6,9 @@ from blockflow.operators.merge import latest_rows, upsert_actions
 from blockflow.runtime import output_folder, run_together
 from blockflow.schemas import BLOCK_KEY, BLOCKS, LOAD_ORDER
 from blockflow.sinks.facts import REJECTED_BLOCKS, FactStore, has_bounds, without_bounds
+from blockflow.sinks.stores import BlockStore, open_store
 from blockflow.sinks.tables import Table, publish
-from blockflow.sources.inputs import read_input
+from blockflow.sources.inputs import read_input, read_starting_blocks
 
 
 def ensure_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -15,23 +16,23 @@ def ensure_tables(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Tables that exist keep their rows. Returns the fact table.
     """
-    store = FactStore(spark, output_folder(spark, output_dir))
-    store.facts.seed(read_input(spark, data_dir, "stored_blocks"))
-    return store.facts.read()
+    store = open_store(spark, output_folder(spark, output_dir))
+    store.seed(read_starting_blocks(spark, data_dir))
+    return store.read()
 
 
 def bulk_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the staged blocks to the fact table as they are, repeats too, and return the table."""
     folder = output_folder(spark, output_dir)
     staged = read_input(spark, data_dir, "staged_blocks")
-    store = FactStore(spark, folder)
+    store = open_store(spark, folder)
     run_together(
         spark,
-        lambda: store.facts.seed(read_input(spark, data_dir, "stored_blocks")),
+        lambda: store.seed(read_starting_blocks(spark, data_dir)),
         lambda: _quarantine_unbounded(staged, folder),
     )
-    store.facts.append(staged.filter(has_bounds()))
-    return store.facts.read()
+    store.append(staged.filter(has_bounds()))
+    return store.read()
 
 
 def stage_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,23 +42,23 @@ def stage_reload(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     folder = output_folder(spark, output_dir)
     staged = read_input(spark, data_dir, "staged_blocks")
-    stage = FactStore(spark, folder).stage
-    run_together(
-        spark,
-        lambda: stage.seed(staged.filter(has_bounds())),
-        lambda: _quarantine_unbounded(staged, folder),
-    )
+    store = open_store(spark, folder)
+    _quarantine_unbounded(staged, folder)
+    if store.read_stage().isEmpty():
+        store.restage(staged.filter(has_bounds()))
     load = ["series_id", "loaded_at", "load_id"]
     newest_loads = latest_rows(staged.select(*load), ["series_id"], ["loaded_at", "load_id"])
-    stage.replace(staged.filter(has_bounds()).join(newest_loads, load, "left_semi"))
-    return stage.read()
+    store.restage(staged.filter(has_bounds()).join(newest_loads, load, "left_semi"))
+    return store.read_stage()
 
 
 def upsert_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each staged block's last version into the fact table, and return the table."""
-    store = _stage_latest(spark, data_dir, output_folder(spark, output_dir))
-    store.merge(store.stage.read())
-    return store.facts.read()
+    folder = output_folder(spark, output_dir)
+    store = open_store(spark, folder)
+    _stage_latest(store, spark, data_dir, folder)
+    store.merge_stage()
+    return store.read()
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,13 +68,14 @@ def merge_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     before, and whether it was `inserted`, `updated` or `unchanged`.
     """
     folder = output_folder(spark, output_dir)
-    store = _stage_latest(spark, data_dir, folder)
+    store = FactStore(spark, folder)
+    _stage_latest(store, spark, data_dir, folder)
     batch = store.stage.read()
     touched = store.facts.partitions_of(batch)
     planned = upsert_actions(store.facts.read(touched), batch, BLOCK_KEY)
     actions = publish(planned, f"{folder}/merge_actions")
     store.merge(batch, touched)
-    return store.facts.read(touched).distinct().join(actions, list(BLOCK_KEY))
+    return store.facts.read(touched).join(actions, list(BLOCK_KEY)).distinct()
 
 
 def union_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,17 +85,15 @@ def union_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.unionByName(staged, allowMissingColumns=True)
 
 
-def _stage_latest(spark: SparkSession, data_dir: str, folder: str) -> FactStore:
+def _stage_latest(store: BlockStore, spark: SparkSession, data_dir: str, folder: str) -> None:
     staged = read_input(spark, data_dir, "staged_blocks")
     versions = staged.filter(has_bounds()).select(*BLOCKS, *LOAD_ORDER)
-    store = FactStore(spark, folder)
     run_together(
         spark,
-        lambda: store.facts.seed(read_input(spark, data_dir, "stored_blocks")),
-        lambda: store.stage.replace(latest_rows(versions, BLOCK_KEY, LOAD_ORDER)),
+        lambda: store.seed(read_starting_blocks(spark, data_dir)),
+        lambda: store.restage(latest_rows(versions, BLOCK_KEY, LOAD_ORDER)),
         lambda: _quarantine_unbounded(staged, folder),
     )
-    return store
 
 
 def _quarantine_unbounded(staged: DataFrame, folder: str) -> None:

@@ -35,11 +35,27 @@ class FactStore:
         """Start a new fact table as a copy of `blocks`. One that has rows is left alone."""
         self.facts.seed(blocks)
 
-    def load(self, batch: DataFrame) -> None:
-        """Replace the stage with a batch of unique keys, then merge it into the fact table."""
+    def append(self, blocks: DataFrame) -> None:
+        """Add blocks as they are, repeats too."""
+        self.facts.append(blocks)
+
+    def restage(self, batch: DataFrame) -> None:
+        """Make a batch the stage's only content."""
         self.stage.replace(batch)
+
+    def read_stage(self) -> DataFrame:
+        """The rows of the stage."""
+        return self.stage.read()
+
+    def merge_stage(self) -> None:
+        """Upsert the stage, whose keys must be unique, into the fact table."""
         self.merge(self.stage.read())
 
+    def load(self, batch: DataFrame) -> None:
+        """Replace the stage with a batch of unique keys, then merge it into the fact table."""
+        self.restage(batch)
+        self.merge_stage()
+
     def backfill(self, records: DataFrame, order: Sequence[str]) -> None:
         """Append what an earlier attempt hasn't. Copies are counted, so repeats all stay."""
         blocks = records.select(*BLOCKS)

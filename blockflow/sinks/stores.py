@@ -10,11 +10,26 @@ from blockflow.sinks.warehouse import Warehouse, WarehouseAddress
 
 
 class BlockStore(Protocol):
-    """A fact table with its stage. Every write can be repeated without further effect."""
+    """A fact table with its stage. Every write but `append` can be repeated harmlessly."""
 
     def seed(self, blocks: DataFrame) -> None:
         """Offer the blocks with which a new table starts."""
 
+    def append(self, blocks: DataFrame) -> None:
+        """Add blocks as they are, matching columns by name."""
+
+    def restage(self, batch: DataFrame) -> None:
+        """Make a batch the stage's only content."""
+
+    def read_stage(self) -> DataFrame:
+        """The rows of the stage."""
+
+    def merge_stage(self) -> None:
+        """Upsert the stage, whose keys must be unique."""
+
+    def merge(self, batch: DataFrame, touched: Sequence | None = None) -> None:
+        """Upsert a batch of unique keys the shortest way; `touched` may name its time periods."""
+
     def load(self, batch: DataFrame) -> None:
         """Stage a batch of unique keys and merge it."""
 

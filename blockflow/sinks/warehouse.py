@@ -1,11 +1,11 @@
-"""Upsert blocks into a SQL warehouse over JDBC.
+"""Keep facts and dimensions in a SQL warehouse, over JDBC.
 
-Executors fill the stage table in parallel, and the database merges it in one transaction.
+Executors fill a stage table in parallel, and the database moves it on in one transaction.
 """
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -18,24 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.operators.merge import latest_rows
-from blockflow.runtime import cached
-from blockflow.schemas import BLOCK_KEY, BLOCKS, MEASURES
+from blockflow.runtime import cached, checkpointed
+from blockflow.schemas import BLOCK_KEY, BLOCKS, MEASURES, Schema
 from blockflow.sources.feeds import INDEX_LENGTH
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.blockflow.warehouse."
 
-# Some databases measure text in bytes, of which a character takes up to four.
-_COLUMN_TYPES = {
-    "series_id": "BIGINT NOT NULL",
-    "from_date": "TIMESTAMP NOT NULL",
-    "to_date": "TIMESTAMP NOT NULL",
-    "intensity_max": "SMALLINT",
-    "intensity_average": "SMALLINT",
-    "intensity_min": "SMALLINT",
-    "intensity_index": f"VARCHAR({4 * INDEX_LENGTH})",
-}
+_DATABASE_TYPES = {"bigint": "BIGINT", "smallint": "SMALLINT", "timestamp_ntz": "TIMESTAMP"}
 
 _STAGE_ATTEMPTS = 3
 
@@ -43,9 +34,31 @@ _STAGE_ATTEMPTS = 3
 _DATABASE_DROPPED = "08006"
 
 
+@dataclass(frozen=True)
+class TableLayout:
+    """A table's columns, its key, and the columns that a merge overwrites on a match.
+
+    Parallel reads divide the key column `split_by`. Text is unbounded unless in `text_lengths`.
+    """
+
+    schema: Schema
+    key: Sequence[str]
+    updated: Sequence[str]
+    split_by: str
+    text_lengths: Mapping[str, int] = field(default_factory=dict)
+
+
+BLOCK_LAYOUT = TableLayout(
+    BLOCKS, BLOCK_KEY, MEASURES, "from_date", {"intensity_index": INDEX_LENGTH}
+)
+
+
 @dataclass(frozen=True)
 class WarehouseAddress:
-    """Where the blocks go. `properties` are JDBC connection properties, such as the login."""
+    """Where the rows go. `properties` are JDBC connection properties, such as the login.
+
+    A new target has a primary key if `enforce_key`, and else a plain index that allows repeats.
+    """
 
     url: str
     schema: str = "grid"
@@ -54,120 +67,187 @@ class WarehouseAddress:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_insert: int = 1000
+    enforce_key: bool = True
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self | None:
         """The address in the session's settings, if they name a URL.
 
-        Below `SETTINGS_PREFIX` stand `url`, `schema`, `table`, `stage` and any JDBC property.
+        Below `SETTINGS_PREFIX` stand `url`, `schema`, `table`, `stage`, `enforceKey` and any JDBC
+        property.
         """
+        if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+            return None
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if "url" not in settings:
-            return None
         names = settings.keys() & {"url", "schema", "table", "stage"}
-        return cls(**{name: settings.pop(name) for name in names}, properties=settings)
+        return cls(
+            **{name: settings.pop(name) for name in names},
+            enforce_key=settings.pop("enforceKey", "true").lower() != "false",
+            properties=settings,
+        )
 
 
 class Warehouse:
-    """The target and stage tables at one address, created if they are missing."""
+    """The target and stage tables at one address, created if they are missing.
 
-    def __init__(self, spark: SparkSession, address: WarehouseAddress):
+    On any failure of a write, the target is unchanged.
+    """
+
+    def __init__(
+        self, spark: SparkSession, address: WarehouseAddress, layout: TableLayout = BLOCK_LAYOUT
+    ):
         self.spark = spark
         self.address = address
+        self.layout = layout
         self.target = f"{_identifier(address.schema)}.{_identifier(address.table)}"
         self.stage = f"{_identifier(address.schema)}.{_identifier(address.stage)}"
         self._create_tables()
 
     def seed(self, blocks: DataFrame) -> None:
-        """Do nothing: a warehouse holds its own history and is never started from a copy."""
+        """Do nothing: a warehouse holds its own history of blocks."""
+
+    def is_empty(self) -> bool:
+        """Whether the target has no rows."""
+        return self._count(self.target) == 0
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows by column name, through the stage, where a retried task does no harm."""
+        self.restage(rows)
+        names = _identifiers(self.layout.schema)
+        self._execute(f"INSERT INTO {self.target} ({names}) SELECT {names} FROM {self.stage}")
 
     def backfill(self, records: DataFrame, order: Sequence[str]) -> None:
-        """The target enforces its key, so of repeated records the last in `order` is merged."""
-        self.load(latest_rows(records.select(*BLOCKS, *order), BLOCK_KEY, order))
+        """Append the records of keys that are not stored yet, repeats too.
 
-    def load(self, batch: DataFrame) -> None:
-        """Stage a batch of unique keys and merge it. On any failure the target is unchanged."""
-        with cached(batch.select(*BLOCKS)) as blocks:
-            self._fill_stage(blocks)
-        with self._transaction() as statement:
-            statement.execute(self._merge_statement())
+        Where the key is enforced, the last record of each key in `order` is merged instead.
+        """
+        key = list(self.layout.key)
+        if self.address.enforce_key:
+            self.load(latest_rows(records.select(*self.layout.schema, *order), key, order))
+        else:
+            self.append(records.join(self.read().select(*key).distinct(), key, "left_anti"))
+
+    def restage(self, batch: DataFrame) -> None:
+        """Make a batch the stage's only content.
+
+        A task lost just after its commit inserts its rows twice, so the stage is counted.
+        """
+        with cached(batch.select(*self.layout.schema)) as rows:
+            expected = rows.count()
+            for _ in range(_STAGE_ATTEMPTS):
+                self._execute(f"TRUNCATE TABLE {self.stage}")
+                for part in _without_null_texts(rows, list(self.layout.text_lengths)):
+                    self._insert(part)
+                if self._count(self.stage) == expected:
+                    return
+        raise RuntimeError(f"{self.stage} does not hold the {expected} rows that were written")
+
+    def merge_stage(self) -> None:
+        """Upsert the stage, whose keys must be unique."""
+        key, updated, names = (
+            list(map(_identifier, part))
+            for part in (self.layout.key, self.layout.updated, self.layout.schema)
+        )
+        self._execute(
+            f"MERGE INTO {self.target} USING {self.stage} s "
+            f"ON {' AND '.join(f'{self.target}.{name} = s.{name}' for name in key)} "
+            f"WHEN MATCHED THEN UPDATE SET {', '.join(f'{name} = s.{name}' for name in updated)} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) "
+            f"VALUES ({', '.join(f's.{name}' for name in names)})"
+        )
         log.info("merged %s into %s", self.stage, self.target)
 
+    def load(self, batch: DataFrame) -> None:
+        """Stage a batch of unique keys and merge it."""
+        self.restage(batch)
+        self.merge_stage()
+
+    def merge(self, batch: DataFrame, touched: Sequence | None = None) -> None:
+        """The same as `load`: the database finds the matching rows by its own index."""
+        self.load(batch)
+
     def read(self) -> DataFrame:
-        """Read the target, each connection taking one stretch of time."""
+        """Read the target, each connection taking one range of it."""
+        return self._read(self.target)
+
+    def read_stage(self) -> DataFrame:
+        """Read the stage likewise."""
+        return self._read(self.stage)
+
+    def _read(self, table: str) -> DataFrame:
         properties = {**self.address.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
         rows = self.spark.read.jdbc(
-            self.address.url, self.target, predicates=self._time_slices(), properties=properties
+            self.address.url, table, predicates=self._ranges(table), properties=properties
         )
-        return rows.select(*(F.col(name).cast(sql_type) for name, sql_type in BLOCKS.items()))
+        return rows.select(*(F.col(name).cast(kind) for name, kind in self.layout.schema.items()))
 
     def _create_tables(self) -> None:
-        columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in _COLUMN_TYPES.items())
-        key = ", ".join(map(_identifier, BLOCK_KEY))
-        schema = self.address.schema
+        address, key = self.address, _identifiers(self.layout.key)
+        columns = ", ".join(map(self._column_definition, self.layout.schema))
         with self._transaction() as statement:
             catalog = statement.getConnection().getMetaData()
-            if schema not in _texts(catalog.getSchemas(), "TABLE_SCHEM"):
-                statement.execute(f"CREATE SCHEMA {_identifier(schema)}")
-            tables = _texts(catalog.getTables(None, schema, None, None), "TABLE_NAME")
-            if self.address.table not in tables:
-                statement.execute(f"CREATE TABLE {self.target} ({columns}, PRIMARY KEY ({key}))")
-            if self.address.stage not in tables:
+            if address.schema not in _texts(catalog.getSchemas(), "TABLE_SCHEM"):
+                statement.execute(f"CREATE SCHEMA {_identifier(address.schema)}")
+            tables = _texts(catalog.getTables(None, address.schema, None, None), "TABLE_NAME")
+            if address.stage not in tables:
                 statement.execute(f"CREATE TABLE {self.stage} ({columns})")
-
-    def _fill_stage(self, blocks: DataFrame) -> None:
-        """A task lost just after its commit inserts its rows twice, so the stage is counted."""
-        expected = blocks.count()
-        for _ in range(_STAGE_ATTEMPTS):
-            with self._transaction() as statement:
-                statement.execute(f"TRUNCATE TABLE {self.stage}")
-            # Spark binds a null string as a CLOB for some databases, which a VARCHAR refuses.
-            unlabelled = F.col("intensity_index").isNull()
-            self._insert(blocks.filter(~unlabelled))
-            self._insert(blocks.filter(unlabelled).drop("intensity_index"))
-            if int(self._single_value(f"COUNT(*) FROM {self.stage}")) == expected:
+            if address.table in tables:
                 return
-        raise RuntimeError(f"{self.stage} does not hold the {expected} rows that were written")
-
-    def _insert(self, blocks: DataFrame) -> None:
+            if address.enforce_key:
+                statement.execute(f"CREATE TABLE {self.target} ({columns}, PRIMARY KEY ({key}))")
+            else:
+                index = _identifier(f"{address.table}_key")
+                statement.execute(f"CREATE TABLE {self.target} ({columns})")
+                statement.execute(f"CREATE INDEX {index} ON {self.target} ({key})")
+
+    def _column_definition(self, name: str) -> str:
+        layout = self.layout
+        if name in layout.text_lengths:
+            # Some databases measure text in bytes, of which a character takes up to four.
+            kind = f"VARCHAR({4 * layout.text_lengths[name]})"
+        elif layout.schema[name] == "string":
+            kind = _unbounded_text_type(self.spark, self.address.url)
+        else:
+            kind = _DATABASE_TYPES[layout.schema[name]]
+        return f"{_identifier(name)} {kind}{' NOT NULL' if name in layout.key else ''}"
+
+    def _insert(self, rows: DataFrame) -> None:
         address = self.address
-        writer = blocks.write.options(
+        writer = rows.write.options(
             numPartitions=address.connections, batchsize=address.rows_per_insert
         )
         writer.jdbc(address.url, self.stage, mode="append", properties=dict(address.properties))
 
-    def _merge_statement(self) -> str:
-        same_key = " AND ".join(f'{self.target}."{name}" = s."{name}"' for name in BLOCK_KEY)
-        updates = ", ".join(f'"{name}" = s."{name}"' for name in MEASURES)
-        names = ", ".join(f'"{name}"' for name in BLOCKS)
-        values = ", ".join(f's."{name}"' for name in BLOCKS)
-        return (
-            f"MERGE INTO {self.target} USING {self.stage} s ON {same_key} "
-            f"WHEN MATCHED THEN UPDATE SET {updates} "
-            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
+    def _ranges(self, table: str) -> list[str]:
+        """Conditions that together hold every row exactly once."""
+        column, count = _identifier(self.layout.split_by), self.address.connections
+        first, last = (
+            self._single_value(f"{end}({column}) FROM {table}") for end in ("MIN", "MAX")
         )
-
-    def _time_slices(self) -> list[str]:
-        """Conditions on `from_date` that together hold every row exactly once."""
-        first = self._single_value(f'MIN("from_date") FROM {self.target}')
-        last = self._single_value(f'MAX("from_date") FROM {self.target}')
-        count = self.address.connections
         if first == last or count == 1:
             return ["1 = 1"]
-        start = datetime.fromisoformat(first)
-        step = (datetime.fromisoformat(last) - start) / count
-        cuts = [f"CAST('{start + step * number}' AS TIMESTAMP)" for number in range(1, count)]
-        inner = [f'"from_date" >= {low} AND "from_date" < {high}' for low, high in pairwise(cuts)]
-        return [f'"from_date" < {cuts[0]}', *inner, f'"from_date" >= {cuts[-1]}']
+        is_time = self.layout.schema[self.layout.split_by] == "timestamp_ntz"
+        start, end = map(datetime.fromisoformat if is_time else int, (first, last))
+        values = [start + (end - start) * number // count for number in range(1, count)]
+        cuts = [f"CAST('{value}' AS TIMESTAMP)" if is_time else value for value in values]
+        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        return [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _count(self, table: str) -> int:
+        return int(self._single_value(f"COUNT(*) FROM {table}"))
 
     def _single_value(self, selection: str) -> str | None:
         with self._transaction() as statement:
             return _texts(statement.executeQuery(f"SELECT {selection}"), 1)[0]
 
+    def _execute(self, command: str) -> None:
+        with self._transaction() as statement:
+            statement.execute(command)
+
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         connection = _connect(self.spark, self.address.url, self.address.properties)
@@ -182,6 +262,18 @@ class Warehouse:
             connection.close()
 
 
+def in_warehouse(
+    spark: SparkSession,
+    address: WarehouseAddress | None,
+    work: Callable[[WarehouseAddress], DataFrame],
+) -> DataFrame:
+    """Do `work` at `address`, else in the session's warehouse, else in a trial database."""
+    if address := address or WarehouseAddress.from_session(spark):
+        return work(address)
+    with embedded_database(spark) as url:
+        return checkpointed(work(WarehouseAddress(url)))
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """Yield the URL of a new in-memory Derby database, and drop that database afterwards.
@@ -204,6 +296,24 @@ def embedded_database(spark: SparkSession) -> Iterator[str]:
                 raise
 
 
+def _without_null_texts(rows: DataFrame, names: Sequence[str]) -> list[DataFrame]:
+    """Split rows so that each part lacks those of the named columns that it has no value in.
+
+    Spark binds a null string as a CLOB for some databases, which a VARCHAR column refuses.
+    """
+    parts = [rows]
+    for name in names:
+        missing = [part.filter(F.col(name).isNull()).drop(name) for part in parts]
+        parts = [part.filter(F.col(name).isNotNull()) for part in parts] + missing
+    return parts
+
+
+def _unbounded_text_type(spark: SparkSession, url: str) -> str:
+    sql = spark._jvm.org.apache.spark.sql
+    special = sql.jdbc.JdbcDialects.get(url).getJDBCType(sql.types.DataTypes.StringType)
+    return special.get().databaseTypeDefinition() if special.isDefined() else "TEXT"
+
+
 def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:
     java = spark._jvm.java
     settings = java.util.Properties()
@@ -219,5 +329,9 @@ def _texts(result_set: JavaObject, column: int | str) -> list[str | None]:
     return values
 
 
+def _identifiers(names: Iterable[str]) -> str:
+    return ", ".join(map(_identifier, names))
+
+
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'

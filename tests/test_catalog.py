@@ -4,9 +4,15 @@ import json
 
 import pytest
 
+from blockflow.functions.json_text import dump, parse
 from blockflow.operators.leaves import body_records
 from blockflow.plans.catalog.dimension import dimension_refresh
-from blockflow.plans.catalog.payloads import generic_json_ingest
+from blockflow.plans.catalog.payloads import (
+    endpoint_fetch_and_ingest,
+    generic_json_ingest,
+    payload_schema_drift,
+)
+from blockflow.sources.http import HttpService
 from tests.building import jan, response
 from tests.comparing import assert_rows, read_table
 
@@ -77,8 +83,76 @@ def test_each_endpoint_gets_a_wide_table_with_fitting_types(spark, inputs, outpu
         ('[{"a": NaN}]', {}),
         ("[" * 100_000, {}),
     ],
-    ids=["nested last", "repeated key", "null last", "half a pair", "not JSON", "too deep"],
+    ids=["nested last", "repeated key", "null last", "half a pair", "not JSON", "never closed"],
 )
 def test_leaves_of_awkward_bodies(body, expected):
-    leaves = [leaf for record in body_records(body) for leaf in record["leaves"]]
+    leaves = [leaf for record in body_records(body) for leaf in record.get("leaves", [])]
     assert {leaf["field"]: leaf.get("text") for leaf in leaves} == expected
+
+
+@pytest.mark.parametrize(
+    ("inner", "is_json"),
+    [('{"a":[1,"]\\"[",{}],"é":null}', True), ("[NaN,[]]", False), ("[1}", False), ("[][]", False)],
+)
+def test_json_too_deep_for_the_standard_parser_is_read_as_strictly(inner, is_json):
+    text = "[" * 30_000 + inner + "]" * 30_000
+    if is_json:
+        assert dump(parse(text)) == text
+    for broken in (text[1:], text[:-1]) if is_json else (text,):
+        with pytest.raises(ValueError):
+            parse(broken)
+
+
+@pytest.mark.parametrize("depth", [995, 30_000])
+def test_records_flatten_at_any_depth(spark, inputs, output, depth):
+    body = '[{"flat": true}, ' + '{"a":' * depth + "7" + "}" * depth + "]"
+    data_dir = inputs(catalog_responses=[response(body), response(body[:-1])])
+    deep = ".".join("a" * depth)
+    leaves = generic_json_ingest(spark, data_dir, output).select("pos", "field", "number_value")
+    assert_rows(leaves, [(0, "flat", None), (1, deep, 7.0)])
+    failures = read_table(spark, output, "endpoints/failed_responses")
+    assert_rows(failures.select("body", "reason"), [(body[:-1], "malformed_json")])
+    drift = payload_schema_drift(spark, data_dir).select("field", "kind", "records")
+    assert_rows(drift, [("flat", "boolean", 1), (deep, "number", 1)])
+
+
+def test_any_endpoints_can_be_fetched_and_loaded(spark, tmp_path, output):
+    pages = {
+        "full": (200, '{"data": [{"a": {"b": 1}, "c": null}, 5, {"a": {"b": 2}, "d": []}]}'),
+        "empty": (200, "[]"),
+        "other": (200, '{"Data": []}'),
+        "cut": (200, "[{"),
+        "gone": (404, "no"),
+    }
+    urls_path = str(tmp_path / "urls")
+    spark.createDataFrame(
+        [("parts", url) for url in pages], ["endpoint", "url"]
+    ).write.parquet(urls_path)
+    service = HttpService(tasks=1, transport=lambda url, timeout: pages[url])
+    for fetches in (1, 2):
+        report = endpoint_fetch_and_ingest(
+            spark, "unused", output, urls_path=urls_path, service=service
+        )
+        assert_rows(
+            report.drop("request_id", "endpoint", "fetched_at"),
+            [
+                ("full", "loaded", 2, 3, 2),
+                ("empty", "loaded", 0, 0, 0),
+                ("other", "no_data", 0, 0, 0),
+                ("cut", "malformed_json", 0, 0, 0),
+                ("gone", "request_error", 0, 0, 0),
+            ],
+        )
+        assert read_table(spark, output, "fetched_endpoints/landing").count() == 5 * fetches
+    wide = spark.read.parquet(f"{output}/fetched_endpoints/endpoint=parts/rows")
+    assert_rows(wide.drop("request_id"), [(0, 1, None, None), (2, 2, None, "[]")])
+    failures = read_table(spark, output, "fetched_endpoints/failed_responses")
+    assert_rows(failures.select("status", "body"), [pages[url] for url in ("other", "cut", "gone")])
+
+
+def test_recorded_answers_land_once(spark, inputs, output):
+    tries = [response("", jan(1), status=500), response("[{}]", jan(2), request_id=7, endpoint="z")]
+    for _ in range(2):
+        report = endpoint_fetch_and_ingest(spark, inputs(catalog_responses=tries), output)
+        assert_rows(report.drop("url"), [(7, "z", jan(2), "loaded", 1, 0, 0)])
+    assert read_table(spark, output, "fetched_endpoints/landing").count() == 1

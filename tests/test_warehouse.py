@@ -1,11 +1,15 @@
 """Loads into a SQL database, tried on one that lives inside the test's own process."""
 
+import json
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from blockflow.plans.catalog.dimension import PRODUCT_LAYOUT, warehouse_dimension_sync
 from blockflow.plans.loading.backfill import history_backfill
 from blockflow.plans.loading.daily import daily_load_and_alert
-from blockflow.plans.loading.warehouse import warehouse_upsert
+from blockflow.plans.loading.staging import bulk_append, ensure_tables, stage_reload, upsert_sink
+from blockflow.plans.loading.warehouse import warehouse_seed_and_refresh, warehouse_upsert
 from blockflow.schemas import BLOCKS, ddl
 from blockflow.sinks.warehouse import (
     SETTINGS_PREFIX,
@@ -13,6 +17,8 @@ from blockflow.sinks.warehouse import (
     WarehouseAddress,
     embedded_database,
 )
+from blockflow.sources.http import HttpService
+from blockflow.streaming.loads import stream_upsert
 from tests.building import block, body_of, jan, response, series, staged, stats_url, values_of
 from tests.comparing import assert_rows, read_table
 
@@ -91,3 +97,80 @@ def test_backfill_and_daily_load_can_target_the_warehouse(spark, url, settings,
     assert daily_load_and_alert(spark, data_dir).first().is_alert
     stored = Warehouse(spark, WarehouseAddress(url)).read()
     assert_rows(stored, values_of(block(jan(1), 300), block(jan(2), 2)))
+
+
+def test_the_staging_jobs_can_target_the_warehouse(spark, url, settings, inputs):
+    settings(f"{SETTINGS_PREFIX}url", url)
+    settings(f"{SETTINGS_PREFIX}enforceKey", "false")
+    old, new, newest = (block(jan(1), high) for high in (1, 2, 3))
+    data_dir = inputs(staged_blocks=[staged(old, jan(2)), staged(new, jan(3))])
+    target = Warehouse(spark, WarehouseAddress.from_session(spark))
+    bulk_append(spark, data_dir)
+    assert_rows(ensure_tables(spark, data_dir), values_of(old, new))
+    stage_reload(spark, data_dir)
+    assert_rows(target.read_stage(), values_of(new))
+    upsert_sink(spark, data_dir)
+    assert_rows(target.read(), values_of(new, new))
+    stream_upsert(spark, inputs(staged_blocks=[staged(newest, jan(4))]))
+    assert_rows(target.read(), values_of(newest, newest))
+
+
+def test_history_keeps_its_repeats_and_a_second_run_changes_nothing(spark, url, inputs, output):
+    refreshed, added = block(jan(1), None, index=""), block(jan(3), index=None)
+    responses = [
+        response(body_of(STORED, STORED, block(jan(2)), block(jan(9), 1.5)), job="backfill"),
+        response(body_of(refreshed, added), jan(4), job="refresh"),
+        response(body_of(block(jan(1), 7)), jan(3), job="refresh"),
+        response(body_of(block(jan(2), 7)), jan(5)),
+    ]
+    data_dir = inputs(stats_responses=responses)
+    for _ in range(2):
+        table = warehouse_seed_and_refresh(spark, data_dir, output, address=WarehouseAddress(url))
+        assert_rows(table, values_of(refreshed, refreshed, block(jan(2)), added))
+    invalid = read_table(spark, output, "warehouse_history/quarantine")
+    assert_rows(invalid.select("pos", "reason"), [(3, "invalid_max")])
+
+
+def test_the_dimension_is_fetched_and_merged_in_the_warehouse(
+    spark, url, inputs, output, monkeypatch
+):
+    long_name = "é😀 " * 20_000
+    products = [
+        {"id": 1, "name": long_name, "hop": "Ignored"},
+        {"id": 2**63 - 1, "hop": ""},
+        {"id": 1.0},
+    ]
+    pages = {"page": (200, json.dumps(products)), "gone": (404, "no")}
+    old = dict(name="Old", brand="Old", hop="Old", created_at=jan(1), updated_at=jan(1))
+    data_dir = inputs(
+        beer_dim=[dict(old, id=1), dict(old, id=-(2**63))],
+        catalog_responses=[response(None, url=page) for page in pages],
+    )
+    address = WarehouseAddress(url, table="products", stage="products_stage")
+    service = HttpService(tasks=1, transport=lambda page, timeout: pages[page])
+
+    def sync(day):
+        warehouse_dimension_sync(
+            spark, data_dir, output, service=service, address=address, as_of=jan(day)
+        )
+
+    sync(5)
+    sync(6)
+    monkeypatch.setattr(Warehouse, "_insert", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        sync(7)
+    dimension = Warehouse(spark, address, PRODUCT_LAYOUT).read()
+    assert_rows(
+        dimension.select("id", "name", "brand", "hop", "created_at", "updated_at"),
+        [
+            (1, long_name, None, "Old", jan(1), jan(6)),
+            (-(2**63), "Old", "Old", "Old", jan(1), jan(1)),
+            (2**63 - 1, None, None, "", jan(5), jan(6)),
+        ],
+    )
+    assert_rows(
+        read_table(spark, output, "product_sync/quarantine").select("record"), [('{"id": 1.0}',)]
+    )
+    assert_rows(
+        read_table(spark, output, "product_sync/failed_responses").select("url"), [("gone",)]
+    )
