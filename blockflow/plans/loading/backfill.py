@@ -2,13 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from blockflow.defaults import AS_OF_DAY, LOOKBACK_DAYS
+from blockflow.folders import Location
 from blockflow.functions.times import instant
 from blockflow.functions.urls import stats_url
 from blockflow.operators.intervals import split_period
-from blockflow.operators.ordering import number_rows
 from blockflow.operators.records import screen, valid_records
 from blockflow.runtime import cached, output_folder, run_together
 from blockflow.schemas import BLOCKS, pick
@@ -42,7 +43,8 @@ def history_backfill(
     """Fetch each series' blocks of the last 180 days, append them and export them as CSV.
 
     A range that fails is reported and skipped. A restart fetches only the ranges that have brought
-    no blocks yet, and appends only what the table still lacks. Returns the fact table.
+    no blocks yet, and appends only what the table still lacks. An output takes one backfill, since
+    a second would store revised values beside the first ones. Returns the fact table.
     """
     folder = output_folder(spark, output_dir)
     service = service or RecordedAnswers(read_input(spark, data_dir, "stats_responses"))
@@ -50,12 +52,16 @@ def history_backfill(
     ranges = split_period(series, instant(as_of - timedelta(days=lookback_days)), instant(as_of))
     requests = ranges.select(*RANGE, stats_url("first_day", "last_day", block_hours).alias("url"))
     backfill_name = f"{as_of:%Y-%m-%d}_{lookback_days}d_{block_hours}h"
+    if others := set(Location(spark, f"{folder}/backfills").data_names()) - {backfill_name}:
+        raise ValueError(f"{folder} already holds the backfill {min(others)}; use gap_repair")
     records = _fetch_once(requests, service, f"{folder}/backfills/{backfill_name}")
     store = open_store(spark, folder)
     snapshots = SnapshotFolder(spark, f"{folder}/snapshots", pick(BLOCKS, "series_id"))
+    # A series has one answer for each month of the look-back, so one task can number its records.
+    row_index = F.row_number().over(Window.partitionBy("series_id").orderBy(*HISTORY_ORDER)) - 1
     run_together(
         spark,
-        lambda: snapshots.replace(number_rows(records, ["series_id"], HISTORY_ORDER)),
+        lambda: snapshots.replace(records.withColumn("row_index", row_index)),
         lambda: store.backfill(records, HISTORY_ORDER),
     )
     return store.read()

@@ -33,7 +33,7 @@ from tests.building import (
     values_of,
     write_rows,
 )
-from tests.comparing import assert_rows, csv_files, read_table
+from tests.comparing import assert_rows, csv_files, files_in, read_table
 
 ALERT = "ALERT! Carbon intensity above normal values! (2024-01-01T00:00Z)"
 ALL_CLEAR = "Carbon intensity between normal values (2024-01-02T00:00Z)"
@@ -96,6 +96,58 @@ def test_the_scheduled_job_fetches_only_runs_without_a_message(spark, inputs, ou
     assert_rows(highs, [(jan(1), 10), (jan(2), 20), (jan(3), 30), (jan(4), 0)])
 
 
+def test_a_daily_load_with_nothing_new_changes_no_file(spark, inputs, output):
+    data_dir = inputs(stats_responses=[response(body_of(block(jan(1)))), response("", status=500)])
+    daily_load_and_alert(spark, data_dir, output)
+    before = files_in(output)
+    assert daily_load_and_alert(spark, data_dir, output).count() == 1
+    assert daily_catchup_load(spark, data_dir, output).count() == 1
+    assert files_in(output) == before
+
+
+def test_an_older_response_that_lands_late_displaces_nothing(spark, inputs, output):
+    older = response(body_of(block(jan(1), 300), block(jan(2), 5)), jan(2))
+    newer = response(body_of(block(jan(1), None)), jan(3))
+    for landed in ([newer], [newer, older]):
+        assert daily_load_and_alert(spark, inputs(stats_responses=landed), output).count() == 0
+    assert_rows(
+        read_table(spark, output, "facts"), values_of(block(jan(1), None), block(jan(2), 5))
+    )
+
+
+def test_catch_up_loads_late_responses_of_any_fetch_time(spark, inputs, output):
+    first = response(body_of(block(jan(1), 1)), jan(5))
+    same_time = response(body_of(block(jan(2), 2)), jan(5), run=jan(2))
+    older = response(body_of(block(jan(3), 3), block(jan(1), 999)), jan(4), run=jan(3))
+    daily_catchup_load(spark, inputs(stats_responses=[first]), output)
+    data_dir = inputs(stats_responses=[first, same_time, older])
+    expected = values_of(*(block(jan(day), day) for day in (1, 2, 3)))
+    assert_rows(daily_catchup_load(spark, data_dir, output), expected)
+    assert daily_load_and_alert(spark, data_dir, output).count() == 3
+
+
+def test_the_scheduled_job_reaches_back_without_limit_and_can_be_rerun(spark, inputs, output):
+    undecided = response(body_of(block(jan(1), None), block(jan(2), 999)))
+    final = response(body_of(block(jan(2), 20), block(jan(3), 1.5)), run=jan(2))
+    ancient = response(body_of(block(jan(-400), 300)), run=jan(-400))
+    data_dir = inputs(
+        grid_series=[series(1, start=jan(-400))], stats_responses=[undecided, final, ancient]
+    )
+    for hour in (0, 1):
+        outbox = daily_fetch_and_load(spark, data_dir, output, as_of=jan(3, hour))
+        assert_rows(outbox.select("run_start", "is_alert"), [(jan(-400), True), (jan(2), False)])
+        highs = read_table(spark, output, "facts").select("from_date", "intensity_max")
+        assert_rows(highs, [(jan(-400), 300), (jan(1), None), (jan(2), 20)])
+        invalid = read_table(spark, output, "daily_quarantine").filter("pos IS NOT NULL")
+        assert_rows(invalid.select("run_start", "pos", "reason"), [(jan(2), 1, "invalid_max")])
+
+
+def test_a_second_backfill_into_one_output_is_refused(spark, inputs, output):
+    history_backfill(spark, inputs(), output, as_of=date(2024, 2, 10))
+    with pytest.raises(ValueError, match="already holds the backfill 2024-02-10"):
+        history_backfill(spark, inputs(), output, as_of=date(2024, 2, 11))
+
+
 def test_catch_up_resumes_behind_its_progress(spark, inputs, output):
     responses = [response(body_of(block(jan(1), day)), jan(day)) for day in (2, 3, 4)]
     data_dir = inputs(stats_responses=responses)
