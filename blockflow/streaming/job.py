@@ -1,27 +1,20 @@
 """What all streaming jobs share: starting, resuming, and replaying a table through a job."""
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blockflow.folders import Location, claim_folder
-from blockflow.functions.times import instant
 from blockflow.runtime import cached, default_settings, output_folder
-from blockflow.sources.inputs import read_input, read_responses, stream_input
+from blockflow.sources.inputs import stream_table
 
 log = logging.getLogger(__name__)
 
-# The column that says when a table's rows became available.
-ARRIVAL_TIMES = {
-    "grid_readings": "received_at",
-    "staged_blocks": "loaded_at",
-    "stats_responses": "fetched_at",
-    "task_runs": "started_at",
-}
+_BATCH_BYTES_PER_CORE = 128 << 20
 
 # State is kept off the heap, and a batch saves only its changes to it.
 _STATE_ON_DISK = {
@@ -40,12 +33,12 @@ class StreamJob(ABC):
     """
 
     inputs: ClassVar[tuple[str, ...]]
-    unused_columns: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.folder = output_folder(spark, output_dir)
+        self._batches_until_pause: float = math.inf
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """Turn the input streams into the one whose batches are applied."""
@@ -73,42 +66,31 @@ class StreamJob(ABC):
         with default_settings(self.spark, _STATE_ON_DISK):
             return writer.start()
 
-    def replay(self, data_dir: str) -> DataFrame:
-        """Stream whole tables through the job, and return its result.
+    def replay(self, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+        """Stream the input tables' own files through the job, and return its result.
 
-        The rows land in two deliveries, older and newer, without the `unused_columns`. The job
-        stops after the first and is resumed for the second, as between two scheduled starts.
+        A batch takes about `batch_bytes` of each table, by default as much as keeps all cores busy.
+        The job stops after its first batch and resumes from saved progress, as between two
+        scheduled starts, so a fault in resuming shows at once and not during an outage.
         """
-        halves = [_halves(self.spark, data_dir, name) for name in self.inputs]
-        landings = [
-            claim_folder(self.spark, f"{self.folder}/landed_{name}", f"deliveries of {name}")
-            for name in self.inputs
-        ]
-        for number, delivery in enumerate(zip(*halves)):
-            streams = []
-            for name, landing, rows in zip(self.inputs, landings, delivery):
-                _deliver(rows.drop(*self.unused_columns), f"{landing}/delivery-{number}")
-                streams.append(stream_input(self.spark, landing, name))
+        size = batch_bytes or _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        streams = [stream_table(self.spark, data_dir, name, size) for name in self.inputs]
+        self._batches_until_pause = 1
+        try:
             self.start(*streams).awaitTermination()
+        except StreamingQueryException:
+            if self._batches_until_pause >= 0:
+                raise
+        finally:
+            self._batches_until_pause = math.inf
+        self.start(*streams).awaitTermination()
         return self.result()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        self._batches_until_pause -= 1
+        if self._batches_until_pause < 0:
+            # Unlike stopping the query from outside, this cannot cut into a batch's writes.
+            raise InterruptedError(f"pausing as planned before batch {batch_id}")
         with cached(batch):
             self.apply_batch(batch, batch_id)
         log.info("%s applied batch %d", type(self).__name__, batch_id)
-
-
-def _halves(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Split a table halfway through the time in which its rows arrived."""
-    is_parsed = name == "stats_responses"
-    rows = read_responses(spark, data_dir) if is_parsed else read_input(spark, data_dir, name)
-    arrival = F.col(ARRIVAL_TIMES[name])
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    is_newer = arrival > instant(first + (last - first) / 2) if first else F.lit(False)
-    return rows.filter(arrival.isNull() | ~is_newer), rows.filter(is_newer)
-
-
-def _deliver(rows: DataFrame, path: str) -> None:
-    """Land rows once. Written again, they would be new files to the stream and count twice."""
-    if not Location(rows.sparkSession, f"{path}/_SUCCESS").exists():
-        rows.write.mode("overwrite").parquet(path)

@@ -9,7 +9,7 @@ from blockflow.functions.alerts import MESSAGE, STANDARD_RULE, AlertRule
 from blockflow.functions.times import is_whole_day
 from blockflow.operators.merge import keep_latest, latest_rows
 from blockflow.operators.records import REJECTION, rejections, screen, valid_records
-from blockflow.runtime import cached, run_together
+from blockflow.runtime import run_together, shuffle_width
 from blockflow.schemas import (
     BLOCK_KEY,
     BLOCKS,
@@ -19,15 +19,16 @@ from blockflow.schemas import (
     STATS_RESPONSES,
     pick,
 )
-from blockflow.sinks.facts import REJECTED_BLOCKS, FactStore, has_bounds, without_bounds
+from blockflow.sinks.facts import REJECTED_BLOCKS, has_bounds, without_bounds
+from blockflow.sinks.stores import open_store
 from blockflow.sinks.tables import BatchLog, Table, by_period
 from blockflow.sources.feeds import STATS_FEED
-from blockflow.sources.inputs import read_input
+from blockflow.sources.inputs import read_starting_blocks
 from blockflow.streaming.job import StreamJob
 
 STAGED_ROW = ("load_id", "pos")
 RECORDS = {"request_id": "bigint", "pos": "int", "fetched_at": "timestamp_ntz", **BLOCKS}
-OUTBOX = {**pick(STAGED_BLOCKS, *SERIES_RUN), **MESSAGE}
+OUTBOX = {**pick(STAGED_BLOCKS, *SERIES_RUN, *LOAD_ORDER), "status": "string", **MESSAGE}
 
 
 class ResponseIngest(StreamJob):
@@ -43,7 +44,8 @@ class ResponseIngest(StreamJob):
         )
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return screen(responses, STATS_FEED)
+        # A batch may be a single file, whose parsing would leave all other cores idle.
+        return screen(responses.repartition(shuffle_width(self.spark), "request_id"), STATS_FEED)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
@@ -67,8 +69,8 @@ class FactUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.store = FactStore(spark, self.folder)
-        by_start = self.store.facts.partitioning
+        self.store = open_store(spark, self.folder)
+        by_start = by_period(spark, "from_date")
         self.winners = Table(spark, f"{self.folder}/winning_loads", STAGED_BLOCKS, by_start)
         self.quarantine = BatchLog(spark, f"{self.folder}/upsert_quarantine", REJECTED_BLOCKS)
 
@@ -85,14 +87,14 @@ class FactUpsert(StreamJob):
         self.store.merge(winners, touched)
 
     def result(self) -> DataFrame:
-        return self.store.facts.read()
+        return self.store.read()
 
 
 class RunAlerts(StreamJob):
     """Keeps one message per daily run, based on the first daily block of its newest load.
 
-    If that block has no maximum, it is reported in `undecided`, and the run's row in the outbox is
-    blank: a message from an earlier load no longer stands.
+    If that block has no maximum, the run's row in the outbox is blank and has the status
+    `undecided`: a message from an earlier load no longer stands, and a later load may settle it.
     """
 
     inputs = ("staged_blocks",)
@@ -105,7 +107,6 @@ class RunAlerts(StreamJob):
         by_run = by_period(spark, "run_date")
         self.blocks = Table(spark, f"{self.folder}/run_blocks", STAGED_BLOCKS, by_run)
         self.outbox = Table(spark, f"{self.folder}/run_outbox", OUTBOX, by_run)
-        self.undecided = Table(spark, f"{self.folder}/undecided_runs", STAGED_BLOCKS, by_run)
 
     def prepare(self, staged: DataFrame) -> DataFrame:
         return staged.filter(is_whole_day())
@@ -113,17 +114,17 @@ class RunAlerts(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.blocks.append_new(batch, STAGED_ROW)
         blocks = self.blocks.read(touched).withColumn("earliness", -F.col("pos").cast("bigint"))
-        is_undecided = F.col("intensity_max").isNull()
-        with cached(latest_rows(blocks, SERIES_RUN, ["loaded_at", "load_id", "earliness"])) as runs:
-            messages = runs.select(*SERIES_RUN, *self.rule.message())
-            run_together(
-                self.spark,
-                lambda: self.outbox.replace_partitions(messages),
-                lambda: self.undecided.append_new(runs.filter(is_undecided), STAGED_ROW),
-            )
+        runs = latest_rows(blocks, SERIES_RUN, ["loaded_at", "load_id", "earliness"])
+        status = F.when(F.col("intensity_max").isNull(), "undecided").otherwise("judged")
+        messages = runs.select("*", status.alias("status"), *self.rule.message())
+        self.outbox.replace_partitions(messages)
 
     def result(self) -> DataFrame:
-        return self.outbox.read().filter(F.col("is_alert").isNotNull())
+        return self.outbox.read().filter("status = 'judged'").select(*SERIES_RUN, *MESSAGE)
+
+    def undecided(self) -> DataFrame:
+        """The runs that cannot be judged at present, each with the staged row that is to blame."""
+        return self.outbox.read().filter("status = 'undecided'").select(*SERIES_RUN, *LOAD_ORDER)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,7 +135,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def stream_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the fact table current from a stream of staged blocks, however late they come."""
     job = FactUpsert(spark, output_dir)
-    job.store.facts.seed(read_input(spark, data_dir, "stored_blocks"))
+    job.store.seed(read_starting_blocks(spark, data_dir))
     return job.replay(data_dir)
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from blockflow.functions.alerts import STANDARD_RULE
 from blockflow.functions.times import DAY, day_of, instant, time_cell
 from blockflow.operators.intervals import with_chains
+from blockflow.operators.merge import matching
 from blockflow.operators.readings import measured
 from blockflow.operators.tasks import LOAD, daily_tries
-from blockflow.runtime import run_together
-from blockflow.schemas import READINGS, pick
-from blockflow.sinks.tables import Table, by_day, by_hash, by_period
+from blockflow.runtime import cached, run_together
+from blockflow.schemas import READINGS, ddl, pick
+from blockflow.sinks.tables import SwitchedTable, Table, by_day, by_period
 from blockflow.streaming.job import StreamJob
 
 SPAN = {"series_id": "bigint", "first_ts": "timestamp_ntz", "last_ts": "timestamp_ntz"}
@@ -30,9 +31,9 @@ MATCHES = {
 class BreachSessions(StreamJob):
     """Groups readings above the limit into incidents; a late one may join two of them.
 
-    `incidents` has a row per incident and day with its totals so far, and the last is marked
-    `is_final`. A batch redoes only the days from its oldest breach on, starting from the rows of
-    the day before, so even an incident that has lasted for months is not read again.
+    A row of `incidents` also holds the totals of each of its `days`. A batch recounts only its own
+    series and days, and joins these to the other days of the incidents beside them, so even an
+    incident that has lasted for months is not recounted.
     """
 
     inputs = ("grid_readings",)
@@ -51,8 +52,8 @@ class BreachSessions(StreamJob):
         self.max_gap = max_gap
         filed = pick(READINGS, "reading_id", "series_id", "ts", "intensity")
         self.breaches = Table(spark, f"{self.folder}/breaches", filed, by_day("ts"))
-        daily_totals = {**INCIDENTS, "is_final": "boolean"}
-        self.incidents = Table(spark, f"{self.folder}/incidents", daily_totals, by_day("last_ts"))
+        with_days = {**INCIDENTS, "days": f"array<struct<{ddl(INCIDENTS)}>>"}
+        self.incidents = Table(spark, f"{self.folder}/incidents", with_days, by_day("last_ts"))
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return measured(readings).filter(F.col("intensity") > self.limit)
@@ -61,43 +62,46 @@ class BreachSessions(StreamJob):
         touched = self.breaches.append_new(batch, ["reading_id"])
         if not touched:
             return
-        # An incident that ended on the day before may turn out to go on.
-        first_day = touched[0] - DAY
-        carried = self.incidents.read([first_day - DAY]).drop("is_final")
-        cells = _cell_spans(
-            self.breaches.read_from(first_day),
-            self.max_gap,
-            F.count("*").alias("breaches"),
-            F.max("intensity").alias("peak"),
+        series_day = ("series_id", "day")
+        recounted = batch.select("series_id", day_of("ts").alias("day")).distinct()
+        breaches = self.breaches.read(touched).withColumn("day", day_of("ts"))
+        totals = [F.count("*").alias("breaches"), F.max("intensity").alias("peak")]
+        fresh = _cell_spans(matching(breaches, recounted, series_day), self.max_gap, *totals)
+
+        days_around = F.sequence(day_of("first_ts") - 1, day_of("last_ts") + 1)
+        candidates = self.incidents.read_from(touched[0] - DAY).filter(
+            F.col("first_ts") < instant(touched[-1]) + F.lit(2 * DAY)
         )
-        totals = self._daily_totals(cells.unionByName(carried))
-        self.incidents.replace_partitions(totals.filter(F.col("last_ts") >= instant(first_day)))
+        reach = candidates.select("series_id", "first_ts", F.explode(days_around).alias("day"))
+        reached = matching(reach, recounted, series_day)
+        nearby = matching(candidates, reached, ["series_id", "first_ts"])
+        other_days = (
+            nearby.select(F.inline("days"))
+            .withColumn("day", day_of("last_ts"))
+            .join(recounted, list(series_day), "left_anti")
+        )
+        self.incidents.revise(nearby, self._incidents(fresh.unionByName(other_days.drop("day"))))
 
     def result(self) -> DataFrame:
-        return self.incidents.read().filter("is_final").select(*INCIDENTS)
+        return self.incidents.read().select(*INCIDENTS)
 
-    def _daily_totals(self, spans: DataFrame) -> DataFrame:
-        so_far = Window.partitionBy("series_id", "chain").orderBy("day")
+    def _incidents(self, spans: DataFrame) -> DataFrame:
+        totals = [*_extent(), F.sum("breaches").alias("breaches"), F.max("peak").alias("peak")]
         return (
             with_chains(spans, ["series_id"], "first_ts", "last_ts", self.max_gap)
             .groupBy("series_id", "chain", day_of("last_ts").alias("day"))
-            .agg(*_extent(), F.sum("breaches").alias("breaches"), F.max("peak").alias("peak"))
-            .withColumns(
-                {
-                    "first_ts": F.min("first_ts").over(so_far),
-                    "breaches": F.sum("breaches").over(so_far),
-                    "peak": F.max("peak").over(so_far),
-                    "is_final": F.lead("day").over(so_far).isNull(),
-                }
-            )
+            .agg(*totals)
+            .groupBy("series_id", "chain")
+            .agg(*totals, F.sort_array(F.collect_list(F.struct(*INCIDENTS))).alias("days"))
         )
 
 
 class FeedSilences(StreamJob):
     """Finds when a series reported nothing for longer than `patience`.
 
-    The state is the `spans` in which a series did report, one more than it has silences. Uniting
-    them with a batch's spans gives the same in any order and any number of times.
+    The state is each series' first and last reading, and the `silences` between them by the day
+    they ended. A batch revises only the silences that its readings fall into. The series that are
+    silent now are listed in `open_silences`.
     """
 
     inputs = ("grid_readings",)
@@ -110,28 +114,53 @@ class FeedSilences(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self.patience = patience
-        self.spans = Table(spark, f"{self.folder}/reporting_spans", SPAN, by_hash("series_id"))
-        self.silences = Table(spark, f"{self.folder}/silences", SILENCES)
+        self.extents = SwitchedTable(spark, f"{self.folder}/series_extents", SPAN)
+        self.silences = Table(spark, f"{self.folder}/silences", SILENCES, by_day("resumed_at"))
+        self.open_silences = Table(spark, f"{self.folder}/open_silences", SILENCES)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return measured(readings).select("series_id", "ts")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.spans.merge(batch, self._unite):
+        oldest, newest = batch.agg(F.min("ts"), F.max("ts")).first()
+        if not oldest:
             return
-        spans = self.spans.read()
-        (newest,) = spans.agg(F.max("last_ts")).first()
-        resumed_at = F.lead("first_ts").over(Window.partitionBy("series_id").orderBy("first_ts"))
-        ends = spans.withColumns({"last_seen": F.col("last_ts"), "resumed_at": resumed_at})
-        self.silences.replace(ends.filter(F.col("last_seen") < instant(newest - self.patience)))
+        with cached(_cell_spans(batch, self.patience)) as spans:
+            extents, arrived = self.extents.read(), spans.groupBy("series_id").agg(*_extent())
+            overlapped = (
+                self.silences.read_from(oldest.date())
+                .filter(F.col("last_seen") < instant(newest))
+                .join(arrived, "series_id")
+                .filter("last_seen < last_ts AND resumed_at > first_ts")
+            )
+            covered = spans.unionByName(matching(extents, arrived, ["series_id"]))
+            self.silences.revise(overlapped, self._uncovered(covered, overlapped))
+            self.extents.replace(extents.union(arrived).groupBy("series_id").agg(*_extent()))
+        extents = self.extents.read()
+        (newest,) = extents.agg(F.max("last_ts")).first()
+        silent = extents.filter(F.col("last_ts") < instant(newest) - F.lit(self.patience))
+        still_open = {"last_seen": F.col("last_ts"), "resumed_at": F.lit(None)}
+        self.open_silences.replace(silent.withColumns(still_open))
 
     def result(self) -> DataFrame:
-        return self.silences.read()
+        return self.silences.read().union(self.open_silences.read())
+
+    def _uncovered(self, spans: DataFrame, holes: DataFrame) -> DataFrame:
+        """The long stretches between `spans` that none covers; `holes` cancel one cover each."""
 
-    def _unite(self, stored: DataFrame, readings: DataFrame) -> DataFrame:
-        spans = stored.unionByName(_cell_spans(readings, self.patience))
-        chained = with_chains(spans, ["series_id"], "first_ts", "last_ts", self.patience)
-        return chained.groupBy("series_id", "chain").agg(*_extent())
+        def steps(rows: DataFrame, up: str, down: str) -> DataFrame:
+            both = F.stack(F.lit(2), F.col(up), F.lit(1), F.col(down), F.lit(-1))
+            return rows.select("series_id", both.alias("last_seen", "step"))
+
+        in_time = Window.partitionBy("series_id").orderBy("last_seen")
+        is_long = F.col("resumed_at") - F.col("last_seen") > F.lit(self.patience)
+        return (
+            steps(spans, "first_ts", "last_ts")
+            .union(steps(holes, "resumed_at", "last_seen"))
+            .withColumn("covers", F.sum("step").over(in_time))
+            .withColumn("resumed_at", F.lead("last_seen").over(in_time))
+            .filter((F.col("covers") == 0) & is_long)
+        )
 
 
 class TaskResponseJoin(StreamJob):
@@ -143,7 +172,6 @@ class TaskResponseJoin(StreamJob):
     """
 
     inputs = ("task_runs", "stats_responses")
-    unused_columns = ("url", "body", "error")
 
     def __init__(
         self,
@@ -193,7 +221,7 @@ class TaskResponseJoin(StreamJob):
         )
         if periods := sorted({*own, *earlier}):
             tries = self.events.read(periods).filter("is_try")
-            responses = self.events.read_from(periods[0]).filter("NOT is_try")
+            responses = self.events.read_with_next(periods).filter("NOT is_try")
             self.matches.replace_partitions(self._match(tries, responses))
 
     def result(self) -> DataFrame:

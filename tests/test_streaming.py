@@ -16,7 +16,7 @@ from blockflow.streaming.readings import (
     stream_block_stats,
 )
 from tests.building import block, jan, reading, response, staged, write_rows
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, files_in
 
 JOBS = {
     "stream_ingest": ResponseIngest,
@@ -49,7 +49,7 @@ def test_shuffled_arrival_and_a_crash_change_nothing(
 ):
     job = JOBS[name](spark, output)
     if isinstance(job, FactUpsert):
-        job.store.facts.seed(read_input(spark, unruly_data, "stored_blocks"))
+        job.store.seed(read_input(spark, unruly_data, "stored_blocks"))
     for table in job.inputs:
         rows = pq.read_table(f"{unruly_data}/{table}.parquet").to_pylist()
         random.Random(6).shuffle(rows)
@@ -78,12 +78,59 @@ def test_replaying_a_table_again_counts_nothing_twice(spark, unruly_data, output
     assert_matches_sql(again, unruly_data, "stream_block_stats")
 
 
+def test_a_replay_reads_the_files_in_place_and_resumes_after_its_pause(spark, tmp_path, output):
+    for number in range(3):
+        rows = [reading(jan(1, number), 10 * number)]
+        write_rows(tmp_path / "grid_readings.parquet" / f"{number}.parquet", "grid_readings", rows)
+    result = DailyBlockStats(spark, output).replay(str(tmp_path), batch_bytes=1)
+    assert_rows(result, [(1, jan(1), jan(2), 3, 20, 10, 0)])
+    assert len(files_in(f"{output}/checkpoints/DailyBlockStats/commits", "[0-9]")) == 3
+    assert all("daily_stats" in path.parts for path in files_in(output, "*.parquet"))
+
+
+def test_a_late_breach_leaves_the_files_of_other_days(spark, output, feed):
+    job = BreachSessions(spark, output)
+    feed(job, grid_readings=[reading(jan(day, 12), 300) for day in (1, 2, 3, 9)])
+    before = files_in(f"{output}/incidents/rows", "period=*[139]/*")
+    assert_rows(
+        feed(job, grid_readings=[reading(jan(2, 14), 400)]),
+        [(1, jan(day, 12), jan(day, 12), 1, 300) for day in (1, 3, 9)]
+        + [(1, jan(2, 12), jan(2, 14), 2, 400)],
+    )
+    assert before and files_in(f"{output}/incidents/rows", "period=*[139]/*") == before
+
+
+def test_a_late_reading_removes_its_silence_and_leaves_the_others(spark, output, feed):
+    job = FeedSilences(spark, output)
+    feed(job, grid_readings=[reading(time, 1) for time in (jan(1, 20), jan(2, 8), jan(3), jan(9))])
+    before = files_in(f"{output}/silences/rows", "period=*[39]/*")
+    later = [reading(jan(2, 2), 1), reading(jan(-5), 1)]
+    assert_rows(
+        feed(job, grid_readings=later),
+        [(1, jan(-5), jan(1, 20)), (1, jan(2, 8), jan(3)), (1, jan(3), jan(9))],
+    )
+    assert before and files_in(f"{output}/silences/rows", "period=*[39]/*") == before
+
+
+def test_a_late_try_does_not_read_much_later_responses(spark, output, feed):
+    job = TaskResponseJoin(spark, output)
+    feed(job, stats_responses=[response("", jan(day), request_id=day) for day in (8, 15, 22)])
+    # Made unreadable for the test, so that any look at them fails the batch.
+    for path in files_in(f"{output}/tries_and_responses", "period=*-[12]?/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    attempt = dict(attempt_id=5, workflow="grid_daily", series_id=1, task_key="load")
+    matched = feed(job, task_runs=[dict(attempt, started_at=jan(7, 23, 59, 30))])
+    assert_rows(matched, [(5, 8, 1, None, 200)])
+
+
 def test_a_newer_load_without_a_maximum_takes_the_message_back(spark, output, feed):
     job = RunAlerts(spark, output)
     assert feed(job, staged_blocks=[staged(block(jan(1)), jan(2))]).count() == 1
     assert feed(job, staged_blocks=[staged(block(jan(1), None), jan(4))]).count() == 0
     assert feed(job, staged_blocks=[staged(block(jan(1)), jan(3))]).count() == 0
-    assert_rows(job.undecided.read().select("loaded_at"), [(jan(4),)])
+    assert_rows(job.undecided().select("loaded_at"), [(jan(4),)])
+    assert feed(job, staged_blocks=[staged(block(jan(1)), jan(5))]).count() == 1
+    assert job.undecided().count() == 0
 
 
 def test_a_late_reading_is_set_aside_once(spark, output, feed):
