@@ -1,5 +1,7 @@
 """Find readings that are unusual for their series, whether or not they cross the alert limit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,20 @@ from blockflow.functions.alerts import STANDARD_RULE
 from blockflow.functions.times import day_of, epoch_hour
 from blockflow.operators.joins import as_lookup
 from blockflow.operators.readings import current_readings
-from blockflow.runtime import cached, output_folder
+from blockflow.runtime import cached, checkpointed, output_folder
 from blockflow.sinks.tables import publish
 from blockflow.sources.inputs import read_input
 
 CONTEXT = ("series_id", "season", "hour_of_day")
 
+# Whose readings a norm is learned from: the first of these groups that has enough, or else all.
+BASES = {
+    "series_season_hour": CONTEXT,
+    "series_hour": ("series_id", "hour_of_day"),
+    "series": ("series_id",),
+    "zone": ("zone_id",),
+}
+
 # Meteorological seasons, beginning with December to February.
 SEASONS = ["winter", "spring", "summer", "autumn"]
 
@@ -34,6 +44,9 @@ def reading_anomaly_model(
 ) -> DataFrame:
     """Learn what is normal per series, season and hour, and list the readings far from it.
 
+    Every reading is scored. Where its context has fewer than `min_readings`, the norm comes from a
+    wider one, which `basis` names.
+
     Intensity varies in proportion to its level, so `spread` is that of the logarithms, and `score`
     says how many spreads a reading lies from the usual value. `missed_by_limit` marks the readings
     that the fixed limit lets pass. `unusual_in_zone` counts the zone's series that were unusual in
@@ -43,7 +56,7 @@ def reading_anomaly_model(
     current = current_readings(read_input(spark, data_dir, "grid_readings"))
     zones = read_input(spark, data_dir, "grid_series").select("series_id", "zone_id")
     with cached(current.select("series_id", "ts", "intensity")) as readings:
-        norms = publish(learn_norms(readings, min_readings), f"{folder}/reading_norms")
+        norms = publish(learn_norms(readings, zones, min_readings), f"{folder}/reading_norms")
         far_out = score_readings(readings, norms).filter(F.abs("score") > threshold)
         unusual = publish(far_out.join(zones, "series_id", "left"), f"{folder}/unusual_readings")
     unusual = unusual.withColumn("hour", epoch_hour("ts"))
@@ -55,6 +68,7 @@ def reading_anomaly_model(
         "zone_id",
         "ts",
         "intensity",
+        "basis",
         "usual",
         "spread",
         "score",
@@ -63,33 +77,47 @@ def reading_anomaly_model(
     )
 
 
-def learn_norms(readings: DataFrame, min_readings: int) -> DataFrame:
-    """The `usual` value and the `spread` of every context that has enough readings.
+def learn_norms(readings: DataFrame, zones: DataFrame, min_readings: int) -> DataFrame:
+    """The `usual` value and the `spread` for every context that has a reading, and their `basis`.
 
-    Median and quartiles are not moved by the faults they are meant to expose. Spark computes them
-    from counts per intensity, so a context's memory is bounded however many readings it has.
+    Median and quartiles are not moved by the faults they are meant to expose. They come from
+    counts per intensity, so a group's memory is bounded however many readings it has.
     """
+    counts = readings.withColumns(_context()).groupBy(*CONTEXT, "intensity").count()
+    counts = checkpointed(as_lookup(counts).join(zones, "series_id", "left"))
+    contexts = counts.select(*CONTEXT, "zone_id").distinct()
+    for basis, keys in BASES.items():
+        ample = _norms(counts, keys).filter(F.col("readings") >= min_readings)
+        norm = F.struct(F.lit(basis).alias("basis"), "usual", "spread").alias(basis)
+        contexts = contexts.join(as_lookup(ample.select(*keys, norm)), list(keys), "left")
+    overall = _norms(counts, ()).first()
+    last_resort = F.struct(
+        F.lit("all").alias("basis"),
+        *(F.lit(overall[name]).cast("double").alias(name) for name in ("usual", "spread")),
+    )
+    return contexts.withColumn("norm", F.coalesce(*BASES, last_resort)).select(*CONTEXT, "norm.*")
+
+
+def score_readings(readings: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add `basis`, `usual`, `spread` and `score`, all null in a context that `norms` lacks."""
+    score = (_log(F.col("intensity")) - _log(F.col("usual"))) / F.col("spread")
+    placed = readings.withColumns(_context()).join(norms, list(CONTEXT), "left")
+    return placed.select(*readings.columns, "basis", "usual", "spread", score.alias("score"))
+
+
+def _norms(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     low, usual, high = (F.col("quartiles")[place] for place in range(3))
     spread = F.greatest((_log(high) - _log(low)) / _QUARTILE_SPAN, F.lit(_LEAST_SPREAD))
     return (
-        readings.withColumns(_context())
-        .groupBy(*CONTEXT)
+        counts.groupBy(*keys)
         .agg(
-            F.count("*").alias("readings"),
-            F.percentile("intensity", [0.25, 0.5, 0.75]).alias("quartiles"),
+            F.sum("count").alias("readings"),
+            F.percentile("intensity", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
         )
-        .filter(F.col("readings") >= min_readings)
-        .select(*CONTEXT, "readings", usual.alias("usual"), spread.alias("spread"))
+        .select(*keys, "readings", usual.alias("usual"), spread.alias("spread"))
     )
 
 
-def score_readings(readings: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add `usual`, `spread` and `score` to the readings whose context has a norm."""
-    score = (_log(F.col("intensity")) - _log(F.col("usual"))) / F.col("spread")
-    known = readings.withColumns(_context()).join(norms, list(CONTEXT))
-    return known.select(*readings.columns, "usual", "spread", score.alias("score"))
-
-
 def _log(intensity: Column) -> Column:
     return F.log(F.greatest(intensity, F.lit(1.0)))
 

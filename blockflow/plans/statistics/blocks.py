@@ -2,24 +2,23 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.functions.times import day_of, instant
 from blockflow.operators.joins import as_lookup
-from blockflow.operators.merge import upsert
 from blockflow.operators.readings import (
     STATISTICS,
     block_statistics,
+    current_readings,
     daily_statistics,
     latest_versions,
     range_statistics,
     within_days,
 )
 from blockflow.operators.requests import accepted
-from blockflow.runtime import cached, output_folder
+from blockflow.runtime import cached, checkpointed, output_folder
 from blockflow.schemas import SERIES_DAY
 from blockflow.sinks.tables import Table, by_period, publish
 from blockflow.sources.inputs import read_input
@@ -43,7 +42,7 @@ def range_block_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         day_of("start_utc").alias("first_day"),
         day_of("end_utc").alias("last_day"),
     )
-    answers = range_statistics(ranges, read_input(spark, data_dir, "grid_readings"))
+    answers = range_statistics(checkpointed(ranges), read_input(spark, data_dir, "grid_readings"))
     return answers.select("range_id", "from_date", "to_date", *STATISTICS)
 
 
@@ -57,22 +56,27 @@ def late_reading_recompute(
     """Update the daily blocks for readings received from `since` on, and list those that changed.
 
     A new table is first built from the readings received before then. Only the series and days
-    that later readings touch are recomputed. A day whose readings were all withdrawn stays in the
-    table with a count of 0.
+    that later readings touch are recomputed. A day whose readings were all withdrawn leaves the
+    table, which so stays equal to a full rebuild.
     """
     folder = output_folder(spark, output_dir)
     readings = read_input(spark, data_dir, "grid_readings")
     is_later = F.col("received_at") >= instant(since)
     table = Table(spark, f"{folder}/daily_blocks", DAILY_BLOCKS, by_period(spark, "block_day"))
-    table.seed(daily_statistics(latest_versions(readings.filter(~is_later))))
+    table.seed(daily_statistics(current_readings(readings.filter(~is_later))))
     affected = _on_same_days(readings, readings.filter(is_later))
     with cached(daily_statistics(latest_versions(affected))) as recomputed:
         touched = table.partitions_of(recomputed)
         changes = publish(_differences(table.read(touched), recomputed), f"{folder}/changed_blocks")
-        table.merge(recomputed, partial(upsert, keys=SERIES_DAY), touched)
+        table.merge(recomputed, _replace_days, touched)
     return changes
 
 
+def _replace_days(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    untouched = stored.join(recomputed, list(SERIES_DAY), "left_anti")
+    return untouched.unionByName(recomputed.filter(F.col("readings") > 0))
+
+
 def _on_same_days(readings: DataFrame, later: DataFrame) -> DataFrame:
     """The readings of the series and days that occur in `later`."""
     recent = within_days(readings, *later.agg(day_of(F.min("ts")), day_of(F.max("ts"))).first())

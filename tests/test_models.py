@@ -207,3 +207,18 @@ def test_planted_anomalies_are_found_and_the_daily_cycle_is_not(spark, inputs):
         found.select("series_id", "ts", "missed_by_limit", "unusual_in_zone"),
         [(1, jan(9, 3), True, 2), (2, jan(9, 3), False, 2), (1, jan(20, 15), True, 1)],
     )
+
+
+def test_young_feeds_are_scored_against_wider_contexts(spark, inputs):
+    hours = {1: 9 * 24, 2: 3, 3: 3}
+    readings = [
+        reading(jan(1, hour), 32767 if hour == 1 else 100 + hour % 5, series_id=series_id)
+        for series_id, count in hours.items()
+        for hour in range(count)
+    ]
+    readings += [reading(jan(day), 100 if day < 61 else 1, series_id=4) for day in range(50, 62)]
+    data_dir = inputs(grid_readings=readings, grid_series=[series(1), series(2)])
+    assert_rows(
+        reading_anomaly_model(spark, data_dir).select("series_id", "intensity", "basis"),
+        [(1, 32767, "series"), (2, 32767, "zone"), (3, 32767, "all"), (4, 1, "series_hour")],
+    )

@@ -7,7 +7,6 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from blockflow.operators.readings import daily_statistics, latest_versions
 from blockflow.plans.quality.consistency import intraday_rollup_check
 from blockflow.plans.revisions.reloads import approx_distinct_blocks
 from blockflow.plans.statistics.blocks import block_stats, late_reading_recompute
@@ -19,7 +18,6 @@ from blockflow.plans.statistics.limits import (
     clipped_alert_limits,
 )
 from blockflow.registry import equivalent_sql
-from blockflow.sources.inputs import read_input
 from tests.building import DAY, HOUR, block, jan, reading, series
 from tests.comparing import assert_matches_sql, assert_rows, read_table, run_sql
 
@@ -63,8 +61,13 @@ def test_recomputed_blocks_equal_a_full_rebuild(spark, inputs, output):
     changes = late_reading_recompute(spark, data_dir, output).select("block_day", "action")
     expected = [(-20, "removed"), (2, "revised"), (9, "added")]
     assert_rows(changes, [(jan(day).date(), action) for day, action in expected])
-    rebuilt = daily_statistics(latest_versions(read_input(spark, data_dir, "grid_readings")))
-    assert_rows(read_table(spark, output, "daily_blocks"), rebuilt.collect())
+    rebuilt = [
+        (1, jan(day).date(), 1, *[value] * 3)
+        for day, value in {1: 100, 2: 101, 3: 100, 9: 5}.items()
+    ]
+    assert_rows(read_table(spark, output, "daily_blocks"), rebuilt)
+    assert late_reading_recompute(spark, data_dir, output).count() == 0
+    assert_rows(read_table(spark, output, "daily_blocks"), rebuilt)
 
 
 def test_only_complete_days_have_their_extremes_compared(spark, inputs):
