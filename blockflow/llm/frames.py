@@ -7,17 +7,17 @@ from blockflow.runtime import checkpointed
 
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 50_000
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_VALUES = 1_000_000
 
 
-def column_named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return "_" * (1 + max(map(len, rows.columns)))
 
 
 def with_fields(rows: DataFrame, value: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing columns of the same name."""
-    holder = "_" * (1 + max(map(len, rows.columns)))
+    holder = unused_name(rows)
     held = rows.withColumn(holder, value)
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
@@ -41,34 +41,45 @@ def is_finite_vector(vector: Column) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
-def join_salted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Join `rows` to `groups`, a stored table of one row per key that counts them in `n_rows`.
+def salted(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: str, rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `salt` that deals a busy key's rows over several tasks, and copy its group for each.
 
-    The rows of a busy key are dealt over as many tasks as their number calls for. The list of
-    busy keys is broadcast and so is limited to the busiest; any other key, which is joined
+    `groups` is a stored table of one row per key, which counts the key's rows in `n_rows`. The
+    list of busy keys is broadcast and so is limited to the busiest; any other key, which stays
     unsalted, holds less than one part in `MAX_SALTED_KEYS` of the rows.
     """
     busiest = (
-        groups.filter(F.col("n_rows") > ROWS_PER_SALT)
+        groups.filter(F.col("n_rows") > rows_per_salt)
         .orderBy(F.desc("n_rows"), key)
         .limit(MAX_SALTED_KEYS)
-        .select(key, F.ceil(F.col("n_rows") / ROWS_PER_SALT).alias("salt"))
+        .select(key, F.ceil(F.col("n_rows") / rows_per_salt).alias("salt"))
     )
     salts = F.coalesce("salt", F.lit(1))
-    dealt = rows.join(F.broadcast(busiest), key, "left").withColumn(
-        "salt", F.pmod(F.xxhash64(spread_by), salts)
-    )
-    copies = groups.join(F.broadcast(busiest), key, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = rows.join(F.broadcast(busiest), key, "left")
+    copies = groups.join(F.broadcast(busiest), key, "left")
+    return (
+        dealt.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts)),
+        copies.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
+
+
+def join_salted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Give each row the columns of its group, without sending a busy key to one task."""
+    dealt, copies = salted(rows, groups, key, spread_by, ROWS_PER_SALT)
     return dealt.join(copies, [key, "salt"]).drop("salt")
 
 
+def broadcast_if_few(rows: DataFrame, n_values: int) -> DataFrame:
+    """Mark rows for broadcasting if the integers in them were counted and are few enough."""
+    return F.broadcast(rows) if n_values <= MAX_BROADCAST_VALUES else rows
+
+
 def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join to a column of ids, which is broadcast only if counted as small."""
+    """Semi- or anti-join to a column of ids. If these are few, the rows are not shuffled."""
     ids = checkpointed(ids)
-    small = ids.count() <= MAX_BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if small else ids, ids.columns, how)
+    return rows.join(broadcast_if_few(ids, ids.count()), ids.columns, how)
 
 
 def training_sample(labels: DataFrame, size: int, balanced: bool) -> DataFrame:

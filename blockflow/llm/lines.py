@@ -1,75 +1,18 @@
 """Remove lines that many documents share, by probing a sharded minimal perfect hash."""
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from itertools import compress, pairwise
+from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.llm.arrays import byte_lengths, chunk_bounds, run_offsets, struct_array
-from blockflow.llm.frames import one_row_per_id, with_fields
-from blockflow.llm.perfect_hash import PerfectHash
-from blockflow.runtime import checkpointed, shuffle_width
-
-_SHARD_SCHEMA = (
-    "shard long, n_probes long, level_sizes array<long>, bits binary, "
-    "fingerprints binary, count_type string, counts binary, keepers binary"
-)
-_LINE_SCHEMA = "id long, line_no int, high long, low long"
-_RESULT_SCHEMA = "kept_text string, n_lines long, n_dropped long"
-_CHUNK_BYTES = 1 << 22
-
-
-@dataclass(frozen=True)
-class LineIndex:
-    """A table of index shards, with each shard's number of probes and their total size."""
-
-    shards: DataFrame
-    probes: np.ndarray
-    n_bytes: int
-    min_length: int
-
-
-class _Shard:
-    """Per slot a 16-bit fingerprint and a count of documents; per shared line its keeper's id."""
-
-    def __init__(self, row: Mapping):
-        self._hash = PerfectHash(row["bits"], row["level_sizes"])
-        self._fingerprints = np.frombuffer(row["fingerprints"], "<u2")
-        self._counts = np.frombuffer(row["counts"], row["count_type"])
-        self._shared_slots = np.flatnonzero(self._counts > 1)
-        self._keepers = np.frombuffer(row["keepers"], "<i8")
-
-    @staticmethod
-    def build(lines: pa.Table) -> pa.Table:
-        keys = _keys_of(lines)
-        function = PerfectHash.build(keys)
-        by_slot = np.argsort(function.slots(keys))
-        counts = lines["n_documents"].to_numpy()[by_slot]
-        count_type = np.min_scalar_type(counts.max())
-        row = {
-            "shard": lines["shard"][0].as_py(),
-            "n_probes": int(lines["n_probes"].to_numpy().sum()),
-            "level_sizes": function.level_sizes,
-            "bits": function.bits,
-            "fingerprints": keys[by_slot, 1].astype("<u2").tobytes(),
-            "count_type": count_type.str,
-            "counts": counts.astype(count_type).tobytes(),
-            "keepers": lines["keeper"].to_numpy()[by_slot][counts > 1].astype("<i8").tobytes(),
-        }
-        return pa.Table.from_pylist([row])
-
-    def drops(self, keys: np.ndarray, ids: np.ndarray, min_documents: int) -> np.ndarray:
-        slots = self._hash.slots(keys)
-        known = (slots >= 0) & (self._fingerprints[slots] == keys[:, 1].astype("<u2"))
-        dropped = known & (self._counts[slots] >= max(min_documents, 2))
-        keepers = self._keepers[np.searchsorted(self._shared_slots, slots[dropped])]
-        dropped[np.flatnonzero(dropped)] = keepers != ids[dropped]
-        return dropped
+from blockflow.llm.arrays import byte_lengths, chunk_bounds, struct_array
+from blockflow.llm.frames import broadcast_if_few, one_row_per_id, unused_name, with_fields
+from blockflow.llm.line_index import LineIndex
+from blockflow.runtime import checkpointed
 
 
 def remove_repeated_lines(
@@ -80,7 +23,6 @@ def remove_repeated_lines(
     min_length: int = 20,
     min_documents: int = 3,
     lines_per_task: int = 1_000_000,
-    max_broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Add `kept_text`, the text without its boilerplate lines, with `n_lines` and `n_dropped`.
 
@@ -88,156 +30,73 @@ def remove_repeated_lines(
     surrounding white space. A line of `min_length` characters found in `min_documents` documents
     stays only in the one with the largest id.
 
-    The index takes about five bytes per distinct line. Up to `max_broadcast_bytes` it goes to the
-    documents, which are then never shuffled; beyond that, their hashes go to its shards, and a
-    shard with many probes is copied. The result is the same.
+    No line's text is shuffled or joined. Documents probe the arrays of a `LineIndex` with their
+    hashes, and get back only the numbers of the lines that they lose.
 
     A null or empty text is one empty line, and a text of any length is read whole. Rows without
     an id are left out, and rows sharing one count once, by their greatest text. Columns of the
     three names are replaced and all others pass through; an empty table gives an empty one.
     """
-    documents = one_row_per_id(documents, id_col, text_col)
-    ids, texts = F.col(id_col).cast("long"), F.make_valid_utf8(text_col)
-    lines = _hashed_lines(documents.select(ids.alias("id"), texts.alias("text")), min_length)
-    index = _build_index(lines, min_length, lines_per_task)
-    if index.n_bytes <= max_broadcast_bytes:
-        return with_fields(documents, _probe_in_place(ids, texts, index, min_documents))
-
-    @F.arrow_udf(_RESULT_SCHEMA)
+
+    @F.arrow_udf("kept_text string, n_lines long, n_dropped long")
     def drop_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        rows = numbers.value_parent_indices().to_numpy()
-        return _without_lines(_split(texts), rows, numbers.flatten().to_numpy())
+        bounds = chunk_bounds(byte_lengths(texts))
+        return pa.concat_arrays(
+            [_without_lines(texts[start:end], numbers[start:end]) for start, end in bounds]
+        )
 
-    holder = "_" * (1 + max(map(len, documents.columns)))
-    drops = _probe_at_shards(lines, index, min_documents, lines_per_task).toDF(id_col, holder)
-    marked = documents.join(drops, id_col, "left")
-    return with_fields(marked, drop_lines(texts, holder)).drop(holder)
+    documents, texts = one_row_per_id(documents, id_col, text_col), F.make_valid_utf8(text_col)
+    rows = documents.select(F.col(id_col).cast("long").alias("id"), texts.alias("text"))
+    lines = checkpointed(hashed_lines(rows, min_length))
+    boilerplate = LineIndex.build(lines, lines_per_task).probe(lines, min_documents)
+    dropped = checkpointed(boilerplate.filter(F.col("id") != F.col("keeper")))
+    numbers = unused_name(documents)
+    losses = dropped.groupBy("id").agg(F.collect_list("line_no")).toDF(id_col, numbers)
+    marked = documents.join(broadcast_if_few(losses, dropped.count()), id_col, "left")
+    return with_fields(marked, drop_lines(texts, numbers)).drop(numbers)
 
 
-def _hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
-    """The lines that are long enough, by hash; `is_first` marks one per hash and document."""
+def hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
+    """Hash the long enough lines of `id, text` rows; `is_first` marks one per hash and document."""
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in chunk_bounds(byte_lengths(batch["text"]), _CHUNK_BYTES):
-                rows, numbers, keys = _line_keys(_split(batch["text"][start:end]), min_length)
-                high, low = keys.view(np.int64).T
-                order = np.lexsort((low, high, rows))
-                is_first = np.zeros(len(rows), bool)
-                is_first[order[run_offsets(rows[order], high[order], low[order])[:-1]]] = True
-                ids = batch["id"].take(start + rows)
-                yield pa.record_batch(
-                    {"id": ids, "line_no": numbers, "high": high, "low": low, "is_first": is_first}
-                )
-
-    return documents.mapInArrow(hash_lines, f"{_LINE_SCHEMA}, is_first boolean")
-
-
-def _build_index(lines: DataFrame, min_length: int, lines_per_shard: int) -> LineIndex:
-    distinct = checkpointed(
-        lines.groupBy("high", "low").agg(
-            F.count_if("is_first").alias("n_documents"),
-            F.count("*").alias("n_probes"),
-            F.max("id").alias("keeper"),
-        )
-    )
-    n_shards = max(shuffle_width(lines.sparkSession), distinct.count() // lines_per_shard + 1)
-    shards = checkpointed(
-        distinct.withColumn("shard", F.pmod("high", F.lit(n_shards)))
-        .groupBy("shard")
-        .applyInArrow(_Shard.build, _SHARD_SCHEMA)
-    )
-    size = sum(F.octet_length(name) for name in ("bits", "fingerprints", "counts", "keepers"))
-    summary = shards.select("shard", "n_probes", size.alias("size")).toArrow()
-    probes = np.zeros(n_shards, np.int64)
-    probes[summary["shard"].to_numpy()] = summary["n_probes"].to_numpy()
-    return LineIndex(shards, probes, int(summary["size"].to_numpy().sum()), min_length)
-
-
-def _probe_in_place(ids: Column, texts: Column, index: LineIndex, min_documents: int) -> Column:
-    stored = index.shards.sparkSession.sparkContext.broadcast(index.shards.toArrow().to_pylist())
-    n_shards, min_length = len(index.probes), index.min_length
-
-    def clean(ids: np.ndarray, texts: pa.Array, shards: Mapping[int, _Shard]) -> pa.Array:
-        lines = _split(texts)
-        rows, numbers, keys = _line_keys(lines, min_length)
-        homes = keys.view(np.int64)[:, 0] % n_shards
-        order = np.argsort(homes)
-        dropped = np.zeros(len(rows), bool)
-        for start, end in pairwise(run_offsets(homes[order])):
-            probes = order[start:end]
-            shard = shards[homes[probes[0]]]
-            dropped[probes] = shard.drops(keys[probes], ids[rows[probes]], min_documents)
-        return _without_lines(lines, rows[dropped], numbers[dropped])
-
-    @F.arrow_udf(_RESULT_SCHEMA)
-    def probe_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shards = {row["shard"]: _Shard(row) for row in stored.value}
-        for ids, texts in batches:
-            for start, end in chunk_bounds(byte_lengths(texts), _CHUNK_BYTES):
-                yield clean(ids[start:end].to_numpy(), texts[start:end], shards)
-
-    return probe_lines(ids, texts)
-
-
-def _probe_at_shards(
-    lines: DataFrame, index: LineIndex, min_documents: int, probes_per_task: int
-) -> DataFrame:
-    """For each document that loses lines, their numbers."""
-    copies_by_shard = index.probes // probes_per_task + 1
+            for start, end in chunk_bounds(byte_lengths(batch["text"])):
+                yield _hash_lines(batch[start:end], min_length)
 
-    @F.arrow_udf("long")
-    def copies(shards: pa.Array) -> pa.Array:
-        return pa.array(copies_by_shard[shards.to_numpy()])
+    schema = "id long, line_no int, is_first boolean, high long, low long"
+    return documents.mapInArrow(hash_lines, schema)
 
-    def probe(probes: pa.Table, shard: pa.Table) -> pa.Table:
-        (row,) = shard.to_pylist()
-        dropped = _Shard(row).drops(_keys_of(probes), probes["id"].to_numpy(), min_documents)
-        return probes.select(["id", "line_no"]).filter(pa.array(dropped))
 
-    routed = lines.withColumn("shard", F.pmod("high", F.lit(len(index.probes)))).withColumn(
-        "copy", F.pmod(F.xxhash64("id", "line_no"), copies("shard"))
-    )
-    shards = index.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), copies("shard") - 1)))
-    return (
-        routed.groupBy("shard", "copy")
-        .cogroup(shards.groupBy("shard", "copy"))
-        .applyInArrow(probe, "id long, line_no int")
-        .groupBy("id")
-        .agg(F.collect_list("line_no"))
-    )
-
-
-def _split(texts: pa.Array) -> list[list[bytes]]:
-    return [text.split(b"\n") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
-
-
-def _line_keys(
-    documents: list[list[bytes]], min_length: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The document's row, the line's number and its hash, for each line that is long enough."""
-    rows, numbers, digests = [], [], []
-    for row, lines in enumerate(documents):
-        for number, line in enumerate(lines):
-            key = line.strip()
+def _hash_lines(documents: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
+    places, digests = [], []
+    for row, lines in enumerate(_split(documents["text"])):
+        first_numbers = {}
+        for number, key in enumerate(map(bytes.strip, lines)):
             if len(key) >= 4 * min_length or len(key.decode()) >= min_length:
-                rows.append(row)
-                numbers.append(number)
-                digests.append(xxhash.xxh3_128_digest(key.lower()))
-    keys = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
-    return np.array(rows, np.int64), np.array(numbers, np.int32), keys
-
-
-def _keys_of(lines: pa.Table) -> np.ndarray:
-    return np.column_stack([lines["high"].to_numpy(), lines["low"].to_numpy()]).view(np.uint64)
+                digest = xxhash.xxh3_128_digest(key.lower())
+                digests.append(digest)
+                places.append((row, number, first_numbers.setdefault(digest, number)))
+    rows, numbers, firsts = np.array(places, np.int32).reshape(-1, 3).T
+    high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+    ids = documents["id"].take(rows)
+    return pa.record_batch(
+        {"id": ids, "line_no": numbers, "is_first": numbers == firsts, "high": high, "low": low}
+    )
 
 
-def _without_lines(documents: list[list[bytes]], rows: np.ndarray, numbers: np.ndarray) -> pa.Array:
+def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+    documents = _split(texts)
     stays = [[True] * len(lines) for lines in documents]
-    for row, number in zip(rows.tolist(), numbers.tolist(), strict=True):
+    rows = numbers.value_parent_indices().to_numpy()
+    for row, number in zip(rows.tolist(), numbers.flatten().to_pylist(), strict=True):
         stays[row][number] = False
     return struct_array(
         kept_text=pa.array(map(b"\n".join, map(compress, documents, stays)), pa.string()),
         n_lines=pa.array(map(len, documents), pa.int64()),
         n_dropped=np.bincount(rows, minlength=len(documents)),
     )
+
+
+def _split(texts: pa.Array) -> list[list[bytes]]:
+    return [text.split(b"\n") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]

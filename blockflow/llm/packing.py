@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockflow.llm.arrays import byte_view, list_array, list_view, ranges, segment_sums
+from blockflow.llm.frames import unused_name
 from blockflow.llm.tokens import ID_TYPE
 from blockflow.runtime import checkpointed, shuffle_width
 
@@ -36,7 +37,7 @@ def pack_pieces(
     limits = np.array([max_tokens, max_segments, max_loss_tokens or max_tokens])
     pieces = checkpointed(pieces.drop("sequence_id", "offset"))
     n_groups = pieces.count() // pieces_per_group + 1
-    group = "_" * (1 + max(map(len, pieces.columns)))
+    group = unused_name(pieces)
 
     def pack_group(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in (id_col, "start", "length")])

@@ -7,6 +7,7 @@ input tables. All but the last return the columns that they were given.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.folders import Location
 from blockflow.llm.frames import filter_by_ids, one_row_per_id
 from blockflow.llm.language import identify_languages, train_language_model
 from blockflow.llm.lines import remove_repeated_lines
@@ -34,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     cleaned = remove_repeated_lines(_set_aside(docs))
     text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    # Exploding rather than filtering keeps Spark from probing every line a second time.
+    # Exploding rather than filtering keeps Spark from rewriting every text a second time.
     survivors = F.when(F.col("n_dropped") < F.col("n_lines"), F.array(text))
     return _rewritten(cleaned, docs, F.explode(survivors))
 
@@ -71,12 +72,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to `{sf_dir}/documents.parquet`, and return the last one's result.
 
     Each result is written as Parquet below `output_dir`, or else in a new folder below
-    `spark.checkpoint.dir`, and read back for the next stage. Existing results are not replaced.
+    `spark.checkpoint.dir`, and read back for the next stage. A run on the same `output_dir`
+    resumes behind the stages that have finished there; nothing is ever replaced.
     """
     folder = output_folder(spark, output_dir)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not Location(spark, f"{folder}/{name}/_SUCCESS").exists():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 

@@ -3,7 +3,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from blockflow.llm.__main__ import main
 from blockflow.llm.queries import BYTE_PAIR_TOKENIZER, tokenizer_file
+from tests.comparing import files_in
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, by_id, prose
 
 SCHEMA = f"{DOCUMENTS}, lang string, n_chars long, score string, rest string, kept string"
@@ -55,5 +57,14 @@ def test_each_stage_acts_and_clean_documents_come_through(spark, tmp_path, clean
     assert len(pieces) > 1 and tokenizer.decode(tokens[:-1]) == final[130].text
 
 
-def test_an_empty_corpus_gives_empty_stages(spark, tmp_path):
+def test_an_empty_corpus_gives_empty_stages_which_a_rerun_keeps(spark, tmp_path):
     assert [stage.count() for stage in run_on(spark, tmp_path, [])] == [0] * 5
+    before = files_in(tmp_path)
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
+    assert files_in(tmp_path) == before
+
+
+def test_an_operator_runs_from_the_command_line(spark, small_data, output, monkeypatch):
+    monkeypatch.setattr("blockflow.llm.__main__.build_session", lambda: spark)
+    main(f"nearest_embeddings --data-dir {small_data} --set k=2 --save {output}".split())
+    assert {row.rank for row in spark.read.parquet(output).collect()} == {1, 2}

@@ -4,11 +4,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from blockflow.llm.lines import remove_repeated_lines
+from blockflow.llm.line_index import LineIndex
+from blockflow.llm.lines import hashed_lines, remove_repeated_lines
 from blockflow.llm.perfect_hash import PerfectHash
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, plan_of, prose
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, prose
 
-ROUTES = [{}, {"max_broadcast_bytes": -1, "lines_per_task": 40}]
 BANNER = "Subscribe to our newsletter"
 
 
@@ -37,29 +37,36 @@ def test_the_hash_is_perfect_minimal_and_compact(count):
     assert 8 * len(built.bits) < 3.5 * count + 400
 
 
-@pytest.mark.parametrize("route", ROUTES)
-def test_lines_are_dropped_as_brute_force_says(spark, route):
+@pytest.mark.parametrize("limit", [1_000_000, 20])
+def test_lines_are_dropped_as_brute_force_says(spark, monkeypatch, limit):
+    monkeypatch.setattr("blockflow.llm.frames.MAX_BROADCAST_VALUES", limit)
     rng = random.Random(0)
     pool = [prose(rng.randint(1, 6), seed) for seed in range(150)]
     pool += [BANNER, f" \t{BANNER.upper()}\r", f" {BANNER}", "é" * 19, "é" * 20, "É" * 20] * 4
     texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 8))) for _ in range(90)]
     texts += [*ODD_TEXTS * 3, "\n".join([BANNER] * 500), "\n".join([prose(9, -1)] * 5)]
-    found = by_id(remove_repeated_lines(documents(spark, texts), **route))
+    found = by_id(remove_repeated_lines(documents(spark, texts), lines_per_task=limit))
     assert [tuple(found[n][2:]) for n in range(len(texts))] == list(brute_force(texts))
 
 
-@pytest.mark.parametrize("route", ROUTES)
-def test_odd_ids_clashing_columns_and_empty_tables(spark, route):
+def test_odd_ids_clashing_columns_and_empty_tables(spark):
     schema = f"{DOCUMENTS}, n_lines string, id string, shard string"
     rows = [(number, BANNER, "a", "b", None) for number in (None, -5, -5, -5, 2**62)]
-    result = remove_repeated_lines(spark.createDataFrame(rows, schema), **route)
+    result = remove_repeated_lines(spark.createDataFrame(rows, schema))
     assert sorted(result.select("doc_id", "n_lines", "n_dropped", "id").collect()) == [
         (-5, 1, 0, "b"),
         (2**62, 1, 0, "b"),
     ]
-    assert remove_repeated_lines(spark.createDataFrame([], schema), **route).collect() == []
+    assert remove_repeated_lines(spark.createDataFrame([], schema)).collect() == []
 
 
-def test_a_small_index_is_probed_without_moving_the_documents(spark):
-    plan = plan_of(remove_repeated_lines(documents(spark, [BANNER] * 3)))
-    assert "Exchange" not in plan and "Join" not in plan
+def test_the_index_is_compact_and_turns_away_lines_that_it_never_saw(spark):
+    def lines(first, last):
+        texts = spark.range(first, last).selectExpr("id", "concat('line ', id div 2) AS text")
+        return hashed_lines(texts, min_length=1)
+
+    index = LineIndex.build(lines(0, 40_000).filter("id < 2000 OR id % 2 = 0"), 5_000)
+    arrays = index.shards.select("bits", "fingerprints", "counts", "keepers").collect()
+    assert sum(len(array) for shard in arrays for array in shard) < 5 * 20_000
+    found = index.probe(lines(1_998, 44_000), min_documents=2)
+    assert sorted(found.collect()) == [(1_998, 0, 1_999), (1_999, 0, 1_999)]
