@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from blockflow.llm.arrays import byte_view, list_array, list_view, ranges, segment_sums
 from blockflow.llm.frames import unused_name
-from blockflow.llm.tokens import ID_TYPE
+from blockflow.llm.word_encoder import ID_TYPE
 from blockflow.runtime import checkpointed, shuffle_width
 
 

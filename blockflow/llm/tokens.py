@@ -4,10 +4,7 @@ Ids are held as little-endian unsigned 32-bit integers in a binary column, which
 map into memory as it is.
 """
 
-import json
-import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from blockflow.llm.arrays import (
     binary_array,
@@ -25,14 +21,11 @@ from blockflow.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
-    text_chunks,
 )
 from blockflow.llm.frames import one_row_per_id
-
-ID_TYPE = np.dtype("<u4")
+from blockflow.llm.word_encoder import ID_TYPE, WordEncoder
 
 _CHUNK_BYTES = 1 << 22
-_MAX_REMEMBERED_BYTES = 24 << 20
 
 
 def tokenize_into_pieces(
@@ -65,7 +58,7 @@ def tokenize_into_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
+            encoder = encoder or WordEncoder(definition.value)
             sizes = byte_lengths(batch["prompt"]) + byte_lengths(batch["text"])
             for start, end in chunk_bounds(sizes, _CHUNK_BYTES):
                 prompts = encoder.encode(batch["prompt"][start:end])
@@ -84,72 +77,6 @@ def tokenize_into_pieces(
     return pieces.withColumnRenamed("id", id_col)
 
 
-class _Encoder:
-    """Encodes texts, and remembers the ids of words where the tokenizer treats them one by one."""
-
-    def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return self._run(texts.fill_null(""))
-        data, offsets = byte_view(texts)
-        visible = (data > 0x20) & (data < 0x7F)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-        ids, word_offsets = byte_view(self._recall(words.dictionary).take(words.indices))
-        return binary_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        if not len(words):
-            return self._ids[:0]
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        n_known = len(self._words)
-        merged = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = merged.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._run(self._words[n_known:])])
-        return self._ids.take(merged.indices[n_known:])
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def _run(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for chunk in text_chunks(texts):
-            encodings = self._tokenizer.encode_batch_fast(
-                chunk.to_pylist(), add_special_tokens=False
-            )
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-            parts.append(binary_array(ids, offsets_of(list(map(len, lists))) * ID_TYPE.itemsize))
-        return pa.concat_arrays(parts)
-
-
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether no token reaches over the front of a space that has a visible neighbour."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in definition["added_tokens"]
-        )
-    )
-
-
 def _pieces(
     ids: pa.Array, examples: pa.Array, n_prompt: np.ndarray, max_tokens: int, loss_limit: int
 ) -> pa.RecordBatch:

@@ -1,15 +1,20 @@
 import inspect
 import random
+import string
 import zlib
 from itertools import accumulate, groupby
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from blockflow.llm.arrays import text_chunks
 from blockflow.llm.packing import assemble_sequences, fill_bins, pack_pieces
 from blockflow.llm.queries import BYTE_PAIR_TOKENIZER, packed_sequences, tokenizer_file
 from blockflow.llm.tokens import tokenize_into_pieces
+from blockflow.llm.word_encoder import WordEncoder
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, documents, prose
 
 
@@ -41,6 +46,18 @@ def test_pieces_hold_exactly_the_tokenizer_s_ids(spark, name):
     assert list(found.values()) == [encode(text) + [0] for text in texts]
 
 
+def test_encoding_word_by_word_changes_no_id(monkeypatch):
+    monkeypatch.setattr("blockflow.llm.word_encoder._MAX_REMEMBERED_BYTES", 100_000)
+    rng, encode = random.Random(2), encoder()
+    parts = [*string.printable, *"   \n\n\nab'.", "'ll", "'t", "<|endoftext|>", "\x85", "\xa0", "é"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    texts += [f"a{chr(point)}b {chr(point)}" for point in range(0x600)]
+    by_word = WordEncoder(Path(tokenizer_file(BYTE_PAIR_TOKENIZER)).read_text(encoding="utf-8"))
+    for chunk in text_chunks(pa.array(texts), 200_000):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in by_word.encode(chunk).to_pylist()]
+        assert found == list(map(encode, chunk.to_pylist()))
+
+
 def test_the_dot_product_pairs_items_that_complement_each_other():
     demands = np.array([[7, 7, 3, 3], [1, 1, 1, 1], [2, 6, 8, 4]])
     bins = fill_bins(demands, np.array([10, 4, 10]))
