@@ -122,7 +122,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving the stored ones as they are."""
-        self._refuse_half_copy()
+        self._require_settled()
         # A killed job leaves finished tasks' files pending. Under an attempt number of its own,
         # this write cannot commit them along with its rows.
         attempt = secrets.randbelow(2**31)
@@ -168,7 +168,7 @@ class Table:
         if touched is None:
             touched = self.partitions_of(batch)
         if touched:
-            self._refuse_half_copy()
+            self._require_settled()
             self._rewrite(combine(self.read(touched), batch), list(map(str, touched)))
             log.info("merged into %d partitions of %s", len(touched), self.rows_path)
         return touched
@@ -212,9 +212,11 @@ class Table:
             nothing.write.mode("overwrite").parquet(f"{self.rows_path}/{name}={emptied}")
         self._swapping.write_text("")
 
-    def _refuse_half_copy(self) -> None:
+    def _require_settled(self) -> None:
         if self._seeding.read_text():
             raise ValueError(f"{self.rows_path} is half seeded; rerun the job that created it")
+        if self._swapping.read_text():
+            raise ValueError(f"{self.rows_path} is half merged; open it again to finish that")
 
     def _partitions_in(self, folder: str) -> set[str]:
         return {name.partition("=")[2] for name in Location(self.spark, folder).data_names()}
