@@ -9,7 +9,10 @@ from blockflow.llm.arrays import list_view, owners_of, run_offsets
 from blockflow.llm.frames import is_finite_vector, one_row_per_id
 from blockflow.runtime import shuffle_width
 
-_TERMS_PER_PROBE = 8
+_LISTS_PER_PROBE = 4
+
+# A list that holds at least this share of a shard's rows is also laid out by row.
+_DENSE_SHARE = 0.25
 
 
 def quantized_terms(
@@ -93,7 +96,11 @@ class InvertedIndex:
         self._terms = terms[order][self._offsets[:-1]]
         self._highest = np.maximum.reduceat(self._weights, self._offsets[:-1])
         self._lowest = np.minimum.reduceat(self._weights, self._offsets[:-1])
-        self._postings = owners_of(np.diff(self._offsets)) * len(self.ids) + self._rows
+        self._by_row = {}
+        for number in np.flatnonzero(np.diff(self._offsets) >= _DENSE_SHARE * len(self.ids)):
+            rows, weights = self._postings(number)
+            self._by_row[number] = np.zeros(len(self.ids), np.int64)
+            self._by_row[number][rows] = weights
 
     def search(
         self, terms: np.ndarray, weights: np.ndarray, k: int
@@ -108,21 +115,20 @@ class InvertedIndex:
         scores, found = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids), bool)
         done, threshold = 0, np.iinfo(np.int64).min
         while done < len(lists) and reach[done] >= threshold:
-            postings = slice(self._offsets[lists[done]], self._offsets[lists[done] + 1])
-            rows = self._rows[postings]
-            np.add.at(scores, rows, factors[done] * self._weights[postings])
+            rows, row_weights = self._postings(lists[done])
+            np.add.at(scores, rows, factors[done] * row_weights)
             found[rows] = True
             done += 1
             # Scoring the present leaders in full raises the threshold; do so ever more rarely.
             if done.bit_count() == 1 and len(scores) > k:
-                leaders = np.argpartition(scores, -k)[-k:]
+                leaders = np.argpartition(-scores, k)[:k]
                 complete = scores[leaders] + self._probe(leaders, lists[done:], factors[done:])
                 threshold = max(threshold, complete.min())
 
         rows = np.flatnonzero(found | (reach[done] >= threshold))
-        for start in range(done, len(lists), _TERMS_PER_PROBE):
+        for start in range(done, len(lists), _LISTS_PER_PROBE):
             rows = rows[scores[rows] + reach[start] >= threshold]
-            probed = slice(start, start + _TERMS_PER_PROBE)
+            probed = slice(start, start + _LISTS_PER_PROBE)
             scores[rows] += self._probe(rows, lists[probed], factors[probed])
         rows = rows[scores[rows] >= threshold]
         best = rows[np.argsort(-scores[rows], kind="stable")[:k]]
@@ -143,11 +149,21 @@ class InvertedIndex:
         reach = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)
         return lists[order], factors[order], reach
 
+    def _postings(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        span = slice(self._offsets[number], self._offsets[number + 1])
+        return self._rows[span], self._weights[span]
+
     def _probe(self, rows: np.ndarray, lists: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """What `lists` add to the scores of `rows`, found by binary search."""
-        wanted = lists[:, None] * len(self.ids) + rows
-        places = np.searchsorted(self._postings, wanted).clip(max=len(self._postings) - 1)
-        return factors @ np.where(self._postings[places] == wanted, self._weights[places], 0)
+        """What `lists` add to the scores of `rows`, found directly or by binary search."""
+        gains = np.zeros(len(rows), np.int64)
+        for number, factor in zip(lists.tolist(), factors.tolist(), strict=True):
+            if number in self._by_row:
+                gains += factor * self._by_row[number][rows]
+            else:
+                holders, weights = self._postings(number)
+                places = holders.searchsorted(rows, "right") - 1
+                gains += factor * weights[places] * (holders[places] == rows)
+        return gains
 
 
 def _usable(rows: DataFrame) -> DataFrame:
