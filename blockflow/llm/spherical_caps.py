@@ -13,12 +13,11 @@ import numpy as np
 
 from blockflow.llm.arrays import GOLDEN, mix
 
-_BLOCKS = 4
 _MIN_WIDTH = 64
-_MIN_CODEWORDS = 16
-_DIRECTIONS_PER_VECTOR = 256
-_PASSED_PER_CODE = 2
+_MIN_CODEWORDS, _MAX_CODEWORDS = 16, 1_536
+_PASSED_PER_CODE = 1
 _TRIAL_PAIRS = 1_500
+_ROWS_AT_ONCE = 256
 
 
 def code_width(length: int) -> int:
@@ -48,8 +47,9 @@ class CapFilters:
         rotation is random, trials on random pairs hold for any data.
         """
         random = np.random.default_rng([seed, width])
-        per_block = math.ceil((n_vectors * _DIRECTIONS_PER_VECTOR) ** (1 / _BLOCKS))
-        shape = (_BLOCKS, max(per_block, _MIN_CODEWORDS), width // _BLOCKS)
+        blocks, per_block = _code_size(n_vectors)
+        shape = (blocks, per_block, math.ceil(width / blocks))
+        width = blocks * shape[2]
 
         first, aside = _unit(random.normal(size=(2, _TRIAL_PAIRS, width)))
         aside = _unit(aside - first * (first * aside).sum(axis=1, keepdims=True))
@@ -73,9 +73,11 @@ class CapFilters:
         rows, filters = [], []
         for code, (signs, codewords) in enumerate(zip(self.signs, self.codewords, strict=True)):
             rotated = (units * signs[:length]) @ self.rotation[:length]
-            passing, directions = list_decode(_block_scores(rotated, codewords), self.height)
-            rows.append(passing)
-            filters.append(mix(directions.view(np.uint64) * GOLDEN + code))
+            for start in range(0, len(units), _ROWS_AT_ONCE):
+                scores = _block_scores(rotated[start : start + _ROWS_AT_ONCE], codewords)
+                passing, directions = list_decode(scores, self.height)
+                rows.append(start + passing)
+                filters.append(mix(directions.view(np.uint64) * GOLDEN + code))
         return np.concatenate(rows), np.concatenate(filters)
 
 
@@ -97,8 +99,20 @@ def list_decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarr
     return rows, directions
 
 
+def _code_size(n_vectors: int) -> tuple[int, int]:
+    """The number of blocks, and of codewords in each.
+
+    Directions that share codewords tend to be passed together, which wastes filters. So a code has
+    as few blocks as keep decoding affordable, and the more it has, the more directions it needs.
+    """
+    blocks = 2
+    while (per_block := math.ceil((2 * blocks**4 * n_vectors) ** (1 / blocks))) > _MAX_CODEWORDS:
+        blocks += 1
+    return blocks, max(per_block, _MIN_CODEWORDS)
+
+
 def _block_scores(vectors: np.ndarray, codewords: np.ndarray) -> np.ndarray:
-    blocks = vectors.reshape(len(vectors), _BLOCKS, -1).transpose(1, 0, 2)
+    blocks = vectors.reshape(len(vectors), len(codewords), -1).transpose(1, 0, 2)
     return blocks @ codewords.transpose(0, 2, 1)
 
 

@@ -23,7 +23,8 @@ def tiled(members: DataFrame, payloads: DataFrame, slice_size: int) -> DataFrame
 
     Active members meet all others of their group; the rest need not meet one another. The sizes
     in a slice add up to about `slice_size`. The result adds `is_left` and `is_right`, both true
-    where a slice meets itself, and is laid out for `whole_tiles`.
+    where a slice meets itself, and is laid out for `whole_tiles`. Of groups with the same members,
+    only the one of the smallest number is dealt.
     """
     active, size = F.col("active"), F.col("size")
     groups = members.groupBy("group").agg(
@@ -31,8 +32,11 @@ def tiled(members: DataFrame, payloads: DataFrame, slice_size: int) -> DataFrame
         F.count_if(active).alias("n_active"),
         F.ceil(F.sum(F.when(active, size).otherwise(0)) / slice_size).alias("active_slices"),
         F.ceil(F.sum(F.when(active, 0).otherwise(size)) / slice_size).alias("other_slices"),
+        F.struct(F.min("id"), F.bit_xor(F.xxhash64("id", active))).alias("roster"),
     )
-    groups = checkpointed(groups.filter("n_rows > 1 AND n_active > 0"))
+    groups = groups.filter("n_rows > 1 AND n_active > 0")
+    unrepeated = groups.groupBy(*groups.columns[1:]).agg(F.min("group").alias("group"))
+    groups = checkpointed(unrepeated.drop("roster"))
     active_slices, other_slices = F.col("active_slices"), F.col("other_slices")
     own = F.when(active, F.pmod(F.xxhash64("id"), active_slices)).otherwise(
         active_slices + F.pmod(F.xxhash64("id"), other_slices)

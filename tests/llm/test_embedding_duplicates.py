@@ -31,13 +31,13 @@ def test_list_decoding_finds_exactly_the_directions_above_the_height():
     assert list(zip(*list_decode(scores, 2.5), strict=True)) == expected
 
 
-@pytest.mark.parametrize("sparse", [False, True])
-def test_pairs_at_the_bound_share_a_filter_and_random_pairs_rarely_do(sparse):
+@pytest.mark.parametrize("sparse, count", [(False, 50_000), (True, 50_000), (False, 200_000)])
+def test_pairs_at_the_bound_share_a_filter_and_random_pairs_rarely_do(sparse, count):
     rng = np.random.default_rng(1)
     first = np.eye(64)[rng.integers(64, size=4_000)] if sparse else unit(
         rng.normal(size=(4_000, 64))
     )
-    filters = CapFilters.design(64, 50_000, 0.98, 1e-7, seed=0)
+    filters = CapFilters.design(64, count, 0.98, 1e-7, seed=0)
     own, near, far = (
         set(zip(*filters.passed_by(vectors), strict=True))
         for vectors in (first, turned(first, 0.98, rng), unit(rng.normal(size=first.shape)))
