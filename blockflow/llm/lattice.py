@@ -30,41 +30,46 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         unknown_cost = F.lit(max(vocabulary.pieces["cost"].to_pylist()) + _UNKNOWN_PENALTY)
 
     length, start, end = F.length("word"), F.col("start"), F.col("end")
-    known = F.col("piece_id").isNotNull()
-    edge = F.struct(
-        start,
-        end,
-        F.coalesce("cost", unknown_cost).alias("cost"),
-        F.when(known, F.array("piece_id")).otherwise(_byte_ids("piece", vocabulary)).alias("ids"),
-    )
+    edge = F.struct(start, end, F.coalesce("cost", unknown_cost).alias("cost"), "piece_id")
     lattices = (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
         .withColumn("end", F.explode(F.sequence(start + 1, F.least(length, start + longest))))
         .withColumn("piece", F.col("word").substr(start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
-        .filter(known | (end == start + 1))
+        .filter(F.col("piece_id").isNotNull() | (end == start + 1))
         .groupBy(*words.columns)
         .agg(F.collect_list(edge).alias("edges"))
     )
 
     def advance(best: Column, position: Column) -> Column:
-        paths = F.transform(
+        arrivals = F.transform(
             F.filter("edges", lambda edge: edge.end == position),
-            lambda edge: _path(
-                extend(best[edge.start].cost, edge), F.concat(best[edge.start].ids, edge.ids)
-            ),
+            lambda edge: _step(extend(best[edge.start].cost, edge), edge.start, edge.piece_id),
         )
-        return F.concat(best, F.array(F.array_min(paths)))
+        return _joined(best, F.array(F.array_min(arrivals)))
 
-    origin = F.array(_path(start_cost, F.array().cast("array<int>")))
-    ids = F.aggregate(
-        F.sequence(F.lit(1), length), origin, advance, lambda best: F.element_at(best, -1).ids
-    )
+    def trace_back(best: Column) -> Column:
+        def retreat(path: Column, position: Column) -> Column:
+            step = best[position]
+            spelled = _byte_ids(F.col("word").substr(position, F.lit(1)), vocabulary)
+            ids = F.when(step.piece_id.isNull(), spelled).otherwise(F.array(step.piece_id))
+            longer = _suffix(step.start, _joined(ids, path.ids))
+            return F.when(position == path.start, longer).otherwise(path)
+
+        nothing = _suffix(length, F.array().cast("array<int>"))
+        return F.aggregate(F.sequence(length, F.lit(1)), nothing, retreat).ids
+
+    origin = F.array(_step(start_cost, F.lit(0), F.lit(0)))
+    ids = F.aggregate(F.sequence(F.lit(1), length), origin, advance, trace_back)
     return lattices.select(*words.columns, ids.alias("ids"))
 
 
-def _path(cost: Column, ids: Column) -> Column:
-    return F.struct(cost.alias("cost"), ids.alias("ids"))
+def _step(cost: Column, start: Column, piece_id: Column) -> Column:
+    return F.struct(cost.alias("cost"), start.alias("start"), piece_id.alias("piece_id"))
+
+
+def _suffix(start: Column, ids: Column) -> Column:
+    return F.struct(start.alias("start"), ids.alias("ids"))
 
 
 def _add_costs(cost: Column, edge: Column) -> Column:
@@ -73,10 +78,16 @@ def _add_costs(cost: Column, edge: Column) -> Column:
 
 def _pool_merges(merges: Column, edge: Column) -> Column:
     shift = F.shiftleft(edge.start.cast("long"), POSITION_SHIFT)
-    return F.sort_array(F.concat(merges, F.transform(edge.cost, lambda merge: merge + shift)))
+    pooled = F.sort_array(_joined(merges, F.transform(edge.cost, lambda merge: merge + shift)))
+    return F.when(F.size(edge.cost) > 0, pooled).otherwise(merges)
+
+
+def _joined(first: Column, second: Column) -> Column:
+    """Within a lambda, where nothing is compiled, this is cheaper than `concat`."""
+    return F.flatten(F.array(first, second))
 
 
-def _byte_ids(character: str, vocabulary: Vocabulary) -> Column:
+def _byte_ids(character: Column, vocabulary: Vocabulary) -> Column:
     by_value = F.lit(vocabulary.byte_ids)
     digit_pairs = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
     return F.transform(digit_pairs, lambda digits: by_value[F.conv(digits, 16, 10).cast("int")])

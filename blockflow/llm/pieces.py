@@ -1,5 +1,8 @@
 """Encode documents to SentencePiece ids through a relational lattice, and decode them again."""
 
+import json
+from base64 import b64encode
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +13,6 @@ from blockflow.llm.arrays import (
     Words,
     binary_array,
     byte_view,
-    chunk_bounds,
     code_points,
     list_array,
     list_view,
@@ -18,6 +20,7 @@ from blockflow.llm.arrays import (
     word_hashes,
 )
 from blockflow.llm.blocks import TextBlocks, block_texts
+from blockflow.llm.expressions import let
 from blockflow.llm.frames import one_row_per_id
 from blockflow.llm.lattice import segment_words
 from blockflow.llm.vocabulary import SPACE_MARK, Vocabulary
@@ -48,7 +51,7 @@ def encode_pieces(
     itself. User-defined symbols are treated as ordinary pieces.
 
     A null or empty text has no ids, and a text of any length is encoded whole. Among unigram
-    paths of equal cost, the smaller ids win. Rows without an id are left out, rows sharing one
+    paths of equal cost, longer last pieces win. Rows without an id are left out, rows sharing one
     count once, by their greatest text, and other columns are ignored. An empty table gives an
     empty one.
     """
@@ -102,28 +105,14 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
     Null gives null. Control ids, null ids and ids outside the vocabulary spell nothing, and bytes
     that form no character become U+FFFD. The model reads U+2581 as a space, so it decodes as one.
     """
-    surfaces = vocabulary.surfaces
-    adds_space = vocabulary.processor().normalize("a").startswith(SPACE_MARK)
-
-    @F.arrow_udf("binary")
-    def join_surfaces(lists: pa.Array) -> pa.Array:
-        values, offsets = list_view(lists)
-        table = pa.concat_arrays([surfaces, pa.array([b""])])
-        texts = []
-        for start, end in chunk_bounds(np.diff(offsets)):
-            numbers = values[offsets[start] : offsets[end]]
-            known = (numbers >= 0) & (numbers < len(surfaces))
-            parts = table.take(np.where(known, numbers, len(surfaces)).astype(np.int32))
-            data, part_offsets = byte_view(parts)
-            first_parts = offsets[start : end + 1] - offsets[start]
-            texts.append(binary_array(data, part_offsets[first_parts]))
-        texts = pc.if_else(lists.is_valid(), pa.concat_arrays(texts), None)
-        if adds_space:
-            shortened = pc.binary_replace_slice(texts, 0, 1, "")
-            return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
-        return texts
-
-    return F.make_valid_utf8(join_surfaces(ids).cast("string"))
+    encoded = json.dumps([b64encode(surface).decode() for surface in vocabulary.surfaces])
+    # Spark folds this into one constant. Its strings may hold single bytes until they are joined.
+    surfaces = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
+    joined = F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), "")
+    text = F.make_valid_utf8(joined)
+    if vocabulary.processor().normalize("a").startswith(SPACE_MARK):
+        text = let(text, lambda text: F.substr(text, 1 + text.startswith(" ").cast("int")))
+    return text.alias("text")
 
 
 def _cut(texts: pa.Array, inner_pairs: pa.Array) -> tuple[pa.Array, np.ndarray]:

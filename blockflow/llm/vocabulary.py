@@ -45,7 +45,7 @@ class Vocabulary:
         return self.processor().piece_to_id([f"<0x{value:02X}>" for value in range(256)])
 
     @cached_property
-    def surfaces(self) -> pa.Array:
+    def surfaces(self) -> list[bytes]:
         """The bytes to which each id decodes; control ids give none."""
         processor = self.processor()
         surfaces = [
@@ -56,7 +56,7 @@ class Vocabulary:
         ]
         for value, number in enumerate(self.byte_ids):
             surfaces[number] = bytes([value])
-        return pa.array(surfaces, pa.binary())
+        return surfaces
 
     @cached_property
     def pieces(self) -> pa.Table:
