@@ -84,14 +84,14 @@ def train_language_model(
     dimensions: int = 16,
     steps: int = 2_000,
     learning_rate: float = 2.0,
-    target_precision: float = 0.95,
+    target_precision: float = 0.99,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit the model by stochastic gradient descent on at most `max_examples` labelled documents.
 
     The sample is balanced over languages, and an example takes 1.5 kB however long its text is.
     A fifth of it is kept from the descent to calibrate the probabilities and to find the lowest
-    threshold, from one half up, at which accepted excerpts reach `target_precision`.
+    threshold between 0.5 and 0.9 at which accepted excerpts reach `target_precision`.
 
     Rows without id, language or letters teach nothing, and rows that share an id count once.
     Without any example, the model calls every text undetermined.

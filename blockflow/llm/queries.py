@@ -75,7 +75,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(_read(spark, data_dir, "documents"))
     single_spaced = F.trim(F.regexp_replace("kept_text", r"\s(?:\s+|(?<! ))", " "))
     digest = F.sha2(single_spaced, 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,5 +13,6 @@ def test_the_query_gives_what_its_sql_states(spark, medium_data, query):
     for table in ("documents", "embeddings"):
         connection.read_parquet(f"{medium_data}/{table}.parquet").create_view(table)
     expected = connection.sql(equivalent_sql(query.__name__))
-    found = query(spark, medium_data).select(expected.columns)
+    found = query(spark, medium_data)
+    assert found.columns == expected.columns
     assert sorted(found.collect()) == sorted(expected.fetchall())
