@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.llm.arrays import CHUNK_BYTES, byte_lengths, chunk_bounds
+from blockflow.llm.workers import map_batches
 from blockflow.runtime import shuffle_width
 
 
@@ -46,7 +47,7 @@ class TextBlocks:
                     yield pa.record_batch({"id": ids, "size": sizes[start:end], "packed": packed})
 
         rows = (
-            documents.mapInArrow(compress, "id long, size long, packed binary")
+            map_batches(documents, compress, "id long, size long, packed binary")
             .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
             .repartition(shuffle_width(spark), "block")
         )

@@ -13,6 +13,7 @@ from blockflow.llm.components import connected_components, local_components, rel
 from blockflow.llm.frames import is_finite_vector, join_salted, one_row_per_id
 from blockflow.llm.spherical_caps import CapFilters, code_width
 from blockflow.llm.tiles import tiled, whole_tiles
+from blockflow.llm.workers import map_batches
 from blockflow.runtime import checkpointed, shuffle_width
 
 
@@ -142,7 +143,7 @@ def _verified(vectors: DataFrame, min_cosine: float, vectors_per_slice: int) ->
         ).alias("group"), F.lit(1).alias("size"), F.lit(True).alias("active")
     )
     tiles = tiled(members, vectors, vectors_per_slice)
-    return checkpointed(tiles.mapInArrow(verify, "id long, n_links long, root long"))
+    return checkpointed(map_batches(tiles, verify, "id long, n_links long, root long"))
 
 
 def _links_by_tile(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blockflow.llm.arrays import list_view, offsets_of, segment_sums, struct_array, text_chunks
 from blockflow.llm.frames import training_sample, with_fields
+from blockflow.llm.workers import limit_batch_bytes
 
 UNDETERMINED = "und"
 
@@ -102,6 +103,7 @@ def train_language_model(
         bags = (bag for chunk in text_chunks(texts) for bag in _subwords(chunk, buckets))
         return pa.array([_spread(bag) for bag in bags], pa.list_(pa.int32()))
 
+    limit_batch_bytes(documents.sparkSession)
     rows = documents.select(
         F.col(id_col).alias("id"),
         F.col(language_col).cast("string").alias("label"),
@@ -142,6 +144,7 @@ def identify_languages(
     is null or has no letter is `und`, scores 0 and is rejected. Columns of these three names are
     replaced and all others pass through; an empty table gives an empty one.
     """
+    limit_batch_bytes(documents.sparkSession)
     return with_fields(documents, model.predict(F.col(text_col)))
 
 

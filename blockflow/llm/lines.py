@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blockflow.llm.arrays import byte_lengths, chunk_bounds, struct_array
 from blockflow.llm.frames import broadcast_if_few, one_row_per_id, unused_name, with_fields
 from blockflow.llm.line_index import LineIndex
+from blockflow.llm.workers import map_batches
 from blockflow.runtime import checkpointed
 
 
@@ -65,7 +66,7 @@ def hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
                 yield _hash_lines(batch[start:end], min_length)
 
     schema = "id long, line_no int, is_first boolean, high long, low long"
-    return documents.mapInArrow(hash_lines, schema)
+    return map_batches(documents, hash_lines, schema)
 
 
 def _hash_lines(documents: pa.RecordBatch, min_length: int) -> pa.RecordBatch:

@@ -29,6 +29,7 @@ from blockflow.llm.probminhash import (
     signatures,
 )
 from blockflow.llm.tiles import tiled, whole_tiles
+from blockflow.llm.workers import map_batches
 from blockflow.runtime import checkpointed
 
 # Keeps a pair that lies exactly at the threshold from being lost to rounding.
@@ -120,7 +121,7 @@ def _signed(rows: DataFrame, shingle_words: int, bands: int, rows_per_band: int)
 
     schema = "id long, has_text boolean, content binary, size long, buckets array<long>"
     has_text, own_id = F.col("has_text"), F.col("id").cast("string").cast("binary")
-    return rows.mapInArrow(sign, schema).select(
+    return map_batches(rows, sign, schema).select(
         "id",
         "size",
         F.when(has_text, F.col("content")).otherwise(own_id).alias("content"),
@@ -189,7 +190,7 @@ class _Verifier:
                     ends = np.array(links, np.int64).reshape(-1, 2)
                     yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
-        return tiled(members, self.texts, self.slice_bytes).mapInArrow(verify, "a long, b long")
+        return map_batches(tiled(members, self.texts, self.slice_bytes), verify, "a long, b long")
 
     def without_loners(self, members: DataFrame) -> DataFrame:
         """Take from groups of several slices the documents that provably have no partner there.
@@ -236,7 +237,7 @@ class _Verifier:
                     )
 
         schema = "id long, component long, shingle long, share double"
-        return documents.join(self.texts, "id").mapInArrow(explode, schema)
+        return map_batches(documents.join(self.texts, "id"), explode, schema)
 
 
 def _tile_links(

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from blockflow.llm.arrays import byte_view, list_array, list_view, ranges, segment_sums
 from blockflow.llm.frames import unused_name
 from blockflow.llm.word_encoder import ID_TYPE
+from blockflow.llm.workers import map_batches
 from blockflow.runtime import checkpointed, shuffle_width
 
 
@@ -103,9 +104,8 @@ def assemble_sequences(packed: DataFrame, max_tokens: int = 1_024, pad_id: int =
     schema = (
         "sequence_id long, input_ids array<int>, segment_ids array<int>, loss_mask array<boolean>"
     )
-    return sequences.select(
-        "sequence_id", "parts.length", "parts.loss_tokens", "parts.ids"
-    ).mapInArrow(pad, schema)
+    columns = ("sequence_id", "parts.length", "parts.loss_tokens", "parts.ids")
+    return map_batches(sequences.select(*columns), pad, schema)
 
 
 def _padded(sequences: pa.RecordBatch, max_tokens: int, pad_id: int) -> pa.RecordBatch:

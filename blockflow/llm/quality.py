@@ -28,6 +28,7 @@ from blockflow.llm.arrays import (
 )
 from blockflow.llm.factorization import FactorizationMachine, SparseRows
 from blockflow.llm.frames import training_sample
+from blockflow.llm.workers import limit_batch_bytes
 from blockflow.runtime import checkpointed
 
 # The kinds of ASCII characters whose shares describe a text. All other bytes form one more kind.
@@ -93,6 +94,7 @@ def train_quality_model(
             parts.append(struct_array(features=features, values=values))
         return pa.concat_arrays(parts)
 
+    limit_batch_bytes(documents.sparkSession)
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     described = checkpointed(
         documents.select(
@@ -145,6 +147,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text_col: str = "te
             scores.append(model.machine.probabilities(_scaled(rows, model.centres, model.spreads)))
         return pa.array(np.concatenate(scores))
 
+    limit_batch_bytes(documents.sparkSession)
     score = quality(text_col, _metadata(documents, model.metadata_cols))
     scored = documents.withColumn("score", score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -24,8 +24,9 @@ from blockflow.llm.arrays import (
 )
 from blockflow.llm.frames import one_row_per_id
 from blockflow.llm.word_encoder import ID_TYPE, WordEncoder
+from blockflow.llm.workers import map_batches
 
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 5 << 20
 
 
 def tokenize_into_pieces(
@@ -73,7 +74,7 @@ def tokenize_into_pieces(
         F.make_valid_utf8(text_col).alias("text"),
     )
     schema = "id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
-    pieces = one_row_per_id(rows, "id", "text", "prompt").mapInArrow(tokenize, schema)
+    pieces = map_batches(one_row_per_id(rows, "id", "text", "prompt"), tokenize, schema)
     return pieces.withColumnRenamed("id", id_col)
 
 
