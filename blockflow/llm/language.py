@@ -86,13 +86,16 @@ def train_language_model(
     steps: int = 2_000,
     learning_rate: float = 2.0,
     target_precision: float = 0.99,
+    max_rejected: float = 0.002,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit the model by stochastic gradient descent on at most `max_examples` labelled documents.
 
     The sample is balanced over languages, and an example takes 1.5 kB however long its text is.
     A fifth of it is kept from the descent to calibrate the probabilities and to find the lowest
-    threshold between 0.5 and 0.9 at which accepted excerpts reach `target_precision`.
+    threshold between 0.5 and 0.9 at which accepted excerpts reach `target_precision`. Labels of
+    mixed texts can put that out of reach, so the threshold also stops rising before it rejects
+    more than `max_rejected` of these examples as a whole.
 
     Rows without id, language or letters teach nothing, and rows that share an id count once.
     Without any example, the model calls every text undetermined.
@@ -131,7 +134,9 @@ def train_language_model(
         _descend(embeddings, softmax, examples[~spared], labels[~spared], rates, random)
     if spared.any():
         evidence = embeddings @ softmax
-        calibration = _calibrate(evidence, examples[spared], labels[spared], target_precision)
+        calibration = _calibrate(
+            evidence, examples[spared], labels[spared], target_precision, max_rejected
+        )
     return LanguageModel(tuple(languages), embeddings, softmax, *calibration)
 
 
@@ -219,7 +224,11 @@ def _descend(
 
 
 def _calibrate(
-    evidence: np.ndarray, examples: np.ndarray, labels: np.ndarray, target_precision: float
+    evidence: np.ndarray,
+    examples: np.ndarray,
+    labels: np.ndarray,
+    target_precision: float,
+    max_rejected: float,
 ) -> tuple[float, float, float]:
     """The scaling of least log loss on unseen excerpts, and the threshold for rejection."""
     logits = np.array(
@@ -235,7 +244,10 @@ def _calibrate(
     scaling = min(product(np.geomspace(0.25, 8, 16).tolist(), (0, 4, 16, 64)), key=log_loss)
     shares = _calibrated(logits, counts, *scaling)
     scores, correct = shares.max(axis=1), shares.argmax(axis=1) == truth
-    for threshold in np.linspace(0.5, 0.9, 41).tolist():
+    whole_logits = np.array([evidence[bag].mean(axis=0) for bag in examples])
+    whole_scores = _calibrated(whole_logits, np.array(examples.shape[1:]), *scaling).max(axis=1)
+    highest = np.quantile(whole_scores, max_rejected, method="lower") - 0.01
+    for threshold in np.linspace(0.5, np.clip(highest, 0.5, 0.9), 41).tolist():
         accepted = scores > threshold
         if correct[accepted].sum() >= target_precision * accepted.sum():
             break

@@ -58,6 +58,17 @@ def test_without_examples_everything_is_undetermined(spark):
     assert identify_languages(documents(spark, ["words"]), blank).first().lang_pred == "und"
 
 
+def test_mixed_texts_among_the_examples_do_not_make_rejection_harsh(spark):
+    names = list(SYLLABLES) * 100
+    rows = [
+        (n, f"{prose(40, n, name)} {prose(n % 7 * 8, -n, names[n - 1])}", name)
+        for n, name in enumerate(names)
+    ]
+    mixed = spark.createDataFrame(rows, LABELLED)
+    assert train_language_model(mixed, steps=500).threshold < 0.55
+    assert train_language_model(mixed, steps=500, max_rejected=1).threshold > 0.8
+
+
 def test_one_example_is_enough_to_train(spark):
     one = spark.createDataFrame([(1, "only text", "north")], LABELLED)
     row = identify_languages(one, train_language_model(one, steps=10)).first()
