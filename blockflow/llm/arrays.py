@@ -114,11 +114,6 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def code_points(data: np.ndarray) -> np.ndarray:
-    """Decode valid UTF-8 bytes."""
-    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-
-
 def split_words(texts: pa.Array) -> Words:
     """Find the runs of bytes between ASCII white space."""
     data, offsets = byte_view(texts)

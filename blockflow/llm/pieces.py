@@ -13,7 +13,6 @@ from blockflow.llm.arrays import (
     Words,
     binary_array,
     byte_view,
-    code_points,
     list_array,
     list_view,
     run_offsets,
@@ -71,7 +70,7 @@ def encode_pieces(
 
     def ask_for_words(block: pa.Table) -> pa.Table:
         chunks = block_texts(block, _CHUNK_BYTES)
-        words = pa.chunked_array(pc.unique(_cut(texts, inner_pairs)[0]) for _, texts in chunks)
+        words = pa.chunked_array(_cut(texts, inner_pairs)[0].dictionary for _, texts in chunks)
         words = pc.unique(words.filter(pc.less_equal(pc.utf8_length(words), max_lattice_length)))
         number = block["block"][0].as_py()
         return _requests(number, words, number % n_regions * shards_per_region, shards_per_region)
@@ -80,11 +79,12 @@ def encode_pieces(
         solved = pc.list_flatten(pc.split_pattern(answers["words"], SPACE_MARK)).combine_chunks()
         ends = np.cumsum(list_view(answers["lengths"])[0])
         solutions = list_array(list_view(answers["ids"])[0], np.append(0, ends))
+        chunks = [(ids, *_cut(part, inner_pairs)) for ids, part in block_texts(block, _CHUNK_BYTES)]
+        places = pc.index_in(pa.concat_arrays(words.dictionary for _, words, _ in chunks), solved)
         batches = []
-        for ids, texts in block_texts(block, _CHUNK_BYTES):
-            words, text_offsets = _cut(texts, inner_pairs)
-            words = words.dictionary_encode()
-            spellings = solutions.take(pc.index_in(words.dictionary, solved))
+        for ids, words, text_offsets in chunks:
+            spellings = solutions.take(places[: len(words.dictionary)])
+            places = places[len(words.dictionary) :]
             if spellings.null_count:
                 too_long = pc.if_else(spellings.is_null(), words.dictionary, None).to_pylist()
                 encoded = [word and plain_encoder.encode(word) for word in too_long]
@@ -115,16 +115,19 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
     return text.alias("text")
 
 
-def _cut(texts: pa.Array, inner_pairs: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, inner_pairs: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words that make up the texts, and each text's offset among them."""
     data, offsets = byte_view(texts)
-    points = code_points(data).astype(np.int64)
-    joined = pc.is_in(points[:-1] << 21 | points[1:], inner_pairs).to_numpy(zero_copy_only=False)
-    is_cut = np.append((data & 0xC0) != 0x80, True)
-    is_cut[np.flatnonzero(is_cut)[1:-1][joined]] = False
+    is_border = np.append((data & 0xC0) != 0x80, True)
+    last_bytes = data[is_border[1:]].astype(np.uint16)
+    parts = np.ones(len(last_bytes) + 1, bool)
+    parts[1:-1] = ~inner_pairs.take(last_bytes[:-1] << 8 | last_bytes[1:])
+    is_cut = np.zeros(len(is_border), bool)
+    is_cut[is_border] = parts
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+    words = binary_array(data, cuts).view(pa.string())
+    return words.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
 def _requests(block: int, words: pa.Array, first_shard: int, n_shards: int) -> pa.Table:

@@ -5,6 +5,7 @@ from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
@@ -88,11 +89,16 @@ class Vocabulary:
         return table.drop_null()
 
     @cached_property
-    def inner_pairs(self) -> pa.Array:
-        """The pairs of characters that are neighbours within some piece, as `a << 21 | b`."""
-        pieces = self.pieces["piece"].to_pylist()
-        pairs = {ord(a) << 21 | ord(b) for piece in pieces for a, b in pairwise(piece)}
-        return pa.array(sorted(pairs), pa.int64())
+    def inner_pairs(self) -> np.ndarray:
+        """Whether two characters may be neighbours within a piece, by `256 * a + b`.
+
+        `a` and `b` are their last bytes, so a pair can be wrongly allowed but never wrongly denied.
+        """
+        allowed = np.zeros(256 * 256, bool)
+        for piece in self.pieces["piece"].to_pylist():
+            for a, b in pairwise(piece):
+                allowed[256 * a.encode()[-1] + b.encode()[-1]] = True
+        return allowed
 
 
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
