@@ -23,9 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
     steps = cycle([other < node, other > node])
     edges = checkpointed(_distinct_edges(links))
-    tasks = max(
-        links.sparkSession.sparkContext.defaultParallelism, edges.count() // _LINKS_PER_TASK
-    )
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, edges.count() // _LINKS_PER_TASK)
     reverse = F.struct(other.alias("node"), node.alias("other"))
     while True:
         neighbours = edges.coalesce(tasks).select(F.inline(F.array(F.struct(node, other), reverse)))

@@ -138,9 +138,10 @@ def _verified(vectors: DataFrame, min_cosine: float, vectors_per_slice: int) ->
             yield findings.filter(pa.array(n_links > 0))
 
     members = vectors.select(
-        "id", F.explode(
-            "filters"
-        ).alias("group"), F.lit(1).alias("size"), F.lit(True).alias("active")
+        "id",
+        F.explode("filters").alias("group"),
+        F.lit(1).alias("size"),
+        F.lit(True).alias("active"),
     )
     tiles = tiled(members, vectors, vectors_per_slice)
     return checkpointed(map_batches(tiles, verify, "id long, n_links long, root long"))

@@ -199,11 +199,8 @@ class _Verifier:
         cannot exceed the share of a document's shingles that other components have too, and that
         share takes one aggregation to find, while tiles grow with the square of a group.
         """
-        groups = members.groupBy("group").agg(
-            F.count("*").alias("n_rows"), F.sum(
-                F.when(F.col("active"), F.col("size"))
-            ).alias("load")
-        )
+        load = F.sum(F.when(F.col("active"), F.col("size")))
+        groups = members.groupBy("group").agg(F.count("*").alias("n_rows"), load.alias("load"))
         crowded = checkpointed(groups.filter(F.col("load") > self.slice_bytes))
         if not crowded.count():
             return members

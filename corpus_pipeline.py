@@ -1,7 +1,9 @@
 """Turn raw documents into packed training sequences, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns that they were given.
+input tables. All but the last return the columns that they were given, whatever their names, and
+let nulls in the other columns pass. Texts of any length are read whole, and an empty table gives an
+empty one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn languages from the labelled documents, and drop the documents that the model rejects.
 
     Null texts and texts without letters go, and so does everything if no document has a language.
+    Repeated rows and rows without an id are judged like any other.
     """
     identified = identify_languages(_set_aside(docs), train_language_model(docs))
     return _restored(identified.filter(~F.col("rejected")))
@@ -31,7 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out boilerplate lines. A document goes only if it loses every line.
 
-    From here on each id has one row: rows without one go, and of repeats the greatest text stays.
+    Null and empty texts stay as they are. Rows without an id go, and of rows that share one, that
+    of the greatest text stays.
     """
     cleaned = remove_repeated_lines(_set_aside(docs))
     text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))
@@ -41,20 +45,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of exact and near copies the document with the smallest id."""
+    """Keep of each group of exact and near copies the document with the smallest id.
+
+    Null texts all stay, and texts without words are copies of one another. Rows without an id go,
+    and of rows that share one, that of the greatest text counts.
+    """
     docs = one_row_per_id(docs, "doc_id", "text")
     copies = group_near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
     return filter_by_ids(docs, copies, "left_anti").select(docs["*"])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. All documents stay, those with a null text too."""
+    """Replace every secret by a placeholder. All rows stay, be they repeated, null or empty."""
     scanned = scan_secrets(_set_aside(docs))
     return _rewritten(scanned, docs, redact(F.col("text"), F.col("secrets")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece of every document with its token ids and its place in a sequence."""
+    """Return every piece of every document with its token ids and its place in a sequence.
+
+    A null or empty text is its end token alone. Rows without an id go, and of rows that share one,
+    that of the greatest text counts.
+    """
     pieces = tokenize_into_pieces(docs, tokenizer_file(BYTE_PAIR_TOKENIZER))
     return pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -57,6 +59,26 @@ def test_each_stage_acts_and_clean_documents_come_through(spark, tmp_path, clean
     assert len(pieces) > 1 and tokenizer.decode(tokens[:-1]) == final[130].text
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [None, 5, 5]),
+        ("line_dedup", [1, 2, 3, 4, 5]),
+        ("minhash_near_dedup", [1, 2, 3, 5]),
+        ("secret_scan", [None, 1, 2, 3, 4, 5, 5]),
+        ("packing", [1, 2, 3, 4, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, name, expected):
+    texts = {None: "no id", 1: None, 2: None, 3: "", 4: "", 5: prose(150_000, 0)}
+    rows = [(number, texts[number], "north", None, "s", "r", None) for number in [*texts, 5]]
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.createDataFrame(rows, SCHEMA), "")
+    found = (result.filter("start = 0") if name == "packing" else result).collect()
+    assert Counter(row.doc_id for row in found) == Counter(expected)
+    if name != "packing":
+        assert all((row.text, *row[4:]) == (texts[row.doc_id], "s", "r", None) for row in found)
+
+
 def test_an_empty_corpus_gives_empty_stages_which_a_rerun_keeps(spark, tmp_path):
     assert [stage.count() for stage in run_on(spark, tmp_path, [])] == [0] * 5
     before = files_in(tmp_path)

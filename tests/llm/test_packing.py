@@ -103,9 +103,8 @@ def test_odd_ids_clashing_columns_and_empty_tables(spark):
         (3, 1, 0, 0),
         (4, 1, 0, 1),
     ]
-    assert pack_pieces(
-        tokenize_into_pieces(spark.createDataFrame([], schema), path)
-    ).collect() == []
+    no_pieces = tokenize_into_pieces(spark.createDataFrame([], schema), path)
+    assert pack_pieces(no_pieces).collect() == []
 
 
 def test_sample_documents_are_packed_whole_with_little_padding(spark, medium_data):

@@ -2,6 +2,7 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blockflow.llm.factorization import FactorizationMachine, SparseRows
 from blockflow.llm.quality import score_quality, train_quality_model
@@ -66,3 +67,12 @@ def test_held_out_labels_are_predicted(spark, medium_data):
     rows = quality_scores(spark, medium_data).filter("held_out").join(labels, "doc_id").collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.quality == label]) > 0.9
+
+
+def test_held_out_labels_do_not_reach_the_model(spark, small_data, tmp_path):
+    flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
+    labels = spark.read.parquet(f"{small_data}/labels.parquet")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{small_data}/documents.parquet")
+    first, second = (quality_scores(spark, folder) for folder in (small_data, str(tmp_path)))
+    assert first.collect() == second.collect()
