@@ -62,9 +62,8 @@ def test_a_field_fits_only_with_the_right_json_type(spark, inputs, output):
         + [(len(cases), None, None, None, None, "from")],
     )
     for verdict, count in {"fitting": 4, "rejected": 6}.items():
-        assert spark.read.parquet(
-            f"{output}/conformed_records/rows/verdict={verdict}"
-        ).count() == count
+        table = spark.read.parquet(f"{output}/conformed_records/rows/verdict={verdict}")
+        assert table.count() == count
 
 
 def test_rejected_records_are_kept_exactly_as_sent(spark, inputs, output):

@@ -119,9 +119,8 @@ def test_live_fetch_lands_a_row_for_every_request(spark, inputs):
 def test_each_live_fetch_is_added_with_its_own_ids_and_times(spark, inputs, output):
     data_dir, began = inputs(range_requests=[request(7, 1), request(9, 1)]), utc_now()
     service = HttpService(tasks=1, transport=lambda url, timeout: (200, ""))
-    assert [
-        live_feed_fetch(spark, data_dir, output, service=service).count() for _ in "ab"
-    ] == [2, 2]
+    for _ in range(2):
+        assert live_feed_fetch(spark, data_dir, output, service=service).count() == 2
     rows = read_table(spark, output, "live_responses").orderBy("request_id").collect()
     assert [(row.request_id, row.range_id) for row in rows] == [(1, 7), (2, 9), (3, 7), (4, 9)]
     assert began < rows[0].run_start < rows[1].fetched_at < rows[2].fetched_at < utc_now()
