@@ -27,7 +27,7 @@ class LineIndex:
 
     shards: DataFrame
     n_shards: int
-    lines_per_task: int
+    probes_per_task: int
 
     @classmethod
     def build(cls, lines: DataFrame, lines_per_task: int) -> "LineIndex":
@@ -39,10 +39,11 @@ class LineIndex:
                 F.max("id").alias("keeper"),
             )
         )
-        n_shards = max(shuffle_width(lines.sparkSession), distinct.count() // lines_per_task + 1)
+        n_distinct, n_lines = distinct.select(F.count("*"), F.sum("n_rows")).first()
+        n_shards = max(shuffle_width(lines.sparkSession), n_distinct // lines_per_task + 1)
         by_shard = distinct.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
         shards = checkpointed(by_shard.applyInArrow(_build_shard, _SHARD_SCHEMA))
-        return cls(shards, n_shards, lines_per_task)
+        return cls(shards, n_shards, 2 * min((n_lines or 0) // n_shards + 1, lines_per_task))
 
     def probe(self, lines: DataFrame, min_documents: int) -> DataFrame:
         """The `id, line_no` of lines found in `min_documents`, with the largest id as `keeper`.
@@ -59,7 +60,7 @@ class LineIndex:
             return found.append_column("keeper", pa.array(keepers))
 
         routed = lines.withColumn("shard", F.pmod("high", F.lit(self.n_shards)))
-        dealt, copies = salted(routed, self.shards, "shard", "id", 2 * self.lines_per_task)
+        dealt, copies = salted(routed, self.shards, "shard", "id", self.probes_per_task)
         together = dealt.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt"))
         return together.applyInArrow(probe_shard, "id long, line_no int, keeper long")
 
