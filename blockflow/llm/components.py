@@ -3,40 +3,44 @@
 from itertools import cycle
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.llm.frames import join_salted
+from blockflow.llm.workers import Batches, map_batches
 from blockflow.runtime import checkpointed
 
-_LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked `id` its `component`: the smallest id that it can reach.
 
-    `links` has two id columns. Rounds of the small-star and large-star steps (Kiveris et al.,
-    2014) hang a node's smaller, then its larger neighbours on its smallest one, until only stars
-    are left. No round adds links, so their first count sets the number of tasks, which is far
-    below that of the corpus. Each round is checkpointed in the shared folder.
+    `links` has two id columns. In each round, tasks of about `LINKS_PER_TASK` links contract their
+    share to stars. Then a small-star or large-star step (Kiveris et al., 2014) joins stars across
+    tasks, by hanging a node's smaller or larger neighbours on its smallest one. No round adds
+    links, and each is checkpointed in the shared folder.
     """
     node, other, lowest = F.col("node"), F.col("other"), F.col("lowest")
     steps = cycle([other < node, other > node])
-    edges = checkpointed(_distinct_edges(links))
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, edges.count() // _LINKS_PER_TASK)
     reverse = F.struct(other.alias("node"), node.alias("other"))
+    edges = checkpointed(_distinct_edges(links))
+    tasks = edges.count() // LINKS_PER_TASK + 1
     while True:
-        neighbours = edges.coalesce(tasks).select(F.inline(F.array(F.struct(node, other), reverse)))
+        stars = checkpointed(map_batches(edges.repartition(tasks), _stars, "node long, other long"))
+        neighbours = stars.select(F.inline(F.array(F.struct(node, other), reverse)))
         nodes = neighbours.groupBy("node").agg(
-            F.count("*").alias("n_rows"), F.least(F.min("other"), node).alias("lowest")
+            F.count("*").alias("n_rows"),
+            F.least(F.min("other"), node).alias("lowest"),
+            F.max("other").alias("highest"),
         )
         nodes = checkpointed(nodes.coalesce(tasks))
-        if not nodes.filter((lowest < node) & (F.col("n_rows") > 1)).count():
+        if not nodes.filter((lowest < node) & (lowest < F.col("highest"))).count():
             return nodes.select(node.alias("id"), lowest.alias("component"))
         moved = join_salted(neighbours.filter(next(steps)), nodes, "node", spread_by="other")
-        rehung = moved.select(F.when(other == lowest, node).otherwise(other), lowest)
-        edges = checkpointed(_distinct_edges(rehung.coalesce(tasks)).coalesce(tasks))
+        rehung = F.when(other == lowest, node).otherwise(other)
+        edges = _distinct_edges(moved.select(rehung, lowest))
 
 
 def relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
@@ -58,6 +62,13 @@ def local_components(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarr
     return roots
 
 
+def _stars(batches: Batches) -> Batches:
+    ends = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    ids, places = np.unique(np.vstack([np.empty((0, 2), np.int64), *ends]), return_inverse=True)
+    roots = ids[local_components(*places.reshape(-1, 2).T, len(ids))]
+    yield pa.record_batch({"node": ids[ids != roots], "other": roots[ids != roots]})
+
+
 def _distinct_edges(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").filter(F.col("a") != F.col("b"))
     return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "other").distinct()

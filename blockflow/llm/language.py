@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blockflow.llm.arrays import list_view, offsets_of, segment_sums, struct_array, text_chunks
 from blockflow.llm.frames import training_sample, with_fields
-from blockflow.llm.workers import limit_batch_bytes
+from blockflow.llm.workers import limit_batch_bytes, release_memory
 
 UNDETERMINED = "und"
 
@@ -137,6 +137,8 @@ def train_language_model(
         calibration = _calibrate(
             evidence, examples[spared], labels[spared], target_precision, max_rejected
         )
+    del sample, examples
+    release_memory()
     return LanguageModel(tuple(languages), embeddings, softmax, *calibration)
 
 

@@ -19,13 +19,18 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, "4m")
 
 
+def release_memory() -> None:
+    """Give back what this process has freed, which its allocators would otherwise hold on to."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` on small batches, after which the idle worker gives back the memory it freed."""
 
     def run_and_release(batches: Batches) -> Batches:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
 
     limit_batch_bytes(rows.sparkSession)
     return rows.mapInArrow(run_and_release, schema)

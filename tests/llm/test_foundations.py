@@ -39,7 +39,9 @@ def test_chunks_keep_every_text_whole_and_in_order():
     assert pa.concat_arrays(chunks).to_pylist() == texts
 
 
-def test_components_follow_long_chains_and_stars(spark):
+@pytest.mark.parametrize("links_per_task", [25, 1_000])
+def test_components_follow_long_chains_and_stars(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("blockflow.llm.components.LINKS_PER_TASK", links_per_task)
     chain = random.Random(1).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 160)), (7, 7), (90, 91)]
     expected = smallest_reachable({node for link in links for node in link}, links)
