@@ -24,7 +24,7 @@ from blockflow.llm.arrays import (
 )
 from blockflow.llm.frames import one_row_per_id
 from blockflow.llm.word_encoder import ID_TYPE, WordEncoder
-from blockflow.llm.workers import map_batches
+from blockflow.llm.workers import map_batches, release_memory
 
 _CHUNK_BYTES = 5 << 20
 
@@ -67,6 +67,7 @@ def tokenize_into_pieces(
                 examples = pc.binary_join_element_wise(prompts, texts, ending, b"")
                 n_prompt = byte_lengths(prompts) // ID_TYPE.itemsize
                 yield _pieces(batch["id"][start:end], examples, n_prompt, max_tokens, loss_limit)
+            release_memory()
 
     rows = documents.select(
         F.col(id_col).cast("long").alias("id"),
