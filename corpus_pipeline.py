@@ -6,6 +6,8 @@ let nulls in the other columns pass. Texts of any length are read whole, and an
 empty one.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,17 +87,28 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is written as Parquet below `output_dir`, or else in a new folder below
     `spark.checkpoint.dir`, and read back for the next stage. A run on the same `output_dir`
-    resumes behind the stages that have finished there; nothing is ever replaced.
+    resumes behind the stages that have finished there. Nothing is ever replaced: a stage that
+    failed while writing `name` is written to `name-2` next, and so on.
     """
     folder = output_folder(spark, output_dir)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        if not Location(spark, f"{folder}/{name}/_SUCCESS").exists():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path, finished = _stage_output(spark, f"{folder}/{name}")
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def _stage_output(spark: SparkSession, first_path: str) -> tuple[str, bool]:
+    """The first of a stage's folders that is finished or unused, and whether it is finished."""
+    for attempt in count(1):
+        path = first_path if attempt == 1 else f"{first_path}-{attempt}"
+        finished = Location(spark, f"{path}/_SUCCESS").exists()
+        if finished or not Location(spark, path).exists():
+            return path, finished
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Move all but id and text into one struct, out of the way of an operator's own columns."""
     rest = F.struct("*").withField("text", F.lit("")).alias("rest")

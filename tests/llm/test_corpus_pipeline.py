@@ -2,6 +2,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -86,6 +88,29 @@ def test_an_empty_corpus_gives_empty_stages_which_a_rerun_keeps(spark, tmp_path)
     assert files_in(tmp_path) == before
 
 
+def test_a_rerun_redoes_only_the_stage_that_failed_while_writing(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.filter("id > 0")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        healthy = F.col("id") < calls.count("second")
+        return docs.filter(F.assert_true(healthy, "broken on purpose").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    spark.range(3).write.parquet(f"{tmp_path}/documents.parquet")
+    for _ in range(2):
+        with pytest.raises(PySparkException, match="broken on purpose"):
+            corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+        assert sorted(result.collect()) == [(1,), (2,)]
+    assert calls == ["first", "second", "second", "second"]
+
+
 def test_an_operator_runs_from_the_command_line(spark, small_data, output, monkeypatch):
     monkeypatch.setattr("blockflow.llm.__main__.build_session", lambda: spark)
     main(f"nearest_embeddings --data-dir {small_data} --set k=2 --save {output}".split())
