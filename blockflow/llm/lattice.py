@@ -46,15 +46,15 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             F.filter("edges", lambda edge: edge.end == position),
             lambda edge: _step(extend(best[edge.start].cost, edge), edge.start, edge.piece_id),
         )
-        return _joined(best, F.array(F.array_min(arrivals)))
+        return F.array_append(best, F.array_min(arrivals))
 
     def trace_back(best: Column) -> Column:
         def retreat(path: Column, position: Column) -> Column:
             step = best[position]
             spelled = _byte_ids(F.col("word").substr(position, F.lit(1)), vocabulary)
-            ids = F.when(step.piece_id.isNull(), spelled).otherwise(F.array(step.piece_id))
+            ids = _either(step.piece_id.isNull(), spelled, F.array(step.piece_id))
             longer = _suffix(step.start, _joined(ids, path.ids))
-            return F.when(position == path.start, longer).otherwise(path)
+            return _either(position == path.start, longer, path)
 
         nothing = _suffix(length, F.array().cast("array<int>"))
         return F.aggregate(F.sequence(length, F.lit(1)), nothing, retreat).ids
@@ -79,11 +79,16 @@ def _add_costs(cost: Column, edge: Column) -> Column:
 def _pool_merges(merges: Column, edge: Column) -> Column:
     shift = F.shiftleft(edge.start.cast("long"), POSITION_SHIFT)
     pooled = F.sort_array(_joined(merges, F.transform(edge.cost, lambda merge: merge + shift)))
-    return F.when(F.size(edge.cost) > 0, pooled).otherwise(merges)
+    return _either(F.size(edge.cost) > 0, pooled, merges)
+
+
+def _either(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Within a lambda, where nothing is compiled, this is cheaper than `when`."""
+    return F.call_function("if", condition, then, otherwise)
 
 
 def _joined(first: Column, second: Column) -> Column:
-    """Within a lambda, where nothing is compiled, this is cheaper than `concat`."""
+    """Likewise cheaper than `concat`."""
     return F.flatten(F.array(first, second))
 
 
