@@ -1,19 +1,25 @@
 """Remove lines that many documents share, by probing a sharded minimal perfect hash."""
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.llm.arrays import byte_lengths, chunk_bounds, struct_array
+from blockflow.llm.arrays import byte_lengths, chunk_bounds
 from blockflow.llm.frames import broadcast_if_few, one_row_per_id, unused_name, with_fields
 from blockflow.llm.line_index import LineIndex
 from blockflow.llm.workers import map_batches
 from blockflow.runtime import checkpointed
+from blockflow.schemas import quoted
+
+# A mark is a long: the number of a stretch of a document's lines, above one bit for each of them.
+_LINES_PER_MARK = 32
+_MARKS_PER_BUCKET = 32
+# So many packed marks take the room of one value that is broadcast in a row of its own.
+_MARKS_PER_VALUE = 4
 
 
 def remove_repeated_lines(
@@ -32,29 +38,23 @@ def remove_repeated_lines(
     stays only in the one with the largest id.
 
     No line's text is shuffled or joined. Documents probe the arrays of a `LineIndex` with their
-    hashes, and get back only the numbers of the lines that they lose.
+    hashes, and get back one bit for each line that they lose. These bits are broadcast while they
+    are few enough; beyond that, whole documents are shuffled to them once.
 
     A null or empty text is one empty line, and a text of any length is read whole. Rows without
     an id are left out, and rows sharing one count once, by their greatest text. Columns of the
     three names are replaced and all others pass through; an empty table gives an empty one.
     """
-
-    @F.arrow_udf("kept_text string, n_lines long, n_dropped long")
-    def drop_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        bounds = chunk_bounds(byte_lengths(texts))
-        return pa.concat_arrays(
-            [_without_lines(texts[start:end], numbers[start:end]) for start, end in bounds]
-        )
-
     documents, texts = one_row_per_id(documents, id_col, text_col), F.make_valid_utf8(text_col)
     rows = documents.select(F.col(id_col).cast("long").alias("id"), texts.alias("text"))
     lines = checkpointed(hashed_lines(rows, min_length))
     boilerplate = LineIndex.build(lines, lines_per_task).probe(lines, min_documents)
-    dropped = checkpointed(boilerplate.filter(F.col("id") != F.col("keeper")))
-    numbers = unused_name(documents)
-    losses = dropped.groupBy("id").agg(F.collect_list("line_no")).toDF(id_col, numbers)
-    marked = documents.join(broadcast_if_few(losses, dropped.count()), id_col, "left")
-    return with_fields(marked, drop_lines(texts, numbers)).drop(numbers)
+    dropped = boilerplate.filter(F.col("id") != F.col("keeper"))
+    marks = unused_name(documents)
+    marked = _with_marks(documents, id_col, dropped, marks)
+    parts, whole = unused_name(marked), F.coalesce(texts, F.lit(""))
+    split = marked.withColumn(parts, F.split(whole, "\n"))
+    return with_fields(split, _without_lines(F.col(parts), F.col(marks))).drop(marks, parts)
 
 
 def hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
@@ -86,16 +86,53 @@ def _hash_lines(documents: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     )
 
 
-def _without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-    documents = _split(texts)
-    stays = [[True] * len(lines) for lines in documents]
-    rows = numbers.value_parent_indices().to_numpy()
-    for row, number in zip(rows.tolist(), numbers.flatten().to_pylist(), strict=True):
-        stays[row][number] = False
-    return struct_array(
-        kept_text=pa.array(map(b"\n".join, map(compress, documents, stays)), pa.string()),
-        n_lines=pa.array(map(len, documents), pa.int64()),
-        n_dropped=np.bincount(rows, minlength=len(documents)),
+def _with_marks(documents: DataFrame, id_col: str, lines: DataFrame, name: str) -> DataFrame:
+    """Give each document, as the column `name`, the marks of its rows among `id, line_no`.
+
+    A row costs several times what a mark does, so the marks of many documents share one.
+    """
+    stretch = F.floor(F.col("line_no") / _LINES_PER_MARK)
+    bit = F.expr(f"shiftleft(1L, line_no % {_LINES_PER_MARK})")
+    mark = F.bit_or(F.shiftleft(stretch, _LINES_PER_MARK) + bit).alias("mark")
+    marks = checkpointed(lines.groupBy("id", stretch).agg(mark).select("id", "mark"))
+    n_marks = marks.count()
+
+    def bucket_of(ids: Column) -> Column:
+        return F.pmod(F.xxhash64(ids), F.lit(n_marks // _MARKS_PER_BUCKET + 1))
+
+    own_id, bucket, owners = F.col(id_col).cast("long"), f"{name}bucket", f"{name}owners"
+    buckets = (
+        marks.groupBy(bucket_of(F.col("id")).alias(bucket))
+        .agg(F.collect_list(F.struct("id", "mark")).alias("entries"))
+        .select(bucket, F.col("entries.id").alias(owners), F.col("entries.mark").alias(name))
+    )
+    own = F.filter(name, lambda _, place: F.col(owners)[place] == own_id)
+    others = map(quoted, documents.drop(id_col).columns)
+    return (
+        documents.withColumn(bucket, bucket_of(own_id))
+        .join(broadcast_if_few(buckets, n_marks // _MARKS_PER_VALUE), bucket, "left")
+        .select(id_col, *others, F.coalesce(own, F.array()).alias(name))
+    )
+
+
+def _without_lines(lines: Column, marks: Column) -> Column:
+    n_lines = F.size(lines)
+
+    def numbers_in(mark: Column) -> Column:
+        first = F.shiftright(mark, _LINES_PER_MARK).cast("int") * _LINES_PER_MARK
+        stretch = F.sequence(first, F.least(first + _LINES_PER_MARK, n_lines) - 1)
+        return F.filter(stretch, lambda number: F.getbit(mark, number - first) == 1)
+
+    def add_bits(total: Column, mark: Column) -> Column:
+        return total + F.bit_count(mark % 2**_LINES_PER_MARK)
+
+    dropped = F.flatten(F.transform(marks, numbers_in))
+    staying = F.array_except(F.sequence(F.lit(0), n_lines - 1), dropped)
+    kept = F.when(F.size(marks) > 0, F.transform(staying, lambda number: lines[number]))
+    return F.struct(
+        F.concat_ws("\n", kept.otherwise(lines)).alias("kept_text"),
+        n_lines.cast("long").alias("n_lines"),
+        F.aggregate(marks, F.lit(0).cast("long"), add_bits).alias("n_dropped"),
     )
 
 

@@ -70,3 +70,22 @@ def test_the_index_is_compact_and_turns_away_lines_that_it_never_saw(spark):
     assert sum(len(array) for shard in arrays for array in shard) < 5 * 20_000
     found = index.probe(lines(1_998, 44_000), min_documents=2)
     assert sorted(found.collect()) == [(1_998, 0, 1_999), (1_999, 0, 1_999)]
+
+
+@pytest.mark.parametrize(("limit", "shuffles_texts"), [(100, False), (0, True)])
+def test_many_dropped_lines_travel_as_few_marks(
+    spark, settings, monkeypatch, capsys, limit, shuffles_texts
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("blockflow.llm.frames.MAX_BROADCAST_VALUES", limit)
+    texts = [
+        "\n".join(f"{BANNER} {line}" if (line + number) % 7 else str(line) for line in range(97))
+        for number in range(40)
+    ]
+    result = remove_repeated_lines(documents(spark, texts))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert ("SortMergeJoin" in plan) == shuffles_texts
+    assert "EvalPython" not in plan
+    found = by_id(result)
+    assert [tuple(found[n][2:]) for n in range(len(texts))] == list(brute_force(texts))
