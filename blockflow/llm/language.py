@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from blockflow.llm.arrays import list_view, offsets_of, segment_sums, struct_array, text_chunks
 from blockflow.llm.frames import training_sample, with_fields
-from blockflow.llm.workers import limit_batch_bytes, release_memory
+from blockflow.llm.workers import release_memory
+from blockflow.runtime import limit_batch_bytes
 
 UNDETERMINED = "und"
 

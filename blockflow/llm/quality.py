@@ -28,8 +28,7 @@ from blockflow.llm.arrays import (
 )
 from blockflow.llm.factorization import FactorizationMachine, SparseRows
 from blockflow.llm.frames import training_sample
-from blockflow.llm.workers import limit_batch_bytes
-from blockflow.runtime import checkpointed
+from blockflow.runtime import checkpointed, limit_batch_bytes
 
 # The kinds of ASCII characters whose shares describe a text. All other bytes form one more kind.
 _BYTE_KINDS = (

@@ -3,20 +3,11 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-Batches = Iterator[pa.RecordBatch]
-
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from pyspark.sql import DataFrame
 
+from blockflow.runtime import limit_batch_bytes
 
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have the session send Python a few megabytes at a time, unless the user has chosen a size.
-
-    A worker holds several copies of a batch, and Spark's default lets texts fill large ones.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+Batches = Iterator[pa.RecordBatch]
 
 
 def release_memory() -> None:

@@ -6,17 +6,26 @@ keep neither recursion nor key order, so a small Python helper walks each body i
 
 from collections.abc import Iterator, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from blockflow.functions.json_text import dump, parse
+from blockflow.runtime import limit_batch_bytes
 from blockflow.sources.services import succeeded
 
 LOADED = "loaded"
 
-_LEAF = "struct<field: string, kind: string, text: string, length: int>"
-_RECORDS = f"array<struct<outcome: string, pos: int, leaves: array<{_LEAF}>>>"
+_LEAF = pa.struct(
+    {"field": pa.string(), "kind": pa.string(), "text": pa.string(), "length": pa.int32()}
+)
+_RECORDS = pa.list_(
+    pa.struct({"outcome": pa.string(), "pos": pa.int32(), "leaves": pa.list_(_LEAF)})
+)
+
+# Leaves held as Python objects take dozens of times the room of their JSON text.
+_CHUNK_CHARACTERS = 1 << 17
 
 
 def flat_records(responses: DataFrame, *carried: str) -> DataFrame:
@@ -27,11 +36,8 @@ def flat_records(responses: DataFrame, *carried: str) -> DataFrame:
     has its response's `outcome`: `request_error`, `malformed_json`, `no_data` or `loaded`. A
     response without records keeps one row for that.
     """
-
-    @F.pandas_udf(_RECORDS)
-    def records_of(bodies: pd.Series) -> pd.Series:
-        return bodies.map(body_records)
-
+    limit_batch_bytes(responses.sparkSession)
+    records_of = F.arrow_udf(batch_records, from_arrow_type(_RECORDS))
     # Spark would check a plain `inline` for empty arrays beforehand, walking each body twice.
     records = responses.select("*", F.inline_outer(records_of(F.when(succeeded(), F.col("body")))))
     outcome = F.when(succeeded(), F.col("outcome")).otherwise("request_error")
@@ -67,6 +73,19 @@ def widen(records: DataFrame, record_key: Sequence[str], types: Mapping[str, str
     return texts.select(*record_key, *values).toDF(*_distinct_names([*record_key, *types]))
 
 
+def batch_records(bodies: pa.Array) -> pa.Array:
+    """The `body_records` of each body, of which only a few are Python objects at any time."""
+    chunks, pending, characters = [], [], 0
+    for body in bodies:
+        text = body.as_py() or ""
+        pending.append(body_records(text))
+        characters += len(text)
+        if characters >= _CHUNK_CHARACTERS:
+            chunks.append(pa.array(pending, _RECORDS))
+            pending, characters = [], 0
+    return pa.concat_arrays([*chunks, pa.array(pending, _RECORDS)])
+
+
 def body_records(body: str | None) -> list[dict]:
     """The flattened records of one body, or else one entry that holds only the outcome."""
     try:

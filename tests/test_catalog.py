@@ -1,17 +1,20 @@
 """The product dimension and schema-less ingest, on made-up payloads."""
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from blockflow.functions.json_text import dump, parse
-from blockflow.operators.leaves import body_records
+from blockflow.operators.leaves import batch_records, body_records
 from blockflow.plans.catalog.dimension import dimension_refresh
 from blockflow.plans.catalog.payloads import (
     endpoint_fetch_and_ingest,
     generic_json_ingest,
     payload_schema_drift,
 )
+from blockflow.runtime import BATCH_BYTES_SETTING
 from blockflow.sources.http import HttpService
 from tests.building import jan, response
 from tests.comparing import assert_rows, read_table
@@ -156,3 +159,24 @@ def test_recorded_answers_land_once(spark, inputs, output):
         report = endpoint_fetch_and_ingest(spark, inputs(catalog_responses=tries), output)
         assert_rows(report.drop("url"), [(7, "z", jan(2), "loaded", 1, 0, 0)])
     assert read_table(spark, output, "fetched_endpoints/landing").count() == 1
+
+
+def test_a_batch_of_bodies_is_flattened_a_few_at_a_time():
+    body = json.dumps([{f"field {number}": number for number in range(20)}] * 20)
+    bodies = pa.array([body] * 400 + [None])
+    tracemalloc.start()
+    try:
+        records = batch_records(bodies)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10_000_000
+    assert records.value_lengths().to_pylist() == [20] * 400 + [1]
+    assert records[400].as_py() == [{"outcome": "malformed_json", "pos": None, "leaves": None}]
+
+
+def test_bodies_reach_python_in_small_batches(spark, inputs):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    drift = payload_schema_drift(spark, inputs(catalog_responses=[response('[{"a": 1}]')]))
+    assert_rows(drift.select("field", "kind", "records"), [("a", "number", 1)])
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "4m"
