@@ -26,6 +26,11 @@ class Location:
         """The names of this folder's entries, without the hidden ones."""
         return [entry.getPath().getName() for entry in self._visible_entries()]
 
+    def mounted_path(self) -> str | None:
+        """The operating system's name for this path, or nothing if it is in a remote store."""
+        uri = self._file_system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def make_folder(self) -> None:
         """Create this folder if it is missing."""
         self._file_system.mkdirs(self._path)

@@ -1,12 +1,20 @@
 """Write blocks as CSV snapshots, one folder per export, and read those files back."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from blockflow.folders import claim_folder
+from blockflow.folders import Location, claim_folder
 from blockflow.functions.times import minute_text
 from blockflow.runtime import batched_listing, shuffle_width
-from blockflow.schemas import BLOCKS, MEASURES, Schema, ddl, pick
+from blockflow.schemas import BLOCKS, MEASURES, Schema, ddl, no_rows, pick
 from blockflow.sources.snapshots import CSV_DIALECT, HEADER_FIELDS, read_lines
 
 # About 30 MB. A longer export continues in further files, each with its own header.
@@ -19,6 +27,11 @@ _WRITTEN = {
     **pick(BLOCKS, *MEASURES),
 }
 
+_WRITE_OPTIONS = {**CSV_DIALECT, "emptyValue": "", "nullValue": ""}
+
+# The characters that are percent-encoded in the name of a partition's folder.
+_RESERVED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 # A record ends at the first line feed that stands outside quotes.
 _RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
@@ -30,6 +43,7 @@ class SnapshotFolder:
         self.spark = spark
         self.export_key = export_key
         self.rows_path = claim_folder(spark, path, f"CSV PARTITIONED BY {ddl(export_key)}")
+        self._staged_path = f"{path}/staged"
 
     def replace(self, blocks: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Replace all earlier snapshots with `blocks`, which carry their `row_index`.
@@ -37,18 +51,15 @@ class SnapshotFolder:
         Files, not exports, are spread over the tasks, so a huge export is written in parallel.
         """
         file_number = F.floor(F.col("row_index") / rows_per_file)
-        times = [minute_text("from_date"), minute_text("to_date")]
-        (
-            blocks.repartition(shuffle_width(self.spark), *self.export_key, file_number)
-            .sortWithinPartitions(*self.export_key, "row_index")
-            .select(*self.export_key, "row_index", *times, *MEASURES)
-            .toDF(*self.export_key, *HEADER_FIELDS)
-            .write.partitionBy(*self.export_key)
-            .options(**CSV_DIALECT, header=True, encoding="UTF-8", emptyValue="", nullValue="")
-            .options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
-            .mode("overwrite")
-            .csv(self.rows_path)
-        )
+        fields = ["row_index", minute_text("from_date"), minute_text("to_date"), *MEASURES]
+        by_file = blocks.repartition(shuffle_width(self.spark), *self.export_key, file_number)
+        ordered = by_file.sortWithinPartitions(*self.export_key, "row_index")
+        if Location(self.spark, self.rows_path).mounted_path():
+            self._replace_mounted(ordered, file_number, F.to_csv(F.struct(*fields), _WRITE_OPTIONS))
+            return
+        records = ordered.select(*self.export_key, *fields).toDF(*self.export_key, *HEADER_FIELDS)
+        writer = self._overwriter(records).options(**_WRITE_OPTIONS, header=True, encoding="UTF-8")
+        writer.option("maxRecordsPerFile", rows_per_file).csv(self.rows_path)
 
     def read(self) -> DataFrame:
         """The written records as typed columns, their times still as text."""
@@ -68,6 +79,28 @@ class SnapshotFolder:
             .select(*self.export_key, row_index.alias("row_index"), "line")
         )
 
+    def _replace_mounted(self, ordered: DataFrame, file_number: Column, line: Column) -> None:
+        """Let the tasks open the files themselves, in a folder that is swapped in when complete.
+
+        On a local or mounted disk, Hadoop's writer starts three processes for every export just to
+        set permissions, which costs far more than writing a small export does.
+        """
+        nothing = no_rows(self.spark, {**self.export_key, "line": "string"})
+        staged = Path(Location(self.spark, self._staged_path).mounted_path())
+        self._overwriter(nothing).csv(self._staged_path)
+        keys = (F.col(name).cast("string") for name in self.export_key)
+        lines = ordered.select(*keys, file_number.alias("file_number"), line.alias("line"))
+        write = partial(_write_files, staged, list(self.export_key))
+        lines.mapInArrow(write, "unused int").write.save(format="noop", mode="append")
+        # Only an empty folder can be replaced, so this one gets no marker of success.
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        self._overwriter(nothing).options(**unmarked).csv(self.rows_path)
+        staged.replace(Location(self.spark, self.rows_path).mounted_path())
+
+    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.partitionBy(*self.export_key)
+        return writer.option("partitionOverwriteMode", "static").mode("overwrite")
+
 
 def restore_files(lines: DataFrame, path: str, file_key: Schema) -> str:
     """Lay archived lines out as the files they came from; return the folder that holds them."""
@@ -84,3 +117,27 @@ def restore_files(lines: DataFrame, path: str, file_key: Schema) -> str:
         .text(rows_path)
     )
     return rows_path
+
+
+def _write_files(
+    root: Path, key_names: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write ordered rows of keys, file number and line. A retried task writes the same files."""
+    rows = chain.from_iterable(
+        zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        for batch in batches
+    )
+    for (*keys, number), records in groupby(rows, lambda row: row[:-1]):
+        folder = root.joinpath(*map(_folder_name, key_names, keys))
+        folder.mkdir(parents=True, exist_ok=True)
+        unfinished = folder / f".{uuid.uuid4().hex}"
+        with unfinished.open("w", encoding="utf-8", newline="") as file:
+            file.write(",".join(HEADER_FIELDS) + "\n")
+            file.writelines(f"{record[-1]}\n" for record in records)
+        unfinished.replace(folder / f"part-{number:05d}.csv")
+    return iter(())
+
+
+def _folder_name(name: str, value: str | None) -> str:
+    escaped = _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", value or "")
+    return f"{name}={escaped or '__HIVE_DEFAULT_PARTITION__'}"

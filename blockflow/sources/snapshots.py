@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blockflow.folders import Location
 from blockflow.functions.evaluation import once
 from blockflow.functions.times import parse_minute_text
-from blockflow.runtime import batched_listing
+from blockflow.runtime import batched_listing, shuffle_width
 from blockflow.schemas import Schema, ddl, no_rows
 from blockflow.sources.feeds import INDEX_LENGTH, STATS_FEED
 
@@ -22,6 +22,8 @@ CSV_DIALECT = {
     "lineSep": "\n",
 }
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 _NUMBERS = ("intensity_max", "intensity_average", "intensity_min")
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(COLUMNS) - 1}}}\z"
@@ -35,7 +37,12 @@ def read_lines(
     if not Location(spark, path).has_data():
         return no_rows(spark, schema)
     with batched_listing(spark):
-        return spark.read.schema(ddl(schema)).text(path, wholetext=whole_files)
+        if not whole_files:
+            return spark.read.schema(ddl(schema)).text(path)
+        files = spark.read.load(path, "binaryFile", f"{_BINARY_FILE}, {ddl(folders)}")
+    # Spark would start a task for every few dozen files, however small they are.
+    texts = files.select(F.col("content").cast("string").alias("line"), *folders)
+    return texts.coalesce(shuffle_width(spark))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,13 @@
 
 import csv
 import io
+from pathlib import Path
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from blockflow.folders import Location
 from blockflow.operators.ordering import number_rows
 from blockflow.plans.snapshots.archive import csv_snapshot_scan
 from blockflow.plans.snapshots.export import csv_snapshot_sink
@@ -72,3 +78,44 @@ def test_invalid_lines_are_quarantined_with_their_fault(spark, inputs, output):
         ],
     )
     assert_rows(read_table(spark, output, "invalid_lines").select("line", "fault"), invalid.items())
+
+
+def test_mounted_folders_get_one_plain_file_per_export_as_remote_ones_do(
+    spark, inputs, output, monkeypatch
+):
+    labels = [" padded ", 'say "high"', "a,b", "one\r\ntwo", "cr\r", "\\", "#é😀", " ", "", None]
+    stored = [block(jan(day), None, index=label) for day, label in enumerate(labels, 1)]
+    blocks = read_input(spark, inputs(stored_blocks=stored), "stored_blocks")
+    keys = {"run_start": F.lit("2024-01-01 10:30").cast("timestamp_ntz"), "zone": F.lit("../é=%")}
+    numbered = number_rows(blocks, ["series_id"], LISTING_ORDER).withColumns(keys)
+
+    def export(name):
+        key = {"series_id": "bigint", "run_start": "timestamp_ntz", "zone": "string"}
+        folder = SnapshotFolder(spark, f"{output}/{name}", key)
+        folder.replace(numbered)
+        (file,) = Path(folder.rows_path).rglob("*.csv")
+        return file, (file.parent.relative_to(folder.rows_path), file.read_bytes())
+
+    file, mounted = export("mounted")
+    assert list(file.parent.iterdir()) == [file]
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    assert export("remote")[1] == mounted
+
+
+def test_many_small_snapshots_are_read_by_few_tasks(spark, inputs):
+    stored = [block(jan(1), series_id=number) for number in range(600)]
+    lines = csv_snapshot_sink(spark, inputs(stored_blocks=stored))
+    assert lines.rdd.getNumPartitions() <= 8
+    assert_rows(lines.select("series_id", "row_index"), [(number, 0) for number in range(600)])
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, inputs, output):
+    data_dir = inputs(stored_blocks=[block(jan(1))])
+    csv_snapshot_sink(spark, data_dir, output)
+    earlier = csv_files(output, "snapshots")
+    broken = read_input(spark, data_dir, "stored_blocks").withColumn(
+        "row_index", F.raise_error("broken").cast("bigint")
+    )
+    with pytest.raises(PySparkException, match="broken"):
+        SnapshotFolder(spark, f"{output}/snapshots", {"series_id": "bigint"}).replace(broken)
+    assert csv_files(output, "snapshots") == earlier
