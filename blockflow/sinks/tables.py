@@ -9,7 +9,8 @@ import json
 import logging
 import secrets
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,19 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockflow.folders import Location, claim_folder
-from blockflow.runtime import cached
+from blockflow.runtime import cached, default_settings
 from blockflow.schemas import Schema, ddl, no_rows, quoted
 
 log = logging.getLogger(__name__)
 
 PERIOD_SETTING = "spark.blockflow.partitionPeriod"
 
+# A task that meets fewer partitions than this keeps a file open for each, and need not sort.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column, derived by a SQL expression from columns that never change in a row.
 
-    Rows are `gathered` by partition before a write, which a few large partitions can do without.
+    Rows are `gathered` by partition before a write, which a few large partitions can do without:
+    their rows stream straight into the files, neither shuffled nor sorted.
     """
 
     name: str
@@ -126,8 +131,9 @@ class Table:
         # A killed job leaves finished tasks' files pending. Under an attempt number of its own,
         # this write cannot commit them along with its rows.
         attempt = secrets.randbelow(2**31)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.rows_path)
+        with self._writer(rows) as writer:
+            writer.option("mapreduce.job.application.attempt.id", attempt)
+            writer.mode("append").parquet(self.rows_path)
         log.info("appended to %s", self.rows_path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list:
@@ -142,8 +148,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.rows_path)
+        self._overwrite(rows, self.rows_path, "static")
         if self._seeding.exists():
             self._seeding.write_text("")
         log.info("replaced %s", self.rows_path)
@@ -152,8 +157,7 @@ class Table:
         """Make `rows`, which must not be read from this table, the content of their partitions."""
         if not self.partitioning:
             raise ValueError(f"{self.rows_path} has no partitions")
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.rows_path)
+        self._overwrite(rows, self.rows_path, "dynamic")
 
     def merge(
         self,
@@ -194,8 +198,7 @@ class Table:
         if not at_risk:
             self.replace_partitions(rows)
             return
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._staged_path)
+        self._overwrite(rows, self._staged_path, "static")
         self._swapping.write_text(json.dumps(sorted(at_risk)))
         self._finish_swap()
 
@@ -234,16 +237,26 @@ class Table:
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(quoted, self.schema))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _overwrite(self, rows: DataFrame, path: str, extent: str) -> None:
+        with self._writer(rows) as writer:
+            writer.option("partitionOverwriteMode", extent).mode("overwrite").parquet(path)
+
+    @contextmanager
+    def _writer(self, rows: DataFrame) -> Iterator[DataFrameWriter]:
         typed = self._declared_columns(rows).to(StructType.fromDDL(ddl(self.schema)))
         if not self.partitioning:
-            return typed.write
+            yield typed.write
+            return
         name = self.partitioning.name
         placed = typed.withColumn(name, self.partitioning.value())
         if self.partitioning.gathered:
             # Rebalancing splits a large partition over many tasks and gathers small ones in one.
             placed = placed.hint("rebalance", name)
-        return placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
+        if self.partitioning.gathered or self.sort_by:
+            yield placed.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
+        else:
+            with default_settings(self.spark, _OPEN_FILES):
+                yield placed.write.partitionBy(name)
 
 
 class SwitchedTable:

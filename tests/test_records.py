@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import DataFrameWriter
+
 from blockflow.operators.records import flatten
 from blockflow.plans.fetching.responses import (
     classify_failures,
@@ -110,3 +112,21 @@ def test_flatten_names_leaves_by_path_and_keeps_lists_whole(spark):
     flat = flatten(nested).drop("record")
     assert flat.columns == ["a", "b.list", "b.c.d"]
     assert_rows(flat, [(1, [2, 3], 4), (None, None, None)])
+
+
+def test_records_reach_both_tables_without_a_sort(spark, inputs, monkeypatch, capsys):
+    setting, write = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+    open_files = []
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    body = f'{{"data": [{{{BOUNDS}}}, 7, {{{BOUNDS}}}]}}'
+    result = conform_records(spark, inputs(stats_responses=[response(body)]))
+    assert "Sort" not in capsys.readouterr().out
+    assert min(open_files) > 2
+    assert spark.conf.get(setting, None) is None
+    assert_rows(result.select("pos", "fault"), [(0, None), (1, "from"), (2, None)])
