@@ -48,7 +48,11 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
         .select(*keys, F.coalesce("incoming", values).alias("merged"))
         .select(*keys, "merged.*")
     )
-    inserted = batch.join(matching(target, batch, keys).select(*keys).distinct(), keys, "left_anti")
+    # Joined on the same columns, all three joins would run in one task and hold their sorts at
+    # once. With the key as one struct, each has tasks of its own.
+    key = F.struct(*keys)
+    known = matching(target, batch, keys).select(key.alias("known_key")).distinct()
+    inserted = batch.join(known, key == F.col("known_key"), "left_anti")
     return updated.select(*target.columns).unionByName(inserted.select(*target.columns))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blockflow.operators.joins import as_lookup
 from blockflow.operators.merge import upsert
 from blockflow.registry import jobs
+from tests.comparing import assert_rows
 
 REPORTS = {
     name: job
@@ -94,3 +95,16 @@ def test_a_small_batch_shuffles_only_the_target_keys_that_it_matches(spark):
     )
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)
     assert shuffled and max(map(float, shuffled)) <= 5
+
+
+def test_no_task_of_an_upsert_holds_more_than_one_join(spark, settings, many_slices, capsys):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    schema = "id long, part int, amount int"
+    target = spark.createDataFrame([(1, 1, 0), (1, 1, 0), (2, None, 0)], schema)
+    batch = spark.createDataFrame([(1, 1, 5), (2, None, 6), (3, 1, 7)], schema)
+    merged = upsert(target, batch, ["id", "part"])
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (3, 6)
+    assert merged.rdd.getNumPartitions() == 16
+    assert_rows(merged, [(1, 1, 5), (1, 1, 5), (2, None, 0), (2, None, 6), (3, 1, 7)])
