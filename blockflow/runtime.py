@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,10 @@ SESSION_SETTINGS = {
 
 _CONCURRENT_ACTIONS = 8
 
+# How many open blocks rely on each default, by session and name.
+_default_holders = Counter()
+_defaults_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -109,15 +115,28 @@ def limit_batch_bytes(spark: SparkSession) -> None:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of `settings` that the user has not chosen."""
-    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unchosen:
-        spark.conf.set(name, settings[name])
+    """Apply, for the length of the block, those of `settings` that the user has not chosen.
+
+    Threads share a session's settings, so a default stays until the last block that needs it ends.
+    """
+    session, held = spark._jsparkSession, []
     try:
+        with _defaults_lock:
+            for name, value in settings.items():
+                if spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+                elif not _default_holders[session, name]:
+                    continue
+                _default_holders[session, name] += 1
+                held.append(name)
         yield
     finally:
-        for name in unchosen:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in held:
+                _default_holders[session, name] -= 1
+                if not _default_holders[session, name]:
+                    del _default_holders[session, name]
+                    spark.conf.unset(name)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,5 +1,6 @@
 """Shared folders, concurrent actions and the command line."""
 
+from contextlib import ExitStack
 from datetime import date, timedelta
 from types import SimpleNamespace
 
@@ -50,6 +51,24 @@ def test_default_settings_give_way_to_the_user_and_do_not_last(spark, settings):
     assert (spark.conf.get(chosen), spark.conf.get(other, None)) == ("5", None)
 
 
+def test_a_default_lasts_until_the_last_overlapping_block_ends(spark):
+    name = "spark.sql.pivotMaxValues"
+    with ExitStack() as earlier:
+        earlier.enter_context(default_settings(spark, {name: "7"}))
+        with default_settings(spark, {name: "7"}):
+            earlier.close()
+            assert spark.conf.get(name, None) == "7"
+    assert spark.conf.get(name, None) is None
+
+
+def test_each_session_keeps_its_own_defaults(spark):
+    name, other = "spark.sql.pivotMaxValues", spark.newSession()
+    with default_settings(spark, {name: "7"}):
+        with default_settings(other, {name: "9"}):
+            assert (spark.conf.get(name), other.conf.get(name)) == ("7", "9")
+        assert (spark.conf.get(name), other.conf.get(name, None)) == ("7", None)
+
+
 def test_settings_take_the_types_that_a_job_declares():
     backfill = parse_settings(jobs()["history_backfill"], ["as_of=2024-03-01", "service=http"])
     assert backfill == {"as_of": date(2024, 3, 1), "service": HttpService()}
