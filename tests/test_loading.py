@@ -7,12 +7,14 @@ import pytest
 
 from blockflow.plans.loading.backfill import history_backfill
 from blockflow.plans.loading.daily import (
+    DailyLoader,
     catch_up,
     daily_catchup_load,
     daily_fetch_and_load,
     daily_load_and_alert,
 )
 from blockflow.plans.loading.maintenance import fact_table_dedup, sorted_layout
+from blockflow.plans.loading.progress import not_superseded
 from blockflow.plans.loading.refresh import recent_refresh
 from blockflow.plans.loading.repair import gap_repair
 from blockflow.plans.loading.staging import merge_upsert
@@ -159,6 +161,69 @@ def test_catch_up_resumes_behind_its_progress(spark, inputs, output):
     assert_rows(read_table(spark, output, "facts"), values_of(block(jan(1), 4)))
 
 
+def test_a_slice_reads_only_the_progress_of_its_own_weeks(spark, inputs, output):
+    loaded = [response(body_of(block(jan(day), day)), jan(day)) for day in (2, 10, 16)]
+    late = [response(body_of(block(jan(day), day)), jan(day)) for day in (9, 11)]
+    daily_catchup_load(spark, inputs(stats_responses=loaded), output)
+    backlog = read_input(spark, inputs(stats_responses=loaded + late), "stats_responses")
+    loader = DailyLoader(spark, output)
+    days = loader.backlog_by_day(backlog)
+    other_weeks = files_in(f"{output}/loaded_responses/rows", "period=*[15]/*.parquet")
+    assert len(other_weeks) == 2
+    # Made unreadable for the test, so that any look at them fails the slice.
+    for path in other_weeks:
+        path.write_bytes(b"not Parquet")
+    loader.load_backlog(backlog, days)
+    assert_rows(loader.store.read_stage(), values_of(block(jan(9), 9), block(jan(11), 11)))
+
+
+def test_a_slice_is_compared_only_with_versions_that_can_displace_it(
+    spark, inputs, output, monkeypatch
+):
+    late = response(body_of(*(block(jan(day), 999) for day in (1, 2, 3)), block(jan(4))), jan(6))
+    loaded = [response(body_of(block(jan(day), day)), jan(day + 4)) for day in (1, 2, 3)]
+    daily_catchup_load(spark, inputs(stats_responses=loaded), output)
+    compared = []
+
+    def note_rivals(rows, seen, keys, order):
+        compared.extend(row.fetched_at for row in seen.collect())
+        return not_superseded(rows, seen, keys, order)
+
+    monkeypatch.setattr("blockflow.plans.loading.daily.not_superseded", note_rivals)
+    landed = [*loaded, late, late, response(None, jan(6)), response(body_of(), jan(6))]
+    table = daily_catchup_load(spark, inputs(stats_responses=landed), output)
+    expected = [block(jan(1), 999), block(jan(2), 2), block(jan(3), 3), block(jan(4))]
+    assert_rows(table, values_of(*expected))
+    assert sorted(compared) == [jan(6), jan(7)]
+
+
+def test_a_load_learns_its_weeks_while_it_writes_the_stage(spark, inputs, output, monkeypatch):
+    def blocks(*rows):
+        return read_input(spark, inputs(stored_blocks=rows), "stored_blocks")
+
+    store = FactStore(spark, output)
+    store.seed(blocks(block(jan(1)), block(jan(8)), block(jan(8))))
+    untouched = files_in(f"{output}/facts/rows", "period=*-01/*")
+    monkeypatch.setattr(Table, "partitions_of", lambda *_: pytest.fail("an extra pass"))
+    changed, new = block(jan(8), None), block(jan(20), series_id=None)
+    for batch in (blocks(changed, new), blocks(), blocks(new).limit(0)):
+        store.load(batch)
+    with pytest.raises(ValueError, match="null key"):
+        store.load(blocks(block(jan(1), 1), block(None)))
+    assert_rows(store.read(), values_of(block(jan(1)), changed, changed, new))
+    assert untouched and files_in(f"{output}/facts/rows", "period=*-01/*") == untouched
+
+
+def test_a_slice_without_a_winner_leaves_the_fact_files(spark, inputs, output):
+    newer = response(body_of(block(jan(1), 2)), jan(9))
+    daily_catchup_load(spark, inputs(stats_responses=[newer]), output)
+    before = files_in(f"{output}/facts")
+    landed = [newer, response(body_of(block(jan(1), 1)), jan(2)), response(None, jan(3))]
+    table = daily_catchup_load(spark, inputs(stats_responses=landed), output, slice_days=1)
+    assert_rows(table, values_of(block(jan(1), 2)))
+    assert files_in(f"{output}/facts") == before
+
+
 def test_a_restarted_backfill_adds_only_the_ranges_that_had_failed(spark, inputs, output):
     def run(*responses):
         data_dir = inputs(grid_series=[series(1)], stats_responses=responses)
