stream_current_readings: merge each day of a backlog once

Symptom: Late readings made every batch of a backlog sort, shuffle and rewrite weeks of stored days, so cost grew with batches times table size.
Evidence: One batch is linear (42 MB shuffled on the small input, 442 MB on the large input, for 10.4 times the rows); each further batch sent all stored rows of its days through both shuffles again.
Fix: In a replay, batches after the first are appended unshuffled to a waiting table, and each day is merged once at the end, or at the next start after a crash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 614 s, shuffle 4.56 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 6.53 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5059 -> 4206 s, shuffle 61.00 -> 38.59 GB, spill 10.91 -> 3.15 GB, read 63.21 -> 53.85 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 539 -> 556 s, shuffle 3.89 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 6.71 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,15 +1,18 @@
 """Streams of raw readings, into current readings and block statistics."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from blockflow.operators.merge import keep_latest, upsert
 from blockflow.operators.readings import READING_KEY, STATISTICS, measured, statistics
 from blockflow.runtime import run_together
-from blockflow.schemas import BLOCK_KEY, BLOCKS, READINGS, RECEIPT_ORDER, pick
+from blockflow.schemas import BLOCK_KEY, BLOCKS, READINGS, RECEIPT_ORDER, no_rows, pick
 from blockflow.sinks.tables import BatchLog, Table, by_day, by_period
 from blockflow.streaming.job import StreamJob
 
@@ -48,6 +51,9 @@ class CurrentReadings(StreamJob):
 
     A withdrawal stays in the table as a row without intensity, so that an older version arriving
     later cannot bring the reading back.
+
+    Late readings would have every batch of a backlog rewrite weeks of stored days. So in a replay,
+    the batches after the first are added to `waiting`, and each day is merged once at the end.
     """
 
     inputs = ("grid_readings",)
@@ -57,19 +63,63 @@ class CurrentReadings(StreamJob):
         schema = {**pick(READINGS, *READING_KEY), **READINGS}
         self.versions = Table(spark, f"{self.folder}/current_readings", schema, by_day("ts"))
         self.quarantine = BatchLog(spark, f"{self.folder}/untimed_readings", READINGS)
+        unshuffled = replace(by_day("ts"), gathered=False)
+        self.waiting = Table(spark, f"{self.folder}/waiting_readings", schema, unshuffled)
+        # The days of each batch so far, while a replay runs.
+        self._replayed: list[Sequence[date]] | None = None
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_timed = F.col("ts").isNotNull()
-        last_received = partial(keep_latest, keys=READING_KEY, order=RECEIPT_ORDER)
         run_together(
             self.spark,
-            lambda: self.versions.merge(batch.filter(is_timed), last_received),
+            lambda: self._keep(batch.filter(is_timed)),
             lambda: self.quarantine.put(batch_id, batch.filter(~is_timed)),
         )
 
     def result(self) -> DataFrame:
         return measured(self.versions.read())
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A replay that was cut short has saved its progress past the readings that it left waiting.
+        self._merge_waiting()
+        return super().start(*streams, every=every)
+
+    def replay(self, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+        self._replayed = []
+        try:
+            result = super().replay(data_dir, batch_bytes)
+            return self.result() if self._merge_waiting(self._replayed) else result
+        finally:
+            self._replayed = None
+
+    def _keep(self, readings: DataFrame) -> None:
+        days = self.versions.partitions_of(readings)
+        if self._replayed:
+            self.waiting.append(readings)
+        else:
+            self._merge(readings, days)
+        if self._replayed is not None:
+            self._replayed.append(days)
+
+    def _merge(self, readings: DataFrame, days: Sequence[date]) -> None:
+        last_received = partial(keep_latest, keys=READING_KEY, order=RECEIPT_ORDER)
+        self.versions.merge(readings, last_received, days)
+
+    def _merge_waiting(self, batches: Sequence[Sequence[date]] = ()) -> bool:
+        """Move the waiting readings into the table, and say whether there were any.
+
+        A day goes with the last of `batches` that touched it, so no merge is wider than a batch's.
+        """
+        left = set(self.waiting.periods_between(date.min, date.max))
+        if not left:
+            return False
+        for days in (*reversed(batches), sorted(left)):
+            if due := sorted(left.intersection(days)):
+                self._merge(self.waiting.read(due), due)
+                left.difference_update(due)
+        self.waiting.replace(no_rows(self.spark, READINGS))
+        return True
+
 
 class SealedBlocks(StreamJob):
     """Keeps statistics of blocks that accept readings only for a while after their end.

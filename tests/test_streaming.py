@@ -1,12 +1,14 @@
 """Streaming jobs give the same result for any arrival order, replay or restart."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from blockflow.sources.inputs import read_input, stream_input
+from blockflow.sinks.tables import Table
+from blockflow.sources.inputs import read_input, stream_input, stream_table
 from blockflow.streaming.loads import FactUpsert, ResponseIngest, RunAlerts
 from blockflow.streaming.monitors import BreachSessions, FeedSilences, TaskResponseJoin
 from blockflow.streaming.readings import (
@@ -15,7 +17,7 @@ from blockflow.streaming.readings import (
     SealedBlocks,
     stream_block_stats,
 )
-from tests.building import block, jan, reading, response, staged, write_rows
+from tests.building import block, jan, reading, response, staged, values_of, write_rows
 from tests.comparing import assert_matches_sql, assert_rows, files_in
 
 JOBS = {
@@ -43,6 +45,20 @@ def feed(spark, inputs):
     return feed
 
 
+@pytest.fixture
+def backlog(tmp_path):
+    """Lands each list of readings as one file, in this order, and returns their input folder."""
+
+    def backlog(*files):
+        for number, rows in enumerate(files):
+            path = tmp_path / "grid_readings.parquet" / f"{number}.parquet"
+            write_rows(path, "grid_readings", rows)
+            os.utime(path, (jan(20, number).timestamp(),) * 2)
+        return str(tmp_path)
+
+    return backlog
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_arrival_and_a_crash_change_nothing(
     spark, unruly_data, tmp_path, output, monkeypatch, name
@@ -88,6 +104,49 @@ def test_a_replay_reads_the_files_in_place_and_resumes_after_its_pause(spark, tm
     assert all("daily_stats" in path.parts for path in files_in(output, "*.parquet"))
 
 
+def test_a_backlog_of_late_readings_rewrites_each_day_once(spark, backlog, output, monkeypatch):
+    merge, merged = Table.merge, []
+
+    def note_days(table, *arguments):
+        merged.append([day.day for day in merge(table, *arguments)])
+
+    monkeypatch.setattr(Table, "merge", note_days)
+    first, corrected = reading(jan(1), 1), reading(jan(1), 2, jan(5))
+    withdrawn, withdrawal = reading(jan(2), 3), reading(jan(2), None, jan(6))
+    nameless, untimed = reading(jan(3), 4, series_id=None), reading(None, 5, jan(3))
+    data_dir = backlog(
+        [first],
+        [corrected, withdrawal],
+        [],
+        [first, withdrawn, untimed],
+        [corrected, nameless, nameless],
+    )
+    job = CurrentReadings(spark, output)
+    current = job.replay(data_dir, batch_bytes=1)
+    assert_rows(current.select(*first), values_of(corrected, nameless))
+    assert_rows(job.quarantine.read(), values_of(untimed))
+    assert merged == [[1], [1, 3], [2]]
+    assert job.waiting.is_empty()
+
+
+@pytest.mark.parametrize("resume", ["replay", "follow"])
+def test_readings_left_waiting_by_a_crash_are_merged_at_the_next_start(
+    spark, backlog, output, monkeypatch, resume
+):
+    rows = [reading(jan(1), 1), reading(jan(1), 2, jan(2)), reading(jan(2), 3)]
+    data_dir = backlog(rows[:1], rows[1:])
+    job = CurrentReadings(spark, output)
+    monkeypatch.setattr(job.waiting, "read", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        job.replay(data_dir, batch_bytes=1)
+    job = CurrentReadings(spark, output)
+    if resume == "replay":
+        job.replay(data_dir)
+    else:
+        job.start(stream_table(spark, data_dir, "grid_readings", 1)).awaitTermination()
+    assert_rows(job.result().select(*rows[0]), values_of(*rows[1:]))
+
+
 def test_a_late_breach_leaves_the_files_of_other_days(spark, output, feed):
     job = BreachSessions(spark, output)
     feed(job, grid_readings=[reading(jan(day, 12), 300) for day in (1, 2, 3, 9)])
