stream_ingest: cache response details only for rejected rows

Symptom: The parsed batch is cached and scanned three times, and every valid record in it carried nine columns that only the quarantine needs.
Evidence: On the large input, scans read 558 MB, nearly all of it from that cache. The 763,449 responses themselves are read and parsed once.
Fix: Drop those columns from valid records before the batch is cached. Both tables keep their rows and layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 950 -> 829 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 4.33 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4248 -> 3784 s, shuffle 8.36 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 41.54 -> 26.40 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 943 -> 732 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 4.32 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from blockflow.functions.alerts import MESSAGE, STANDARD_RULE, AlertRule
 from blockflow.functions.times import is_whole_day
 from blockflow.operators.merge import keep_latest, latest_rows
-from blockflow.operators.records import REJECTION, rejections, screen, valid_records
+from blockflow.operators.records import (
+    REJECTION,
+    is_valid_record,
+    rejections,
+    screen,
+    valid_records,
+)
 from blockflow.runtime import run_together, shuffle_width
 from blockflow.schemas import (
     BLOCK_KEY,
@@ -45,13 +51,18 @@ class ResponseIngest(StreamJob):
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         # A batch may be a single file, whose parsing would leave all other cores idle.
-        return screen(responses.repartition(shuffle_width(self.spark), "request_id"), STATS_FEED)
+        spread = responses.repartition(shuffle_width(self.spark), "request_id")
+        screened = screen(spread, STATS_FEED)
+        # A batch is cached, so valid records don't carry what only the quarantine needs.
+        evidence = F.struct(*(name for name in screened.columns if name not in RECORDS))
+        return screened.select(*RECORDS, F.when(~is_valid_record(), evidence).alias("evidence"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        screened = batch.select(*RECORDS, "evidence.*")
         run_together(
             self.spark,
-            lambda: self.records.put(batch_id, valid_records(batch)),
-            lambda: self.quarantine.put(batch_id, rejections(batch)),
+            lambda: self.records.put(batch_id, valid_records(screened)),
+            lambda: self.quarantine.put(batch_id, rejections(screened)),
         )
 
     def result(self) -> DataFrame:

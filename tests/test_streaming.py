@@ -1,5 +1,6 @@
 """Streaming jobs give the same result for any arrival order, replay or restart."""
 
+import json
 import os
 import random
 
@@ -17,7 +18,17 @@ from blockflow.streaming.readings import (
     SealedBlocks,
     stream_block_stats,
 )
-from tests.building import block, jan, reading, response, staged, values_of, write_rows
+from tests.building import (
+    block,
+    body_of,
+    jan,
+    reading,
+    record,
+    response,
+    staged,
+    values_of,
+    write_rows,
+)
 from tests.comparing import assert_matches_sql, assert_rows, files_in
 
 JOBS = {
@@ -104,6 +115,32 @@ def test_a_replay_reads_the_files_in_place_and_resumes_after_its_pause(spark, tm
     assert all("daily_stats" in path.parts for path in files_in(output, "*.parquet"))
 
 
+def test_a_valid_record_is_cached_without_the_details_of_its_response(spark, inputs, output):
+    data_dir = inputs(stats_responses=[response(body_of(block(jan(1))))])
+    job = ResponseIngest(spark, output)
+    (row,) = job.prepare(read_input(spark, data_dir, "stats_responses")).collect()
+    filled = {name for name, value in row.asDict().items() if value is not None}
+    assert filled == set(job.records.schema)
+
+
+def test_a_rejection_keeps_the_details_of_its_response(spark, output, feed):
+    # The broken bodies are made up for the test.
+    blank = block(jan(1), None, None, None, None, series_id=None)
+    mixed = response(json.dumps({"data": [7, record(blank)]}), series_id=None, request_id=1)
+    lost = response(None, status=None, error="timeout", request_id=2)
+    empty = response(body_of())
+    job = ResponseIngest(spark, output)
+    records = feed(job, stats_responses=[mixed, mixed, lost, empty, dict(status=200)])
+    assert_rows(records, [(1, 1, jan(2), *blank.values())] * 2)
+    fetch = ("daily", jan(1), jan(2))
+    assert_rows(
+        job.quarantine.read(),
+        [(1, None, *fetch, mixed["url"], 200, None, None, 0, "7", "invalid_from")] * 2
+        + [(2, 1, *fetch, lost["url"], None, None, "timeout", None, None, "request_error")]
+        + [(*[None] * 6, 200, None, None, None, None, "malformed_json")],
+    )
+
+
 def test_a_backlog_of_late_readings_rewrites_each_day_once(spark, backlog, output, monkeypatch):
     merge, merged = Table.merge, []
 
